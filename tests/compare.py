@@ -36,3 +36,9 @@ def assert_matches(result: DataFrame, statement: str, folder: str) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         assert all(_same(got[name], wanted[name]) for name in wanted), f"{got} instead of {wanted}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls first."""
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -76,7 +76,7 @@ def upsert(
     keys: Sequence[str],
     rule: MergeRule = MergeRule(),
     *,
-    id_order: Sequence[str] = (),
+    id_order: Sequence[str] = ("source_id",),
     last_id: int | None = None,
     cuts: Sequence[int] | None = None,
 ) -> DataFrame:
@@ -84,11 +84,11 @@ def upsert(
 
     The batch must hold each key once, and no column that the target lacks. If the target has a
     surrogate ``id``, new rows continue after the greatest one (`last_id`, if it is known) without
-    gaps, in `id_order` or else in key order.
+    gaps, in `id_order`; see `number_rows`.
     """
     added = batch.join(target, list(keys), "left_anti")
     if "id" in target.columns:
         if last_id is None:
             last_id = target.agg(F.max("id")).first()[0] or 0
-        added = number_rows(added, id_order or keys, "id", after=last_id, cuts=cuts)
+        added = number_rows(added, id_order, "id", after=last_id, cuts=cuts)
     return apply_updates(target, batch, keys, rule).unionByName(added, allowMissingColumns=True)

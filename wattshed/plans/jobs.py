@@ -52,6 +52,12 @@ def sessions_job(run: Run) -> None:
     load_session_days(run)
 
 
+def backfill_job(run: Run, started_after: date) -> None:
+    """Repair a period: reload the sessions started after a UTC time, whatever their update time."""
+    load_sessions(run, started_after=started_after)
+    load_session_days(run)
+
+
 def downtime_job(run: Run) -> None:
     """Incremental load of the outages on known sockets. Needs the inventory."""
     periods = run.feeds.changed(catalog.DOWNTIME, run.cutoff(tables.DOWNTIME))

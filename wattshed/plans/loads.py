@@ -16,11 +16,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.operators.columns import union_batches
-from wattshed.operators.incremental import lookback_cutoff
 from wattshed.operators.lookups import lookup
 from wattshed.plans import jobs
 from wattshed.plans.run import Run
+from wattshed.plans.status import table_sizes
 from wattshed.session import concurrently
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
@@ -306,21 +305,6 @@ def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Warehou
     return users.select("source_system_id", "source_id", "last_name", "status", authorization_count)
 
 
-def table_sizes(run: Run) -> DataFrame:
-    """Each table's ``row_count`` for the run's source system, and where its next load would start."""
-    sizes = []
-    for table in tables.TABLES:
-        cutoff = lookback_cutoff(F.max(table.cutoff_column)) if table.cutoff_column else F.lit(None)
-        sizes.append(
-            run.stored(table).agg(
-                F.lit(table.name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                cutoff.cast("timestamp_ntz").alias("next_cutoff"),
-            )
-        )
-    return union_batches(sizes)
-
-
 def warehouse_build(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
@@ -328,3 +312,12 @@ def warehouse_build(
     run = Run.from_folder(spark, folder, warehouse, system)
     jobs.run_jobs(run)
     return table_sizes(run)
+
+
+def warehouse_build_from_pages(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = PAGE_SYSTEM
+) -> DataFrame:
+    """Like `warehouse_build`, but from raw API responses instead of Parquet feeds."""
+    run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(read_pages(spark, folder)))
+    jobs.run_jobs(run)
+    return table_sizes(run)

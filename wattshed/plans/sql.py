@@ -376,3 +376,68 @@ PAGE_TRIAL_LOAD = statement(f"""
         FROM judged_pages WHERE good GROUP BY pull_id, endpoint, request_cursor
     ) USING (page_id)
     WHERE page_no <= CASE endpoint WHEN 'sessions' THEN 20 WHEN 'authorizations' THEN 3 END""")
+
+PREVIEW_PARTNERS = statement("""
+    SELECT id AS source_id, name, vatNo AS vat_number, contactPerson AS contact_person FROM current_partners""")
+
+PREVIEW_LOCATIONS = statement(f"""
+    SELECT id AS source_id, country, {_translation("l.address")} AS address, {_translation("l.name")} AS local,
+        {finite("geoposition.latitude")} AS latitude, {finite("geoposition.longitude")} AS longitude
+    FROM current_locations l""")
+
+PREVIEW_CHARGERS = statement(f"""
+    SELECT c.id AS source_id, c.name AS charger_id, c.type AS network, locationId AS local, c.status,
+        networkStatus AS status_connectivity, c.hardwareStatus AS status_hardware, c.partner.id AS partner,
+        {instant("integratedAt")} AS start_operation_date, count(*) OVER (PARTITION BY c.id) AS no_socket,
+        s.id AS strongest_socket, upper(currentType) AS type, watts / 1000 AS max_power,
+        {finite("geoposition.latitude")} AS latitude, {finite("geoposition.longitude")} AS longitude
+    FROM current_chargers c
+    JOIN current_sockets s ON s.charge_point_id = c.id
+    LEFT JOIN current_locations l ON l.id = c.locationId
+    QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY watts DESC NULLS LAST, s.id) = 1""")
+
+PREVIEW_SOCKETS = statement("""
+    SELECT s.id AS source_id, physicalReference AS physical_reference, s.status, s.hardwareStatus AS status_hardware,
+        charge_point_id AS charge_point_source_id, upper(currentType) AS type, watts / 1000 AS max_power,
+        coalesce(c.name, 'None') || '_' || coalesce(physicalReference, 'None') AS socket_id
+    FROM current_sockets s JOIN current_chargers c ON c.id = s.charge_point_id""")
+
+PREVIEW_USERS = statement("""
+    SELECT id AS source_id, firstName AS first_name, lastName AS last_name,
+        receiveNewsAndPromotions AS receive_news_and_promotions, status,
+        CASE emailVerified WHEN 'true' THEN true WHEN 'false' THEN false END AS email_verified, created AS created_at
+    FROM current_users""")
+
+PREVIEW_USER_GROUPS = statement("""
+    SELECT id AS source_id, name FROM current_groups""")
+
+PREVIEW_MEMBERSHIPS = statement("""
+    SELECT DISTINCT * FROM (SELECT id AS user_id, unnest(userGroupIds) AS user_group_id FROM current_users)
+    WHERE user_group_id IS NOT NULL""")
+
+PREVIEW_AUTHORIZATIONS = statement("""
+    SELECT id AS source_id, idTagUid AS card_id, rejectionReason AS rejection_reason, source AS source_type,
+        roaming.reference AS roaming_reference, to_json(roaming) ->> 'emsp' AS roaming_emsp, charger AS charger_id,
+        socket AS socket_id, nullif(userId, 0) AS user_id, updated AS last_update_date
+    FROM current_authorizations""")
+
+PREVIEW_SESSIONS = statement(f"""
+    SELECT id AS source_id, evseId AS socket_id, userId AS user_id, authorizationId AS authorization_id, status,
+        id AS session_id, start_clock AS start_date, stop_clock AS end_date, strftime(start_clock, '%H:00') AS start_hour,
+        updated AS last_update_date, {minutes("started", "stopped")} AS total_duration_min,
+        wh / 1000 AS total_energy_kwh, price AS total_price, net_price AS total_price_without_taxes
+    FROM current_sessions WHERE started IS NOT NULL""")
+
+PREVIEW_SESSION_DAYS = statement(daily_rows("current_sessions"))
+
+PREVIEW_DOWNTIME = statement(f"""
+    SELECT min(id) AS source_id, evseId AS socket_id, started AS start_date, ended AS end_date,
+        {minutes("started", "ended")} AS total_downtime_minutes, {seconds("started", "ended")} AS total_downtime_seconds
+    FROM current_periods WHERE type = 'downtime' GROUP BY ALL""")
+
+PREVIEW_TOUCHED_SOCKETS = statement(f"""
+    SELECT id AS source_id, charge_point_id AS charge_point_source_id, upper(currentType) AS type,
+        watts / 1000 AS max_power
+    FROM current_sockets WHERE id IN (
+        SELECT evseId FROM current_sessions
+        WHERE updated > {_cutoff("updated", "session_versions WHERE " + _BEFORE_APRIL)})""")

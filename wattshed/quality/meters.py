@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from wattshed import views
 from wattshed.functions.times import DAY, MINUTE, floor_to
+from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, open_feeds
+from wattshed.transforms.meters import clean_readings
+from wattshed.transforms.sessions import clean_sessions, crossing_midnight, session_daily
 
 _COUNTS = ("row_count", "unusable_count", "point_count", "conflict_count", "reset_count")
 
@@ -31,6 +34,30 @@ def session_energy_reconciliation(spark: SparkSession, source: Source, tolerance
     return bills.join(meters, "session_id", "left").withColumn("verdict", verdict)
 
 
+def daily_split_discrepancies(spark: SparkSession, source: Source, tolerance_wh: int = 100) -> DataFrame:
+    """Sessions whose daily rows don't add up to their billed energy, so that the two tables disagree.
+
+    The ``cause`` is ``unit_mismatch`` if the meter seems to count Wh, ``meter_reset`` if a day is
+    negative, ``partly_metered`` if a day lacks a reading, and otherwise ``meter_disagrees``.
+    """
+    feeds = open_feeds(spark, source)
+    sessions = crossing_midnight(clean_sessions(feeds.current(catalog.SESSIONS)))
+    billed = sessions.withColumn("billed_kwh", F.col("total_energy_kwh"))
+    split, energy = F.sum("total_energy_kwh"), F.col("billed_kwh")
+    cause = (
+        F.when((energy > 0) & (split > 100 * energy), "unit_mismatch")
+        .when(F.bool_or(F.col("metered") & (F.col("total_energy_kwh") < 0)), "meter_reset")
+        .when(~F.bool_and("metered"), "partly_metered")
+        .otherwise("meter_disagrees")
+    )
+    return (
+        session_daily(billed, clean_readings(feeds.records(catalog.READINGS)))
+        .groupBy("session_id", "session_days", "billed_kwh")
+        .agg(split.alias("split_kwh"), cause.alias("cause"))
+        .where(F.round(F.abs(F.col("split_kwh") - energy) * 1000) > tolerance_wh)
+    )
+
+
 def _concatenate(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarize consecutive stretches of a series as one, counting the gaps and resets between them."""
     order = Window.partitionBy(*keys).orderBy("first_at")

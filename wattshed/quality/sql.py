@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wattshed.sql import minutes, seconds, statement, system_id
+from wattshed.sql import closing_readings, daily_rows, minutes, seconds, statement, system_id
 
 REFERENCED_SOURCE_IDS = statement("""
     SELECT DISTINCT * FROM (
@@ -157,3 +157,20 @@ METER_FAULTS = statement(
         SELECT id, moment, max(kwh) AS kwh, count(DISTINCT kwh) AS energies
         FROM timed_readings WHERE moment IS NOT NULL AND kwh IS NOT NULL GROUP BY id, moment""",
 )
+
+DAILY_SPLIT_DISCREPANCIES = statement(
+    f"""
+    SELECT session_id, session_days, wh / 1000 AS billed_kwh, split_kwh,
+        CASE WHEN wh > 0 AND split_kwh > 100 * billed_kwh THEN 'unit_mismatch' WHEN min(delta) < 0 THEN 'meter_reset'
+            WHEN count(delta) < session_days THEN 'partly_metered' ELSE 'meter_disagrees' END AS cause
+    FROM (
+        SELECT session_id, session_days, sum(total_energy_kwh) AS split_kwh
+        FROM ({daily_rows("current_sessions")}) GROUP BY ALL)
+    JOIN current_sessions s ON s.id = session_id
+    LEFT JOIN metered_days m ON m.id = session_id AND m.n <= session_days
+    WHERE round(abs(split_kwh - wh / 1000) * 1000) > 100
+    GROUP BY session_id, session_days, wh, split_kwh""",
+    metered_days=f"""
+        SELECT id, row_number() OVER days AS n, kwh - coalesce(lag(kwh) OVER days, 0) AS delta
+        FROM ({closing_readings("timed_readings")}) WINDOW days AS (PARTITION BY id ORDER BY clock)""",
+)

@@ -14,7 +14,7 @@ from wattshed.functions.values import ColumnOrName
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.versions import latest_per_key
 from wattshed.sources.catalog import PAGE_SCHEMA, STATUS_CODES_SCHEMA, Feed
-from wattshed.sources.pages import scan_pages
+from wattshed.sources.pages import read_landed, scan_pages
 
 
 def _read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -59,6 +59,11 @@ class Feeds:
         """Feeds decoded from landed API pages. Records without an id are skipped."""
         return cls(lambda feed: scan_pages(pages, feed).dropna(subset=["id"]))
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, folder: str, since: date | None = None) -> Feeds:
+        """Feeds decoded from whatever a landing folder holds when they are read."""
+        return cls(lambda feed: cls.from_pages(read_landed(spark, folder, since)).records(feed))
+
     def with_fields(self, extra: Mapping[str, str]) -> Feeds:
         """Also read further fields, given as DDL per feed name. Tables with such columns store them."""
 

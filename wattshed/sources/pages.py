@@ -7,10 +7,13 @@ type costs only that field and a bad page only its own records.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
+from wattshed.functions.times import as_utc
 from wattshed.functions.values import ColumnOrName, as_column, loose_id
 from wattshed.operators.versions import latest_per_key
 from wattshed.sources.catalog import AUTHORIZATIONS, PAGE_SCHEMA, Feed
@@ -27,8 +30,10 @@ def land_pages(pages: DataFrame, folder: str) -> None:
     pages.write.mode("append").options(**LANDING_OPTIONS).partitionBy("endpoint").json(folder)
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(PAGE_SCHEMA).options(**LANDING_OPTIONS).json(folder)
+def read_landed(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """The pages in a landing folder. Files written before the UTC time `since` aren't opened."""
+    recent = {"modifiedAfter": as_utc(since).isoformat(timespec="seconds"), "timeZone": "UTC"} if since else {}
+    return spark.read.schema(PAGE_SCHEMA).options(**LANDING_OPTIONS, **recent).json(folder)
 
 
 def _is_object(value: ColumnOrName) -> Column:

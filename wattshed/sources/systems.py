@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.operators.columns import union_batches
+
 # The default names of the system behind the Parquet feeds and of the one behind the API pages.
 FEED_SYSTEM = "PLATFORM_A"
 PAGE_SYSTEM = "PLATFORM_B"
 
 
+def stack_dictionaries(systems: DataFrame, dictionaries: Mapping[str, DataFrame]) -> DataFrame:
+    """Status codes from a warehouse that keeps a table of `systems` and one table per dictionary.
+
+    `systems` has ``id`` and ``source_name``; a dictionary has ``id``, ``source_status`` and
+    ``source_entity``. A system without any entries is still listed.
+    """
+    entries = union_batches(
+        table.select("id", F.lit(name).alias("dictionary"), "source_status", "source_entity")
+        for name, table in dictionaries.items()
+    )
+    return entries.join(systems.selectExpr("id AS source_entity", "source_name"), "source_entity", "right")
+
+
 class UnknownSourceSystemError(LookupError):
     """The status codes name no such source system."""
 

@@ -163,4 +163,4 @@ def statement(query: str, **relations: str) -> str:
     for name, definition in reversed({**RELATIONS, **relations}.items()):
         if any(re.search(rf"\b{name}\b", text) for text in (query, *needed)):
             needed.insert(0, f"{name} AS ({definition})")
-    return "WITH RECURSIVE " + ",\n".join(needed) + query if needed else query
+    return "WITH RECURSIVE " + ",\n".join(needed) + "\n" + query if needed else query

@@ -61,17 +61,17 @@ def start_page_ingest(
     ]
 
 
-def ingest_tally(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_tally(spark: SparkSession, output: str) -> DataFrame:
     """Count the pages, records and distinct record ids that are stored, per endpoint and fetch date."""
     pages = (
         spark.read.schema(PAGE_LOG_SCHEMA)
-        .parquet(f"{folder}/pages")
+        .parquet(f"{output}/pages")
         .groupBy(*_DAY)
         .agg(F.count_if(F.col("reason").isNull()).alias("good_pages"), F.count("reason").alias("bad_pages"))
     )
     records = (
         spark.read.schema(RECORD_SCHEMA)
-        .parquet(f"{folder}/records")
+        .parquet(f"{output}/records")
         .groupBy(*_DAY)
         .agg(F.count("*").alias("record_count"), F.count_distinct("record_id").alias("distinct_ids"))
     )

@@ -62,6 +62,10 @@ class JdbcWarehouse:
         table.create_if_missing()
         return table
 
+    def read(self, name: str, **options: object) -> DataFrame:
+        """Any table of the database, with further options of Spark's JDBC source."""
+        return self.spark.read.format("jdbc").options(**self.options, **options, dbtable=_quoted(name)).load()
+
     @contextmanager
     def connection(self) -> Iterator[object]:
         """A JDBC connection in a transaction, opened the way Spark opens its own."""
@@ -104,27 +108,25 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The table, read in parallel by ranges of its ids."""
-        reader = self._reader()
-        if "id" in self.spec.schema.names:
-            with self.database.connection() as connection:
-                bounds = connection.createStatement().executeQuery(f'SELECT MIN("id"), MAX("id") FROM {self._name}')
-                bounds.next()
-                low, high = bounds.getLong(1), bounds.getLong(2)
-            ranges = min(self.database.connections, 1 + (high - low) // _ROWS_PER_CONNECTION)
-            reader = reader.options(partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=ranges)
-        return reader.load()
+        if "id" not in self.spec.schema.names:
+            return self.database.read(self.spec.name)
+        with self.database.connection() as connection:
+            bounds = connection.createStatement().executeQuery(f'SELECT MIN("id"), MAX("id") FROM {self._name}')
+            bounds.next()
+            low, high = bounds.getLong(1), bounds.getLong(2)
+        ranges = min(self.database.connections, 1 + (high - low) // _ROWS_PER_CONNECTION)
+        return self.database.read(
+            self.spec.name, partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=ranges
+        )
 
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
-        schema = self._reader().load().schema
+        schema = self.database.read(self.spec.name).schema
         with cached(conform_schema(batch.drop("id"), schema)) as rows, ExitStack() as cleanup:
             if not key_counts(rows, self.spec.keys).where("repeated").isEmpty():
                 raise DuplicateKeyError(f"the batch for {self.spec.name} holds a value of {self.spec.keys} twice")
             staged = self._stage(rows, cleanup)
             self.database.execute(*self._merge_statements(staged, schema.names, rows.columns, rule))
 
-    def _reader(self):
-        return self.database.spark.read.format("jdbc").options(**self.database.options, dbtable=self._name)
-
     def _column_type(self, field: StructField) -> str:
         if field.name == "id":
             return "BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
