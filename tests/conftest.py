@@ -7,6 +7,9 @@ import pytest
 from tests.made_up import odd_feeds, write_feeds
 from wattshed.session import build_session
 
+# Thousands of tiny queries never repay the optimizing compiler.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = build_session("wattshed-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

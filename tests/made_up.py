@@ -18,7 +18,7 @@ from wattshed.warehouse.tables import TABLES
 
 SYSTEM_IDS = {"PLATFORM_A": 3, "PLATFORM_B": 7}
 STATUS_CODES = [
-    {"id": 10 * entity + n, "dictionary": dictionary, "source_status": text, "source_entity": entity, "source_name": name}
+    dict(id=10 * entity + n, dictionary=dictionary, source_status=text, source_entity=entity, source_name=name)
     for table in TABLES
     for dictionary in table.statuses.values()
     for name, entity in SYSTEM_IDS.items()
@@ -82,7 +82,7 @@ class _OddFeeds:
         return spelling and spelling.format(self.link(count) or 0)
 
     def moment(self) -> datetime:
-        day = self.pick(*[datetime(2024, 3, 30)] * 8, datetime(2024, 2, 28), datetime(2024, 4, 29), datetime(2021, 12, 30))
+        day = datetime.fromisoformat(self.pick(*["2024-03-30"] * 8, "2024-02-28", "2024-04-29", "2021-12-30"))
         return day + timedelta(hours=self.random.randrange(0, 72, 2), minutes=self.pick(0, 0, 0, 5, 10, 20))
 
     def text(self, moment: datetime) -> str | None:
@@ -105,7 +105,8 @@ class _OddFeeds:
         return self.pick("Ana", "ana ", "Zoë\x00\x9f", "\t語\n😀\xa0", "\x07", "", None)
 
     def translations(self) -> list | None:
-        entries = [{"locale": self.pick("PT", "pt", None), "translation": self.name()} for _ in range(self.pick(0, 1, 3))]
+        count = self.pick(0, 1, 3)
+        entries = [{"locale": self.pick("PT", "pt", None), "translation": self.name()} for _ in range(count)]
         return self.pick(entries, entries, None)
 
     def versions(self, count: int, fields) -> list[dict]:
@@ -122,9 +123,8 @@ class _OddFeeds:
         return self.random.sample(rows + rows[::9], len(rows) + len(rows[::9]))
 
     def location(self, _: int) -> dict:
-        latitude, longitude = self.pick(
-            *[(38.7, -9.1)] * 3, (38.71, -9.1), (38.7, -9.15), (0.0, 179.99), (0.0, -179.99), (95.0, 0.0), (math.nan, 1.0)
-        )
+        town = [*[(38.7, -9.1)] * 3, (38.71, -9.1), (38.7, -9.15)]
+        latitude, longitude = self.pick(*town, (0.0, 179.99), (0.0, -179.99), (95.0, 0.0), (math.nan, 1.0))
         return {
             "country": self.pick("PT", "PT", "pt", "ES", None),
             "name": self.translations(),
@@ -146,10 +146,11 @@ class _OddFeeds:
         }
 
     def socket(self, _: int) -> dict:
+        ratings = ("22000", "22000.0", "7400", "0", "22 kW", "1e3")
         return {
             "charge_point_id": self.link(14) or 2,
             "currentType": self.pick("ac", "AC", "dc", None),
-            "powerOptions": self.pick(*({"maxPower": w} for w in ("22000", "22000.0", "7400", "0", "22 kW", "1e3")), None),
+            "powerOptions": self.pick(*({"maxPower": watts} for watts in ratings), None),
             "physicalReference": self.pick("1", "2", "3", "4", "", None),
             "status": self.status(),
             "hardwareStatus": self.status(),
@@ -194,7 +195,8 @@ class _OddFeeds:
         }
 
     def downtime(self, _: int) -> dict:
-        return {"evseId": self.link(24), "type": self.pick(*["downtime"] * 5, "Downtime", None), **self.period("endedAt")}
+        kinds = [*["downtime"] * 5, "Downtime", None]
+        return {"evseId": self.link(24), "type": self.pick(*kinds), **self.period("endedAt")}
 
     def reading(self) -> dict:
         return {

@@ -37,7 +37,8 @@ def scripted(answers: dict[tuple, list[tuple]]) -> Service:
 def test_requests_carry_page_size_cursor_and_filters(spark, tmp_path):
     echo = Service(URLS, Pager(lambda url, params: (200, json.dumps(params))), concurrency=2)
     feeds = [catalog.USERS, catalog.SESSIONS, catalog.DOWNTIME]
-    pulls = list_pulls(spark, feeds, updated_after=dict.fromkeys(feeds, date(2024, 3, 6)), started_after=date(2024, 1, 1))
+    cutoffs = dict.fromkeys(feeds, date(2024, 3, 6))
+    pulls = list_pulls(spark, feeds, updated_after=cutoffs, started_after=date(2024, 1, 1))
     sent = {row.endpoint: json.loads(row.body) for row in pull_pages(pulls, echo, str(tmp_path)).collect()}
     updated = {"per_page": "100", "filter[lastUpdatedAfter]": "2024-03-06T00:00:00+00:00"}
     assert sent == {

@@ -10,8 +10,10 @@ from wattshed import cli
 from wattshed.cli import main
 from wattshed.quality.sessions import session_validation
 from wattshed.queries import all_queries
+from wattshed.sources import catalog
 from wattshed.sources.api import Service
 from wattshed.sources.paging import Pager
+from wattshed.streaming.launch import STREAM_NAMES
 from wattshed.warehouse import tables
 from wattshed.warehouse.parquet import ParquetWarehouse
 
@@ -40,6 +42,16 @@ def test_ingest_then_load(spark, odd_folder, tmp_path, monkeypatch):
     assert [(row.source_id, row.source_system_id, row.name) for row in stored.collect()] == [(5, 7, "Volt")]
 
 
+@pytest.mark.parametrize("name", STREAM_NAMES)
+def test_each_stream_starts_on_an_inbox(spark, empty_folder, tmp_path, name):
+    for feed in catalog.FEEDS:
+        (tmp_path / "inbox" / feed.name).mkdir(parents=True)
+    folders = {f"--{option}={tmp_path / option}" for option in ("inbox", "warehouse", "checkpoint")}
+    main(["stream", name, "--feeds", empty_folder, "--system", "PLATFORM_A", *folders])
+    assert list((tmp_path / "checkpoint").rglob("metadata"))
+    assert not spark.streams.active
+
+
 def test_query_lists_runs_and_refuses(spark, odd_folder, tmp_path, capsys):
     main(["query"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

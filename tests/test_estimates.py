@@ -19,9 +19,8 @@ def folder(request):
 
 
 def test_active_users(spark, folder):
-    visits = run_sql(
-        statement("SELECT started::DATE AS day, userId FROM current_sessions WHERE day IS NOT NULL AND userId <> 0"), folder
-    ).to_pandas()
+    starts = "SELECT started::DATE AS day, userId FROM current_sessions WHERE day IS NOT NULL AND userId <> 0"
+    visits = run_sql(statement(starts), folder).to_pandas()
     days = estimates.approx_active_users(spark, folder).collect()
     assert {row.id_day: row.session_count for row in days} == visits.day.value_counts().to_dict()
     for row in days:

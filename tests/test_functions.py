@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests.settings import temporary_settings
 from wattshed.functions import text, times, values
-from wattshed.session import temporary_settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -71,7 +71,8 @@ def test_duration_is_between_instants(check):
 
 def test_microseconds_convert_both_ways(check):
     moments = [-1, 0, 1_710_037_800_000_001, 253_402_300_799_999_999, None]
-    check(lambda name: times.to_micros(times.from_micros(name)), [(m, m) for m in moments], "value BIGINT")
+    epoch, cases = times.time_literal(date(1970, 1, 1)), [(moment, moment) for moment in moments]
+    check(lambda name: times.micros_between(epoch, times.from_micros(name)), cases, "value BIGINT")
 
 
 def test_floor_goes_down_before_the_epoch_too(check):

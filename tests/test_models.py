@@ -39,14 +39,16 @@ def exact(query: str, folder: str) -> pd.DataFrame:
 
 def test_energy_model(spark, folder, has_patterns):
     sessions = exact(
-        "SELECT id, wh / 1000 AS kwh, started < '2024-04-01' AS past FROM current_sessions WHERE stopped >= started", folder
+        "SELECT id, wh / 1000 AS kwh, started < '2024-04-01' AS past FROM current_sessions WHERE stopped >= started",
+        folder,
     )
     result = session_energy_model(spark, folder).toPandas()
     assert sorted(result.session_id) == sorted(sessions[~sessions.past | sessions.kwh.isna()].id)
     assert np.isfinite(result.predicted_kwh).all() and (result.predicted_kwh >= 0).all()
     if has_patterns:
         held_out, median = result[result.actual_kwh >= 0], sessions[sessions.past & (sessions.kwh >= 0)].kwh.median()
-        assert (held_out.actual_kwh - held_out.predicted_kwh).abs().mean() < 0.7 * (held_out.actual_kwh - median).abs().mean()
+        plain_error = (held_out.actual_kwh - median).abs().mean()
+        assert (held_out.actual_kwh - held_out.predicted_kwh).abs().mean() < 0.7 * plain_error
 
 
 def test_demand_forecast(spark, folder, has_patterns):

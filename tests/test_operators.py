@@ -8,7 +8,6 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
@@ -106,13 +105,16 @@ def test_key_semi_join(spark):
     assert rows_of(lookups.key_semi_join(spark.range(5).toDF("source_id"), batch, "charger")) == [(1,), (2,)]
 
 
-def test_cutoff_looks_back_and_is_strict(spark):
-    moments = [(datetime(2024, 3, 6, 12),), (datetime(2024, 3, 10, 12),)]
-    rows = spark.createDataFrame(moments, "moment TIMESTAMP_NTZ")
-    cutoff = rows.agg(lookback_cutoff(F.max("moment"))).first()[0]
-    assert (cutoff,) == moments[0]
-    assert rows_of(changed_since(rows, "moment", cutoff)) == moments[1:]
-    assert rows.limit(0).agg(lookback_cutoff(F.max("moment"))).first()[0] == datetime(2022, 1, 1)
+def test_cutoff_looks_back(spark):
+    rows = spark.createDataFrame([(datetime(2024, 3, 10, 12),), (None,)], "moment TIMESTAMP_NTZ")
+    assert rows_of(rows.select(lookback_cutoff("moment"))) == [(datetime(2022, 1, 1),), (datetime(2024, 3, 6, 12),)]
+
+
+def test_changes_are_instants_strictly_after_the_cutoff(spark):
+    after = ["2024-03-05T18:00:01-18:00", "2024-03-06T12:00:00.000001Z", "2024-03-07T12:00:00Z", "2025-01-01T00:00:00Z"]
+    others = ["2024-03-06T12:00:00Z", "2024-03-07T06:00:00+18:00", "2021-01-01T00:00:00Z", "2025-02-30T00:00:00Z"]
+    rows = spark.createDataFrame([(text,) for text in (*after, *others, "n/a", None)], "text STRING")
+    assert rows_of(changed_since(rows, "text", datetime(2024, 3, 6, 12))) == [(text,) for text in after]
 
 
 ODD_VALUES = [-(2**63), 2**63 - 1, 2**53 + 1, *random.Random(1).sample(range(-200, 200), 150)]

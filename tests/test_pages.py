@@ -35,7 +35,8 @@ def test_a_field_of_the_wrong_type_costs_only_itself(pages):
         None,
         {},
     ]
-    decoded = scan_pages(pages(page(1, "sessions", records), page(2, "sessions", records, http_status=500)), catalog.SESSIONS)
+    landed = pages(page(1, "sessions", records), page(2, "sessions", records, http_status=500))
+    decoded = scan_pages(landed, catalog.SESSIONS)
     assert rows_of(decoded, "record_no", "id", "evseId", "energy", "status", "totalAmount.withoutTax") == [
         (1, 1, 7, 5.0, "aé\n", 1.5),
         (2, 2, None, None, "3", None),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,11 +21,24 @@ STATEMENTS = {
 OPEN_COLUMNS = {"stream_sessions_upsert": ["id"]}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time, since one tiny query leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches(QUERIES[name](spark, folder).drop(*OPEN_COLUMNS.get(name, [])), STATEMENTS[name], folder)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {case["data"]: request.getfixturevalue(f"{case['data']}_folder") for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(case["data"], case["name"]): pool.submit(compare, case["name"], folders[case["data"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-def test_query_matches_its_statement(spark, request, data, name):
-    folder = request.getfixturevalue(f"{data}_folder")
-    assert_matches(QUERIES[name](spark, folder).drop(*OPEN_COLUMNS.get(name, [])), STATEMENTS[name], folder)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name, data):
+    comparisons[data, name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.settings import temporary_settings
 from wattshed.operators.lookups import lookup
 from wattshed.operators.versions import latest_per_key
 from wattshed.plans.extracts import warehouse_fetch_distinct
 from wattshed.plans.previews import preview_session_days
 from wattshed.queries import all_queries
-from wattshed.session import scratch_folder, temporary_settings
+from wattshed.session import scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
 from wattshed.sources.pages import scan_pages
 
-REPORTS = {name: query for name, query in all_queries().items() if query.__module__.split(".")[1] in ("quality", "reports")}
+REPORTS = {name: query for name, query in all_queries().items() if re.search("quality|reports", query.__module__)}
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -81,6 +83,11 @@ def test_conditions_reach_the_scan(spark, odd_folder):
     assert "energy" not in pushed
 
 
+def test_an_incremental_load_can_skip_old_files(spark, odd_folder):
+    changes = Feeds.from_folder(spark, odd_folder).changed(catalog.SESSIONS, date(2024, 3, 6))
+    assert "GreaterThan(lastUpdatedAt,2024-03-05T00:00:00)" in plan_of(changes)
+
+
 def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 

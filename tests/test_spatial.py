@@ -32,5 +32,6 @@ def test_no_neighbour_is_missed(spark, count, within_m):
     for own, point in enumerate(points):
         nearest = sorted((metres_between(point, other), n) for n, other in enumerate(points) if n != own)[:count]
         expected += [(own, place, n, metres) for place, (metres, n) in enumerate(nearest, 1) if metres <= within_m]
-    frame = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "id INT, latitude DOUBLE, longitude DOUBLE")
+    rows = [(n, *point) for n, point in enumerate(points)]
+    frame = spark.createDataFrame(rows, "id INT, latitude DOUBLE, longitude DOUBLE")
     assert rows_of(nearest_neighbours(frame, count, within_m)) == expected

@@ -110,7 +110,8 @@ def test_untouched_buckets_are_not_rewritten(folder, batch):
     before = table.read()
     table.upsert(batch((3, "new"), (95, "new")))
     after = table.read()
-    assert {name.split("/")[-2] for name in set(after.inputFiles()) - set(before.inputFiles())} == {"bucket=0", "bucket=9"}
+    new_files = set(after.inputFiles()) - set(before.inputFiles())
+    assert {name.split("/")[-2] for name in new_files} == {"bucket=0", "bucket=9"}
     assert rows_of(after.where("name = 'new'"), "id", "source_id") == [(4, 3), (81, 95)]
     assert (before.where("name = 'old'").count(), after.count()) == (80, 81)
 

@@ -23,7 +23,8 @@ spans = st.builds(
     st.sampled_from([0, 0, 0, -1, 1]),
 )
 events = st.lists(st.tuples(keys, spans), min_size=30, max_size=60)
-intervals = st.lists(st.builds(lambda key, at, length: (key, at, at + length), keys, spans, spans), min_size=20, max_size=40)
+interval = st.builds(lambda key, at, length: (key, at, at + length), keys, spans, spans)
+intervals = st.lists(interval, min_size=20, max_size=40)
 
 INTERVALS = "key INT, start BIGINT, end BIGINT"
 
@@ -33,7 +34,8 @@ INTERVALS = "key INT, start BIGINT, end BIGINT"
 def test_day_segments_tile_their_interval(spark, offsets):
     origin = datetime(2024, 3, 9)
     bounds = [(origin + timedelta(microseconds=a), origin + timedelta(microseconds=a + abs(b))) for a, b in offsets]
-    frame = spark.createDataFrame([(n, *pair) for n, pair in enumerate(bounds)], "n INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
+    rows = [(n, *pair) for n, pair in enumerate(bounds)]
+    frame = spark.createDataFrame(rows, "n INT, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ")
     segments = rows_of(split_by_day(frame, "a", "b"), "n", "day_no", "id_day", "segment_start", "segment_end")
     for number, (start, end) in enumerate(bounds):
         _, day_numbers, days, starts, ends = zip(*(row for row in segments if row[0] == number))
@@ -58,8 +60,8 @@ def test_merge_intervals(spark, rows):
 @few_examples
 @given(intervals)
 def test_coverage(spark, rows):
-    covered = Counter()
-    for key, start, end, active in rows_of(coverage(spark.createDataFrame(rows, INTERVALS), ["key"]).drop("slot", "entered")):
+    stretches, covered = coverage(spark.createDataFrame(rows, INTERVALS), ["key"]), Counter()
+    for key, start, end, active in rows_of(stretches.drop("slot", "entered")):
         for moment in (start, end - 1):
             assert active == sum(other == key and low <= moment < high for other, low, high in rows)
         covered[key] += active * (end - start)
@@ -69,7 +71,9 @@ def test_coverage(spark, rows):
 @few_examples
 @given(events, intervals)
 def test_join_containing(spark, moments, rows):
-    expected = [(key, at, start, end) for key, at in moments for other, start, end in rows if key == other and start <= at < end]
+    expected = [
+        (key, at, start, end) for key, at in moments for other, start, end in rows if key == other and start <= at < end
+    ]
     frames = spark.createDataFrame(moments, "key INT, at BIGINT"), spark.createDataFrame(rows, INTERVALS)
     assert rows_of(join_containing(*frames, ["key"], "at")) == sorted(expected)
 
@@ -114,4 +118,5 @@ def test_label_bursts(spark, moments):
     for key, at in sorted(moments):
         continues = expected and expected[-1][0] == key and at - expected[-1][1] <= 10 * MINUTE
         expected.append((key, at, expected[-1][2] if continues else at))
-    assert rows_of(label_bursts(spark.createDataFrame(moments, "key INT, at BIGINT"), "key", "at", 10 * MINUTE)) == expected
+    frame = spark.createDataFrame(moments, "key INT, at BIGINT")
+    assert rows_of(label_bursts(frame, "key", "at", 10 * MINUTE)) == expected

@@ -21,8 +21,10 @@ from wattshed.session import build_session
 from wattshed.sources import catalog
 from wattshed.sources.api import DEFAULT_CONCURRENCY, Service, list_pulls
 from wattshed.sources.feeds import Feeds, read_status_codes
-from wattshed.sources.pages import bad_pages, read_landed
+from wattshed.sources.pages import read_landed
 from wattshed.sources.systems import SourceSystem, stack_dictionaries
+from wattshed.streaming.launch import STREAM_NAMES, start_stream
+from wattshed.streaming.runner import AVAILABLE_NOW, await_all
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import Warehouse
 from wattshed.warehouse.jdbc import JdbcWarehouse
@@ -85,7 +87,7 @@ def load_command(arguments: argparse.Namespace) -> None:
     """Run all warehouse jobs, or the chosen ones."""
     run = _run(arguments)
     if arguments.landing:
-        run.write(tables.QUARANTINED_PAGES, bad_pages(read_landed(run.spark, arguments.landing, arguments.landed_since)))
+        jobs.quarantine_pages(run, read_landed(run.spark, arguments.landing, arguments.landed_since))
     jobs.run_jobs(run, arguments.job or jobs.JOB_NAMES)
 
 
@@ -94,6 +96,12 @@ def backfill_command(arguments: argparse.Namespace) -> None:
     jobs.backfill_job(_run(arguments), arguments.started_after)
 
 
+def stream_command(arguments: argparse.Namespace) -> None:
+    """Keep a table current from the files that arrive in an inbox."""
+    trigger = {"processingTime": f"{arguments.every} seconds"} if arguments.every else AVAILABLE_NOW
+    await_all(start_stream(arguments.name, arguments.inbox, _run(arguments), arguments.checkpoint, trigger))
+
+
 def status_command(arguments: argparse.Namespace) -> None:
     """Show each table's size and next cutoff, and check its foreign keys."""
     run = _run(arguments)
@@ -142,6 +150,11 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--trial", action="store_true", help="pull only the first pages of the large feeds")
     add("load", load_command, shared).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
     add("backfill", backfill_command, shared).add_argument("--started-after", required=True, **utc_time)
+    stream = add("stream", stream_command, shared)
+    stream.add_argument("name", choices=STREAM_NAMES)
+    stream.add_argument("--inbox", required=True, help="folder with a subfolder per feed, or a landing folder")
+    stream.add_argument("--checkpoint", required=True, help="shared folder in which this stream notes its progress")
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
     add("status", status_command, shared)
     query = add("query", query_command)
     query.add_argument("name", nargs="?")

@@ -55,10 +55,6 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (seconds * SECOND).cast("bigint")
 
 
-def to_micros(timestamp: ColumnOrName) -> Column:
-    return micros_between(time_literal(_EPOCH), timestamp)
-
-
 def duration(start_text: ColumnOrName, end_text: ColumnOrName, unit: int) -> Column:
     """Elapsed time between the instants of two texts, in fractional units such as `MINUTE`."""
     return (instant_micros(end_text) - instant_micros(start_text)) / unit

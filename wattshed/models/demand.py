@@ -68,4 +68,5 @@ def location_demand_forecast(
     """Each location's forecast number of sessions per day, next to the number that it really had."""
     daily = materialize(daily_sessions(open_feeds(spark, source)), "daily-sessions")
     compared = forecast_sessions(daily, train_from, first_day, last_day).join(daily, ["location_id", "id_day"], "left")
-    return compared.selectExpr("location_id", "id_day", "coalesce(sessions, 0) AS actual_sessions", "predicted_sessions")
+    actual = F.coalesce("sessions", F.lit(0)).alias("actual_sessions")
+    return compared.select("location_id", "id_day", actual, "predicted_sessions")

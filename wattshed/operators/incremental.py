@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import time_literal
+from wattshed.functions.times import as_utc, instant, time_literal, wall_clock
 from wattshed.functions.values import ColumnOrName, as_column
 
 # Each load re-reads four days to catch late changes; the first one starts with 2022.
@@ -20,6 +20,15 @@ def lookback_cutoff(newest: ColumnOrName, lookback: timedelta = LOOKBACK, first:
     return F.coalesce(as_column(newest) - F.lit(lookback), time_literal(first))
 
 
-def changed_since(rows: DataFrame, moment: ColumnOrName, cutoff: date | None) -> DataFrame:
-    """Rows whose UTC `moment` is strictly after the cutoff; all rows if there is no cutoff."""
-    return rows if cutoff is None else rows.where(as_column(moment) > time_literal(cutoff))
+def changed_since(rows: DataFrame, time_text: str, cutoff: date | None) -> DataFrame:
+    """Rows whose time text is an instant strictly after the UTC cutoff; all rows without a cutoff.
+
+    No wall clock is a day off its instant, so most rows are settled by comparing the text itself.
+    That comparison reaches the scan, which can then skip the files of the past.
+    """
+    if cutoff is None:
+        return rows
+    too_early, late_enough = ((as_utc(cutoff) + timedelta(days=days)).isoformat() for days in (-1, 1))
+    text = F.col(time_text)
+    is_after = F.when(text > late_enough, wall_clock(text).isNotNull()).otherwise(instant(text) > time_literal(cutoff))
+    return rows.where((text > too_early) & is_after)

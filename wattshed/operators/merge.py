@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.columns import check_columns
@@ -30,11 +30,14 @@ class MergeRule:
     keep_missing: leave columns that the batch lacks as they are.
     newest_by: overwrite only if the batch row is greater in these columns, nulls losing. The
         outcome then no longer depends on the order of batches.
+    check_keys: refuse a batch that holds a key twice. The check shuffles all keys, so turn it off
+        for a batch that was just reduced to one row per key.
     """
 
     protected: tuple[str, ...] = ()
     keep_missing: bool = False
     newest_by: tuple[str, ...] = ()
+    check_keys: bool = True
 
     def overwritten(self, table: Sequence[str], batch: Sequence[str], keys: Sequence[str]) -> list[str]:
         """The columns of a table that a batch with the given columns overwrites."""
@@ -45,14 +48,16 @@ class MergeRule:
         return [name for name in table if name not in kept and (name in batch or not self.keep_missing)]
 
 
-def key_counts(batch: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
-    """One row per key with any further aggregates, where ``repeated`` says that the key conflicts.
+def check_batch(batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> None:
+    """Refuse a batch without its key columns, or with a key twice.
 
     As in a unique index, a key with a null part conflicts with nothing.
     """
-    check_columns(batch, keys)
-    repeated = F.count(F.expr(" AND ".join(f"`{key}` = `{key}`" for key in keys))) > 1
-    return batch.groupBy(*keys).agg(repeated.alias("repeated"), *also)
+    check_columns(batch, [*keys, *rule.newest_by])
+    if rule.check_keys:
+        repeated = batch.dropna(subset=list(keys)).groupBy(*keys).count().where(F.col("count") > 1).first()
+        if repeated:
+            raise DuplicateKeyError(f"the batch holds a key more than once: {repeated.asDict()}")
 
 
 def apply_updates(target: DataFrame, batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> DataFrame:

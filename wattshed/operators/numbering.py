@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 SMALLEST_RANGE = 50_000
 MOST_RANGES = 20_000
+_SAMPLE_ONE_IN = 32
 
 
 def spread_of(spark: SparkSession, column: str) -> Column:
     """Aggregate: the row count and enough quantiles of a column for `cut_points`."""
     ranges = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
     shares = _array([step / ranges for step in range(1, ranges)], "double")
-    quantiles = F.percentile_approx(column, shares, max(1000, 4 * ranges))
+    # Cut points only balance the work, so they can come from a sample.
+    sampled = F.when(F.pmod(F.hash(column), F.lit(_SAMPLE_ONE_IN)) == 0, F.col(column))
+    quantiles = F.percentile_approx(sampled, shares, max(1000, 4 * ranges))
     return F.struct(F.count("*").alias("size"), quantiles.alias("quantiles"))
 
 

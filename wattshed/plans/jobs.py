@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import instant
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.selection import max_value
 from wattshed.operators.versions import duplicate_keys
 from wattshed.plans.run import Run
-from wattshed.session import concurrently
 from wattshed.sources import catalog
+from wattshed.sources.pages import bad_pages
 from wattshed.transforms import accounts, inventory
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.transforms.downtime import clean_downtime, drop_repeated_outages
@@ -30,14 +29,14 @@ def partners_job(run: Run) -> None:
 
 def inventory_job(run: Run) -> None:
     """Full refresh of locations, chargers and sockets. Needs the partners."""
-    load_locations(run)
-    load_chargers(run)
+    run.side_by_side(load_locations, record_rejected_chargers)
+    run.side_by_side(load_chargers, record_duplicate_sockets)
     load_sockets(run)
 
 
 def users_job(run: Run) -> None:
     """Full refresh of users and groups, then of the bridge between them."""
-    concurrently(run.spark, partial(load_users, run), partial(load_user_groups, run))
+    run.side_by_side(load_users, load_user_groups)
     run.load(tables.MEMBERSHIPS, accounts.explode_memberships(run.feeds.current(catalog.USERS)))
 
 
@@ -80,39 +79,49 @@ def run_jobs(run: Run, names: Collection[str] = JOB_NAMES) -> None:
     if unknown:
         raise ValueError(f"unknown jobs {unknown}; the jobs are {list(JOB_NAMES)}")
     for stage in STAGES:
-        concurrently(run.spark, *(partial(job, run) for name, job in stage.items() if name in names))
+        run.side_by_side(*(job for name, job in stage.items() if name in names))
+
+
+def quarantine_pages(run: Run, pages: DataFrame) -> None:
+    """Keep the pages that can't be decoded, with their body and the reason."""
+    run.write(tables.QUARANTINED_PAGES, bad_pages(pages))
 
 
 def load_locations(run: Run) -> None:
     run.load(tables.LOCATIONS, inventory.clean_locations(run.feeds.current(catalog.LOCATIONS)))
 
 
+def _chargers(run: Run) -> DataFrame:
+    return inventory.clean_chargers(run.feeds.current(catalog.CHARGE_POINTS))
+
+
+def _sockets(run: Run) -> DataFrame:
+    return inventory.clean_sockets(run.feeds.current(catalog.EVSES))
+
+
 def load_chargers(run: Run) -> None:
-    """Load the chargers that have sockets, and record those whose name is missing or taken."""
-    equipped = inventory.equip_chargers(
-        inventory.clean_chargers(run.feeds.current(catalog.CHARGE_POINTS)),
-        inventory.clean_sockets(run.feeds.current(catalog.EVSES)),
-    )
-    loadable = inventory.loadable_chargers(equipped)
+    """Load the chargers that have sockets, one per name."""
+    loadable = inventory.loadable_chargers(inventory.equip_chargers(_chargers(run), _sockets(run)))
     locations = inventory.clean_locations(run.feeds.current(catalog.LOCATIONS))
-    concurrently(
-        run.spark,
-        partial(run.load, tables.CHARGERS, inventory.locate_chargers(loadable, locations)),
-        partial(run.write, tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped, loadable)),
-    )
+    run.load(tables.CHARGERS, inventory.locate_chargers(loadable, locations))
+
+
+def record_rejected_chargers(run: Run) -> None:
+    """Record the chargers that aren't loaded because their name is missing or taken."""
+    equipped = inventory.equip_chargers(_chargers(run), _sockets(run))
+    run.write(tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped))
 
 
 def load_sockets(run: Run) -> None:
-    """Load the sockets of the chargers that this run loaded, and record all whose key repeats."""
-    sockets = inventory.clean_sockets(run.feeds.current(catalog.EVSES))
-    listed = inventory.clean_chargers(run.feeds.current(catalog.CHARGE_POINTS))
+    """Load the sockets of the chargers that this run loaded, one per key."""
     loaded = run.stored(tables.CHARGERS).where(F.col("written_by_run") == run.number)
-    repeated = duplicate_keys(inventory.key_sockets(sockets, listed), ["socket_id"])
-    concurrently(
-        run.spark,
-        partial(run.load, tables.SOCKETS, inventory.loadable_sockets(sockets, loaded)),
-        partial(run.write, tables.DUPLICATE_SOCKETS, repeated),
-    )
+    run.load(tables.SOCKETS, inventory.loadable_sockets(_sockets(run), loaded))
+
+
+def record_duplicate_sockets(run: Run) -> None:
+    """Record every socket whose key another socket has too."""
+    keyed = inventory.key_sockets(_sockets(run), _chargers(run))
+    run.write(tables.DUPLICATE_SOCKETS, duplicate_keys(keyed, ["socket_id"]))
 
 
 def load_users(run: Run) -> None:
@@ -129,7 +138,7 @@ def load_authorizations(run: Run, updated_after: date | None = None) -> None:
 
 def load_sessions(run: Run, updated_after: date | None = None, started_after: date | None = None) -> None:
     """Load the current versions that were updated, or that started, after the given UTC times."""
-    sessions = changed_since(run.feeds.changed(catalog.SESSIONS, updated_after), instant("startedAt"), started_after)
+    sessions = changed_since(run.feeds.changed(catalog.SESSIONS, updated_after), "startedAt", started_after)
     run.load(tables.SESSIONS, session_facts(sessions))
 
 

@@ -9,6 +9,7 @@ Incremental jobs are run twice, as they would be on two nights: first over the r
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -20,10 +21,8 @@ from wattshed.operators.lookups import lookup
 from wattshed.plans import jobs
 from wattshed.plans.run import Run
 from wattshed.plans.status import table_sizes
-from wattshed.session import concurrently
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
-from wattshed.sources.pages import bad_pages
 from wattshed.sources.systems import FEED_SYSTEM, PAGE_SYSTEM
 from wattshed.transforms.sessions import DAILY_COLUMNS
 from wattshed.warehouse import tables
@@ -66,7 +65,7 @@ def inventory_load_chargers(
 ) -> DataFrame:
     """The chargers, with socket summary, coordinates, location, partner and coded statuses."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    concurrently(spark, partial(jobs.partners_job, run), partial(jobs.load_locations, run))
+    run.side_by_side(jobs.partners_job, jobs.load_locations, jobs.record_rejected_chargers)
     jobs.load_chargers(run)
     return run.read_back(tables.CHARGERS, {"local": "location_source_id", "partner": "partner_source_id"}).select(
         "id",
@@ -90,7 +89,7 @@ def inventory_load_sockets(
 ) -> DataFrame:
     """The sockets under their composite key, each linked to its stored charger."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    _load_chargers_and_sockets(run)
+    run.side_by_side(_load_chargers_and_sockets, jobs.record_duplicate_sockets)
     return run.read_back(tables.SOCKETS, {"charger_id": "charger_source_id"}).select(
         "id",
         "socket_id",
@@ -165,7 +164,7 @@ def authorizations_load(
 ) -> DataFrame:
     """Each authorization's latest version, with its charger, socket and user resolved."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    concurrently(spark, partial(_load_chargers_and_sockets, run), partial(jobs.load_users, run))
+    run.side_by_side(_load_chargers_and_sockets, jobs.load_users)
     for night in _two_runs(run, first_run_at):
         jobs.authorizations_job(night)
     links = {"charger_id": "charger_source_id", "socket_id": "socket_source_id", "user_id": "user_source_id"}
@@ -246,8 +245,7 @@ def sessions_load_from_pages(
     endpoints = [catalog.SESSIONS.endpoint, catalog.READINGS.endpoint]
     pages = read_pages(spark, folder).where(F.col("endpoint").isin(endpoints))
     run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(pages))
-    quarantine = partial(run.write, tables.QUARANTINED_PAGES, bad_pages(pages))
-    concurrently(spark, quarantine, partial(jobs.load_sessions, run))
+    run.side_by_side(jobs.load_sessions, partial(jobs.quarantine_pages, pages=pages))
     jobs.load_session_days(run)
     return run.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS)
 
@@ -306,11 +304,15 @@ def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Warehou
 
 
 def warehouse_build(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession,
+    folder: str,
+    warehouse: Warehouse | None = None,
+    system: str = FEED_SYSTEM,
+    job_names: Collection[str] = jobs.JOB_NAMES,
 ) -> DataFrame:
-    """Run all six jobs once, and report the size and next cutoff of each of the eleven tables."""
+    """Run all six jobs or the chosen ones, and report the size and next cutoff of the eleven tables."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    jobs.run_jobs(run)
+    jobs.run_jobs(run, job_names)
     return table_sizes(run)
 
 

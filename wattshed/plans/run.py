@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.functions.values import present_id
 from wattshed.operators.incremental import lookback_cutoff
 from wattshed.operators.lookups import lookup, resolve_key, resolve_status
 from wattshed.operators.merge import MergeRule
 from wattshed.operators.versions import latest_per_key
+from wattshed.session import concurrently
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
 from wattshed.warehouse.base import TableSpec, Warehouse
@@ -53,27 +56,34 @@ class Run:
         """A later run into the same warehouse."""
         return replace(self, feeds=feeds or self.feeds, number=max(_next_run_number(), self.number + 1))
 
+    def side_by_side(self, *steps: Callable[[Run], None]) -> None:
+        """Take independent steps at the same time, so that one can use the executors another leaves idle."""
+        concurrently(self.spark, *(partial(step, self) for step in steps))
+
     def stored(self, table: TableSpec) -> DataFrame:
         """This source system's rows of a table."""
-        return self.warehouse.table(table).read().where(F.col("source_system_id") == self.system.id)
+        return self._own(self.warehouse.table(table).read())
 
     def cutoff(self, table: TableSpec) -> datetime:
         """Where the next incremental load of a table starts, for this source system."""
         return self.stored(table).agg(lookback_cutoff(F.max(table.cutoff_column))).first()[0]
 
-    def resolve(self, table: TableSpec, rows: DataFrame) -> DataFrame:
+    def resolve(self, table: TableSpec, batch: DataFrame) -> DataFrame:
         """Turn source ids into foreign keys and status texts into codes, as the table declares."""
+        rows = batch
         for column, parent in table.foreign_keys.items():
-            rows = resolve_key(rows, column, self._keys(parent))
+            wanted = batch.select(present_id(column).alias("source_id"))
+            rows = resolve_key(rows, column, self._keys(parent, wanted))
         for column, dictionary in table.statuses.items():
             rows = resolve_status(rows, column, self.system.dictionary(dictionary))
         return rows.dropna(subset=list(table.required)) if table.required else rows
 
     def write(self, table: TableSpec, rows: DataFrame, rule: MergeRule = MergeRule()) -> None:
-        """Stamp rows with the source system and the run, and upsert them."""
+        """Stamp rows with the source system and the run, and upsert them. They must hold each key once."""
         stamps = {"source_system_id": self.system.id, "created_by_run": self.number, "written_by_run": self.number}
         stamped = rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
-        self.warehouse.table(table).upsert(stamped, replace(rule, protected=(*rule.protected, "created_by_run")))
+        rule = replace(rule, protected=(*rule.protected, "created_by_run"), check_keys=False)
+        self.warehouse.table(table).upsert(stamped, rule)
 
     def load(self, table: TableSpec, rows: DataFrame, rule: MergeRule = MergeRule()) -> None:
         self.write(table, self.resolve(table, rows), rule)
@@ -95,8 +105,17 @@ class Run:
             rows = lookup(rows, parents.select(F.col("id").alias(column), F.col("source_id").alias(name)), column)
         return rows
 
-    def _keys(self, table: TableSpec) -> DataFrame:
-        """One row per source id. A table keyed by name has a row for each name, so take the last written."""
+    def _keys(self, table: TableSpec, wanted: DataFrame) -> DataFrame:
+        """One stored row per source id, at least for the `wanted` ones.
+
+        Of a table that grows with time only the wanted part is read. A table keyed by name has a
+        row for each name that an id ever had, of which the last written counts.
+        """
+        if table.bucket_by == "source_id":
+            return self._own(self.warehouse.table(table).read_near(wanted))
         if "source_id" in table.keys:
             return self.stored(table)
         return latest_per_key(self.stored(table), ["source_id"], ["written_by_run", "id"])
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("source_system_id") == self.system.id)

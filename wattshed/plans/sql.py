@@ -24,6 +24,7 @@ from wattshed.sql import (
 
 _FIRST_CUTOFF = "TIMESTAMP '2022-01-01'"
 _BEFORE_APRIL = "fetched_at < TIMESTAMP '2024-04-01'"
+_SINCE_APRIL = f"NOT {_BEFORE_APRIL}"
 _BY_PAGE = "page_id DESC, record_no DESC"
 
 
@@ -48,7 +49,8 @@ def _named_chargers(where: str = "true") -> str:
         SELECT c.*, s.no_socket, s.currentType, s.watts
         FROM ({newest("charger_versions", where)}) c
         JOIN (
-            SELECT *, count(*) OVER (PARTITION BY charge_point_id) AS no_socket FROM ({newest("socket_versions", where)})
+            SELECT *, count(*) OVER (PARTITION BY charge_point_id) AS no_socket
+            FROM ({newest("socket_versions", where)})
             QUALIFY row_number() OVER (PARTITION BY charge_point_id ORDER BY watts DESC NULLS LAST, id) = 1
         ) s ON s.charge_point_id = c.id
         WHERE c.name IS NOT NULL
@@ -69,7 +71,8 @@ def _loadable_outages(where: str) -> str:
 def _child_entries(endpoint: str) -> str:
     return f"""
         SELECT TRY_CAST(parent_ref AS BIGINT) AS parent, * FROM page_entries
-        WHERE page_id IN (SELECT max(page_id) FROM judged_pages WHERE good AND endpoint = '{endpoint}' GROUP BY parent_ref)"""
+        WHERE page_id IN (SELECT max(page_id) FROM judged_pages WHERE good AND endpoint = '{endpoint}'
+            GROUP BY parent_ref)"""
 
 
 def _if_in(value: str, rows: str) -> str:
@@ -99,6 +102,7 @@ _LOADED = {
     "first_sessions": _started_sessions(f"{_BEFORE_APRIL} AND updated > {_FIRST_CUTOFF}"),
     "second_sessions": _started_sessions(f"updated > {_cutoff('updated', 'first_sessions')}"),
     "first_outages": _loadable_outages(f"{_BEFORE_APRIL} AND updated > {_FIRST_CUTOFF}"),
+    "second_outages": _loadable_outages(f"updated > {_cutoff('started', 'first_outages')}"),
     "built_authorizations": newest("authorization_versions", f"updated > {_FIRST_CUTOFF}"),
     "built_sessions": _started_sessions(f"updated > {_FIRST_CUTOFF}"),
     "built_outages": _loadable_outages(f"updated > {_FIRST_CUTOFF}"),
@@ -189,7 +193,8 @@ SESSIONS_LOAD_RESTART = _load(f"""
 SESSIONS_LOAD_FROM_PAGES = _load(
     daily_rows("page_sessions", "page_readings"),
     page_sessions=f"""
-        SELECT id, {wall_clock(json_text("startedAt"))} AS start_clock, {wall_clock(json_text("stoppedAt"))} AS stop_clock,
+        SELECT id, {wall_clock(json_text("startedAt"))} AS start_clock,
+            {wall_clock(json_text("stoppedAt"))} AS stop_clock,
             {json_number("energy", "DOUBLE")} AS wh
         FROM ({_current_on_pages("sessions")})""",
     page_readings=f"""
@@ -205,7 +210,7 @@ SESSIONS_BACKFILL_BY_START = statement(f"""
 DOWNTIME_LOAD = _load(f"""
     SELECT surrogate AS id, d.id AS source_id, evseId AS socket_source_id, started AS start_date, ended AS end_date,
         {minutes("started", "ended")} AS total_downtime_minutes, {seconds("started", "ended")} AS total_downtime_seconds
-    FROM ({_upserted("FROM first_outages", _loadable_outages("updated > " + _cutoff("started", "first_outages")))}) d""")
+    FROM ({_upserted("FROM first_outages", "FROM second_outages")}) d""")
 
 TWO_SOURCE_SYSTEMS_LOAD = _load(
     f"""
@@ -238,11 +243,12 @@ WAREHOUSE_BUILD = _load(f"""
 DATABASE_UPSERT = statement(f"""
     SELECT surrogate AS id, c.id AS source_id, name AS charger_id, type AS network, locationId AS location_source_id,
         {instant("integratedAt")} AS start_operation_date
-    FROM ({_upserted(newest("charger_versions", _BEFORE_APRIL), newest("charger_versions", "NOT " + _BEFORE_APRIL))}) c""")
+    FROM ({_upserted(newest("charger_versions", _BEFORE_APRIL), newest("charger_versions", _SINCE_APRIL))}) c""")
 
 UPSERT_PROTECTED_COLUMNS = statement(
     f"""
-    SELECT u.id AS source_id, u.lastName AS last_name, u.status, u.receiveNewsAndPromotions AS receive_news_and_promotions,
+    SELECT u.id AS source_id, u.lastName AS last_name, u.status,
+        u.receiveNewsAndPromotions AS receive_news_and_promotions,
         CASE WHEN outcome = 'inserted' THEN u.created ELSE e.created END AS created_at, outcome
     FROM ({_upserted("FROM early_users", newest("user_versions", "fetched_at >= '2024-03-01'"))}) u
     LEFT JOIN early_users e ON e.id = u.id""",
@@ -252,7 +258,7 @@ UPSERT_PROTECTED_COLUMNS = statement(
 UPSERT_CONFORM_SCHEMA = statement(f"""
     SELECT id AS source_id, status, CASE WHEN run = 1 THEN paymentType END AS payment_type,
         wh / 1000 AS total_energy_kwh, price AS total_price
-    FROM ({_upserted(newest("session_versions", _BEFORE_APRIL), newest("session_versions", "NOT " + _BEFORE_APRIL))})""")
+    FROM ({_upserted(newest("session_versions", _BEFORE_APRIL), newest("session_versions", _SINCE_APRIL))})""")
 
 SURROGATE_KEY_ASSIGNMENT = f"""
     SELECT source_id, row_number() OVER (ORDER BY first_load, source_id) AS id, first_load
@@ -304,7 +310,8 @@ SESSION_DAILY_BY_DATE = statement(f"""
         ON r.id = s.id AND r.clock::DATE = id_day""")
 
 PAGE_SCAN_SESSIONS = statement(f"""
-    SELECT page_id, record_no, {json_number("id", "BIGINT")} AS session_id, {json_number("evseId", "BIGINT")} AS evse_id,
+    SELECT page_id, record_no, {json_number("id", "BIGINT")} AS session_id,
+        {json_number("evseId", "BIGINT")} AS evse_id,
         {json_text("status")} AS status, {json_text("startedAt")} AS started_at, {json_text("stoppedAt")} AS stopped_at,
         {json_number("energy", "DOUBLE")} AS energy_wh, {json_number("totalAmount.withoutTax", "DOUBLE")} AS net_amount
     FROM page_entries WHERE endpoint = 'sessions'""")
@@ -361,7 +368,8 @@ PAGE_CURSOR_WALK = statement(
 PAGE_SCHEMA_DRIFT = statement("""
     SELECT endpoint, field_name,
         CASE json_type(record, '$."' || field_name || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null'
+            ELSE 'number' END AS json_type,
         count(*) AS record_count, endpoint_records, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
     FROM (
         SELECT *, unnest(json_keys(record)) AS field_name
@@ -423,7 +431,8 @@ PREVIEW_AUTHORIZATIONS = statement("""
 
 PREVIEW_SESSIONS = statement(f"""
     SELECT id AS source_id, evseId AS socket_id, userId AS user_id, authorizationId AS authorization_id, status,
-        id AS session_id, start_clock AS start_date, stop_clock AS end_date, strftime(start_clock, '%H:00') AS start_hour,
+        id AS session_id, start_clock AS start_date, stop_clock AS end_date,
+        strftime(start_clock, '%H:00') AS start_hour,
         updated AS last_update_date, {minutes("started", "stopped")} AS total_duration_min,
         wh / 1000 AS total_energy_kwh, price AS total_price, net_price AS total_price_without_taxes
     FROM current_sessions WHERE started IS NOT NULL""")

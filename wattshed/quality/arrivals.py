@@ -11,6 +11,7 @@ from wattshed.functions.times import instant, instant_micros
 from wattshed.operators.columns import union_batches
 from wattshed.operators.incremental import LOOKBACK, lookback_cutoff
 from wattshed.operators.lookups import lookup
+from wattshed.session import materialize
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, open_feeds
 
@@ -56,14 +57,15 @@ def lookback_missed_updates(spark: SparkSession, source: Source, lookback: timed
         )
         for feed in (catalog.SESSIONS, catalog.AUTHORIZATIONS)
     )
-    updates = rows.groupBy("feed", "source_id", "updated_at").agg(F.min("arrival_date").alias("arrival_date"))
+    first_arrivals = rows.groupBy("feed", "source_id", "updated_at").agg(F.min("arrival_date").alias("arrival_date"))
+    updates = materialize(first_arrivals, "updates")
     earlier = Window.partitionBy("feed").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
     cutoffs = (
-        rows.groupBy("feed", "arrival_date")
+        updates.groupBy("feed", "arrival_date")
         .agg(F.max("updated_at").alias("newest"))
         .select("feed", "arrival_date", lookback_cutoff(F.max("newest").over(earlier), lookback).alias("cutoff"))
     )
     missed = lookup(updates, cutoffs, ["feed", "arrival_date"], "inner").where(F.col("updated_at") <= F.col("cutoff"))
-    latest = rows.groupBy("feed", "source_id").agg(F.max("updated_at").alias("latest"))
+    latest = updates.groupBy("feed", "source_id").agg(F.max("updated_at").alias("latest"))
     checked = lookup(missed, latest, ["feed", "source_id"], "inner")
     return checked.withColumn("superseded", F.col("latest") > F.col("updated_at")).drop("latest")

@@ -41,25 +41,25 @@ def referenced_source_ids(spark: SparkSession, source: Source) -> DataFrame:
     for entity, field in {"charger": "chargePointId", "socket": "evseId", "user": "userId"}.items():
         known = feeds.ids(LINKS[catalog.AUTHORIZATIONS][field], "source_id").withColumn("known", F.lit(True))
         named = valid_ids(authorizations, field).join(known, "source_id", "left")
-        entities.append(named.select(F.lit(entity).alias("entity"), "source_id", F.isnotnull("known").alias("is_known")))
-    return union_batches(entities)
+        entities.append(named.withColumn("entity", F.lit(entity)))
+    return union_batches(entities).select("entity", "source_id", F.isnotnull("known").alias("is_known"))
 
 
-def _link_counts(feeds: Feeds, feed: catalog.Feed) -> DataFrame:
-    """How many current records name each id, for every link of one feed, in one pass."""
+def _named_ids(feeds: Feeds, feed: catalog.Feed) -> DataFrame:
+    """One row per current record and ``link`` of a feed, with the ``target`` feed and the ``id`` named."""
     records = feeds.records(feed)
-    links = [
-        F.struct(F.lit(f"{feed.name}.{field}").alias("link"), F.lit(target.name).alias("target"), F.col(f"_{n}").alias("id"))
-        for n, (field, target) in enumerate(LINKS[feed].items())
-    ]
-    current = feeds.current(feed, *(id_column(records, field).alias(f"_{n}") for n, field in enumerate(LINKS[feed])))
-    return current.select(F.inline(F.array(*links)))
+    ids = F.array(*(id_column(records, field) for field in LINKS[feed]))
+    return feeds.current(feed, ids.alias("ids")).select(F.posexplode("ids").alias("position", "id")).select(
+        F.get(F.lit([f"{feed.name}.{field}" for field in LINKS[feed]]), "position").alias("link"),
+        F.get(F.lit([target.name for target in LINKS[feed].values()]), "position").alias("target"),
+        "id",
+    )
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """For every link between the feeds, how many records leave it empty and how many name an unknown id."""
     feeds = open_feeds(spark, source)
-    named = union_batches(_link_counts(feeds, feed) for feed in LINKS).groupBy("link", "target", "id").count()
+    named = union_batches(_named_ids(feeds, feed) for feed in LINKS).groupBy("link", "target", "id").count()
     targets = dict.fromkeys(target for links in LINKS.values() for target in links.values())
     known = union_batches(feeds.records(feed).select(F.lit(feed.name).alias("target"), "id") for feed in targets)
     checked = named.join(known.distinct().withColumn("known", F.lit(True)), ["target", "id"], "left")

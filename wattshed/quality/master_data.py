@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import from_micros, instant, instant_micros
+from wattshed import views
+from wattshed.functions.times import from_micros, instant
 from wattshed.operators.lookups import lookup
 from wattshed.operators.timelines import with_next, with_previous
-from wattshed.operators.versions import duplicate_keys, latest_per_key
+from wattshed.operators.versions import duplicate_keys
 from wattshed.session import scratch_folder, write_and_read
 from wattshed.sources import catalog
-from wattshed.sources.feeds import Feeds, Source, open_feeds
+from wattshed.sources.feeds import Source, open_feeds
 from wattshed.transforms.accounts import explode_memberships
 from wattshed.transforms.inventory import clean_chargers, clean_sockets, key_sockets
 
-_STATE = {"status": "status", "status_connectivity": "networkStatus", "status_hardware": "hardwareStatus"}
-
 
 def duplicate_socket_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every socket whose key of charger name and label another socket has too."""
     feeds = open_feeds(spark, source)
-    sockets, chargers = clean_sockets(feeds.current(catalog.EVSES)), clean_chargers(feeds.current(catalog.CHARGE_POINTS))
+    sockets = clean_sockets(feeds.current(catalog.EVSES))
+    chargers = clean_chargers(feeds.current(catalog.CHARGE_POINTS))
     return duplicate_keys(key_sockets(sockets, chargers), ["socket_id"]).selectExpr(
         "source_id", "socket_id", "charge_point_source_id AS charger_source_id", "key_count"
     )
@@ -55,28 +55,15 @@ def charger_renames(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def charger_versions(feeds: Feeds) -> DataFrame:
-    """One row per charger and update instant (``version_at``), with its owner and lower-cased state."""
-    versions = feeds.records(catalog.CHARGE_POINTS).select(
-        F.col("id").alias("charger_id"),
-        instant_micros("lastUpdatedAt").alias("version_at"),
-        "fetched_at",
-        F.col("partner.id").alias("partner_source_id"),
-        *(F.lower(field).alias(name) for name, field in _STATE.items()),
-    )
-    dated = versions.dropna(subset=["version_at"])
-    return latest_per_key(dated, ["charger_id", "version_at"], ["fetched_at"]).drop("fetched_at")
-
-
 def charger_status_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write each charger's periods of unchanged state to a new folder; the last has no ``valid_to``."""
-    versions = charger_versions(open_feeds(spark, source))
-    compared = with_previous(versions, ["charger_id"], "version_at", list(_STATE))
-    changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*_STATE)))
+    versions = views.charger_versions(open_feeds(spark, source))
+    compared = with_previous(versions, ["charger_id"], "version_at", list(views.CHARGER_STATE))
+    changes = compared.where(~F.col("previous").eqNullSafe(F.struct(*views.CHARGER_STATE)))
     history = with_next(changes, ["charger_id"], "version_at", ["version_at"]).select(
         F.col("charger_id").alias("source_id"),
         from_micros("version_at").alias("valid_from"),
         from_micros("next.version_at").alias("valid_to"),
-        *_STATE,
+        *views.CHARGER_STATE,
     )
     return write_and_read(history, output or scratch_folder(spark, "charger-history"))

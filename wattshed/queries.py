@@ -22,10 +22,10 @@ QUERY_MODULES = {
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"wattshed.{package}.{name}") for package, names in QUERY_MODULES.items() for name in names]
+    paths = [f"wattshed.{package}.{name}" for package, names in QUERY_MODULES.items() for name in names]
     return {
         name: function
-        for module in modules
+        for module in map(import_module, paths)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

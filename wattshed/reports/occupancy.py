@@ -13,7 +13,7 @@ from wattshed.operators.intervals import coverage
 from wattshed.operators.lookups import lookup
 from wattshed.operators.spatial import nearest_neighbours
 from wattshed.operators.timelines import join_as_of
-from wattshed.quality.master_data import charger_versions
+from wattshed.session import materialize
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, open_feeds
 
@@ -78,8 +78,8 @@ def charger_status_at_session_start(spark: SparkSession, source: Source) -> Data
     """Each session with its charger's owner and state as they were when it began."""
     feeds = open_feeds(spark, source)
     sessions = lookup(views.sessions(feeds).dropna(subset=["start"]), views.sockets(feeds), "evse_id")
-    versions = charger_versions(feeds).drop("status")
-    starts = sessions.select("session_id", "charger_id", "start")
+    versions = views.charger_versions(feeds).drop("status")
+    starts = materialize(sessions.select("session_id", "charger_id", "start"), "session-starts")
     return join_as_of(starts, versions, "charger_id", "start", "version_at").select(
         "session_id",
         F.col("charger_id").alias("charger_source_id"),
@@ -95,9 +95,9 @@ def session_extension_chains(spark: SparkSession, source: Source) -> DataFrame:
 
     Sessions that lead into a loop have no original and no totals.
     """
-    feeds = open_feeds(spark, source)
-    sessions = views.sessions(feeds).selectExpr("session_id AS node", "parent_id AS parent", "energy_kwh")
-    links = lookup(sessions.dropna(subset=["parent"]), feeds.ids(catalog.SESSIONS, "parent"), "parent", "inner")
+    current = views.sessions(open_feeds(spark, source))
+    sessions = materialize(current.selectExpr("session_id AS node", "parent_id AS parent", "energy_kwh"), "sessions")
+    links = lookup(sessions.dropna(subset=["parent"]), sessions.selectExpr("node AS parent"), "parent", "inner")
     traced = sessions.join(find_roots(links).withColumn("is_linked", F.lit(True)), "node", "left").selectExpr(
         "node AS session_id",
         "IF(is_linked, root, node) AS root_session_id",
@@ -107,7 +107,8 @@ def session_extension_chains(spark: SparkSession, source: Source) -> DataFrame:
     stays = traced.groupBy("root_session_id").agg(
         F.count("*").alias("stay_sessions"), total("energy_kwh").alias("stay_energy_kwh")
     )
-    return lookup(traced.drop("energy_kwh"), stays, "root_session_id").withColumn("in_loop", F.isnull("root_session_id"))
+    totalled = lookup(traced.drop("energy_kwh"), stays, "root_session_id")
+    return totalled.withColumn("in_loop", F.isnull("root_session_id"))
 
 
 def nearest_alternative_locations(

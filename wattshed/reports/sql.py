@@ -10,7 +10,8 @@ def _merged(intervals: str, key: str) -> str:
     return f"""
         SELECT *, sum(opens) OVER (PARTITION BY {key} ORDER BY started) AS island FROM (
             SELECT *, coalesce(started > max(ended) OVER (
-                PARTITION BY {key} ORDER BY started ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INT AS opens
+                PARTITION BY {key} ORDER BY started
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)::INT AS opens
             FROM {intervals})"""
 
 
@@ -25,13 +26,15 @@ _OUTAGES = {
             FROM current_periods p WHERE type = 'downtime' AND evseId <> 0)
         WHERE ended > started""",
     "incidents": f"""
-        SELECT evseId, min(started) AS started, max(ended) AS ended, count(*) AS outage_count, bool_or(is_open) AS is_open
+        SELECT evseId, min(started) AS started, max(ended) AS ended, count(*) AS outage_count,
+            bool_or(is_open) AS is_open
         FROM ({_merged("outages", "evseId")}) GROUP BY evseId, island""",
 }
 
 LOCATION_DAILY_ENERGY = statement(f"""
     SELECT *, sum(energy_kwh) OVER (
-        PARTITION BY location_id ORDER BY id_day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS energy_kwh_7d
+        PARTITION BY location_id ORDER BY id_day
+        RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS energy_kwh_7d
     FROM (
         SELECT location_id, id_day, count(*) AS session_count, coalesce(sum(total_duration_min), 0) AS duration_min,
             coalesce(sum(total_energy_kwh), 0) AS energy_kwh
@@ -101,7 +104,8 @@ USER_COHORT_RETENTION = statement(
         count(DISTINCT userId) AS active_users, count(DISTINCT userId) / cohort_size AS retention
     FROM current_sessions JOIN cohorts USING (userId) WHERE started >= cohort_month GROUP BY 1, 2, 3""",
     cohorts=f"""
-        SELECT id AS userId, {month("created")} AS cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+        SELECT id AS userId, {month("created")} AS cohort_month,
+            count(*) OVER (PARTITION BY cohort_month) AS cohort_size
         FROM current_users""",
 )
 
@@ -114,7 +118,8 @@ SOCKET_DAILY_UTILIZATION = statement(
         FROM ({_merged("pieces", "evseId, midnight")}) GROUP BY evseId, midnight, island)
     GROUP BY ALL""",
     pieces=f"""
-        SELECT evseId, midnight, greatest(started, midnight) AS started, least(stopped, midnight + INTERVAL 1 DAY) AS ended
+        SELECT evseId, midnight, greatest(started, midnight) AS started,
+            least(stopped, midnight + INTERVAL 1 DAY) AS ended
         FROM (
             SELECT *, {_slots("started", "stopped", "day")} AS midnight
             FROM current_sessions WHERE stopped > started AND evseId IN (SELECT id FROM evses))""",
@@ -122,7 +127,8 @@ SOCKET_DAILY_UTILIZATION = statement(
 
 LOCATION_PEAK_CONCURRENCY = statement(
     """
-    SELECT location_id, socket_count, max(active) AS peak_sessions, first(moment ORDER BY active DESC, moment) AS peak_at,
+    SELECT location_id, socket_count, max(active) AS peak_sessions,
+        first(moment ORDER BY active DESC, moment) AS peak_at,
         coalesce(sum(length) FILTER (active >= socket_count), 0) AS full_minutes
     FROM levels JOIN (SELECT location_id, count(*) AS socket_count FROM socket_sites GROUP BY ALL) USING (location_id)
     GROUP BY ALL""",
@@ -163,7 +169,8 @@ SESSION_EXTENSION_CHAINS = statement(
         SELECT id, id AS root, 0 AS depth FROM current_sessions
         WHERE (nullif(extendingSessionId, 0) IN (SELECT id FROM charging_sessions)) IS NOT TRUE
         UNION ALL
-        SELECT s.id, d.root, d.depth + 1 FROM descendants d JOIN current_sessions s ON nullif(s.extendingSessionId, 0) = d.id""",
+        SELECT s.id, d.root, d.depth + 1 FROM descendants d
+        JOIN current_sessions s ON nullif(s.extendingSessionId, 0) = d.id""",
 )
 
 NEAREST_ALTERNATIVE_LOCATIONS = statement(
@@ -212,7 +219,8 @@ SOCKET_MONTHLY_AVAILABILITY = statement(
         avg({minutes("started", "ended")}) FILTER (started >= opening) AS mean_repair_minutes
     FROM (
         SELECT *, opening + INTERVAL 1 MONTH AS closing
-        FROM (SELECT id, {_slots("DATE '2023-12-01'", "TIMESTAMP '2024-05-01'", "month")} AS opening FROM current_sockets))
+        FROM (SELECT id, {_slots("DATE '2023-12-01'", "TIMESTAMP '2024-05-01'", "month")} AS opening
+            FROM current_sockets))
     LEFT JOIN incidents ON evseId = id AND started < closing AND ended > opening
     GROUP BY id, opening, closing""",
     **_OUTAGES,
@@ -251,7 +259,8 @@ AUTHORIZATION_FUNNEL = statement(
     FROM requests GROUP BY id_day, channel""",
     requests="""
         SELECT id, created::DATE AS id_day, coalesce(lower(source), 'unknown') AS channel,
-            lower(nullif(rejectionReason, '')) AS reason, count(*) OVER (PARTITION BY id_day, channel, reason) AS frequency
+            lower(nullif(rejectionReason, '')) AS reason,
+            count(*) OVER (PARTITION BY id_day, channel, reason) AS frequency
         FROM current_authorizations WHERE created IS NOT NULL""",
 )
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import instant, time_literal
+from wattshed.functions.times import instant_micros, time_literal
 from wattshed.functions.values import ColumnOrName
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.versions import latest_per_key
@@ -36,7 +36,7 @@ def current_versions(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     default all columns are kept.
     """
     arrival = ["page_id", "record_no"] if "page_id" in records.columns else ["fetched_at"]
-    order = {"_updated": instant("lastUpdatedAt"), **{f"_{name}": F.col(name) for name in arrival}}
+    order = {"_updated": instant_micros("lastUpdatedAt"), **{f"_{name}": F.col(name) for name in arrival}}
     versions = records.select(
         *(columns or ["*"]), F.col("id").alias("_id"), *(value.alias(name) for name, value in order.items())
     )
@@ -91,7 +91,7 @@ class Feeds:
 
     def changed(self, feed: Feed, cutoff: date | None) -> DataFrame:
         """The current versions that were updated after the cutoff, or all if there is none."""
-        return current_versions(changed_since(self.records(feed), instant("lastUpdatedAt"), cutoff))
+        return current_versions(changed_since(self.records(feed), "lastUpdatedAt", cutoff))
 
     def ids(self, feed: Feed, name: str) -> DataFrame:
         """The feed's distinct ids, in a column called `name`."""

@@ -105,7 +105,8 @@ def closing_readings(readings: str) -> str:
 
 
 def _versions(table: str, **columns: str) -> str:
-    derived = ", ".join(f"{value} AS {name}" for name, value in {"updated": instant("lastUpdatedAt"), **columns}.items())
+    columns = {"updated": instant("lastUpdatedAt"), **columns}
+    derived = ", ".join(f"{value} AS {name}" for name, value in columns.items())
     return f"SELECT *, {derived} FROM {table}"
 
 

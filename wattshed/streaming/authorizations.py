@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.text import non_empty
 from wattshed.functions.times import SECOND, floor_to, from_micros, instant_micros
-from wattshed.operators.lookups import resolve_key
-from wattshed.session import scratch_folder, temporary_settings
+from wattshed.operators.lookups import lookup, resolve_key
+from wattshed.session import scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, Source, current_versions, open_feeds
-from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, replay, start_appending, start_batches
-from wattshed.streaming.sessions import NEWEST_WINS
+from wattshed.streaming.log import BatchLog
+from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.warehouse.base import Table, TableSpec
 from wattshed.warehouse.parquet import ParquetWarehouse
@@ -33,17 +31,9 @@ MATCH_SCHEMA = (
     "wait_seconds DOUBLE"
 )
 
+_EVENT_SCHEMA = "is_grant BOOLEAN, id BIGINT, authorization_id BIGINT, at BIGINT"
 _LINKED_FEEDS = {"charger": catalog.CHARGE_POINTS, "socket": catalog.EVSES, "user": catalog.USERS}
 
-# The join never forgets a row, so its state belongs on disk rather than on the heap.
-_STATE_ON_DISK: Mapping[str, str] = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_authorizations_upsert(
     authorizations: DataFrame, known: Feeds, table: Table, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
@@ -69,51 +59,69 @@ def stream_authorizations_upsert(spark: SparkSession, source: Source) -> DataFra
     return table.read().drop("fetched_at")
 
 
-def match_grants(authorizations: DataFrame, sessions: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Pair each granted request with the sessions that name it and start soon after. Works on streams.
+def _grants_and_starts(authorizations: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Both streams as one of events, so that a single batch number covers them."""
+    granted = authorizations.where(non_empty("rejectionReason").isNull())
+    grants = granted.selectExpr("true AS is_grant", "id", "id AS authorization_id", "createdAt AS at")
+    starts = sessions.selectExpr("false AS is_grant", "id", "authorizationId AS authorization_id", "startedAt AS at")
+    return grants.unionByName(starts).withColumn("at", instant_micros("at"))
 
-    Every version counts, and each distinct grant and start counts once. Time is part of the join
-    key, so the sessions of a much-used authorization are spread over many keys.
-    """
-    longest_wait = within_seconds * SECOND
-    grants = (
-        authorizations.where(non_empty("rejectionReason").isNull())
-        .select(F.col("id").alias("authorization_id"), instant_micros("createdAt").alias("granted"))
-        .dropna()
-        .distinct()
-    )
-    starts = (
-        sessions.select("id", "authorizationId", instant_micros("startedAt"))
-        .toDF("session_id", "authorization_id", "started")
-        .dropna()
-        .distinct()
-    )
-    granted_slot = floor_to("granted", longest_wait)
-    pairs = grants.withColumn("slot", F.explode(F.array(granted_slot, granted_slot + longest_wait))).join(
-        starts.withColumn("slot", floor_to("started", longest_wait)), ["authorization_id", "slot"]
+
+def _match(grant_events: DataFrame, start_events: DataFrame, longest_wait: int) -> DataFrame:
+    """Time is part of the join key, so the sessions of a much-used authorization are spread out."""
+    slot = floor_to("at", longest_wait)
+    grants = grant_events.where("is_grant").select(
+        "authorization_id", F.explode(F.array(slot, slot + longest_wait)).alias("slot"), F.col("at").alias("granted")
     )
-    wait = F.col("started") - F.col("granted")
-    return pairs.where(wait.between(0, longest_wait)).select(
+    starts = start_events.where(~F.col("is_grant")).withColumn("slot", slot)
+    wait = F.col("at") - F.col("granted")
+    pairs = lookup(starts, grants, ["authorization_id", "slot"], "inner").where(wait.between(0, longest_wait))
+    return pairs.select(
         "authorization_id",
-        "session_id",
+        F.col("id").alias("session_id"),
         from_micros("granted").alias("granted_at"),
-        from_micros("started").alias("started_at"),
+        from_micros("at").alias("started_at"),
         (wait / SECOND).alias("wait_seconds"),
     )
 
 
+def session_matches(warehouse: ParquetWarehouse) -> BatchLog:
+    return BatchLog(warehouse.spark, f"{warehouse.folder}/session_matches", MATCH_SCHEMA)
+
+
 def start_session_match(
-    authorizations: DataFrame, sessions: DataFrame, folder: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
+    authorizations: DataFrame,
+    sessions: DataFrame,
+    warehouse: ParquetWarehouse,
+    checkpoint: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    within_seconds: int = 600,
 ) -> StreamingQuery:
-    """Append each match of the two streams once to a Parquet folder, whichever side arrives first."""
-    with temporary_settings(sessions.sparkSession, _STATE_ON_DISK):
-        return start_appending(match_grants(authorizations, sessions), folder, checkpoint, trigger)
+    """Append each pair of a granted request and a session that names it and starts soon after, once.
+
+    Every version counts, so a match is never withdrawn. Either side may arrive first: a pair is
+    found in the batch that brings the later of the two.
+    """
+    longest_wait = within_seconds * SECOND
+    events = BatchLog(warehouse.spark, f"{warehouse.folder}/grants_and_starts", _EVENT_SCHEMA)
+    matches = session_matches(warehouse)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        new = events.append_unseen(number, batch, "at")
+        nearby = events.read_around(new, "at", longest_wait)
+        earlier = nearby.where(F.col("batch") < number)
+        matches.append(number, _match(new, nearby, longest_wait).union(_match(earlier, new, longest_wait)))
+
+    return start_batches(_grants_and_starts(authorizations, sessions), apply, checkpoint, trigger)
 
 
 def stream_authorization_session_match(spark: SparkSession, source: Source) -> DataFrame:
     """How quickly granted requests turned into charging, after both feeds have streamed by."""
+    warehouse, checkpoint = ParquetWarehouse(spark), scratch_folder(spark, "checkpoint")
     feeds = open_feeds(spark, source)
-    folder, checkpoint = scratch_folder(spark, "matches"), scratch_folder(spark, "checkpoint")
-    arrivals = [feeds.records(catalog.AUTHORIZATIONS), feeds.records(catalog.SESSIONS)]
-    replay(arrivals, lambda *streams: start_session_match(*streams, folder, checkpoint))
-    return spark.read.schema(MATCH_SCHEMA).parquet(folder)
+    arrivals = [
+        feeds.records(catalog.AUTHORIZATIONS).select("id", "createdAt", "rejectionReason", "fetched_at"),
+        feeds.records(catalog.SESSIONS).select("id", "authorizationId", "startedAt", "fetched_at"),
+    ]
+    replay(arrivals, lambda *streams: start_session_match(*streams, warehouse, checkpoint))
+    return session_matches(warehouse).read().drop("batch")

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattshed.files import Files
 from wattshed.functions.times import HOUR, MINUTE, floor_to, from_micros, instant_micros
 from wattshed.functions.values import finite
 from wattshed.operators.merge import MergeRule
 from wattshed.session import cached, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, open_feeds
+from wattshed.streaming.log import BatchLog
 from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, replay, start_batches
 from wattshed.transforms.meters import clean_readings, closing_readings, daily_deltas
 from wattshed.warehouse.base import TableSpec
@@ -62,26 +60,6 @@ def stream_meter_daily_energy(spark: SparkSession, source: Source) -> DataFrame:
     return warehouse.table(METER_DAYS).read().selectExpr("session_id", "id_day", "kwh AS closing_kwh", "supplied_kwh")
 
 
-def _first_seen(readings: DataFrame, log: str, batch_number: int) -> DataFrame:
-    """The distinct readings of a batch that no earlier batch held, as stored in a folder of the log.
-
-    Repeats may come any time later, so a state store would have to hold the entire feed. The log
-    is only added to, and a batch reads just the part that overlaps its own span of time.
-    """
-    spark = readings.sparkSession
-    files, folder = Files(spark), f"{log}/batch={batch_number}"
-    if not files.exists(folder):
-        with cached(readings.distinct()) as fresh:
-            if files.names(log):
-                earliest, latest = fresh.agg(F.min("at"), F.max("at")).first()
-                seen = spark.read.schema(readings.schema).parquet(log).where(F.col("at").between(earliest, latest))
-                fresh = fresh.join(seen, readings.columns, "left_anti")
-            draft = f"{log}/_{uuid.uuid4().hex}"
-            fresh.dropna().write.parquet(draft)
-        files.move(draft, folder)
-    return spark.read.schema(readings.schema).parquet(folder)
-
-
 def _add_up(windows: DataFrame, start: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("reading_count", "charging_count", "sum_power_kw"))
     return windows.groupBy(start).agg(*sums, F.max("max_power_kw").alias("max_power_kw"))
@@ -109,13 +87,14 @@ def start_meter_windows(
     checkpoint therefore belong together.
     """
     table = warehouse.table(POWER_WINDOWS)
+    seen = BatchLog(warehouse.spark, f"{warehouse.folder}/power_readings", "id BIGINT, at BIGINT, power_kw DOUBLE")
 
     def apply(batch: DataFrame, number: int) -> None:
         parsed = batch.select("id", instant_micros("timestamp").alias("at"), finite("power").alias("power_kw"))
-        with cached(_window_shares(_first_seen(parsed, f"{warehouse.folder}/power_readings", number))) as shares:
+        with cached(_window_shares(seen.append_unseen(number, parsed, "at"))) as shares:
             stored = table.read().join(shares, "window_start", "left_semi").drop("last_batch")
             windows = _add_up(shares.unionByName(stored), "window_start").withColumn("last_batch", F.lit(number))
-            table.upsert(windows, MergeRule(newest_by=("last_batch",)))
+            table.upsert(windows, MergeRule(newest_by=("last_batch",), check_keys=False))
 
     return start_batches(readings, apply, checkpoint, trigger)
 

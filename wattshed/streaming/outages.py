@@ -11,8 +11,7 @@ from wattshed.functions.values import present_id
 from wattshed.session import scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, current_versions, open_feeds
-from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, replay, start_batches
-from wattshed.streaming.sessions import NEWEST_WINS
+from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
 from wattshed.transforms.downtime import OUTAGE_TYPE
 from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.parquet import ParquetWarehouse

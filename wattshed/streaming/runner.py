@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.files import Files
 from wattshed.functions.times import time_literal
+from wattshed.operators.merge import MergeRule
 from wattshed.session import scratch_folder
 from wattshed.sources.catalog import PAGE_SCHEMA, Feed
 from wattshed.sources.pages import LANDING_OPTIONS
@@ -20,6 +21,9 @@ Trigger = Mapping[str, object]
 # Process what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running.
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+# For batches of current versions: a stored row gives way only to a newer one, however late that comes.
+NEWEST_WINS = MergeRule(newest_by=("last_update_date", "fetched_at"), check_keys=False)
+
 
 def feed_stream(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The Parquet files of a feed as they appear in a folder."""
@@ -46,6 +50,16 @@ def start_appending(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(folder)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _delivery(feed: DataFrame, deliveries: int) -> Column:
     """Cut a feed into parts of similar size: by arrival if it has arrival times, else at random."""
     if "fetched_at" not in feed.columns:
@@ -74,5 +88,4 @@ def replay(
             if files.exists(f"{folder}/waiting/delivery={delivery}"):
                 files.move(f"{folder}/waiting/delivery={delivery}", f"{folder}/arrived/{delivery}")
         started = start(*streams)
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        await_all(started if isinstance(started, list) else [started])

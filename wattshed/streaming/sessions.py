@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wattshed.operators.merge import MergeRule
 from wattshed.operators.versions import latest_per_key
 from wattshed.plans.run import Run
 from wattshed.session import cached, materialize, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, current_versions, open_feeds
-from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, replay, start_batches
+from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
 from wattshed.transforms.meters import clean_readings, closing_readings
 from wattshed.transforms.sessions import DAILY_COLUMNS, clean_sessions, readings_for, session_daily, session_facts
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.parquet import ParquetWarehouse
 
-# A stored row gives way only to a newer version, so an old one that arrives late undoes nothing.
-NEWEST_WINS = MergeRule(newest_by=("last_update_date", "fetched_at"))
-
 SESSION_VERSIONS = TableSpec(
     "session_versions",
     "session_id BIGINT, last_update_date TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, start_date TIMESTAMP_NTZ, "
@@ -95,5 +91,6 @@ def stream_session_daily(spark: SparkSession, source: Source) -> DataFrame:
     checkpoint = scratch_folder(spark, "checkpoint")
     # Only closing readings matter to the split, so the meter feed is reduced to them once for all batches.
     closings = materialize(closing_readings(clean_readings(feeds.records(catalog.READINGS))), "closing-readings")
-    replay([feeds.records(catalog.SESSIONS)], lambda stream: start_session_daily(stream, closings, warehouse, checkpoint))
+    arrivals = [feeds.records(catalog.SESSIONS)]
+    replay(arrivals, lambda stream: start_session_daily(stream, closings, warehouse, checkpoint))
     return warehouse.table(LIVE_SESSION_DAYS).read().select(*DAILY_COLUMNS)

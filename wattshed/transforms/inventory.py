@@ -72,7 +72,8 @@ def summarize_sockets(sockets: DataFrame) -> DataFrame:
 
 def equip_chargers(chargers: DataFrame, sockets: DataFrame) -> DataFrame:
     """The chargers that have sockets, with their summary."""
-    return chargers.join(summarize_sockets(sockets).withColumnRenamed("charge_point_source_id", "source_id"), "source_id")
+    summary = summarize_sockets(sockets).withColumnRenamed("charge_point_source_id", "source_id")
+    return chargers.join(summary, "source_id")
 
 
 def loadable_chargers(equipped: DataFrame) -> DataFrame:
@@ -80,10 +81,11 @@ def loadable_chargers(equipped: DataFrame) -> DataFrame:
     return latest_per_key(equipped.dropna(subset=["charger_id"]), ["charger_id"], ["source_id"])
 
 
-def rejected_chargers(equipped: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The chargers that were left out for their name, with the ``reason``."""
+def rejected_chargers(equipped: DataFrame) -> DataFrame:
+    """The chargers that `loadable_chargers` leaves out, with the ``reason``."""
+    rejected = equipped.join(loadable_chargers(equipped), "source_id", "left_anti")
     reason = F.when(F.col("charger_id").isNull(), "no_name").otherwise("shared_name")
-    return equipped.join(loaded, "source_id", "left_anti").select("source_id", "charger_id", reason.alias("reason"))
+    return rejected.select("source_id", "charger_id", reason.alias("reason"))
 
 
 def locate_chargers(chargers: DataFrame, locations: DataFrame) -> DataFrame:

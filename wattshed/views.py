@@ -15,6 +15,7 @@ from wattshed.functions.text import non_empty
 from wattshed.functions.times import epoch_micros, instant_micros, wall_clock
 from wattshed.functions.values import decimal_number, finite, present_id, to_kilo
 from wattshed.operators.lookups import lookup
+from wattshed.operators.versions import latest_per_key
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds
 from wattshed.transforms.downtime import OUTAGE_TYPE
@@ -22,6 +23,9 @@ from wattshed.transforms.downtime import OUTAGE_TYPE
 # The default moment of reporting: outages without an end are taken to last until then.
 REPORT_TIME = date(2024, 5, 1)
 
+# The columns that make up a charger's state, and the fields they come from.
+CHARGER_STATE = {"status": "status", "status_connectivity": "networkStatus", "status_hardware": "hardwareStatus"}
+
 
 def sessions(feeds: Feeds) -> DataFrame:
     return feeds.current(
@@ -113,6 +117,19 @@ def chargers(feeds: Feeds) -> DataFrame:
     )
 
 
+def charger_versions(feeds: Feeds) -> DataFrame:
+    """One row per charger and update instant (``version_at``), with its owner and lower-cased state."""
+    versions = feeds.records(catalog.CHARGE_POINTS).select(
+        F.col("id").alias("charger_id"),
+        instant_micros("lastUpdatedAt").alias("version_at"),
+        "fetched_at",
+        F.col("partner.id").alias("partner_source_id"),
+        *(F.lower(field).alias(name) for name, field in CHARGER_STATE.items()),
+    )
+    dated = versions.dropna(subset=["version_at"])
+    return latest_per_key(dated, ["charger_id", "version_at"], ["fetched_at"]).drop("fetched_at")
+
+
 def locations(feeds: Feeds) -> DataFrame:
     return feeds.current(
         catalog.LOCATIONS, F.col("id").alias("location_id"), "country", "geoposition.latitude", "geoposition.longitude"

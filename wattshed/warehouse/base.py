@@ -51,6 +51,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The stored rows; none, in the table's schema, if nothing was written yet."""
 
+    def read_near(self, owners: DataFrame) -> DataFrame:
+        """At least the rows whose ``bucket_by`` value occurs in `owners`, skipping others where that pays."""
+
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         """Cut the batch to the table's columns and merge it in by key, all or nothing.
 

@@ -11,10 +11,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from wattshed.operators.columns import conform_schema
-from wattshed.operators.merge import DuplicateKeyError, MergeRule, key_counts
+from wattshed.operators.merge import MergeRule, check_batch
 from wattshed.session import cached
 from wattshed.warehouse.base import TableSpec
 
@@ -119,11 +120,14 @@ class JdbcTable:
             self.spec.name, partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=ranges
         )
 
+    def read_near(self, owners: DataFrame) -> DataFrame:
+        lowest, highest = owners.agg(F.min(self.spec.bucket_by), F.max(self.spec.bucket_by)).first()
+        return self.read().where(F.col(self.spec.bucket_by).between(lowest, highest))
+
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         schema = self.database.read(self.spec.name).schema
         with cached(conform_schema(batch.drop("id"), schema)) as rows, ExitStack() as cleanup:
-            if not key_counts(rows, self.spec.keys).where("repeated").isEmpty():
-                raise DuplicateKeyError(f"the batch for {self.spec.name} holds a value of {self.spec.keys} twice")
+            check_batch(rows, self.spec.keys, rule)
             staged = self._stage(rows, cleanup)
             self.database.execute(*self._merge_statements(staged, schema.names, rows.columns, rule))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattshed.files import Files
 from wattshed.operators.columns import conform_schema
-from wattshed.operators.merge import DuplicateKeyError, MergeRule, key_counts, upsert
+from wattshed.operators.merge import MergeRule, check_batch, upsert
 from wattshed.operators.numbering import cut_points, spread_of
 from wattshed.session import cached, empty_frame, scratch_folder
 from wattshed.warehouse.base import TableSpec
@@ -53,30 +53,28 @@ class ParquetTable:
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         """Merge a batch in by key. New keys get consecutive ids; an empty batch changes nothing."""
         version, spec = self._newest(), self.spec
-        id_order = F.col(spec.id_order[0]) if "id" in spec.schema.names else F.lit(None).cast("bigint")
         with cached(conform_schema(batch.drop("id"), spec.schema)) as rows:
-            repeated, buckets, spread = (
-                key_counts(rows, spec.keys, F.min(id_order).alias("_order"))
-                .agg(F.max("repeated"), F.collect_set(self._bucket()), spread_of(self.spark, "_order"))
-                .first()
-            )
-            if repeated:
-                raise DuplicateKeyError(f"the batch for {spec.name} holds a value of {spec.keys} more than once")
+            check_batch(rows, spec.keys, rule)
+            spread = spread_of(self.spark, spec.id_order[0]) if "id" in spec.schema.names else F.lit(None)
+            touched = rows.agg(F.collect_set(self._bucket()).alias("buckets"), spread.alias("spread")).first()
             merged = upsert(
-                self._read(version, buckets),
+                self._read(version, touched.buckets),
                 rows,
                 spec.keys,
                 rule,
                 id_order=spec.id_order,
                 last_id=version.last_id,
-                cuts=cut_points(spread),
+                cuts=touched.spread and cut_points(touched.spread),
             )
-            self._publish(version, merged, buckets)
+            self._publish(version, merged, touched.buckets)
+
+    def read_near(self, owners: DataFrame) -> DataFrame:
+        version = self._newest()
+        return self._read(version, self._buckets_of(owners) if len(version.writes) > 1 else version.writes)
 
     def owned_by(self, owners: DataFrame) -> DataFrame:
-        """The rows whose ``bucket_by`` value occurs in `owners`, reading only their buckets."""
-        stored = self._read(self._newest(), self._buckets_of(owners))
-        return stored.join(owners, self.spec.bucket_by, "left_semi")
+        """Exactly the rows whose ``bucket_by`` value occurs in `owners`."""
+        return self.read_near(owners).join(owners, self.spec.bucket_by, "left_semi")
 
     def replace(self, owners: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the `owners` by `rows`, which may be fewer or more. No ids are given."""
