@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{SHORT_LIVED_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
-    session = build_session("wattshed-tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("wattshed-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

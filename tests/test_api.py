@@ -6,14 +6,14 @@ import io
 import json
 import urllib.error
 import urllib.request
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
 from tests.compare import rows_of
 from wattshed.plans.ingest import IncompleteIngestError, ingest, ingest_summary, require_complete
 from wattshed.sources import catalog
-from wattshed.sources.api import Service, list_pulls, pull_pages
+from wattshed.sources.api import UPDATED_AFTER, UPDATED_BEFORE, Service, list_pulls, pull_pages
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.pages import read_landed
 from wattshed.sources.paging import HttpTransport, Pager
@@ -48,6 +48,14 @@ def test_requests_carry_page_size_cursor_and_filters(spark, tmp_path):
     }
 
 
+def test_slices_cover_all_time_after_the_cutoff(spark):
+    cutoff = datetime.now(timezone.utc) - timedelta(hours=60)
+    pulls = list_pulls(spark, [catalog.SESSIONS], updated_after={catalog.SESSIONS: cutoff}, slice_by=timedelta(days=1))
+    after, before = zip(*sorted((row.params[UPDATED_AFTER], row.params.get(UPDATED_BEFORE)) for row in pulls.collect()))
+    assert (len(after), after[0], before[-1]) == (3, cutoff.isoformat(), None)
+    assert all(start < end for start, end in zip(after[1:], before))
+
+
 def test_ingest_follows_cursors_retries_and_fetches_children(spark, tmp_path):
     sessions = [
         {"id": 7, "startedAt": "2024-03-01T22:00:00Z", "stoppedAt": "2024-03-02T02:00:00Z"},

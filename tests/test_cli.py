@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -61,6 +63,11 @@ def test_query_lists_runs_and_refuses(spark, odd_folder, tmp_path, capsys):
         main(["query", "no_such_query", "--feeds", odd_folder])
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())
+
+
 def test_validation_stores_every_session_exactly_once(spark, odd_folder, tmp_path):
     broken = {row.session_id for row in session_validation(spark, odd_folder, str(tmp_path / "out")).collect()}
     clean, quarantined = (

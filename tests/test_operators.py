@@ -142,7 +142,9 @@ def test_many_rows_are_numbered_in_even_ranges(spark):
     rows = spark.range(400_000).selectExpr("id", "id * id AS value")
     cuts = numbering.find_cut_points(rows, "value")
     positions = [0, *map(math.isqrt, cuts), 400_000]
-    assert max(later - earlier for earlier, later in zip(positions, positions[1:])) < 2 * numbering.SMALLEST_RANGE
+    sizes = [later - earlier for earlier, later in zip(positions, positions[1:])]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sizes == pytest.approx([400_000 / partitions] * partitions, rel=0.3)
     assert numbering.number_rows(rows, ["value"], "number").where("number != id + 1").isEmpty()
 
 

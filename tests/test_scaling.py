@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.settings import temporary_settings
 from wattshed.operators.lookups import lookup
+from wattshed.operators.numbering import number_rows
 from wattshed.operators.versions import latest_per_key
 from wattshed.plans.extracts import warehouse_fetch_distinct
 from wattshed.plans.previews import preview_session_days
 from wattshed.queries import all_queries
-from wattshed.session import scratch_folder
+from wattshed.session import cached, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
 from wattshed.sources.pages import scan_pages
@@ -42,7 +43,9 @@ def test_reports_need_no_broadcast_product_python_or_global_window(spark, odd_fo
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark):
+@pytest.fixture
+def hot_lookup(spark):
+    """A third of the rows look up one key in a table that is too large to broadcast."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -50,14 +53,30 @@ def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
     }
-    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS value")
+    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 1, 1, id) AS key", "xxhash64(id) AS value")
     table = latest_per_key(spark.range(90_000).selectExpr("id AS key", "id AS version"), ["key"], ["version"])
     with temporary_settings(spark, settings):
-        totals = lookup(rows, table, "key").groupBy("key").agg(F.max("value"), F.max("version"))
-        assert len(totals.collect()) == 60_000
+        yield lookup(rows, table, "key")
+
+
+def test_a_hot_key_is_split_even_between_two_steps_on_the_same_key(hot_lookup):
+    totals = hot_lookup.groupBy("key").agg(F.max("value"), F.max("version"))
+    assert len(totals.collect()) == 60_001
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_hot_key_is_split_in_a_cached_batch(hot_lookup):
+    with cached(hot_lookup) as batch:
+        hot_rows = dict(batch.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 1)).collect())
+    assert sum(hot_rows.values()) == 30_000 and max(hot_rows.values()) < 9_000
+
+
+def test_numbering_gives_each_range_its_own_task_in_one_shuffle(spark):
+    numbered = number_rows(spark.range(90), ["id"], "number", cuts=[29, 59])
+    assert plan_of(numbered).count("Exchange") == 1
+    assert dict(numbered.groupBy(F.spark_partition_id()).agg(F.max("number")).collect()) == {0: 30, 1: 60, 2: 90}
+
+
 def test_versions_are_thinned_out_before_the_shuffle(spark, odd_folder):
     plan = plan_of(Feeds.from_folder(spark, odd_folder).current(catalog.SESSIONS))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)

@@ -7,12 +7,15 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from wattshed.files import Files
 from wattshed.operators.merge import DuplicateKeyError, MergeRule
+from wattshed.operators.numbering import find_cut_points
+from wattshed.warehouse import parquet
 from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.jdbc import JdbcWarehouse
 from wattshed.warehouse.parquet import ParquetWarehouse
@@ -134,6 +137,26 @@ def test_a_write_that_stops_before_it_is_published_is_invisible(folder, batch, m
     assert contents(table) == [(1, 1, "a"), (2, 3, "c")]
 
 
+def test_ids_are_the_same_after_failed_tasks_and_a_lost_cache(spark, tmp_path, monkeypatch):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def forgetting(*arguments):
+        cuts = find_cut_points(*arguments)
+        spark.catalog.clearCache()
+        return cuts
+
+    monkeypatch.setattr(parquet, "find_cut_points", forgetting)
+    table = ParquetWarehouse(spark, str(tmp_path), ids_per_bucket=100_000).table(THINGS)
+    for step in (2, 1):
+        keys = spark.range(0, 240_000, step, numPartitions=3).toDF("source_id")
+        table.upsert(keys.mapInArrow(failing_once, keys.schema))
+    as_expected = "id = source_id DIV 2 + IF(source_id % 2 = 0, 1, 120001)"
+    assert table.read().count() == table.read().where(as_expected).distinct().count() == 240_000
+
+
 def test_the_slower_of_two_writers_fails(folder, batch, monkeypatch):
     table, publish = folder.table(THINGS), Files.publish_text
 
@@ -148,6 +171,13 @@ def test_the_slower_of_two_writers_fails(folder, batch, monkeypatch):
     assert contents(table) == [(1, 2, "faster")]
 
 
+def test_the_newest_of_many_versions_is_read(spark, folder):
+    table = folder.table(PARTS)
+    for number in range(9):
+        table.overwrite(spark.sql(f"SELECT {number} AS source_id, 'a' AS name"))
+        assert rows_of(table.read()) == [(number, "a")]
+
+
 def test_replace_can_empty_a_bucket(folder, batch):
     table = folder.table(PARTS)
     table.overwrite(batch((1, "a"), (1, "b"), (2, "a"), (15, "a"), (25, "a")))
@@ -155,6 +185,8 @@ def test_replace_can_empty_a_bucket(folder, batch):
     assert rows_of(table.owned_by(owners)) == [(1, "a"), (1, "b"), (15, "a")]
     table.replace(owners, batch((1, "c")))
     assert rows_of(table.read()) == [(1, "c"), (2, "a"), (25, "a")]
+    with pytest.raises(ValueError, match="outside the buckets"):
+        table.replace(owners, batch((26, "not theirs")))
     table.overwrite(batch())
     assert rows_of(table.read()) == []
 

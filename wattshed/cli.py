@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import json
-import os
-from collections.abc import Sequence
-from datetime import datetime
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,23 +28,13 @@ from wattshed.streaming.runner import AVAILABLE_NOW, await_all
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import Warehouse
 from wattshed.warehouse.jdbc import JdbcWarehouse
-from wattshed.warehouse.parquet import ParquetWarehouse
-
-# Database credentials come from the environment, so that they don't show in process lists.
-_CREDENTIALS = {"user": "WATTSHED_DB_USER", "password": "WATTSHED_DB_PASSWORD"}
+from wattshed.warehouse.stores import open_warehouse
 
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _warehouse(spark: SparkSession, location: str) -> Warehouse:
-    if not location.startswith("jdbc:"):
-        return ParquetWarehouse(spark, location)
-    credentials = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
-    return JdbcWarehouse(spark, location, credentials)
-
-
 def _status_codes(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     if arguments.status_codes:
         return warehouse.spark.read.schema(catalog.STATUS_CODES_SCHEMA).parquet(arguments.status_codes)
@@ -58,7 +48,7 @@ def _status_codes(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFr
 
 def _run(arguments: argparse.Namespace) -> Run:
     spark = _session()
-    warehouse = _warehouse(spark, arguments.warehouse)
+    warehouse = open_warehouse(spark, arguments.warehouse)
     system = SourceSystem.named(_status_codes(warehouse, arguments), arguments.system)
     if arguments.feeds:
         return Run(Feeds.from_folder(spark, arguments.feeds), warehouse, system)
@@ -75,6 +65,7 @@ def ingest_command(arguments: argparse.Namespace) -> None:
         run.spark,
         [feed for feed in catalog.LIST_FEEDS if feed.endpoint in service.urls],
         updated_after=None if arguments.started_after else feed_cutoffs(run),
+        slice_by=timedelta(hours=arguments.slice_hours) if arguments.slice_hours else None,
         started_after=arguments.started_after,
         max_pages=TRIAL_PAGES if arguments.trial else None,
     )
@@ -138,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wattshed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         return options
@@ -146,8 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     pull = add("ingest", ingest_command, shared)
     pull.add_argument("--urls", required=True, help="JSON file with the URL of each endpoint to pull")
     pull.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most requests in flight")
+    pull.add_argument("--slice-hours", type=float, help="pull slices of update time this long in parallel")
     pull.add_argument("--started-after", help="pull sessions by their start, for a backfill", **utc_time)
-    pull.add_argument("--trial", action="store_true", help="pull only the first pages of the large feeds")
+    pull.add_argument("--trial", action="store_true", help="pull only the first pages, for a throwaway warehouse")
     add("load", load_command, shared).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
     add("backfill", backfill_command, shared).add_argument("--started-after", required=True, **utc_time)
     stream = add("stream", stream_command, shared)
@@ -165,4 +157,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wattshed").setLevel(logging.INFO)
     arguments.command(arguments)

@@ -8,7 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def draft_path(folder: str) -> str:
+    """A new path in a folder that readers of the folder ignore."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
 class Files:
+    """Reaches each path through the file system that the session is configured to use for it."""
+
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
@@ -39,7 +46,7 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either complete or not at all."""
-        draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
+        draft = draft_path(posixpath.dirname(path))
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:

@@ -18,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name for SQL text, which is the cheap way to build an expression for every column."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities. Spark sorts NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), as_column(number))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from wattshed.functions.text import without_controls
-from wattshed.functions.values import finite
+from wattshed.functions.values import finite, quoted
 
 
 def check_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -52,10 +52,11 @@ def scrub_text(rows: DataFrame, count_as: str | None = None) -> DataFrame:
 
 def conform_schema(batch: DataFrame, schema: StructType) -> DataFrame:
     """Cut a batch to the columns it shares with a table, in the table's types, with NaN as null."""
-    shared = [field for field in schema if field.name in batch.columns]
+    offered = batch.columns
+    shared = {quoted(field.name): field.dataType.simpleString() for field in schema if field.name in offered}
     if not shared:
-        raise ValueError(f"the batch shares no column with the table: {batch.columns} against {schema.names}")
-    return normalize_nulls(batch).select(*(F.col(field.name).cast(field.dataType) for field in shared))
+        raise ValueError(f"the batch shares no column with the table: {offered} against {schema.names}")
+    return normalize_nulls(batch).selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in shared.items()))
 
 
 def union_batches(batches: Iterable[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.values import quoted
 from wattshed.operators.columns import check_columns
 from wattshed.operators.numbering import number_rows
 
@@ -62,17 +63,18 @@ def check_batch(batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> None:
 
 def apply_updates(target: DataFrame, batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> DataFrame:
     """Every row of the target, overwritten by the batch row with its key where the rule says so."""
-    incoming = batch.select(*keys, F.struct(*batch.columns).alias("_incoming"))
-    offered = {name: F.col("_incoming")[name].alias(name) for name in batch.columns}
-    wins = F.col("_incoming").isNotNull()
+    wins = "_incoming IS NOT NULL"
     if rule.newest_by:
-        wins &= F.struct(*(offered[name] for name in rule.newest_by)) > F.struct(*rule.newest_by)
-    changes = {
-        name: F.when(F.col("_wins"), offered.get(name)).otherwise(F.col(name))
-        for name in rule.overwritten(target.columns, batch.columns, keys)
-    }
-    matched = target.join(incoming, list(keys), "left").withColumn("_wins", wins)
-    return matched.withColumns(changes).select(*target.columns)
+        order = list(map(quoted, rule.newest_by))
+        wins += f" AND struct({', '.join(f'_incoming.{name}' for name in order)}) > struct({', '.join(order)})"
+    overwritten = set(map(quoted, rule.overwritten(target.columns, batch.columns, keys)))
+    values = [
+        f"IF(_wins, _incoming.{name}, {name}) AS {name}" if name in overwritten else name
+        for name in map(quoted, target.columns)
+    ]
+    padded = target.limit(0).unionByName(batch, allowMissingColumns=True)
+    matched = target.join(padded.select(*keys, F.struct("*").alias("_incoming")), list(keys), "left")
+    return matched.withColumn("_wins", F.expr(wins)).selectExpr(*values)
 
 
 def upsert(

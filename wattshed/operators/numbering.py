@@ -11,33 +11,28 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALLEST_RANGE = 50_000
 MOST_RANGES = 20_000
-_SAMPLE_ONE_IN = 32
+_SAMPLES_PER_RANGE = 100
 
 
-def spread_of(spark: SparkSession, column: str) -> Column:
-    """Aggregate: the row count and enough quantiles of a column for `cut_points`."""
-    ranges = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
-    shares = _array([step / ranges for step in range(1, ranges)], "double")
-    # Cut points only balance the work, so they can come from a sample.
-    sampled = F.when(F.pmod(F.hash(column), F.lit(_SAMPLE_ONE_IN)) == 0, F.col(column))
-    quantiles = F.percentile_approx(sampled, shares, max(1000, 4 * ranges))
-    return F.struct(F.count("*").alias("size"), quantiles.alias("quantiles"))
-
-
-def cut_points(spread: Row) -> list[int]:
-    """Ascending values that cut a column into ranges, none much smaller than `SMALLEST_RANGE`."""
-    quantiles = spread.quantiles or []
-    ranges = min(len(quantiles) + 1, spread.size // SMALLEST_RANGE)
-    return sorted({quantiles[step * (len(quantiles) + 1) // ranges - 1] for step in range(1, ranges)})
+def find_cut_points(rows: DataFrame, column: str, size: int | None = None) -> list[int]:
+    """Ascending values that cut a column into one range per shuffle partition, or fewer for few rows.
 
-
-def find_cut_points(rows: DataFrame, column: str) -> list[int]:
-    return cut_points(rows.agg(spread_of(rows.sparkSession, column)).first()[0])
+    They only balance the work, so they come from a sample of bounded size. Pass the number of rows
+    as `size` if it is known.
+    """
+    size = rows.count() if size is None else size
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(partitions, MOST_RANGES, size // SMALLEST_RANGE)
+    if ranges < 2:
+        return []
+    sample = rows.select(column).sample(_SAMPLES_PER_RANGE * ranges / size, seed=0)
+    shares = _array([step / ranges for step in range(1, ranges)], "double")
+    return sorted(set(sample.agg(F.percentile_approx(column, shares, 10 * ranges)).first()[0] or []))
 
 
 def _array(values: Sequence[float], element_type: str = "bigint") -> Column:
@@ -68,7 +63,8 @@ def number_rows(
     sizes = dict(ranged.groupBy("_range").count().collect()) if cuts else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after)
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.withColumn(name, F.get(_array(list(offsets)), "_range") + position).drop("_range")
+    spread = ranged.repartitionById(len(cuts) + 1, "_range")
+    return spread.withColumn(name, F.get(_array(list(offsets)), "_range") + position).drop("_range")
 
 
 def group_ordinal(rows: DataFrame, key: str, order: str, name: str, cuts: Sequence[int] | None = None) -> DataFrame:

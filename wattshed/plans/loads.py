@@ -1,7 +1,8 @@
 """Queries that run a job over a folder of feeds and return the table that it stored.
 
-Without a `warehouse` each loads a new one in scratch space, together with the tables that its
-foreign keys need. Foreign keys are returned as the source ids they lead to.
+`warehouse` is a folder, a JDBC URL or a `Warehouse`; without it a new one is made in scratch space.
+Each query first loads the tables that its foreign keys need, and returns those keys as the source ids
+they lead to.
 
 Incremental jobs are run twice, as they would be on two nights: first over the rows fetched before
 `first_run_at`, then over all rows.
@@ -26,7 +27,7 @@ from wattshed.sources.feeds import Feeds, read_pages
 from wattshed.sources.systems import FEED_SYSTEM, PAGE_SYSTEM
 from wattshed.transforms.sessions import DAILY_COLUMNS
 from wattshed.warehouse import tables
-from wattshed.warehouse.base import Warehouse
+from wattshed.warehouse.stores import Destination
 
 FIRST_RUN_AT = date(2024, 4, 1)
 
@@ -42,7 +43,7 @@ def _load_chargers_and_sockets(run: Run) -> None:
 
 
 def partners_load(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The partners after a full refresh."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -52,7 +53,7 @@ def partners_load(
 
 
 def inventory_load_locations(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The locations, with name and address in their country's language."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -61,7 +62,7 @@ def inventory_load_locations(
 
 
 def inventory_load_chargers(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The chargers, with socket summary, coordinates, location, partner and coded statuses."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -85,7 +86,7 @@ def inventory_load_chargers(
 
 
 def inventory_load_sockets(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The sockets under their composite key, each linked to its stored charger."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -103,7 +104,7 @@ def inventory_load_sockets(
 
 
 def inventory_refresh(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, first_run_at: date = date(2024, 2, 1)
+    spark: SparkSession, folder: str, warehouse: Destination = None, first_run_at: date = date(2024, 2, 1)
 ) -> DataFrame:
     """The chargers after a second full refresh, and what it did to each.
 
@@ -122,7 +123,7 @@ def inventory_refresh(
 
 
 def users_load(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The user accounts after a full refresh, with typed flags and coded status."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -141,7 +142,7 @@ def users_load(
 
 
 def users_load_memberships(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The bridge between users and their known groups."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -158,7 +159,7 @@ def users_load_memberships(
 def authorizations_load(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    warehouse: Destination = None,
     system: str = FEED_SYSTEM,
     first_run_at: date = FIRST_RUN_AT,
 ) -> DataFrame:
@@ -183,7 +184,7 @@ def authorizations_load(
 def sessions_load(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    warehouse: Destination = None,
     system: str = FEED_SYSTEM,
     first_run_at: date = FIRST_RUN_AT,
 ) -> DataFrame:
@@ -214,7 +215,7 @@ def sessions_load(
 
 
 def sessions_load_daily(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
 ) -> DataFrame:
     """The minutes and kWh of each session on each calendar day, after a first load."""
     run = Run.from_folder(spark, folder, warehouse, system)
@@ -223,7 +224,7 @@ def sessions_load_daily(
 
 
 def sessions_load_restart(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, first_run_at: date = FIRST_RUN_AT
+    spark: SparkSession, folder: str, warehouse: Destination = None, first_run_at: date = FIRST_RUN_AT
 ) -> DataFrame:
     """The daily rows after a recovery drill on an empty warehouse.
 
@@ -239,7 +240,7 @@ def sessions_load_restart(
 
 
 def sessions_load_from_pages(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = PAGE_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = PAGE_SYSTEM
 ) -> DataFrame:
     """The daily rows of the sessions in raw API responses. Bad pages go to the quarantine table."""
     endpoints = [catalog.SESSIONS.endpoint, catalog.READINGS.endpoint]
@@ -253,7 +254,7 @@ def sessions_load_from_pages(
 def sessions_backfill_by_start(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    warehouse: Destination = None,
     started_after: date = date(2024, 3, 1),
     first_run_at: date = FIRST_RUN_AT,
 ) -> DataFrame:
@@ -269,7 +270,7 @@ def sessions_backfill_by_start(
 def downtime_load(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    warehouse: Destination = None,
     system: str = FEED_SYSTEM,
     first_run_at: date = FIRST_RUN_AT,
 ) -> DataFrame:
@@ -289,7 +290,7 @@ def downtime_load(
     )
 
 
-def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Destination = None) -> DataFrame:
     """The users of two systems whose ids overlap, each with the number of their own authorizations."""
     from_feeds = Run.from_folder(spark, folder, warehouse)
     shared = from_feeds.warehouse
@@ -306,7 +307,7 @@ def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Warehou
 def warehouse_build(
     spark: SparkSession,
     folder: str,
-    warehouse: Warehouse | None = None,
+    warehouse: Destination = None,
     system: str = FEED_SYSTEM,
     job_names: Collection[str] = jobs.JOB_NAMES,
 ) -> DataFrame:
@@ -317,7 +318,7 @@ def warehouse_build(
 
 
 def warehouse_build_from_pages(
-    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = PAGE_SYSTEM
+    spark: SparkSession, folder: str, warehouse: Destination = None, system: str = PAGE_SYSTEM
 ) -> DataFrame:
     """Like `warehouse_build`, but from raw API responses instead of Parquet feeds."""
     run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(read_pages(spark, folder)))

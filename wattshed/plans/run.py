@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
@@ -20,7 +21,9 @@ from wattshed.session import concurrently
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
 from wattshed.warehouse.base import TableSpec, Warehouse
-from wattshed.warehouse.parquet import ParquetWarehouse
+from wattshed.warehouse.stores import Destination, open_warehouse
+
+_log = logging.getLogger(__name__)
 
 
 def _next_run_number() -> int:
@@ -42,11 +45,11 @@ class Run:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, warehouse: Warehouse | None = None, system: str = FEED_SYSTEM
+        cls, spark: SparkSession, folder: str, warehouse: Destination = None, system: str = FEED_SYSTEM
     ) -> Run:
         """A run over a folder of Parquet feeds; by default into a new warehouse in scratch space."""
         source_system = SourceSystem.named(read_status_codes(spark, folder), system)
-        return cls(Feeds.from_folder(spark, folder), warehouse or ParquetWarehouse(spark), source_system)
+        return cls(Feeds.from_folder(spark, folder), open_warehouse(spark, warehouse), source_system)
 
     @property
     def spark(self) -> SparkSession:
@@ -66,7 +69,9 @@ class Run:
 
     def cutoff(self, table: TableSpec) -> datetime:
         """Where the next incremental load of a table starts, for this source system."""
-        return self.stored(table).agg(lookback_cutoff(F.max(table.cutoff_column))).first()[0]
+        cutoff = self.stored(table).agg(lookback_cutoff(F.max(table.cutoff_column))).first()[0]
+        _log.info("%s needs the changes of %s after %s", table.name, self.system.name, cutoff)
+        return cutoff
 
     def resolve(self, table: TableSpec, batch: DataFrame) -> DataFrame:
         """Turn source ids into foreign keys and status texts into codes, as the table declares."""
@@ -84,6 +89,7 @@ class Run:
         stamped = rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
         rule = replace(rule, protected=(*rule.protected, "created_by_run"), check_keys=False)
         self.warehouse.table(table).upsert(stamped, rule)
+        _log.info("run %d loaded %s for %s", self.number, table.name, self.system.name)
 
     def load(self, table: TableSpec, rows: DataFrame, rule: MergeRule = MergeRule()) -> None:
         self.write(table, self.resolve(table, rows), rule)

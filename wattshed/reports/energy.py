@@ -23,7 +23,7 @@ def location_daily_energy(spark: SparkSession, source: Source) -> DataFrame:
     feeds = open_feeds(spark, source)
     sessions = clean_sessions(feeds.changed(catalog.SESSIONS, FIRST_CUTOFF))
     sites = views.located_sockets(feeds).selectExpr("evse_id AS socket_id", "location_id")
-    days = session_daily(lookup(sessions, sites, "socket_id", "inner"), clean_readings(feeds.records(catalog.READINGS)))
+    days = lookup(session_daily(sessions, clean_readings(feeds.records(catalog.READINGS))), sites, "socket_id", "inner")
     totals = days.groupBy("location_id", "id_day").agg(
         F.count("*").alias("session_count"),
         total("total_duration_min").alias("duration_min"),

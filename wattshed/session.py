@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,21 +12,24 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.functions.values import quoted
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A warehouse run is many short queries, so the cost of building and compiling each one adds up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     name: str = "wattshed", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -74,8 +78,19 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions read. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    """Keep rows that several actions read. Lost blocks are recomputed from their lineage.
+
+    By default a cached plan keeps all its shuffle partitions, however few rows it has. Merging
+    them is allowed for the moment in which this one is planned.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        previous = settings.get(_ADAPTIVE_CACHE)
+        settings.set(_ADAPTIVE_CACHE, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_ADAPTIVE_CACHE, previous)
     try:
         yield rows
     finally:
@@ -84,7 +99,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins and unions they take part in."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:

@@ -2,16 +2,16 @@
 
 A *pull* is one call of an endpoint with all its pages. Its cursors can only be followed one after
 another, so the work is spread by pull: over endpoints, over parents for the child endpoints, and
-over any slices into which the caller's ``params`` cut a long list.
+over slices of update time for the long lists.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import date, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,11 @@ DEFAULT_CONCURRENCY = 16
 # The API's largest page size and the names of its time filters.
 PAGE_SIZE = 100
 UPDATED_AFTER = "filter[lastUpdatedAfter]"
+UPDATED_BEFORE = "filter[lastUpdatedBefore]"
 STARTED_AFTER = "filter[startedAfter]"
 
+_OVERLAP = timedelta(seconds=1)
+
 
 @dataclass(frozen=True)
 class Service:
@@ -55,29 +58,44 @@ def _filter_value(moment: date) -> str:
     return as_utc(moment).replace(tzinfo=timezone.utc).isoformat()
 
 
+def _update_filters(cutoff: date, slice_by: timedelta | None) -> Iterator[dict[str, str]]:
+    """Filters that together cover all updates after the cutoff. Neighbours overlap by a second."""
+    after, now = as_utc(cutoff), as_utc(datetime.now(timezone.utc))
+    while slice_by and after + slice_by < now:
+        yield {UPDATED_AFTER: _filter_value(after), UPDATED_BEFORE: _filter_value(after + slice_by + _OVERLAP)}
+        after += slice_by
+    yield {UPDATED_AFTER: _filter_value(after)}
+
+
 def list_pulls(
     spark: SparkSession,
     feeds: Iterable[Feed] = catalog.LIST_FEEDS,
     *,
     updated_after: Mapping[Feed, date] | None = None,
+    slice_by: timedelta | None = None,
     started_after: date | None = None,
     max_pages: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """One pull per list endpoint.
+    """The pulls of list endpoints: one each, unless they are sliced.
 
-    `updated_after` holds the cutoffs of incremental feeds, `started_after` narrows the sessions for
-    a backfill, and `max_pages` caps endpoints for a trial load.
+    updated_after: the cutoffs of incremental feeds.
+    slice_by: cut the time since each cutoff into pulls of this length, which run in parallel. The
+        platform must then also support the filter `UPDATED_BEFORE`.
+    started_after: narrows the sessions, for a backfill.
+    max_pages: caps per endpoint, for a trial load.
     """
+    if slice_by is not None and slice_by <= timedelta(0):
+        raise ValueError("slices must have a positive length")
     pulls = []
     for feed in feeds:
         params = {"per_page": str(PAGE_SIZE)}
         if feed.first_cursor:
             params["cursor"] = feed.first_cursor
-        if feed.incremental and feed in (updated_after or {}):
-            params[UPDATED_AFTER] = _filter_value(updated_after[feed])
         if started_after and feed == catalog.SESSIONS:
             params[STARTED_AFTER] = _filter_value(started_after)
-        pulls.append((feed.endpoint, None, params, (max_pages or {}).get(feed.endpoint)))
+        cutoff = (updated_after or {}).get(feed) if feed.incremental else None
+        for filters in _update_filters(cutoff, slice_by) if cutoff else [{}]:
+            pulls.append((feed.endpoint, None, params | filters, (max_pages or {}).get(feed.endpoint)))
     return spark.createDataFrame(pulls, PULL_SCHEMA)
 
 

@@ -6,13 +6,11 @@ one by one. An append-only Parquet table holds it in shared storage and is joine
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.files import Files
+from wattshed.files import Files, draft_path
 from wattshed.session import cached, empty_frame
 
 
@@ -27,7 +25,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """All rows, with the number of the ``batch`` that added them."""
-        if not self._files.names(self.folder):
+        if not self._files.exists(self.folder):
             return empty_frame(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(self.folder)
 
@@ -38,11 +36,12 @@ class BatchLog:
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add the rows unless this batch was added before, and return the batch as stored."""
-        if not self._files.exists(f"{self.folder}/batch={number}"):
-            draft = f"{self.folder}/_{uuid.uuid4().hex}"
+        folder = f"{self.folder}/batch={number}"
+        if not self._files.exists(folder):
+            draft = draft_path(self.folder)
             rows.write.parquet(draft)
-            self._files.move(draft, f"{self.folder}/batch={number}")
-        return self.read().where(F.col("batch") == number).drop("batch")
+            self._files.move(draft, folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append_unseen(self, number: int, rows: DataFrame, at: str) -> DataFrame:
         """Like `append`, but only for the distinct rows without nulls that the log doesn't hold yet."""

@@ -68,9 +68,11 @@ def readings_for(sessions: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _metered_by_ordinal(sessions: DataFrame, readings: DataFrame) -> DataFrame:
-    deltas = daily_deltas(closing_readings(readings)).select("session_id", "day_no", "supplied_kwh")
+    # With few sessions Spark moves this join down to the scan; with many, only closing readings are shuffled.
+    closings = closing_readings(readings).join(crossing_midnight(sessions), "session_id", "left_semi")
+    deltas = daily_deltas(closings).select("session_id", "day_no", "supplied_kwh")
     days = split_by_day(sessions, "start_date", "end_date").join(deltas, ["session_id", "day_no"], "left")
-    return days.withColumn("metered", (F.col("day_count") > 1) & F.col("supplied_kwh").isNotNull())
+    return days.withColumn("metered", F.col("supplied_kwh").isNotNull())
 
 
 def _metered_by_date(sessions: DataFrame, readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ transaction and gives new rows their ids, so no row passes through the coordinat
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -57,10 +58,12 @@ class JdbcWarehouse:
         self.text_type = _TEXT_TYPES[product]
         tuning = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
         self.options = {**tuning, **(properties or {}), "url": url}
+        self._creating = threading.Lock()
 
     def table(self, spec: TableSpec) -> JdbcTable:
         table = JdbcTable(self, spec)
-        table.create_if_missing()
+        with self._creating:
+            table.create_if_missing()
         return table
 
     def read(self, name: str, **options: object) -> DataFrame:

@@ -9,7 +9,9 @@ neither read nor copied. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -17,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.files import Files
+from wattshed.functions.values import quoted
 from wattshed.operators.columns import conform_schema
 from wattshed.operators.merge import MergeRule, check_batch, upsert
-from wattshed.operators.numbering import cut_points, spread_of
+from wattshed.operators.numbering import find_cut_points
 from wattshed.session import cached, empty_frame, scratch_folder
 from wattshed.warehouse.base import TableSpec
 
@@ -28,6 +31,8 @@ BUCKET_COUNT = 1024
 # Beyond this many buckets, rows are grouped by bucket before a write so as not to scatter small files.
 _FEW_BUCKETS = 4
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -55,18 +60,12 @@ class ParquetTable:
         version, spec = self._newest(), self.spec
         with cached(conform_schema(batch.drop("id"), spec.schema)) as rows:
             check_batch(rows, spec.keys, rule)
-            spread = spread_of(self.spark, spec.id_order[0]) if "id" in spec.schema.names else F.lit(None)
-            touched = rows.agg(F.collect_set(self._bucket()).alias("buckets"), spread.alias("spread")).first()
-            merged = upsert(
-                self._read(version, touched.buckets),
-                rows,
-                spec.keys,
-                rule,
-                id_order=spec.id_order,
-                last_id=version.last_id,
-                cuts=touched.spread and cut_points(touched.spread),
-            )
-            self._publish(version, merged, touched.buckets)
+            buckets, size = rows.agg(F.collect_set(self._bucket()), F.count("*")).first()
+            _log.info("merging %d rows into %d buckets of %s", size, len(buckets), spec.name)
+            cuts = find_cut_points(rows, spec.id_order[0], size) if "id" in spec.schema.names else None
+            stored = self._read(version, buckets)
+            merged = upsert(stored, rows, spec.keys, rule, id_order=spec.id_order, last_id=version.last_id, cuts=cuts)
+            self._publish(version, merged, buckets)
 
     def read_near(self, owners: DataFrame) -> DataFrame:
         version = self._newest()
@@ -94,17 +93,26 @@ class ParquetTable:
     def _bucket(self) -> Column:
         if not self.spec.bucket_by:
             return F.lit("0")
-        bucket = F.expr(f"pmod(`{self.spec.bucket_by}` DIV {self._ids_per_bucket}, {BUCKET_COUNT})")
-        return F.coalesce(bucket, F.lit(0)).cast("string")
+        key = f"coalesce({quoted(self.spec.bucket_by)}, 0)"
+        return F.expr(f"STRING(pmod({key} DIV {self._ids_per_bucket}, {BUCKET_COUNT}))")
 
     def _buckets_of(self, rows: DataFrame) -> list[str]:
         return rows.agg(F.collect_set(self._bucket())).first()[0]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:012d}.json"
+
     def _newest(self) -> _Version:
-        names = self._files.names(f"{self.folder}/versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.folder}/versions/{names[-1]}")))
+        """Versions are numbered without gaps, so the last is found by bisection instead of a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return _Version(**json.loads(self._files.read_text(self._version_file(newest)))) if newest else _Version()
 
     def _read(self, version: _Version, buckets: Collection[str]) -> DataFrame:
         folders = [f"{self.folder}/data/{version.writes[b]}/bucket={b}" for b in buckets if b in version.writes]
@@ -125,11 +133,14 @@ class ParquetTable:
             rows = rows.observe(written, F.max("id").alias("last_id"))
         rows.write.partitionBy("bucket").parquet(f"{self.folder}/data/{write}")
 
+        filled = {name.removeprefix("bucket=") for name in self._files.names(f"{self.folder}/data/{write}")}
+        if not filled <= set(buckets):
+            raise ValueError(f"rows for {self.spec.name} lie outside the buckets that were to be replaced")
         writes = {bucket: name for bucket, name in base.writes.items() if bucket not in buckets}
-        writes |= {name.removeprefix("bucket="): write for name in self._files.names(f"{self.folder}/data/{write}")}
+        writes |= dict.fromkeys(filled, write)
         last_id = max(base.last_id, written.get["last_id"] or 0) if has_ids else 0
         version = _Version(base.number + 1, last_id, writes)
-        self._files.publish_text(f"{self.folder}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
 
 class ParquetWarehouse:
