@@ -71,6 +71,7 @@ def test_a_database_gets_the_same_tables(spark, built, odd_folder, database):
     assert snapshot(run, "created_by_run") == snapshot(built, "created_by_run")
 
 
+@pytest.mark.thorough
 def test_pages_give_the_same_tables_as_feeds(spark, built, tmp_path):
     feeds, pages = odd_feeds(seed=1), []
     for feed in catalog.LIST_FEEDS:
@@ -130,6 +131,7 @@ def test_cutoffs_are_kept_per_source_system(spark, built, odd_folder):
     assert other.cutoff(tables.SESSIONS) == datetime(2022, 1, 1) < built.cutoff(tables.SESSIONS)
 
 
+@pytest.mark.thorough
 def test_a_charger_that_gets_its_old_name_back_is_linked_to_its_old_row(spark, tmp_path):
     names = [record(1, f"2024-03-0{day}", name=name) for day, name in enumerate("ABA", start=1)]
     sockets = [record(5, "2024-03-01", charge_point_id=1, physicalReference="1")]
