@@ -89,6 +89,10 @@ def test_readings_are_parsed_once_and_reduced_before_the_shuffle(spark, odd_fold
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max", plan)
 
 
+def test_readings_are_parsed_once_on_their_way_to_their_sessions(spark, odd_folder):
+    assert plan_of(REPORTS["session_idle_time"](spark, odd_folder)).count("RLIKE(timestamp") == 1
+
+
 @pytest.mark.parametrize("feed", [catalog.SESSIONS, catalog.READINGS])
 def test_page_bodies_are_parsed_once(spark, odd_folder, feed):
     plan = plan_of(scan_pages(read_pages(spark, odd_folder), feed))

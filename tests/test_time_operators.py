@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from wattshed.functions.times import DAY, HOUR, MINUTE, SECOND
-from wattshed.operators.intervals import coverage, join_containing, merge_intervals, split_by_day
+from wattshed.operators.intervals import coverage, join_containing, join_during, merge_intervals, split_by_day
 from wattshed.operators.timelines import join_as_of, label_bursts, with_next, with_previous
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -78,6 +78,20 @@ def test_join_containing(spark, moments, rows):
     assert rows_of(join_containing(*frames, ["key"], "at")) == sorted(expected)
 
 
+@few_examples
+@given(events, intervals)
+def test_join_during(spark, moments, rows):
+    bounds = {key: (start, end) for key, start, end in rows}
+    moments = moments + [(key, at) for key in bounds for at in bounds[key]]
+    paired = [(key, at, *bounds[key]) for key, at in moments if key in bounds]
+    expected = [(key, at, start, end) for key, at, start, end in paired if start <= at <= end]
+    frames = (
+        spark.createDataFrame([(1, None), *moments], "key INT, at BIGINT"),
+        spark.createDataFrame([(key, *pair) for key, pair in bounds.items()], INTERVALS),
+    )
+    assert rows_of(join_during(*frames, "key", "at")) == sorted(expected)
+
+
 @few_examples
 @given(events)
 def test_neighbours(spark, moments):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattshed import views
 from wattshed.functions.times import HOUR
+from wattshed.operators.intervals import join_during
 from wattshed.operators.lookups import lookup
 from wattshed.session import materialize
 from wattshed.sources.feeds import Feeds, Source, open_feeds
@@ -34,10 +35,9 @@ def charging_curves(feeds: Feeds) -> DataFrame:
     sessions = lookup(views.timed_sessions(feeds), views.sockets(feeds), "evse_id")
     sessions = sessions.select("session_id", "start", "end", kind.alias("socket_kind"))
     elapsed = F.col("at") - F.col("start")
-    stage = F.ceil(elapsed / (F.col("end") - F.col("start")) * STAGES)
+    stage = F.greatest(F.ceil(elapsed / (F.col("end") - F.col("start")) * STAGES), F.lit(1))
     stages = (
-        lookup(views.readings(feeds).dropna(subset=["kwh"]), sessions, "session_id", "inner")
-        .where(stage.between(1, STAGES))
+        join_during(views.readings(feeds).dropna(subset=["kwh"]), sessions, "session_id", "at")
         .groupBy("session_id", "socket_kind", stage.alias("stage"))
         .agg(F.avg(elapsed / HOUR).alias("hours"), F.avg("kwh").alias("kwh"), F.avg("power_kw").alias("power_kw"))
     )

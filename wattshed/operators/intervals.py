@@ -111,6 +111,18 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], sums: Sequence[st
     return _unite(daily.withColumn("slot", F.when(inside_day, F.col("slot"))), [*keys, "slot"], sums).drop("slot")
 
 
+def join_during(moments: DataFrame, intervals: DataFrame, key: str, at: str) -> DataFrame:
+    """Pair each moment (column `at`) with its key's one interval if it lies within, both bounds included.
+
+    The join is by key and day, so the many moments of a long interval go to many tasks.
+    """
+    days = F.sequence(floor_to("start", DAY), "end", F.lit(DAY))
+    daily = intervals.where(F.col("end") >= F.col("start")).withColumn("_day", F.explode(days))
+    pairs = lookup(moments.withColumn("_day", floor_to(at, DAY)), daily, [key, "_day"], "inner")
+    # From a plain comparison Spark would derive a null check that computes `at` a second time.
+    return pairs.where(F.col(at).between(F.col("start"), F.col("end")).eqNullSafe(True)).drop("_day")
+
+
 def _cell(moment: Column) -> Column:
     return moment - F.pmod(moment, "_width")
 

@@ -9,7 +9,7 @@ from wattshed import views
 from wattshed.functions.times import DAY, MINUTE, from_micros, utc_date
 from wattshed.functions.values import total
 from wattshed.operators.graphs import find_roots
-from wattshed.operators.intervals import coverage
+from wattshed.operators.intervals import coverage, join_during
 from wattshed.operators.lookups import lookup
 from wattshed.operators.spatial import nearest_neighbours
 from wattshed.operators.timelines import join_as_of
@@ -61,11 +61,10 @@ def session_idle_time(spark: SparkSession, source: Source) -> DataFrame:
     """How long each car stayed plugged in after its meter first showed the session's highest value."""
     feeds = open_feeds(spark, source)
     sessions = views.timed_sessions(feeds).select("session_id", "start", "end")
-    readings = lookup(views.readings(feeds).dropna(subset=["kwh"]), sessions, "session_id", "inner")
-    # Testing the time inside the aggregate rather than in a filter saves parsing it twice.
-    candidate = F.when(F.col("at").between(F.col("start"), F.col("end")), F.struct(-F.col("kwh"), "at", "kwh"))
-    peaks = readings.groupBy("session_id", "start", "end").agg(F.min(candidate).alias("peak"))
-    return peaks.dropna(subset=["peak"]).select(
+    readings = join_during(views.readings(feeds).dropna(subset=["kwh"]), sessions, "session_id", "at")
+    peak = F.min(F.struct(-F.col("kwh"), "at", "kwh")).alias("peak")
+    peaks = readings.groupBy("session_id", "start", "end").agg(peak)
+    return peaks.select(
         "session_id",
         F.col("peak.kwh").alias("peak_kwh"),
         from_micros("peak.at").alias("charged_at"),
