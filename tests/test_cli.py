@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.compare import rows_of
+from tests.made_up import record, write_feeds
 from wattshed import cli
 from wattshed.cli import main
 from wattshed.quality.sessions import session_validation
@@ -29,6 +31,16 @@ def test_load_backfill_and_status(spark, odd_folder, tmp_path, capsys):
     assert "|partners|4|NULL|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_meter_unit_and_alignment_reach_the_daily_rows(spark, tmp_path):
+    session = record(1, startedAt="2024-03-01T23:50:00Z", stoppedAt="2024-03-02T02:00:00Z", energy=9000.0)
+    reading = {"id": 1, "timestamp": "2024-03-02T01:00:00Z", "energy": 8000.0}
+    feeds = write_feeds(tmp_path / "feeds", charging_sessions=[session], meter_readings=[reading])
+    shared = ["--feeds", feeds, "--warehouse", str(tmp_path), "--system", "PLATFORM_A"]
+    main(["load", *shared, "--job", "sessions", "--meter-unit", "Wh", "--align", "date"])
+    days = ParquetWarehouse(spark, str(tmp_path)).table(tables.SESSION_DAYS).read()
+    assert rows_of(days, "sub_session_id", "total_energy_kwh") == [("1_01", 0.0), ("1_02", 8.0)]
+
+
 def test_ingest_then_load(spark, odd_folder, tmp_path, monkeypatch):
     # A made-up service with one partner.
     pager = Pager(lambda url, params: (200, '{"data": [{"id": 5, "name": "Volt"}]}'))

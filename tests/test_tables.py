@@ -123,6 +123,13 @@ def test_untouched_buckets_are_not_rewritten(folder, batch):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_table_keeps_its_bucket_size(spark, folder, batch):
+    folder.table(THINGS).upsert(batch((5, "a"), (25, "a")))
+    reopened = ParquetWarehouse(spark, folder.folder).table(THINGS)
+    reopened.upsert(batch((25, "b")))
+    assert contents(reopened) == [(1, 5, "a"), (2, 25, "b")]
+
+
 def test_a_write_that_stops_before_it_is_published_is_invisible(folder, batch, monkeypatch):
     def stop(*_):
         raise OSError("stopped")

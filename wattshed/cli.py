@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -30,6 +31,8 @@ from wattshed.warehouse.base import Warehouse
 from wattshed.warehouse.jdbc import JdbcWarehouse
 from wattshed.warehouse.stores import open_warehouse
 
+_KWH_PER_UNIT = {"kWh": 1.0, "Wh": 0.001}
+
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
@@ -55,6 +58,10 @@ def _run(arguments: argparse.Namespace) -> Run:
     return Run(Feeds.from_landing(spark, arguments.landing, arguments.landed_since), warehouse, system)
 
 
+def _splitting_run(arguments: argparse.Namespace) -> Run:
+    return replace(_run(arguments), kwh_per_unit=_KWH_PER_UNIT[arguments.meter_unit], align=arguments.align)
+
+
 def ingest_command(arguments: argparse.Namespace) -> None:
     """Pull from the API what the warehouse lacks, and land it."""
     if not arguments.landing:
@@ -76,7 +83,7 @@ def ingest_command(arguments: argparse.Namespace) -> None:
 
 def load_command(arguments: argparse.Namespace) -> None:
     """Run all warehouse jobs, or the chosen ones."""
-    run = _run(arguments)
+    run = _splitting_run(arguments)
     if arguments.landing:
         jobs.quarantine_pages(run, read_landed(run.spark, arguments.landing, arguments.landed_since))
     jobs.run_jobs(run, arguments.job or jobs.JOB_NAMES)
@@ -84,7 +91,7 @@ def load_command(arguments: argparse.Namespace) -> None:
 
 def backfill_command(arguments: argparse.Namespace) -> None:
     """Reload the sessions that started after a date, and their daily rows."""
-    jobs.backfill_job(_run(arguments), arguments.started_after)
+    jobs.backfill_job(_splitting_run(arguments), arguments.started_after)
 
 
 def stream_command(arguments: argparse.Namespace) -> None:
@@ -125,6 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
     shared.add_argument("--system", required=True, help="name of the source system")
     shared.add_argument("--status-codes", help="Parquet table of source systems and status dictionaries")
+    split = argparse.ArgumentParser(add_help=False)
+    split.add_argument("--meter-unit", choices=_KWH_PER_UNIT, default="kWh", help="unit of the meter readings")
+    split.add_argument("--align", choices=["ordinal", "date"], default="ordinal", help="how readings meet days")
 
     parser = argparse.ArgumentParser("wattshed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -140,8 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--slice-hours", type=float, help="pull slices of update time this long in parallel")
     pull.add_argument("--started-after", help="pull sessions by their start, for a backfill", **utc_time)
     pull.add_argument("--trial", action="store_true", help="pull only the first pages, for a throwaway warehouse")
-    add("load", load_command, shared).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
-    add("backfill", backfill_command, shared).add_argument("--started-after", required=True, **utc_time)
+    add("load", load_command, shared, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
+    add("backfill", backfill_command, shared, split).add_argument("--started-after", required=True, **utc_time)
     stream = add("stream", stream_command, shared)
     stream.add_argument("name", choices=STREAM_NAMES)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per feed, or a landing folder")

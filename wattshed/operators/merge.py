@@ -1,6 +1,7 @@
 """Keyed upsert as a pure function of two DataFrames.
 
-The target is never aggregated or sorted. With a small batch it streams past a broadcast join.
+Updates and inserts are separate joins, because a full outer join can never broadcast. With a small
+batch the stored rows thus stream from scan to write, and only their keys are shuffled.
 """
 
 from __future__ import annotations

@@ -150,5 +150,6 @@ def load_session_days(run: Run) -> None:
     """
     last_split = max_value(run.stored(tables.SESSION_DAYS), "written_by_run") or 0
     sessions = run.stored(tables.SESSIONS).where(F.col("written_by_run") >= min(last_split + 1, run.number))
-    readings = readings_for(sessions, clean_readings(run.feeds.records(catalog.READINGS)))
-    run.write(tables.SESSION_DAYS, session_daily(sessions.withColumnRenamed("id", "session_serial_id"), readings))
+    readings = readings_for(sessions, clean_readings(run.feeds.records(catalog.READINGS), run.kwh_per_unit))
+    days = session_daily(sessions.withColumnRenamed("id", "session_serial_id"), readings, run.align)
+    run.write(tables.SESSION_DAYS, days)

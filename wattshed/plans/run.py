@@ -20,6 +20,7 @@ from wattshed.operators.versions import latest_per_key
 from wattshed.session import concurrently
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
+from wattshed.transforms.sessions import Alignment
 from wattshed.warehouse.base import TableSpec, Warehouse
 from wattshed.warehouse.stores import Destination, open_warehouse
 
@@ -34,14 +35,18 @@ def _next_run_number() -> int:
 class Run:
     """One execution of any jobs, from one source system's feeds into one warehouse.
 
-    `number` is stamped on the rows written and must not fall from run to run. By default it is the
-    time in microseconds.
+    number: is stamped on the rows written and must not fall from run to run. By default it is the
+        time in microseconds.
+    kwh_per_unit: the unit of the system's meter readings; 0.001 if they are in Wh.
+    align: how metered energy is paired with a session's days; see `session_daily`.
     """
 
     feeds: Feeds
     warehouse: Warehouse
     system: SourceSystem
     number: int = field(default_factory=_next_run_number)
+    kwh_per_unit: float = 1.0
+    align: Alignment = "ordinal"
 
     @classmethod
     def from_folder(

@@ -36,13 +36,16 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Version:
+    """One published state of a table. `writes` names the folder that holds each bucket."""
+
+    ids_per_bucket: int
     number: int = 0
     last_id: int = 0
     writes: dict[str, str] = field(default_factory=dict)
 
 
 class ParquetTable:
-    """`ids_per_bucket` must stay the same for the life of a table."""
+    """One table in a folder. `ids_per_bucket` applies to a new table; an existing one keeps its own."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, ids_per_bucket: int = IDS_PER_BUCKET):
         self.spark = spark
@@ -60,7 +63,7 @@ class ParquetTable:
         version, spec = self._newest(), self.spec
         with cached(conform_schema(batch.drop("id"), spec.schema)) as rows:
             check_batch(rows, spec.keys, rule)
-            buckets, size = rows.agg(F.collect_set(self._bucket()), F.count("*")).first()
+            buckets, size = rows.agg(F.collect_set(self._bucket(version)), F.count("*")).first()
             _log.info("merging %d rows into %d buckets of %s", size, len(buckets), spec.name)
             cuts = find_cut_points(rows, spec.id_order[0], size) if "id" in spec.schema.names else None
             stored = self._read(version, buckets)
@@ -69,7 +72,7 @@ class ParquetTable:
 
     def read_near(self, owners: DataFrame) -> DataFrame:
         version = self._newest()
-        return self._read(version, self._buckets_of(owners) if len(version.writes) > 1 else version.writes)
+        return self._read(version, self._buckets_of(version, owners) if len(version.writes) > 1 else version.writes)
 
     def owned_by(self, owners: DataFrame) -> DataFrame:
         """Exactly the rows whose ``bucket_by`` value occurs in `owners`."""
@@ -77,7 +80,8 @@ class ParquetTable:
 
     def replace(self, owners: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the `owners` by `rows`, which may be fewer or more. No ids are given."""
-        version, buckets = self._newest(), self._buckets_of(owners)
+        version = self._newest()
+        buckets = self._buckets_of(version, owners)
         others = self._read(version, buckets).join(owners, self.spec.bucket_by, "left_anti")
         self._publish(version, others.unionByName(conform_schema(rows, self.spec.schema)), buckets)
 
@@ -90,14 +94,14 @@ class ParquetTable:
         in_use = set(self._newest().writes.values())
         return [f"{self.folder}/data/{name}" for name in self._files.names(f"{self.folder}/data") if name not in in_use]
 
-    def _bucket(self) -> Column:
+    def _bucket(self, version: _Version) -> Column:
         if not self.spec.bucket_by:
             return F.lit("0")
         key = f"coalesce({quoted(self.spec.bucket_by)}, 0)"
-        return F.expr(f"STRING(pmod({key} DIV {self._ids_per_bucket}, {BUCKET_COUNT}))")
+        return F.expr(f"STRING(pmod({key} DIV {version.ids_per_bucket}, {BUCKET_COUNT}))")
 
-    def _buckets_of(self, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(self._bucket())).first()[0]
+    def _buckets_of(self, version: _Version, rows: DataFrame) -> list[str]:
+        return rows.agg(F.collect_set(self._bucket(version))).first()[0]
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:012d}.json"
@@ -112,7 +116,9 @@ class ParquetTable:
         while not is_missing(beyond):
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        return _Version(**json.loads(self._files.read_text(self._version_file(newest)))) if newest else _Version()
+        if not newest:
+            return _Version(self._ids_per_bucket)
+        return _Version(**json.loads(self._files.read_text(self._version_file(newest))))
 
     def _read(self, version: _Version, buckets: Collection[str]) -> DataFrame:
         folders = [f"{self.folder}/data/{version.writes[b]}/bucket={b}" for b in buckets if b in version.writes]
@@ -125,7 +131,7 @@ class ParquetTable:
         if base.number and not buckets:
             return
         write, has_ids = uuid.uuid4().hex, "id" in rows.columns
-        rows = rows.withColumn("bucket", self._bucket())
+        rows = rows.withColumn("bucket", self._bucket(base))
         if self.spec.bucket_by and base.writes and len(buckets) > _FEW_BUCKETS:
             rows = rows.hint("rebalance", "bucket")
         written = Observation()
@@ -139,7 +145,7 @@ class ParquetTable:
         writes = {bucket: name for bucket, name in base.writes.items() if bucket not in buckets}
         writes |= dict.fromkeys(filled, write)
         last_id = max(base.last_id, written.get["last_id"] or 0) if has_ids else 0
-        version = _Version(base.number + 1, last_id, writes)
+        version = _Version(base.ids_per_bucket, base.number + 1, last_id, writes)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
 
