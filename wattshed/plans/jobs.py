@@ -88,6 +88,7 @@ def quarantine_pages(run: Run, pages: DataFrame) -> None:
 
 
 def load_locations(run: Run) -> None:
+    """Load the locations. Their coordinates are stored on the chargers instead."""
     run.load(tables.LOCATIONS, inventory.clean_locations(run.feeds.current(catalog.LOCATIONS)))
 
 
@@ -125,14 +126,17 @@ def record_duplicate_sockets(run: Run) -> None:
 
 
 def load_users(run: Run) -> None:
+    """Load the accounts, without their memberships."""
     run.load(tables.USERS, accounts.clean_users(run.feeds.current(catalog.USERS)))
 
 
 def load_user_groups(run: Run) -> None:
+    """Load the fleets and clubs."""
     run.load(tables.USER_GROUPS, accounts.clean_user_groups(run.feeds.current(catalog.USER_GROUPS)))
 
 
 def load_authorizations(run: Run, updated_after: date | None = None) -> None:
+    """Load the current versions that were updated after the given UTC time, or all."""
     run.load(tables.AUTHORIZATIONS, clean_authorizations(run.feeds.changed(catalog.AUTHORIZATIONS, updated_after)))
 
 

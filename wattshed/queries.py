@@ -22,6 +22,7 @@ QUERY_MODULES = {
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under its own name, in the order of `QUERY_MODULES`."""
     paths = [f"wattshed.{package}.{name}" for package, names in QUERY_MODULES.items() for name in names]
     return {
         name: function

@@ -22,10 +22,12 @@ def _read_table(spark: SparkSession, folder: str, name: str, schema: str) -> Dat
 
 
 def read_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The status dictionaries of all source systems, stacked in one table."""
     return _read_table(spark, folder, "status_codes", STATUS_CODES_SCHEMA)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The undecoded API responses that a folder of feeds holds."""
     return _read_table(spark, folder, "api_pages", PAGE_SCHEMA)
 
 

@@ -71,6 +71,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def good_pages(pages: DataFrame) -> DataFrame:
+    """The good pages, with the columns of `parse_pages`."""
     return parse_pages(pages).where(F.col("reason").isNull())
 
 
@@ -87,6 +88,7 @@ def page_records(parsed: DataFrame) -> DataFrame:
 
 
 def json_field(value: ColumnOrName, name: str) -> Column:
+    """A field of a JSON object as a variant; null if the field is missing or the value is no object."""
     return F.try_variant_get(value, f"$['{name}']", "variant")
 
 

@@ -86,6 +86,7 @@ def _match(grant_events: DataFrame, start_events: DataFrame, longest_wait: int)
 
 
 def session_matches(warehouse: ParquetWarehouse) -> BatchLog:
+    """The table to which `start_session_match` appends."""
     return BatchLog(warehouse.spark, f"{warehouse.folder}/session_matches", MATCH_SCHEMA)
 
 

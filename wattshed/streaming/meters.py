@@ -100,6 +100,7 @@ def start_meter_windows(
 
 
 def read_power_windows(warehouse: ParquetWarehouse) -> DataFrame:
+    """The stored windows with their mean power."""
     mean = "sum_power_kw / reading_count AS mean_power_kw"
     windows = warehouse.table(POWER_WINDOWS).read()
     return windows.selectExpr("window_start", "reading_count", "charging_count", mean, "max_power_kw")

@@ -11,15 +11,18 @@ from wattshed.operators.columns import reshape
 
 
 def clean_partners(partners: DataFrame) -> DataFrame:
+    """The firms that own chargers, in the warehouse's column names."""
     renames = {"id": "source_id", "vatNo": "vat_number", "contactPerson": "contact_person"}
     return reshape(partners, renames, drop=["monthlyPlatformFee", "lastUpdatedAt"])
 
 
 def clean_user_groups(groups: DataFrame) -> DataFrame:
+    """Fleets and clubs, in the warehouse's column names."""
     return reshape(groups, {"id": "source_id"}, drop=["partnerId", "lastUpdatedAt"])
 
 
 def clean_users(users: DataFrame) -> DataFrame:
+    """Accounts with a boolean ``email_verified`` and a UTC ``created_at``. Names stay as sent."""
     renames = {
         "id": "source_id",
         "firstName": "first_name",

@@ -28,6 +28,7 @@ CHARGER_STATE = {"status": "status", "status_connectivity": "networkStatus", "st
 
 
 def sessions(feeds: Feeds) -> DataFrame:
+    """``start_clock`` and ``end_clock`` are the times on site; ``net_amount`` is without tax."""
     return feeds.current(
         catalog.SESSIONS,
         F.col("id").alias("session_id"),
@@ -98,6 +99,7 @@ def outages(feeds: Feeds, open_until: date = REPORT_TIME) -> DataFrame:
 
 
 def sockets(feeds: Feeds) -> DataFrame:
+    """``charger_id`` may name an unknown charger, and ``max_power_w`` is null unless it is numeric."""
     return feeds.current(
         catalog.EVSES,
         F.col("id").alias("evse_id"),
@@ -108,6 +110,7 @@ def sockets(feeds: Feeds) -> DataFrame:
 
 
 def chargers(feeds: Feeds) -> DataFrame:
+    """``location_id`` and ``partner_id`` may name unknown records."""
     return feeds.current(
         catalog.CHARGE_POINTS,
         F.col("id").alias("charger_id"),
@@ -131,6 +134,7 @@ def charger_versions(feeds: Feeds) -> DataFrame:
 
 
 def locations(feeds: Feeds) -> DataFrame:
+    """Coordinates are as sent, and may be missing or impossible."""
     return feeds.current(
         catalog.LOCATIONS, F.col("id").alias("location_id"), "country", "geoposition.latitude", "geoposition.longitude"
     )
