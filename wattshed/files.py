@@ -36,6 +36,15 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and from the root, so that it means the same everywhere."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
+    def make_folder(self, folder: str) -> None:
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)
@@ -45,12 +54,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a new file that readers see either complete or not at all."""
         draft = draft_path(posixpath.dirname(path))
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

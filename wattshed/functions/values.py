@@ -5,6 +5,8 @@ A value that can't be read becomes null instead of failing the job, whether or n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once. Spark would repeat it for each element inside a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities. Spark sorts NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), as_column(number))

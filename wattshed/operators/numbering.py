@@ -19,18 +19,18 @@ MOST_RANGES = 20_000
 _SAMPLES_PER_RANGE = 100
 
 
-def find_cut_points(rows: DataFrame, column: str, size: int | None = None) -> list[int]:
-    """Ascending values that cut a column into one range per shuffle partition, or fewer for few rows.
+def find_cut_points(rows: DataFrame, column: str, size: int | None = None, smallest: int | None = None) -> list[int]:
+    """Ascending values of a column that cut it into one range per shuffle partition, or fewer for few rows.
 
     They only balance the work, so they come from a sample of bounded size. Pass the number of rows
-    as `size` if it is known.
+    as `size` if it is known, and as `smallest` how few rows are worth a range if they are wide.
     """
     size = rows.count() if size is None else size
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions, MOST_RANGES, size // SMALLEST_RANGE)
+    ranges = min(partitions, MOST_RANGES, size // (smallest or SMALLEST_RANGE))
     if ranges < 2:
         return []
-    sample = rows.select(column).sample(_SAMPLES_PER_RANGE * ranges / size, seed=0)
+    sample = rows.select(column).sample(min(1.0, _SAMPLES_PER_RANGE * ranges / size), seed=0)
     shares = _array([step / ranges for step in range(1, ranges)], "double")
     return sorted(set(sample.agg(F.percentile_approx(column, shares, 10 * ranges)).first()[0] or []))
 
@@ -40,7 +40,7 @@ def _array(values: Sequence[float], element_type: str = "bigint") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def _range_index(column: str, cuts: Sequence[int]) -> Column:
+def range_index(column: str, cuts: Sequence[int]) -> Column:
     """How many cut points lie below the value, by binary search. Null is in the first range."""
     points = _array(cuts)
     strides = _array([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "int")
@@ -59,7 +59,7 @@ def number_rows(
     `order` must tell any two rows apart. Pass `cuts` to save the pass that finds them.
     """
     cuts = find_cut_points(rows, order[0]) if cuts is None else cuts
-    ranged = rows.withColumn("_range", _range_index(order[0], cuts))
+    ranged = rows.withColumn("_range", range_index(order[0], cuts))
     sizes = dict(ranged.groupBy("_range").count().collect()) if cuts else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after)
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
@@ -73,7 +73,7 @@ def group_ordinal(rows: DataFrame, key: str, order: str, name: str, cuts: Sequen
     A key's rows are spread over the ranges; only its row count per range meets in one task.
     """
     cuts = find_cut_points(rows, order) if cuts is None else cuts
-    ranged = rows.withColumn("_range", _range_index(order, cuts))
+    ranged = rows.withColumn("_range", range_index(order, cuts))
     earlier = F.sum("count").over(Window.partitionBy(key).orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy(key, "_range").count().select(key, "_range", earlier.alias("_offset"))
     position = F.row_number().over(Window.partitionBy(key, "_range").orderBy(order))

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattshed.functions.values import quoted
@@ -27,6 +28,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MOST_BROADCAST_BYTES = 64 << 20
+
+_BYTES_PER_ROW = 64
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
 
@@ -76,6 +80,18 @@ def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tup
     return stored, observation.get["measure"]
 
 
+def materialize_for_join(rows: DataFrame, purpose: str, extra_bytes: Column | int = 0) -> DataFrame:
+    """Like `materialize`, and mark the table for broadcast if the write measured it as small.
+
+    A larger one is joined by shuffle, with the same result. Rows count as a few numbers each, plus
+    `extra_bytes`. This spares a side of wide rows its shuffle, which Spark would otherwise start
+    before it knows the size of the other.
+    """
+    size = F.sum((F.lit(extra_bytes) + _BYTES_PER_ROW).cast("bigint"))
+    stored, measured = materialize_measuring(rows, purpose, size)
+    return F.broadcast(stored) if (measured or 0) <= MOST_BROADCAST_BYTES else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lost blocks are recomputed from their lineage.
