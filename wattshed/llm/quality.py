@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import doc_id, whole_text
-from wattshed.llm.words import shingles, split_words, utf8
+from wattshed.llm.words import raw_bytes, shingles, split_words
 from wattshed.llm.workers import batched_column, map_batches
 from wattshed.session import materialize_for_join
 
@@ -61,7 +61,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
     Sizes become logarithms, and shares the arcsine of their root, whose variance doesn't depend on the share.
     """
-    characters = np.frombuffer(utf8(texts).values.tobytes().decode().encode("utf-32-le"), np.uint32)
+    characters = np.frombuffer(raw_bytes(texts).values.tobytes().decode().encode("utf-32-le"), np.uint32)
     slots = np.repeat(8 * np.arange(len(texts)), pc.utf8_length(texts).to_numpy()) + _character_kinds().take(characters)
     counts = np.bincount(slots, minlength=8 * len(texts)).reshape(-1, 8).T
     visible = counts[:_SPACE].sum(axis=0)

@@ -63,8 +63,8 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def utf8(texts: pa.Array) -> Ragged:
-    """The bytes of texts that aren't null, without copying them."""
+def raw_bytes(texts: pa.Array) -> Ragged:
+    """The bytes of texts or binary values that aren't null, without copying them."""
     _, offsets, data = texts.buffers()
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
@@ -85,7 +85,7 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> tuple[Ragged, np.ndarray]:
     """The hashes of each text's words in their order, and the length of every word in bytes."""
-    data, bounds = utf8(texts)
+    data, bounds = raw_bytes(texts)
     inside = in_word.take(data)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
