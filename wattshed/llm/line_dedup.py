@@ -35,7 +35,7 @@ def winnow(hashes: list[int], words: list[int], min_lines: int, min_words: int)
     return sorted(chosen)
 
 
-def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, min_lines: int, min_words: int, span: int) -> DataFrame:
     """Each fingerprint with the lines around it, among which it is number ``centre``."""
 
     def select(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -45,7 +45,7 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
             hashes = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines.values()]
             words = [len(line.split(maxsplit=min_words - 1)) for line in lines.values()]
             for place in winnow(hashes, words, min_lines, min_words):
-                near = slice(max(0, place - min_lines + 1), place + min_lines)
+                near = slice(max(0, place - span + 1), place + span)
                 yield *key, hashes[place], place - near.start, numbers[near], hashes[near], words[near]
 
     schema = (
@@ -55,8 +55,8 @@ def _fingerprints(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     return map_rows(docs.select(doc_id(), text_hash(), whole_text().cast("binary")), select, schema)
 
 
-def _extensions(positions: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """The hash, first line and last line of each long enough run of up to `min_lines` around a position."""
+def _extensions(positions: DataFrame, min_lines: int, min_words: int, span: int) -> DataFrame:
+    """The hash, first line and last line of each long enough run of up to `span` lines around a position."""
     left, right, centre = F.col("left"), F.col("right"), F.col("centre")
 
     def covered(name: str) -> Column:
@@ -65,8 +65,8 @@ def _extensions(positions: DataFrame, min_lines: int, min_words: int) -> DataFra
     words = F.aggregate(covered("words"), F.lit(0), lambda total, count: total + count)
     return (
         positions.withColumn("left", F.explode(F.sequence(F.lit(0), centre)))
-        .withColumn("right", F.explode(F.sequence(centre, F.least(left + min_lines, F.size("hashes")) - 1)))
-        .where((right - left + 1 == min_lines) | (words >= min_words))
+        .withColumn("right", F.explode(F.sequence(centre, F.least(left + span, F.size("hashes")) - 1)))
+        .where((right - left + 1 >= min_lines) | (words >= min_words))
         .select(
             *ROW_KEY,
             F.xxhash64(covered("hashes")).alias("run"),
@@ -80,9 +80,11 @@ def repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) ->
     """`ROW_KEY` and the ascending ``lines``, counted from 0, that `drop_repeated_lines` deletes from a document."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
-    positions = materialize(_fingerprints(docs, min_lines, min_words), "line-fingerprints")
+    # Extensions of one line wouldn't overlap, and would leave the blank lines within a run.
+    span = max(min_lines, 2)
+    positions = materialize(_fingerprints(docs, min_lines, min_words, span), "line-fingerprints")
     recurring = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    runs = _extensions(lookup(positions, recurring, "fingerprint", "inner"), min_lines, min_words)
+    runs = _extensions(lookup(positions, recurring, "fingerprint", "inner"), min_lines, min_words, span)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count")).where("count > 1")
     later = lookup(runs, earliest, "run", "inner").where(place > F.col("earliest"))
