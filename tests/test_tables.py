@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
+import shutil
 import uuid
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
 from wattshed.files import Files
@@ -31,7 +38,7 @@ PARTS = TableSpec("parts", "source_id BIGINT, name STRING", keys=("source_id", "
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return ParquetWarehouse(spark, str(tmp_path), ids_per_bucket=10)
+    return ParquetWarehouse(spark, str(tmp_path), narrowest_range=1)
 
 
 @pytest.fixture
@@ -107,27 +114,94 @@ def test_null_keys_never_conflict(table, batch):
     assert rows_of(table.read(), "id") == [(1,), (2,), (3,)]
 
 
-def test_untouched_buckets_are_not_rewritten(folder, batch):
-    table = folder.table(THINGS)
-    table.upsert(batch(*((n, "old") for n in range(80))))
-    before = table.read()
-    table.upsert(batch((3, "new"), (95, "new")))
-    after = table.read()
-    new_files = set(after.inputFiles()) - set(before.inputFiles())
-    assert {name.split("/")[-2] for name in new_files} == {"bucket=0", "bucket=9"}
-    assert rows_of(after.where("name = 'new'"), "id", "source_id") == [(4, 3), (81, 95)]
-    assert (before.where("name = 'old'").count(), after.count()) == (80, 81)
+def numbered(spark, first: int, end: int, name: str = "old"):
+    return spark.range(first, end).select(F.col("id").alias("source_id"), F.lit(name).alias("name"))
+
 
-    table.upsert(batch(*((n, "newest") for n in range(100))))
-    assert table.read().where("name = 'newest'").select("id").distinct().count() == 100
-    assert len(table.unused_folders()) == 2
+def rows_written(table, change) -> int:
+    before = set(table.read().inputFiles())
+    change()
+    return sum(pq.read_metadata(name).num_rows for name in set(table.read().inputFiles()) - before)
 
 
-def test_a_table_keeps_its_bucket_size(spark, folder, batch):
-    folder.table(THINGS).upsert(batch((5, "a"), (25, "a")))
-    reopened = ParquetWarehouse(spark, folder.folder).table(THINGS)
-    reopened.upsert(batch((25, "b")))
-    assert contents(reopened) == [(1, 5, "a"), (2, 25, "b")]
+@pytest.mark.parametrize("history", [30_000, 300_000])
+def test_a_recent_batch_rewrites_few_rows_however_long_the_history(spark, history):
+    table = ParquetWarehouse(spark).table(THINGS)
+    table.upsert(numbered(spark, 0, history))
+    before = table.read()
+    for end in range(history + 1000, history + 5000, 1000):
+        assert rows_written(table, lambda: table.upsert(numbered(spark, end - 1100, end, "new"))) < 5000
+    assert before.where("name = 'old'").count() == history
+    assert rows_of(table.read().where("id = source_id + 1").groupBy("name").count()) == [
+        ("new", 4100),
+        ("old", history - 100),
+    ]
+
+
+def test_a_range_in_which_no_row_changes_is_left_alone(spark, batch):
+    table, rule = ParquetWarehouse(spark, narrowest_range=10).table(THINGS), MergeRule(newest_by=("name",))
+    table.upsert(numbered(spark, 0, 90, "b"))
+    assert rows_written(table, lambda: table.upsert(batch((0, "a"), (1, "b"), (89, "c")), rule)) <= 10
+    assert rows_of(table.read().groupBy("name").count()) == [("b", 89), ("c", 1)]
+
+
+def test_many_ranges_of_scattered_ids(spark, folder, batch, monkeypatch):
+    monkeypatch.setattr(parquet, "WIDEST_RANGE", 10)
+    table, keys = folder.table(THINGS), random.Random(0).sample(range(-(2**62), 2**62 - 1), 400)
+    table.upsert(batch(*((key, "old") for key in keys[:300])))
+    table.upsert(batch(*((key, "new") for key in keys[290:])))
+    expected = sorted((key, "old" if place < 290 else "new") for place, key in enumerate(keys))
+    assert rows_of(table.read(), "source_id", "name") == expected
+    near = rows_of(table.read_near(batch((keys[0], None))), "source_id")
+    assert (keys[0],) in near and len(near) < 80
+
+
+def test_a_narrower_or_wider_declaration_loses_no_stored_value(spark, folder, batch):
+    folder.table(THINGS).upsert(batch((1, "keep")))
+    for key, columns in enumerate(["id BIGINT, source_id BIGINT", f"{THINGS.columns}, more INT"], start=2):
+        ParquetWarehouse(spark, folder.folder).table(replace(THINGS, columns=columns)).upsert(batch((key, "new")))
+    assert contents(folder.table(THINGS)) == [(1, 1, "keep"), (2, 2, "new"), (3, 3, "new")]
+    assert folder.table(THINGS).columns() == THINGS.schema
+
+
+def test_added_columns_are_null_until_they_are_written(table, batch):
+    table.upsert(batch((1, "a")))
+    table.add_columns(StructType.fromDDL("name STRING, more INT"))
+    table.upsert(batch((2, 7), columns="more INT"))
+    assert rows_of(table.read(), "name", "more") == [(None, 7), ("a", None)]
+
+
+def test_the_greatest_value_is_found_without_old_files_and_can_fall(spark, folder, batch):
+    def seen(*days):
+        return batch(*((key, datetime(2024, 3, day)) for key, day in days), columns="seen TIMESTAMP_NTZ")
+
+    table = folder.table(replace(THINGS, cutoff_column="seen"))
+    assert table.greatest("seen", F.lit(True)) is None
+    table.upsert(seen((1, 5), (2, 2)))
+    old_files = table.read().inputFiles()
+    table.upsert(seen((3, 9)))
+    assert table.greatest("seen", F.col("source_id") == 2).day == 2
+    table.upsert(seen((3, 4)))
+    assert table.greatest("seen", F.lit(True)).day == 5
+    table.upsert(seen((4, 8)))
+    for name in old_files:
+        Path(urlparse(name).path).write_text("unreadable")
+    assert table.greatest("seen", F.lit(True)).day == 8
+
+
+def test_only_ranges_that_this_process_wrote_and_replaced_are_removed(spark, folder, batch):
+    folder.table(THINGS).upsert(batch((1, "earlier")))
+    pruning = ParquetWarehouse(spark, folder.folder, keep_versions=1)
+    for name in "abcd":
+        previous = pruning.table(THINGS).read()
+        pruning.table(THINGS).upsert(batch((1, name)))
+        assert previous.count() == 1
+    left = [pq.read_table(file)["name"][0].as_py() for file in Path(folder.folder).rglob("*.parquet")]
+    assert sorted(left) == ["c", "d", "earlier"]
+    for unused in pruning.unused_folders():
+        shutil.rmtree(unused)
+    assert contents(pruning.table(THINGS)) == [(1, 1, "d")]
+    assert len(list(Path(folder.folder).rglob("*.parquet"))) == 1
 
 
 def test_a_write_that_stops_before_it_is_published_is_invisible(folder, batch, monkeypatch):
@@ -156,7 +230,7 @@ def test_ids_are_the_same_after_failed_tasks_and_a_lost_cache(spark, tmp_path, m
         return cuts
 
     monkeypatch.setattr(parquet, "find_cut_points", forgetting)
-    table = ParquetWarehouse(spark, str(tmp_path), ids_per_bucket=100_000).table(THINGS)
+    table = ParquetWarehouse(spark, str(tmp_path), narrowest_range=10_000).table(THINGS)
     for step in (2, 1):
         keys = spark.range(0, 240_000, step, numPartitions=3).toDF("source_id")
         table.upsert(keys.mapInArrow(failing_once, keys.schema))
@@ -185,14 +259,15 @@ def test_the_newest_of_many_versions_is_read(spark, folder):
         assert rows_of(table.read()) == [(number, "a")]
 
 
-def test_replace_can_empty_a_bucket(folder, batch):
+def test_replace_can_empty_a_range(folder, batch):
     table = folder.table(PARTS)
-    table.overwrite(batch((1, "a"), (1, "b"), (2, "a"), (15, "a"), (25, "a")))
+    table.upsert(batch((15, "a")))
+    table.upsert(batch((1, "a"), (1, "b"), (2, "a"), (25, "a")))
     owners = batch((1, None), (15, None))
     assert rows_of(table.owned_by(owners)) == [(1, "a"), (1, "b"), (15, "a")]
     table.replace(owners, batch((1, "c")))
     assert rows_of(table.read()) == [(1, "c"), (2, "a"), (25, "a")]
-    with pytest.raises(ValueError, match="outside the buckets"):
+    with pytest.raises(ValueError, match="outside the ranges"):
         table.replace(owners, batch((26, "not theirs")))
     table.overwrite(batch())
     assert rows_of(table.read()) == []

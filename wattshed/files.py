@@ -8,11 +8,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def draft_path(folder: str) -> str:
-    """A new path in a folder that readers of the folder ignore."""
-    return f"{folder}/_draft-{uuid.uuid4().hex}"
-
-
 class Files:
     """Reaches each path through the file system that the session is configured to use for it."""
 
@@ -58,7 +53,7 @@ class Files:
 
     def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a new file that readers see either complete or not at all."""
-        draft = draft_path(posixpath.dirname(path))
+        draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
         system, located = self._locate(draft)
         stream = system.create(located, False)
         try:
@@ -67,6 +62,11 @@ class Files:
             stream.close()
         self.move(draft, path)
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder with its contents. Only for folders that this process wrote itself."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         system, target = self._locate(destination)

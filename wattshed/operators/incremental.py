@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from heapq import nlargest
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.times import as_utc, instant, time_literal, wall_clock
-from wattshed.functions.values import ColumnOrName, as_column
+from wattshed.functions.values import ColumnOrName, as_column, quoted
 
 # Each load re-reads four days to catch late changes; the first one starts with 2022.
 LOOKBACK = timedelta(days=4)
 FIRST_CUTOFF = datetime(2022, 1, 1)
 
+_ID_BLOCKS = 10_000
+_MOST_ID_RANGES = 64
+
 
 def lookback_cutoff(newest: ColumnOrName, lookback: timedelta = LOOKBACK, first: date = FIRST_CUTOFF) -> Column:
     """The newest time loaded so far less the look-back, or `first` if nothing is loaded."""
@@ -32,3 +37,22 @@ def changed_since(rows: DataFrame, time_text: str, cutoff: date | None) -> DataF
     text = F.col(time_text)
     is_after = F.when(text > late_enough, wall_clock(text).isNotNull()).otherwise(instant(text) > time_literal(cutoff))
     return rows.where((text > too_early) & is_after)
+
+
+def near_ids(rows: DataFrame, column: str) -> Column:
+    """A condition on an integer column that all its values in `rows` meet, and few others.
+
+    It is a short list of ranges that leaves out the widest gaps, so it reaches the scan. Ids rise with
+    time, and one old id among recent ones then doesn't open all the files in between.
+    """
+    value = F.col(column).cast("bigint")
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return F.lit(False)
+    block = F.shiftright(value, ((highest - lowest) // _ID_BLOCKS).bit_length())
+    spans = sorted(row[1:] for row in rows.groupBy(block).agg(F.min(value), F.max(value)).dropna().collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans) if after[0] - before[1] > 1]
+    widest = sorted(nlargest(_MOST_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *(end for gap in widest for end in gap), highest]
+    name = quoted(column)
+    return F.expr(" OR ".join(f"{name} >= {low}L AND {name} <= {high}L" for low, high in batched(ends, 2)))

@@ -62,6 +62,14 @@ def check_batch(batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> None:
             raise DuplicateKeyError(f"the batch holds a key more than once: {repeated.asDict()}")
 
 
+def effective_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> DataFrame:
+    """The keys of the batch that change the target under a rule with ``newest_by``: the new and the newer."""
+    stored, offered = (
+        rows.select(*keys, F.struct(*rule.newest_by).alias(name)) for name, rows in (("_old", target), ("_new", batch))
+    )
+    return offered.join(stored, list(keys), "left").where("_old IS NULL OR _new > _old").select(*keys)
+
+
 def apply_updates(target: DataFrame, batch: DataFrame, keys: Sequence[str], rule: MergeRule) -> DataFrame:
     """Every row of the target, overwritten by the batch row with its key where the rule says so."""
     wins = "_incoming IS NOT NULL"

@@ -14,9 +14,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattshed.functions.values import ColumnOrName, as_column
+
 SMALLEST_RANGE = 50_000
 MOST_RANGES = 20_000
 _SAMPLES_PER_RANGE = 100
+# Comparing with each of so few cut points is faster than a search, which Spark can't compile.
+_FEW_CUTS = 8
 
 
 def find_cut_points(rows: DataFrame, column: str, size: int | None = None, smallest: int | None = None) -> list[int]:
@@ -40,13 +44,16 @@ def _array(values: Sequence[float], element_type: str = "bigint") -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def range_index(column: str, cuts: Sequence[int]) -> Column:
+def range_index(column: ColumnOrName, cuts: Sequence[int]) -> Column:
     """How many cut points lie below the value, by binary search. Null is in the first range."""
+    value = as_column(column)
+    if len(cuts) <= _FEW_CUTS:
+        return sum((F.when(value > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     points = _array(cuts)
     strides = _array([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "int")
 
     def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(points, below + stride - 1) < F.col(column), below + stride).otherwise(below)
+        return F.when(F.get(points, below + stride - 1) < value, below + stride).otherwise(below)
 
     return F.aggregate(strides, F.lit(0), advance)
 

@@ -11,6 +11,7 @@ from wattshed.functions.text import sub_session_key
 from wattshed.functions.times import MINUTE, duration, hour_label, instant, wall_clock
 from wattshed.functions.values import finite, nested_field, to_kilo
 from wattshed.operators.columns import reshape
+from wattshed.operators.incremental import near_ids
 from wattshed.operators.intervals import split_by_day
 from wattshed.transforms.meters import closing_readings, daily_deltas
 
@@ -58,13 +59,12 @@ def crossing_midnight(sessions: DataFrame, by: Literal["date", "day_of_month"] =
 
 
 def readings_for(sessions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Cleaned readings, less those outside the id range of the sessions that need any.
+    """Cleaned readings, less those outside the id ranges of the sessions that need any.
 
     Session ids rise with time, so for an incremental load this filter lets the scan skip the files
     of the past. It never changes the daily rows.
     """
-    lowest, highest = crossing_midnight(sessions).agg(F.min("session_id"), F.max("session_id")).first()
-    return readings.where(F.col("session_id").between(lowest, highest))
+    return readings.where(near_ids(crossing_midnight(sessions), "session_id"))
 
 
 def _metered_by_ordinal(sessions: DataFrame, readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattshed.operators.merge import MergeRule
@@ -48,12 +48,24 @@ class TableSpec:
 
 
 class Table(Protocol):
+    def columns(self) -> StructType:
+        """The stored table's own columns; the declared ones if nothing was written yet."""
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of the columns that the table lacks. They are null in the stored rows."""
+
     def read(self) -> DataFrame:
         """The stored rows; none, in the table's schema, if nothing was written yet."""
 
     def read_near(self, owners: DataFrame) -> DataFrame:
         """At least the rows whose ``bucket_by`` value occurs in `owners`, skipping others where that pays."""
 
+    def read_from(self, column: str, lowest: int) -> DataFrame:
+        """The rows with at least a value in a column that rises from write to write."""
+
+    def greatest(self, column: str, condition: Column) -> object:
+        """The greatest value of such a column among the rows that meet a condition, or None."""
+
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         """Cut the batch to the table's columns and merge it in by key, all or nothing.
 

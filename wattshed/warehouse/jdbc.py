@@ -11,11 +11,12 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from wattshed.operators.columns import conform_schema
+from wattshed.operators.incremental import near_ids
 from wattshed.operators.merge import MergeRule, check_batch
 from wattshed.session import cached
 from wattshed.warehouse.base import TableSpec
@@ -110,25 +111,41 @@ class JdbcTable:
         columns = ", ".join(f"{_quoted(field.name)} {self._column_type(field)}" for field in self.spec.schema)
         self.database.execute(f"CREATE TABLE {self._name} ({columns}, UNIQUE ({_listed(self.spec.keys)}))")
 
+    def columns(self) -> StructType:
+        return self.database.read(self.spec.name).schema
+
+    def add_columns(self, columns: StructType) -> None:
+        present = self.columns().names
+        added = (f"{_quoted(field.name)} {self._column_type(field)}" for field in columns if field.name not in present)
+        self.database.execute(*(f"ALTER TABLE {self._name} ADD COLUMN {column}" for column in added))
+
     def read(self) -> DataFrame:
-        """The table, read in parallel by ranges of its ids."""
-        if "id" not in self.spec.schema.names:
+        """The table, read in parallel by ranges of its ids, or else of another integer column."""
+        integers = [field.name for field in self.columns() if isinstance(field.dataType, IntegralType)]
+        spread_by = next((name for name in ("id", *self.spec.keys, *integers) if name in integers), None)
+        if spread_by is None:
             return self.database.read(self.spec.name)
         with self.database.connection() as connection:
-            bounds = connection.createStatement().executeQuery(f'SELECT MIN("id"), MAX("id") FROM {self._name}')
+            extremes = f"SELECT MIN({_quoted(spread_by)}), MAX({_quoted(spread_by)}) FROM {self._name}"
+            bounds = connection.createStatement().executeQuery(extremes)
             bounds.next()
             low, high = bounds.getLong(1), bounds.getLong(2)
         ranges = min(self.database.connections, 1 + (high - low) // _ROWS_PER_CONNECTION)
         return self.database.read(
-            self.spec.name, partitionColumn="id", lowerBound=low, upperBound=high, numPartitions=ranges
+            self.spec.name, partitionColumn=spread_by, lowerBound=low, upperBound=high, numPartitions=ranges
         )
 
     def read_near(self, owners: DataFrame) -> DataFrame:
-        lowest, highest = owners.agg(F.min(self.spec.bucket_by), F.max(self.spec.bucket_by)).first()
-        return self.read().where(F.col(self.spec.bucket_by).between(lowest, highest))
+        return self.read().where(near_ids(owners, self.spec.bucket_by))
+
+    def read_from(self, column: str, lowest: int) -> DataFrame:
+        return self.read().where(F.col(column) >= lowest)
+
+    def greatest(self, column: str, condition: Column) -> object:
+        return self.read().where(condition).agg(F.max(column)).first()[0]
 
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
-        schema = self.database.read(self.spec.name).schema
+        schema = self.columns()
         with cached(conform_schema(batch.drop("id"), schema)) as rows, ExitStack() as cleanup:
             check_batch(rows, self.spec.keys, rule)
             staged = self._stage(rows, cleanup)

@@ -1,107 +1,206 @@
 """Tables as Parquet folders, with writes that are all or nothing.
 
-A write puts its files in a new folder and then publishes a small numbered version file that says
-which folder holds each bucket. Readers use the newest version, so they never see half a write, and
-a DataFrame keeps its contents while the table moves on. Buckets that a write doesn't touch are
-neither read nor copied. A table has one writer at a time.
+A table is cut into ranges of an id that tends to rise with time: narrow ones for the newest ids, which
+most batches are about, and wider ones further back. A write puts the ranges it changes in a new folder
+and then publishes a small numbered version file with the table's columns and the folder of each range.
+Readers use the newest version, so they never see half a write, and a DataFrame keeps its contents while
+the table moves on. Other ranges are neither read nor copied. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections import deque
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.files import Files
-from wattshed.functions.values import quoted
+from wattshed.functions.times import epoch_micros
 from wattshed.operators.columns import conform_schema
-from wattshed.operators.merge import MergeRule, check_batch, upsert
-from wattshed.operators.numbering import find_cut_points
+from wattshed.operators.merge import MergeRule, check_batch, effective_rows, upsert
+from wattshed.operators.numbering import find_cut_points, range_index
 from wattshed.session import cached, empty_frame, scratch_folder
 from wattshed.warehouse.base import TableSpec
 
-IDS_PER_BUCKET = 1 << 26
-BUCKET_COUNT = 1024
-# Beyond this many buckets, rows are grouped by bucket before a write so as not to scatter small files.
-_FEW_BUCKETS = 4
+# About how many ids the narrowest and the widest ranges hold.
+NARROWEST_RANGE = 1_000
+WIDEST_RANGE = 1_000_000
+
+# The shares of a batch, counted from its highest id, at which the newest range may be cut.
+_NEWEST_SHARES = [3.0**-power for power in range(1, 8)]
+# Up to this many ranges, sorting out which are needed or grouping rows by them costs more than it saves.
+_FEW_RANGES = 8
+_PLAIN_FILES = "*.parquet"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One published state of a table. `writes` names the folder that holds each bucket."""
+    """One published state of a table.
+
+    cuts: the highest id of each range but the last.
+    paths: where each range is stored, or None if it is empty.
+    highest: for each write still in use, the greatest value that it stored in the columns that rise.
+    """
 
-    ids_per_bucket: int
+    schema: dict
     number: int = 0
-    last_id: int = 0
-    writes: dict[str, str] = field(default_factory=dict)
+    last_id: int | None = 0
+    cuts: list[int] = field(default_factory=list)
+    paths: list[str | None] = field(default_factory=lambda: [None])
+    highest: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def ceilings(self, column: str) -> dict[int, float]:
+        """For each stored range, a value that the column doesn't exceed there."""
+        known = {index: self.highest.get(dirname(path), {}) for index, path in enumerate(self.paths) if path}
+        return {index: values.get(column, math.inf) for index, values in known.items()}
+
+
+def _as_number(value: object) -> int:
+    return epoch_micros(value) if isinstance(value, date) else value
 
 
 class ParquetTable:
-    """One table in a folder. `ids_per_bucket` applies to a new table; an existing one keeps its own."""
+    """One table in a folder. Plain Parquet files that another program left there are its first contents.
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, ids_per_bucket: int = IDS_PER_BUCKET):
-        self.spark = spark
-        self.folder = folder
+    The stored columns count, not the declared ones, so it may have more or fewer.
+    """
+
+    def __init__(self, warehouse: ParquetWarehouse, spec: TableSpec):
+        self.spark = warehouse.spark
+        self.folder = f"{warehouse.folder}/{spec.name}"
         self.spec = spec
-        self._ids_per_bucket = ids_per_bucket
-        self._files = Files(spark)
+        self._warehouse = warehouse
+        self._files = Files(self.spark)
 
-    def read(self) -> DataFrame:
+    def columns(self) -> StructType:
+        return self._newest().columns
+
+    def add_columns(self, columns: StructType) -> None:
         version = self._newest()
-        return self._read(version, version.writes)
+        added = [column for column in columns if column.name not in version.columns.names]
+        if added:
+            self._publish(replace(version, schema=StructType([*version.columns, *added]).jsonValue()))
 
-    def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
-        """Merge a batch in by key. New keys get consecutive ids; an empty batch changes nothing."""
-        version, spec = self._newest(), self.spec
-        with cached(conform_schema(batch.drop("id"), spec.schema)) as rows:
-            check_batch(rows, spec.keys, rule)
-            buckets, size = rows.agg(F.collect_set(self._bucket(version)), F.count("*")).first()
-            _log.info("merging %d rows into %d buckets of %s", size, len(buckets), spec.name)
-            cuts = find_cut_points(rows, spec.id_order[0], size) if "id" in spec.schema.names else None
-            stored = self._read(version, buckets)
-            merged = upsert(stored, rows, spec.keys, rule, id_order=spec.id_order, last_id=version.last_id, cuts=cuts)
-            self._publish(version, merged, buckets)
+    def read(self) -> DataFrame:
+        version = self._newest()
+        return self._read(version, range(len(version.paths)))
 
     def read_near(self, owners: DataFrame) -> DataFrame:
         version = self._newest()
-        return self._read(version, self._buckets_of(version, owners) if len(version.writes) > 1 else version.writes)
+        everything = range(len(version.paths))
+        return self._read(version, self._ranges_of(version, owners) if len(everything) > _FEW_RANGES else everything)
+
+    def read_from(self, column: str, lowest: int) -> DataFrame:
+        version = self._newest()
+        recent = [index for index, ceiling in version.ceilings(column).items() if ceiling >= lowest]
+        return self._read(version, recent).where(F.col(column) >= lowest)
+
+    def greatest(self, column: str, condition: Column) -> object:
+        """Looks in the most promising write, and then in those that could still beat what it held."""
+        version = self._newest()
+        ceilings = version.ceilings(column)
+        if not ceilings:
+            return None
+
+        def search(lowest: float) -> object:
+            rows = self._read(version, [index for index, ceiling in ceilings.items() if ceiling >= lowest])
+            return rows.where(condition).agg(F.max(column)).first()[0]
+
+        top = max(ceilings.values())
+        best = search(top)
+        found = -math.inf if best is None else _as_number(best)
+        return search(found) if any(found < ceiling < top for ceiling in ceilings.values()) else best
 
     def owned_by(self, owners: DataFrame) -> DataFrame:
         """Exactly the rows whose ``bucket_by`` value occurs in `owners`."""
         return self.read_near(owners).join(owners, self.spec.bucket_by, "left_semi")
 
+    def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
+        """Merge a batch in by key. New keys get consecutive ids; an empty batch changes nothing."""
+        version, spec = self._newest(), self.spec
+        has_ids = "id" in version.columns.names
+        if has_ids and version.last_id is None:
+            version = replace(version, last_id=self.read().agg(F.max("id")).first()[0] or 0)
+        with cached(conform_schema(batch.drop("id"), version.columns)) as rows:
+            check_batch(rows, spec.keys, rule)
+            touched, new_cuts, size = self._survey(version, rows)
+            if rule.newest_by and len(touched) > 1:
+                touched = self._ranges_of(version, effective_rows(self._read(version, touched), rows, spec.keys, rule))
+                rows = rows.where(range_index(self._id(), version.cuts).isin(touched))
+            _log.info("merging %d rows into %d ranges of %s", size, len(touched), spec.name)
+            cuts = find_cut_points(rows, spec.id_order[0], size) if has_ids else None
+            stored = self._read(version, touched)
+            merged = upsert(stored, rows, spec.keys, rule, id_order=spec.id_order, last_id=version.last_id, cuts=cuts)
+            self._write(version, merged, touched, new_cuts)
+
     def replace(self, owners: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the `owners` by `rows`, which may be fewer or more. No ids are given."""
         version = self._newest()
-        buckets = self._buckets_of(version, owners)
-        others = self._read(version, buckets).join(owners, self.spec.bucket_by, "left_anti")
-        self._publish(version, others.unionByName(conform_schema(rows, self.spec.schema)), buckets)
+        touched, new_cuts, _ = self._survey(version, owners)
+        others = self._read(version, touched).join(owners, self.spec.bucket_by, "left_anti")
+        merged = others.unionByName(conform_schema(rows, version.columns), allowMissingColumns=True)
+        self._write(version, merged, touched, new_cuts)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole contents by `rows`. No ids are given."""
-        self._publish(self._newest(), conform_schema(rows, self.spec.schema), list(map(str, range(BUCKET_COUNT))))
+        """Replace the whole contents by `rows`, in ranges that are cut anew. No ids are given."""
+        version = replace(self._newest(), cuts=[], paths=[None])
+        rows = self._read(version, []).unionByName(conform_schema(rows, version.columns), allowMissingColumns=True)
+        self._write(version, rows, [0], self._survey(version, rows)[1] if self.spec.bucket_by else [])
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes. They can be removed while no job uses the table."""
-        in_use = set(self._newest().writes.values())
-        return [f"{self.folder}/data/{name}" for name in self._files.names(f"{self.folder}/data") if name not in in_use]
+        """Folders of replaced ranges and failed writes. They can be removed while no job uses the table."""
+        paths = set(filter(None, self._newest().paths))
+        writes, unused = set(map(dirname, paths)), []
+        for write in (f"data/{name}" for name in self._files.names(f"{self.folder}/data")):
+            parts = (f"{write}/{name}" for name in self._files.names(f"{self.folder}/{write}"))
+            unused += [part for part in parts if part not in paths] if write in writes else [write]
+        return [f"{self.folder}/{path}" for path in unused]
 
-    def _bucket(self, version: _Version) -> Column:
-        if not self.spec.bucket_by:
-            return F.lit("0")
-        key = f"coalesce({quoted(self.spec.bucket_by)}, 0)"
-        return F.expr(f"STRING(pmod({key} DIV {version.ids_per_bucket}, {BUCKET_COUNT}))")
+    def _id(self) -> Column:
+        return (F.col(self.spec.bucket_by) if self.spec.bucket_by else F.lit(None)).cast("bigint")
+
+    def _ranges_of(self, version: _Version, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(range_index(self._id(), version.cuts))).first()[0]
 
-    def _buckets_of(self, version: _Version, rows: DataFrame) -> list[str]:
-        return rows.agg(F.collect_set(self._bucket(version))).first()[0]
+    def _survey(self, version: _Version, rows: DataFrame) -> tuple[list[int], list[int], int]:
+        """In one pass: the ranges that rows fall into, ids at which to cut further, and the number of rows.
+
+        Cutting at one id in so many, picked by its hash, bounds the ranges however the ids are spread.
+        """
+        narrowest = self._warehouse.narrowest_range
+
+        def one_in(count: int) -> Column:
+            return F.when(F.xxhash64(self._id()) % count == 0, self._id())
+
+        if not self.spec.bucket_by:
+            size = rows.count()
+            return list(range(len(version.paths))) if size else [], [], size
+        touched, size, cuts, latest, quantiles = rows.agg(
+            F.collect_set(range_index(self._id(), version.cuts)),
+            F.count("*"),
+            F.collect_set(one_in(WIDEST_RANGE)),
+            F.max(one_in(narrowest)),
+            F.percentile_approx(self._id(), [1 - share for share in _NEWEST_SHARES]),
+        ).first()
+        newest = [cut for cut, share in zip(quantiles or [], _NEWEST_SHARES) if size * share >= narrowest] or [latest]
+        cuts += [cut for cut in newest if cut is not None and bisect_left(version.cuts, cut) == len(version.cuts)]
+        return touched, cuts, size
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:012d}.json"
@@ -116,46 +215,89 @@ class ParquetTable:
         while not is_missing(beyond):
             beyond *= 2
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if not newest:
-            return _Version(self._ids_per_bucket)
-        return _Version(**json.loads(self._files.read_text(self._version_file(newest))))
-
-    def _read(self, version: _Version, buckets: Collection[str]) -> DataFrame:
-        folders = [f"{self.folder}/data/{version.writes[b]}/bucket={b}" for b in buckets if b in version.writes]
+        if newest:
+            return _Version(**json.loads(self._files.read_text(self._version_file(newest))))
+        if any(name.endswith(".parquet") for name in self._files.names(self.folder)):
+            plain = self.spark.read.option("mergeSchema", True).parquet(f"{self.folder}/{_PLAIN_FILES}")
+            return _Version(plain.schema.jsonValue(), last_id=None, paths=[_PLAIN_FILES])
+        return _Version(self.spec.schema.jsonValue())
+
+    def _read(self, version: _Version, ranges: Iterable[int]) -> DataFrame:
+        folders = [f"{self.folder}/{version.paths[index]}" for index in ranges if version.paths[index]]
         if not folders:
-            return empty_frame(self.spark, self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+            return empty_frame(self.spark, version.columns)
+        return self.spark.read.schema(version.columns).parquet(*folders)
 
-    def _publish(self, base: _Version, rows: DataFrame, buckets: Collection[str]) -> None:
-        """Make `rows` the new contents of `buckets`. Fails if another write was published meanwhile."""
-        if base.number and not buckets:
+    def _write(self, base: _Version, rows: DataFrame, touched: Collection[int], new_cuts: Iterable[int]) -> None:
+        """Make `rows` the new contents of the touched ranges, and cut those at `new_cuts`."""
+        if base.number and not touched:
             return
-        write, has_ids = uuid.uuid4().hex, "id" in rows.columns
-        rows = rows.withColumn("bucket", self._bucket(base))
-        if self.spec.bucket_by and base.writes and len(buckets) > _FEW_BUCKETS:
-            rows = rows.hint("rebalance", "bucket")
-        written = Observation()
-        if has_ids:
-            rows = rows.observe(written, F.max("id").alias("last_id"))
-        rows.write.partitionBy("bucket").parquet(f"{self.folder}/data/{write}")
-
-        filled = {name.removeprefix("bucket=") for name in self._files.names(f"{self.folder}/data/{write}")}
-        if not filled <= set(buckets):
-            raise ValueError(f"rows for {self.spec.name} lie outside the buckets that were to be replaced")
-        writes = {bucket: name for bucket, name in base.writes.items() if bucket not in buckets}
-        writes |= dict.fromkeys(filled, write)
-        last_id = max(base.last_id, written.get["last_id"] or 0) if has_ids else 0
-        version = _Version(base.ids_per_bucket, base.number + 1, last_id, writes)
+        touched = set(touched)
+        cuts = sorted({*base.cuts, *(cut for cut in new_cuts if bisect_left(base.cuts, cut) in touched)})
+        origins = [bisect_left(base.cuts, cut) for cut in (*cuts, math.inf)]
+        rows = rows.withColumn("id_range", range_index(self._id(), cuts))
+        if sum(origin in touched for origin in origins) > _FEW_RANGES:
+            rows = rows.hint("rebalance", "id_range")
+        write, observed = f"data/{uuid.uuid4().hex}", Observation()
+        rising = [name for name in ("id", "written_by_run", self.spec.cutoff_column) if name in rows.columns]
+        if rising:
+            rows = rows.observe(observed, *(F.max(name).alias(name) for name in rising))
+        rows.write.partitionBy("id_range").parquet(f"{self.folder}/{write}")
+
+        names = self._files.names(f"{self.folder}/{write}")
+        filled = {int(name.removeprefix("id_range=")): f"{write}/{name}" for name in names}
+        if any(origins[index] not in touched for index in filled):
+            raise ValueError(f"rows for {self.spec.name} lie outside the ranges that were to be replaced")
+        paths = [filled.get(index) if origin in touched else base.paths[origin] for index, origin in enumerate(origins)]
+        tops = {name: _as_number(top) for name, top in (observed.get if rising else {}).items() if top is not None}
+        in_use = {dirname(path) for path in paths if path}
+        highest = {name: values for name, values in {**base.highest, write: tops}.items() if name in in_use}
+        last_id = max(base.last_id or 0, tops.get("id", 0))
+        self._publish(replace(base, last_id=last_id, cuts=cuts, paths=paths, highest=highest))
+        self._warehouse.prune(self.folder, filled.values(), paths)
+
+    def _publish(self, changed: _Version) -> None:
+        """Fails if another write was published since the version was read."""
+        version = replace(changed, number=changed.number + 1)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
 
 class ParquetWarehouse:
-    """A folder with one subfolder per table; without a `folder`, a new one in scratch space."""
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, ids_per_bucket: int = IDS_PER_BUCKET):
+    """A folder with one subfolder per table; without a `folder`, a new one in scratch space.
+
+    With `keep_versions`, a range that was written and then replaced through this very object is removed
+    that many writes later, which keeps a running stream from piling up copies. Nothing else is ever removed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        narrowest_range: int = NARROWEST_RANGE,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "warehouse")
-        self._ids_per_bucket = ids_per_bucket
+        self.narrowest_range = narrowest_range
+        self.keep_versions = keep_versions
+        self._own_ranges: dict[str, tuple[set[str], deque[set[str]]]] = {}
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/{spec.name}", spec, self._ids_per_bucket)
+        return ParquetTable(self, spec)
+
+    def unused_folders(self) -> list[str]:
+        """Those of all tables."""
+        specs = (TableSpec(name, "id BIGINT", ("id",)) for name in Files(self.spark).names(self.folder))
+        return [folder for spec in specs for folder in self.table(spec).unused_folders()]
+
+    def prune(self, table_folder: str, written: Iterable[str], in_use: Iterable[str | None]) -> None:
+        """Note the ranges that a table has just written, and remove its own that are long replaced."""
+        if self.keep_versions is None:
+            return
+        current, replaced = self._own_ranges.setdefault(table_folder, (set(), deque()))
+        replaced.append(current.difference(in_use))
+        current -= replaced[-1]
+        current.update(written)
+        if len(replaced) > self.keep_versions:
+            for path in replaced.popleft():
+                Files(self.spark).remove(f"{table_folder}/{path}")

@@ -53,8 +53,9 @@ MEMBERSHIPS = _table(
 )
 AUTHORIZATIONS = _table(
     "authorizations_history",
-    "source_id BIGINT, last_update_date TIMESTAMP_NTZ, card_id STRING, rejection_reason STRING, source_type STRING, "
-    "roaming_reference STRING, roaming_emsp STRING, charger_id BIGINT, socket_id BIGINT, user_id BIGINT",
+    "source_id BIGINT, last_update_date TIMESTAMP_NTZ, fetched_at TIMESTAMP_NTZ, card_id STRING, "
+    "rejection_reason STRING, source_type STRING, roaming_reference STRING, roaming_emsp STRING, "
+    "charger_id BIGINT, socket_id BIGINT, user_id BIGINT",
     bucket_by="source_id",
     foreign_keys={"charger_id": CHARGERS, "socket_id": SOCKETS, "user_id": USERS},
     cutoff_column="last_update_date",
