@@ -65,7 +65,8 @@ def test_ingest_follows_cursors_retries_and_fetches_children(spark, tmp_path):
         {
             ("charge_points", "null"): [answer([], "a")],
             ("charge_points", "a"): [(0, None), (200, "<html>"), answer([{"id": 1}, {"id": 1}])],
-            ("evses/1", None): [answer([{"id": 10}], "not followed")],
+            ("evses/1", None): [answer([{"id": 10}], "a")],
+            ("evses/1", "a"): [answer([{"id": 11}])],
             ("sessions", "null"): [(429, "{}"), answer(sessions, "a")],
             ("sessions", "a"): [answer([], "not followed")],
             ("consumption/7", None): [answer([{"energy": 12.0}])],
@@ -75,15 +76,15 @@ def test_ingest_follows_cursors_retries_and_fetches_children(spark, tmp_path):
     assert rows_of(ingest_summary(pages)) == [
         ("charge_points", 1, 2, 4, 0, 2),
         ("consumption", 1, 1, 1, 0, 1),
-        ("evses", 1, 1, 1, 0, 1),
+        ("evses", 1, 2, 2, 0, 2),
         ("sessions", 1, 2, 3, 0, 2),
     ]
     require_complete(pages)
     landed = rows_of(read_landed(spark, str(tmp_path)), "page_id", "fetched_at")
-    assert len({page_id for page_id, _ in landed}) == 9
+    assert len({page_id for page_id, _ in landed}) == 10
     assert landed == sorted(landed, key=lambda row: row[1])
     feeds = Feeds.from_landing(spark, str(tmp_path))
-    assert rows_of(feeds.current(catalog.EVSES), "charge_point_id", "id") == [(1, 10)]
+    assert rows_of(feeds.current(catalog.EVSES), "charge_point_id", "id") == [(1, 10), (1, 11)]
     assert rows_of(feeds.records(catalog.READINGS), "id", "energy") == [(7, 12.0)]
 
 
@@ -100,6 +101,15 @@ def test_an_incomplete_pull_is_landed_but_reported(spark, tmp_path, second_page,
         require_complete(pages)
 
 
+def test_a_child_that_breaks_off_fails_the_ingest(spark, tmp_path):
+    service = scripted(
+        {("charge_points", "null"): [answer([{"id": 1}])], ("evses/1", None): [answer([{"id": 10}], "a")]}
+    )
+    with pytest.raises(IncompleteIngestError, match="evses"):
+        require_complete(ingest(list_pulls(spark, [catalog.CHARGE_POINTS]), service, str(tmp_path)))
+    assert Feeds.from_landing(spark, str(tmp_path)).records(catalog.EVSES).isEmpty()
+
+
 def test_a_trial_pull_stops_early(spark, tmp_path):
     service = scripted({("users", "null"): [answer([{}], "a")], ("users", "a"): [answer([{}], "b")]})
     pulls = list_pulls(spark, [catalog.USERS], max_pages={"users": 2})

@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
 from tests.made_up import page
 from wattshed.plans.landing import check_pulls, sort_out_pages
 from wattshed.sources import catalog
-from wattshed.sources.feeds import read_pages
-from wattshed.sources.pages import land_pages, parse_pages, read_landed, scan_pages
+from wattshed.sources.feeds import Feeds, read_pages
+from wattshed.sources.pages import LARGE_BODY_BYTES, land_pages, parse_once, parse_pages, read_landed, scan_pages
+from wattshed.transforms.authorizations import clean_authorizations
+from wattshed.transforms.inventory import clean_sockets
 
 
 @pytest.fixture
@@ -19,7 +23,9 @@ def pages(spark):
     return lambda *rows: spark.createDataFrame(list(rows), catalog.PAGE_SCHEMA)
 
 
-def test_only_one_whole_json_object_is_good(pages):
+@pytest.mark.parametrize("large", [LARGE_BODY_BYTES, 0])
+def test_only_one_whole_json_object_is_good(pages, monkeypatch, large):
+    monkeypatch.setattr("wattshed.sources.pages.LARGE_BODY_BYTES", large)
     good = ["{}", ' {"data": null}\n', '{"data": "[{}]", "meta": 3}', '{"data": [], "data": []}']
     malformed = [" ", "<html>", '{"data": [', "{}x", "{}{}", "{},{}", "{}]", "[]", "null", "{'a': 1}", '{"a": NaN}']
     expected = {**dict.fromkeys(good), **dict.fromkeys(malformed, "malformed"), "": "empty_body", None: "empty_body"}
@@ -44,6 +50,36 @@ def test_a_field_of_the_wrong_type_costs_only_itself(pages):
     ]
 
 
+def test_a_page_too_large_for_one_variant_gives_all_its_records(pages):
+    entry = F.concat(F.lit('{"energy": 2, "note": "'), F.repeat(F.lit("x"), 6000), F.lit('"},'))
+    entries = F.repeat(entry, F.col("page_id").cast("int") * 23_000)
+    body = F.concat(F.lit('{"data": ['), entries, F.lit('7, {"energy": 1}], "meta": {"next_cursor": null}}'))
+    large = pages(page(1, "consumption", None, parent_ref="5")).withColumn("body", body)
+    records = scan_pages(parse_once(large), catalog.READINGS, follow_cursors=True)
+    assert rows_of(records.groupBy("id").agg(F.sum("energy"), F.max("record_no"))) == [(5, 46_001.0, 23_002)]
+
+
+def test_repeated_keys_and_exponents_are_read_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    request = '{"id": 0, "id": 1, "userId": 1.2e7, "chargePointId": [1.25E+7, 3], "evseId": "1e3"}'
+    socket = '{"id": 2, "powerOptions": {"maxPower": 1e7}}'
+    rows = [page(1, "authorizations", f'{{"data": [{request}]}}')]
+    rows.append(page(2, "evses", f'{{"data": [{socket}]}}', parent_ref="1"))
+    feeds = Feeds.from_pages(plain.createDataFrame(rows, catalog.PAGE_SCHEMA))
+    requests = clean_authorizations(feeds.records(catalog.AUTHORIZATIONS))
+    assert rows_of(requests, "source_id", "user_id", "charger_id", "socket_id") == [(1, 12_000_000, 12_500_000, None)]
+    assert rows_of(clean_sockets(feeds.records(catalog.EVSES)), "max_power") == [(10_000.0,)]
+
+
+def test_a_lifted_field_gives_way_to_one_of_the_record(pages):
+    records = [{"id": n, "roaming": {"hub": "inner"}, **own} for n, own in enumerate([{}, {"hub": 5}, {"hub": None}])]
+    feed = catalog.AUTHORIZATIONS.with_further(StructType.fromDDL("hub STRING, platformRole STRING"))
+    decoded = scan_pages(pages(page(1, "authorizations", records)), feed)
+    assert rows_of(decoded, "id", "hub") == [(0, "inner"), (1, "5"), (2, None)]
+    assert "platformRole" not in decoded.columns
+
+
 def test_a_parent_has_the_children_of_its_latest_good_page(pages):
     landed = pages(
         page(1, "evses", [{"id": 10}], parent_ref="1"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.settings import temporary_settings
+from wattshed.operators.incremental import near_ids
 from wattshed.operators.lookups import lookup
 from wattshed.operators.numbering import number_rows
 from wattshed.operators.versions import latest_per_key
@@ -20,7 +21,7 @@ from wattshed.queries import all_queries
 from wattshed.session import cached, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
-from wattshed.sources.pages import scan_pages
+from wattshed.sources.pages import page_chunks, parse_once, scan_pages
 
 REPORTS = {name: query for name, query in all_queries().items() if re.search("quality|reports", query.__module__)}
 
@@ -93,11 +94,28 @@ def test_readings_are_parsed_once_on_their_way_to_their_sessions(spark, odd_fold
     assert plan_of(REPORTS["session_idle_time"](spark, odd_folder)).count("RLIKE(timestamp") == 1
 
 
-@pytest.mark.parametrize("feed", [catalog.SESSIONS, catalog.READINGS])
-def test_page_bodies_are_parsed_once(spark, odd_folder, feed):
-    plan = plan_of(scan_pages(read_pages(spark, odd_folder), feed))
+def test_list_pages_are_parsed_once(spark, odd_folder):
+    plan = plan_of(scan_pages(read_pages(spark, odd_folder), catalog.SESSIONS))
     assert plan.count("parseJson") == 1
-    assert f"EqualTo(endpoint,{feed.endpoint})" in plan
+    assert "EqualTo(endpoint,sessions)" in plan
+
+
+def test_child_pages_are_parsed_once_and_chosen_without_their_entries(spark, odd_folder):
+    pages = read_pages(spark, odd_folder)
+    plan = plan_of(scan_pages(parse_once(pages), catalog.READINGS))
+    assert plan_of(page_chunks(pages)).count("parseJson") == 1 and "parseJson" not in plan
+    assert "EqualTo(endpoint,consumption)" in plan
+    assert sorted("entries" in columns for columns in re.findall("ReadSchema: .*", plan)) == [False, True]
+
+
+def test_one_old_id_opens_only_its_own_range(spark, odd_folder):
+    ids = [5, *range(10**9, 10**9 + 500, 2)]
+    condition = near_ids(spark.createDataFrame([(each,) for each in [*ids, None]], "id BIGINT"), "id")
+    assert spark.range(0, 10**6).union(spark.range(10**9, 10**9 + 10**6)).where(condition).count() == 500
+    readings = Feeds.from_folder(spark, odd_folder).records(catalog.READINGS)
+    assert "Or(And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,5))" in plan_of(readings.where(condition))
+    scattered = spark.range(5000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(near_ids(scattered, "id")).count() == 5000
 
 
 def test_conditions_reach_the_scan(spark, odd_folder):

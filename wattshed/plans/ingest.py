@@ -12,7 +12,7 @@ from wattshed.plans.run import Run
 from wattshed.sources import catalog
 from wattshed.sources.api import Service, child_pulls, pull_pages
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.pages import parse_pages
+from wattshed.sources.pages import judge_pages, land_pages
 from wattshed.transforms.sessions import clean_sessions, crossing_midnight
 from wattshed.warehouse import tables
 
@@ -33,19 +33,24 @@ def feed_cutoffs(run: Run) -> dict[catalog.Feed, datetime]:
 
 
 def ingest(pulls: DataFrame, service: Service, landing: str) -> DataFrame:
-    """Land the list `pulls`, each listed charger's sockets, and each overnight session's readings."""
-    listed = pull_pages(pulls, service, landing)
+    """Land the list `pulls`, each listed charger's sockets, and each overnight session's readings.
+
+    They land in one write, so that a load never finds a list whose children weren't asked for.
+    """
+    listed = pull_pages(pulls, service)
     feeds = Feeds.from_pages(listed)
     overnight = crossing_midnight(clean_sessions(feeds.current(catalog.SESSIONS)))
     sockets = child_pulls(feeds.ids(catalog.CHARGE_POINTS, "parent"), catalog.EVSES)
     readings = child_pulls(overnight.withColumnRenamed("session_id", "parent"), catalog.READINGS)
-    return listed.unionByName(pull_pages(sockets.unionByName(readings), service, landing))
+    pages = listed.unionByName(pull_pages(sockets.unionByName(readings), service))
+    land_pages(pages, landing)
+    return pages
 
 
 def ingest_summary(pages: DataFrame) -> DataFrame:
     """Per endpoint: pulls, requests, responses, requests left without a good answer, and records."""
     requests = (
-        parse_pages(pages)
+        judge_pages(pages)
         .groupBy("endpoint", "pull_id", "request_cursor")
         .agg(
             F.count("*").alias("responses"),
@@ -63,9 +68,8 @@ def ingest_summary(pages: DataFrame) -> DataFrame:
 
 
 def require_complete(pages: DataFrame) -> None:
-    """Raise `IncompleteIngestError` if any request went unanswered or any pull ran in a circle."""
-    unanswered = ingest_summary(pages).where(F.col("unanswered_count") > 0).select("endpoint")
-    looping = check_pulls(pages).where(F.col("outcome") == "loop").select("endpoint")
-    endpoints = sorted(row.endpoint for row in unanswered.union(looping).distinct().collect())
+    """Raise `IncompleteIngestError` if any pull broke off, was cut short as a trial, or ran in a circle."""
+    unfinished = check_pulls(pages).where(F.col("outcome").isin("broken", "loop"))
+    endpoints = sorted(row.endpoint for row in unfinished.select("endpoint").distinct().collect())
     if endpoints:
         raise IncompleteIngestError(f"incomplete pulls of {', '.join(endpoints)}")

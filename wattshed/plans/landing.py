@@ -22,6 +22,7 @@ from wattshed.sources.pages import (
     json_type,
     land_pages,
     page_records,
+    parse_once,
     parse_pages,
     read_landed,
     scan_pages,
@@ -57,7 +58,8 @@ def page_child_sockets(spark: SparkSession, folder: str) -> DataFrame:
     """The sockets on the latest good child page of each listed charger, tagged with its id."""
     pages = read_pages(spark, folder)
     chargers = Feeds.from_pages(pages).ids(catalog.CHARGE_POINTS, "charge_point_id")
-    sockets = clean_sockets(lookup(scan_pages(pages, catalog.EVSES), chargers, "charge_point_id", "left_semi"))
+    children = parse_once(pages.where(F.col("endpoint") == catalog.EVSES.endpoint))
+    sockets = clean_sockets(lookup(scan_pages(children, catalog.EVSES), chargers, "charge_point_id", "left_semi"))
     return sockets.selectExpr(
         "charge_point_source_id AS charge_point_id",
         "record_no",
@@ -124,13 +126,11 @@ def _linked_answers(pages: DataFrame) -> DataFrame:
 
 
 def check_pulls(pages: DataFrame) -> DataFrame:
-    """Follow the cursors of each pull of a list endpoint, and tell how far it got.
+    """Follow the cursors of each pull, and tell how far it got.
 
     ``outcome`` is ``complete`` or ``empty_page`` for a pull that reached its end, ``loop`` if a
     cursor came back, and ``broken`` if a request has no good answer.
     """
-    children = [feed.endpoint for feed in catalog.FEEDS if feed.parent_key]
-    pages = pages.where(~F.col("endpoint").isin(children))
     answers = _linked_answers(pages).withColumnRenamed("page_id", "node")
     visited = walk(answers.withColumn("is_start", F.col("request_cursor").isNull())).join(answers, "node")
     walks = visited.groupBy(*_CHAIN).agg(
@@ -144,13 +144,14 @@ def check_pulls(pages: DataFrame) -> DataFrame:
 
 
 def page_cursor_walk(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each landed pull is complete; see `check_pulls`."""
-    return check_pulls(read_pages(spark, folder))
+    """Whether each landed pull of a list endpoint is complete; see `check_pulls`."""
+    children = [feed.endpoint for feed in catalog.FEEDS if feed.parent_key]
+    return check_pulls(read_pages(spark, folder).where(~F.col("endpoint").isin(children)))
 
 
 def page_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields each endpoint sends, with which JSON types and from when to when."""
-    records = page_records(good_pages(read_pages(spark, folder)))
+    records = page_records(parse_pages(read_pages(spark, folder)))
     fields = F.posexplode_outer(F.col("record").cast("MAP<STRING, VARIANT>")).alias("position", "field_name", "value")
     # Each record is counted with its first field, or with no field if it is empty, so one scan serves.
     profile = (

@@ -100,17 +100,17 @@ def list_pulls(
 
 
 def child_pulls(parents: DataFrame, feed: Feed) -> DataFrame:
-    """One pull of a child endpoint for each distinct ``parent`` id. Children come on a single page."""
+    """One pull of a child endpoint for each distinct ``parent`` id."""
     return parents.select("parent").distinct().select(
         F.lit(feed.endpoint).alias("endpoint"),
         F.col("parent").cast("string").alias("parent_ref"),
         F.lit(None).cast("MAP<STRING, STRING>").alias("params"),
-        F.lit(1).alias("max_pages"),
+        F.lit(None).cast("int").alias("max_pages"),
     )
 
 
-def pull_pages(pulls: DataFrame, service: Service, landing: str) -> DataFrame:
-    """Make the pulls, add every response to the landing folder, and return these new pages.
+def pull_pages(pulls: DataFrame, service: Service, landing: str | None = None) -> DataFrame:
+    """Make the pulls and return every response as a page, after adding them to a `landing` folder if given.
 
     Responses are stored before anything reads them, so only a failed task repeats its requests.
     """
@@ -130,5 +130,6 @@ def pull_pages(pulls: DataFrame, service: Service, landing: str) -> DataFrame:
     numbered = number_rows(materialize(fetched, "responses"), arrival, "page_id", after=time.time_ns())
     pages = numbered.withColumn("fetched_at", from_micros("received_micros"))
     pages = pages.select(*StructType.fromDDL(catalog.PAGE_SCHEMA).names)
-    land_pages(pages, landing)
+    if landing:
+        land_pages(pages, landing)
     return pages

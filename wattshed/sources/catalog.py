@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql.types import StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,8 @@ class Feed:
     incremental: the endpoint can filter by update time.
     first_cursor: the cursor to send for the first page, if any.
     versioned: records have an id and come again when they change.
+    lifted: an object whose fields count as the record's own, unless the record has their name.
+    further: undeclared fields to read as well; see `with_further`.
     """
 
     name: str
@@ -27,6 +32,19 @@ class Feed:
     incremental: bool = False
     first_cursor: str | None = "null"
     versioned: bool = True
+    lifted: str | None = None
+    further: tuple[StructField, ...] = field(default=(), compare=False)
+
+    def with_further(self, columns: Iterable[StructField]) -> Feed:
+        """This feed with a field of exactly each column's name and type, null where records lack it.
+
+        Declared fields are left to the jobs, and those in `NEVER_STORED` aren't read.
+        """
+        if not (columns := list(columns)):
+            return self
+        taken = {name.lower() for name in (*StructType.fromDDL(self.table_schema).names, "page_id", "record_no")}
+        barred = NEVER_STORED.get(self.name, "").split()
+        return replace(self, further=tuple(c for c in columns if c.name.lower() not in taken and c.name not in barred))
 
     @property
     def record_schema(self) -> str:
@@ -83,6 +101,7 @@ AUTHORIZATIONS = Feed(
     "reference: STRING, emsp: STRING>, createdAt STRING",
     stops_when_empty=True,
     incremental=True,
+    lifted="roaming",
 )
 SESSIONS = Feed(
     "charging_sessions",
@@ -112,6 +131,26 @@ DOWNTIME = Feed(
 FEEDS = (PARTNERS, USER_GROUPS, LOCATIONS, CHARGE_POINTS, EVSES, USERS, AUTHORIZATIONS, SESSIONS, READINGS, DOWNTIME)
 LIST_FEEDS = tuple(feed for feed in FEEDS if not feed.parent_key)
 
+# The API's fields that stay out of the warehouse even if a table has a column of their name, by feed.
+NEVER_STORED = {
+    "partners": "regNo postcode faultNotificationsEmail options corporateBilling externalId operatorId",
+    "user_groups": "description",
+    "locations": "status shortDescription additionalDescription streetAddress postCode workingHours "
+    "roamingOperatorId tags facilities",
+    "charge_points": "networkType capabilities security user usesRenewableEnergy chargingZoneId managedByOperator "
+    "monitoringEnabled autoRecoveryEnabled communicationMode displayTariffAndCosts enableAutoFaultRecovery "
+    "autoStartWithoutAuthorization disableAutoStartEmulation tags uptimeTrackingEnabled uptimeTrackingActivatedAt "
+    "modelId createdAt",
+    "evses": "networkId bookingEnabled roamingOperatorId createdAt tariffGroupId label",
+    "app_users": "middleName postCode address vehicleNo personal_id skipPreAuthorization subscriptionId externalId "
+    "createdBy options termsAndPoliciesIdsWithConsent",
+    "authorizations": "platformId platformRoleId platformRole sessionIds",
+    "charging_sessions": "chargePointId connectorId reason powerKw tax currency nonBillableEnergy paymentMethodId "
+    "terminalId paymentStatus idTagLabel reimbursementEligibility tariffSnapshotId electricityCost externalSessionId "
+    "evsePhysicalReference paymentStatusUpdatedAt receiptId energyConsumption billingStatus power socPercent idTag",
+    "downtime_periods": "chargePointId locationId statuses",
+}
+
 STATUS_CODES_SCHEMA = "id BIGINT, dictionary STRING, source_status STRING, source_entity BIGINT, source_name STRING"
 
 # One API response as it was landed, still undecoded.

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructType
 
 from wattshed.functions.times import instant_micros, time_literal
-from wattshed.functions.values import ColumnOrName
+from wattshed.functions.values import ColumnOrName, quoted
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.versions import latest_per_key
 from wattshed.sources.catalog import PAGE_SCHEMA, STATUS_CODES_SCHEMA, Feed
@@ -21,6 +22,29 @@ def _read_table(spark: SparkSession, folder: str, name: str, schema: str) -> Dat
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
+def _read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Declared fields are read in their declared types, and further ones in those that the files have."""
+    if not feed.further:
+        return _read_table(spark, folder, feed.name, feed.table_schema)
+    path, declared = f"{folder}/{feed.name}.parquet", StructType.fromDDL(feed.table_schema)
+    stored = spark.read.option("mergeSchema", True).parquet(path).schema
+    inner = stored[feed.lifted].dataType if feed.lifted in stored.names else StructType()
+    values = [F.col(name) for name in declared.names]
+    for column in feed.further:
+        value, sent = F.lit(None), None
+        if column.name in stored.names:
+            value, sent = F.col(quoted(column.name)), stored[column.name]
+            declared.add(sent)
+        elif column.name in inner.names:
+            value, sent = F.col(feed.lifted)[column.name], inner[column.name]
+            if column.name not in declared[feed.lifted].dataType.names:
+                declared[feed.lifted].dataType.add(sent)
+        if sent and isinstance(column.dataType, StringType) and not isinstance(sent.dataType, AtomicType):
+            value = F.to_json(value)
+        values.append(value.try_cast(column.dataType).alias(column.name))
+    return spark.read.schema(declared).parquet(path).select(*values)
+
+
 def read_status_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The status dictionaries of all source systems, stacked in one table."""
     return _read_table(spark, folder, "status_codes", STATUS_CODES_SCHEMA)
@@ -54,26 +78,31 @@ class Feeds:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feeds:
         """Feeds kept as ``<folder>/<feed name>.parquet``."""
-        return cls(lambda feed: _read_table(spark, folder, feed.name, feed.table_schema))
+        return cls(lambda feed: _read_feed(spark, folder, feed))
 
     @classmethod
-    def from_pages(cls, pages: DataFrame) -> Feeds:
-        """Feeds decoded from landed API pages. Records without an id are skipped."""
-        return cls(lambda feed: scan_pages(pages, feed).dropna(subset=["id"]))
+    def from_pages(cls, pages: DataFrame, follow_cursors: bool = False) -> Feeds:
+        """Feeds decoded from API pages by `scan_pages`. Records without an id are skipped."""
+        return cls(lambda feed: scan_pages(pages, feed, follow_cursors).dropna(subset=["id"]))
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, folder: str, since: date | None = None) -> Feeds:
-        """Feeds decoded from whatever a landing folder holds when they are read."""
-        return cls(lambda feed: cls.from_pages(read_landed(spark, folder, since)).records(feed))
+    def from_landing(
+        cls, spark: SparkSession, folder: str, since: date | None = None, parsed: DataFrame | None = None
+    ) -> Feeds:
+        """Feeds decoded from whatever a landing folder holds when they are read.
 
-    def with_fields(self, extra: Mapping[str, str]) -> Feeds:
-        """Also read further fields, given as DDL per feed name. Tables with such columns store them."""
+        `since` limits only the lists. A listed parent's children are found however long ago they
+        landed. Pass the pages landed since then as `parsed` if they are parsed already.
+        """
 
         def records(feed: Feed) -> DataFrame:
-            fields = ", ".join(filter(None, [feed.fields, extra.get(feed.name)]))
-            return self.records(replace(feed, fields=fields))
+            if since and feed.parent_key:
+                pages = read_landed(spark, folder)
+            else:
+                pages = read_landed(spark, folder, since) if parsed is None else parsed
+            return cls.from_pages(pages, follow_cursors=True).records(feed)
 
-        return Feeds(records)
+        return cls(records)
 
     def fetched(self, *, since: date | None = None, before: date | None = None) -> Feeds:
         """Only the versions that arrived in a period. Meter readings have no arrival time and stay."""

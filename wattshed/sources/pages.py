@@ -9,20 +9,27 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from wattshed.functions.times import as_utc
 from wattshed.functions.values import ColumnOrName, as_column, loose_id
-from wattshed.operators.versions import latest_per_key
+from wattshed.session import materialize
 from wattshed.sources.catalog import AUTHORIZATIONS, PAGE_SCHEMA, Feed
 
 ENVELOPE_SCHEMA = "STRUCT<data: ARRAY<VARIANT>, meta: STRUCT<next_cursor: STRING>>"
 LANDING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Integer fields that the API may also send as text or as a list.
-_LOOSE_IDS = {(AUTHORIZATIONS.endpoint, "userId")}
+# A variant holds at most 128 MB, so a body far below that is already read entry by entry.
+LARGE_BODY_BYTES = 4 << 20
+
+# Fields that the API sends as a number or as numeric text, and ids that may also come as a list.
+_NUMERIC_TEXTS = {"maxPower"}
+_LOOSE_IDS = {(AUTHORIZATIONS.endpoint, name) for name in ("userId", "chargePointId", "evseId")}
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENTRIES_PER_CHUNK = 10_000
 
 
 def land_pages(pages: DataFrame, folder: str) -> None:
@@ -40,20 +47,33 @@ def _is_object(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("STRUCT<>").isNotNull()
 
 
+def _envelope_by_entries(body: Column, seal: Column) -> Column:
+    """The envelope of a body too large for one variant. One pass validates it, and one splits its list."""
+    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    is_whole = body.rlike(r"^\s*\{") & (F.from_json(wrapped, "seal BIGINT", _STRICT_JSON)["seal"] == seal)
+    split = F.from_json(body, "data ARRAY<VARIANT>, meta VARIANT", _STRICT_JSON)
+    return F.when(is_whole, split.try_cast(ENVELOPE_SCHEMA))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add what each body says.
+    """Add what each body says, however large it is.
 
     ``reason`` is null for a good page, else ``http_error``, ``empty_body`` or ``malformed``.
     ``entries`` is the ``data`` list, ``record_count`` its number of objects and ``next_cursor`` the
-    cursor of the following page, null if there is none.
+    cursor of the following page, null if there is none. Of a key that an object repeats the last
+    value counts; Spark allows that only by a session setting, which is turned on here.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value, so the body is wrapped in a list
     # whose second element can only be the seal if the body was one value and nothing more.
-    seal = F.xxhash64("body")
+    seal, is_answer = F.xxhash64("body"), F.col("http_status") == 200
     wrapped = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
     is_sealed = F.try_variant_get("_json", "$[1]", "bigint") == seal
-    parsed = pages.withColumn("_json", F.try_parse_json(F.when(F.col("http_status") == 200, wrapped)))
-    parsed = parsed.withColumn("_envelope", F.when(is_sealed, F.try_variant_get("_json", "$[0]", ENVELOPE_SCHEMA)))
+    envelope = F.when(is_sealed, F.try_variant_get("_json", "$[0]", ENVELOPE_SCHEMA))
+    is_large = F.octet_length("body") > LARGE_BODY_BYTES
+    envelope = envelope.when(is_answer & is_large, _envelope_by_entries(F.col("body"), seal))
+    parsed = pages.withColumn("_json", F.try_parse_json(F.when(is_answer & ~is_large, wrapped)))
+    parsed = parsed.withColumn("_envelope", envelope)
     reason = (
         F.when(F.col("_envelope").isNotNull(), None)
         .when(F.col("http_status") != 200, "http_error")
@@ -70,21 +90,46 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return parsed.select(*pages.columns, F.inline(F.array(facts)))
 
 
+def page_chunks(pages: DataFrame) -> DataFrame:
+    """Parsed pages with their ``entries`` in rows of bounded size, after ``skipped`` earlier ones.
+
+    Every page has a first chunk, and only bad ones keep their body. Chunks are returned as they are.
+    """
+    if "skipped" in pages.columns:
+        return pages
+    parsed = parse_pages(pages).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("entries"), F.lit(1)), F.lit(_ENTRIES_PER_CHUNK))
+    chunks = F.posexplode_outer(F.transform(starts, lambda start: F.slice("entries", start, _ENTRIES_PER_CHUNK)))
+    cut = parsed.select(*parsed.drop("entries").columns, chunks.alias("skipped", "entries"))
+    return cut.withColumn("skipped", F.col("skipped") * _ENTRIES_PER_CHUNK)
+
+
+def parse_once(pages: DataFrame) -> DataFrame:
+    """`page_chunks` as a scratch table, for pages that several steps read. It can stand in for them."""
+    return materialize(page_chunks(pages), "pages")
+
+
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """One row per page with the columns of `parse_pages` but ``entries``, from pages or their chunks."""
+    return (pages.where("skipped = 0") if "skipped" in pages.columns else parse_pages(pages)).drop("skipped", "entries")
+
+
 def good_pages(pages: DataFrame) -> DataFrame:
-    """The good pages, with the columns of `parse_pages`."""
-    return parse_pages(pages).where(F.col("reason").isNull())
+    """The good ones of `judge_pages`."""
+    return judge_pages(pages).where(F.col("reason").isNull())
 
 
 def bad_pages(pages: DataFrame) -> DataFrame:
     """The pages that are not good, with their body and the ``reason``."""
-    return parse_pages(pages).where(F.col("reason").isNotNull()).select(*pages.columns, "reason")
+    return judge_pages(pages).where(F.col("reason").isNotNull()).drop("record_count", "next_cursor")
 
 
 def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per ``record`` (a variant) of parsed pages, with its position ``record_no`` from 1."""
+    """One row per ``record`` (a variant) of parsed pages or chunks, with its position ``record_no`` from 1."""
     page_columns = [name for name in parsed.columns if name not in ("body", "entries")]
     entries = parsed.select(*page_columns, F.posexplode("entries").alias("record_no", "record"))
-    return entries.where(_is_object("record")).withColumn("record_no", F.col("record_no") + 1)
+    position = F.col("record_no") + 1 + (F.col("skipped") if "skipped" in parsed.columns else 0)
+    return entries.where(_is_object("record")).withColumn("record_no", position).drop("skipped")
 
 
 def json_field(value: ColumnOrName, name: str) -> Column:
@@ -100,10 +145,17 @@ def json_type(value: ColumnOrName) -> Column:
     )
 
 
-def typed(value: Column, data_type: DataType) -> Column:
+def _without_exponent(value: Column) -> Column:
+    """A JSON number such as ``1.2e7`` as plain decimal text; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.format_string("%.20f", value.try_cast("double")))
+
+
+def typed(value: Column, data_type: DataType, name: str = "") -> Column:
     """A variant as the declared type. Only JSON numbers are numeric; any value can be read as text."""
+    if name in _NUMERIC_TEXTS:
+        return F.coalesce(_without_exponent(value), value.try_cast("string")).try_cast(data_type)
     if isinstance(data_type, StructType):
-        fields = (typed(json_field(value, field.name), field.dataType).alias(field.name) for field in data_type)
+        fields = (typed(json_field(value, each.name), each.dataType, each.name).alias(each.name) for each in data_type)
         return F.when(_is_object(value), F.struct(*fields))
     if isinstance(data_type, ArrayType):
         return F.transform(value.try_cast("ARRAY<VARIANT>"), lambda element: typed(element, data_type.elementType))
@@ -113,25 +165,45 @@ def typed(value: Column, data_type: DataType) -> Column:
 
 
 def decode_records(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The records of parsed pages in the feed's declared fields, next to the columns of their page."""
+    """The records of parsed pages in the feed's fields, next to the columns of their page."""
     fields = {}
     for field in StructType.fromDDL(feed.record_schema):
         value = json_field("record", field.name)
-        is_loose = (feed.endpoint, field.name) in _LOOSE_IDS
-        fields[field.name] = loose_id(value.try_cast("string")) if is_loose else typed(value, field.dataType)
-    return page_records(parsed).withColumns(fields).drop("record")
+        fields[field.name] = typed(value, field.dataType)
+        if (feed.endpoint, field.name) in _LOOSE_IDS:
+            first = F.coalesce(F.try_variant_get(value, "$[0]", "variant"), value)
+            text = F.coalesce(_without_exponent(first), value.try_cast("string"))
+            fields[field.name] = loose_id(text) if isinstance(field.dataType, NumericType) else text
+    for field in feed.further:
+        owners = ["record", *([json_field("record", feed.lifted)] if feed.lifted else [])]
+        fields[field.name] = F.coalesce(*(json_field(owner, field.name) for owner in owners)).try_cast(field.dataType)
+    records = page_records(parsed)
+    return records.select(*records.drop("record").columns, *(value.alias(name) for name, value in fields.items()))
+
+
+def _latest_children(good: DataFrame, parent: str, follow_cursors: bool) -> DataFrame:
+    """Each parent with the ``page_id`` of its latest page, or of each page of its latest finished pull."""
+    if not follow_cursors:
+        return good.groupBy(parent).agg(F.max("page_id").alias("page_id"))
+    answers = good.groupBy(parent, "pull_id", "request_cursor").agg(
+        F.max("page_id").alias("page_id"), F.max_by(F.col("next_cursor").isNull(), "page_id").alias("is_last")
+    )
+    finished = F.max_by("pull_id", F.when(F.col("is_last"), F.col("page_id"))).over(Window.partitionBy(parent))
+    return answers.withColumn("finished", finished).where("pull_id = finished").select(parent, "page_id")
 
 
-def scan_pages(pages: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's records, with ``page_id``, ``record_no`` and ``fetched_at``.
+def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> DataFrame:
+    """A feed's records from pages or their chunks, with ``page_id``, ``record_no`` and ``fetched_at``.
 
     A list endpoint gives the records of all its good pages. A child endpoint gives those of each
-    parent's latest good page, tagged with the parent's id.
+    parent's latest good page, tagged with the parent's id, or with `follow_cursors` those of all pages
+    of its latest pull that reached an end. That reads the pages twice, so give it `parse_once`.
     """
-    good = good_pages(pages.where(F.col("endpoint") == feed.endpoint))
+    chunks = page_chunks(pages.where(F.col("endpoint") == feed.endpoint)).where(F.col("reason").isNull())
+    wanted = ["page_id", "fetched_at", "skipped", "entries"]
     if not feed.parent_key:
-        return decode_records(good.select("page_id", "fetched_at", "entries"), feed)
+        return decode_records(chunks.select(*wanted), feed)
     parent = F.when(F.col("parent_ref").rlike(r"^-?\d+\z"), F.col("parent_ref").try_cast("bigint"))
-    tagged = good.select(parent.alias(feed.parent_key), "page_id", "fetched_at", "entries")
-    latest = latest_per_key(tagged.dropna(subset=[feed.parent_key]), [feed.parent_key], ["page_id"])
-    return decode_records(latest, feed)
+    tagged = chunks.withColumn(feed.parent_key, parent)
+    latest = _latest_children(tagged, feed.parent_key, follow_cursors)
+    return decode_records(tagged.select(feed.parent_key, *wanted).join(latest, latest.columns, "left_semi"), feed)
