@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches, rows_of
 from tests.made_up import page, record, write_table
+from wattshed.files import Files
+from wattshed.functions.times import DAY
 from wattshed.plans.run import Run
 from wattshed.queries import all_queries
 from wattshed.sources import catalog
 from wattshed.sources.pages import land_pages
 from wattshed.streaming import authorizations, meters, outages, pages, runner, sessions, sql
+from wattshed.streaming.log import BatchLog
 from wattshed.warehouse import tables
 from wattshed.warehouse.parquet import ParquetTable, ParquetWarehouse
 
@@ -50,8 +53,10 @@ def test_ids_survive_restarts_and_old_versions_undo_nothing(spark, empty_folder,
 
 
 def test_a_stop_between_two_writes_is_made_good_on_resume(spark, tmp_path, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
+    def stop(table, owners, rows, replace=ParquetTable.replace):
+        if table.spec is outages.SOCKETS_DOWN:
+            raise OSError("stopped")
+        replace(table, owners, rows)
 
     def process():
         stream = runner.feed_stream(spark, str(tmp_path / "inbox"), catalog.DOWNTIME)
@@ -60,14 +65,32 @@ def test_a_stop_between_two_writes_is_made_good_on_resume(spark, tmp_path, monke
 
     warehouse = ParquetWarehouse(spark)
     outage = {"evseId": 3, "type": "downtime", "startedAt": "2024-03-01T10:00:00Z"}
-    write_table(tmp_path / "inbox" / "opened.parquet", catalog.DOWNTIME.name, [record(1, "2024-03-01", **outage)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(ParquetTable, "overwrite", stop)
-        process()
-    assert process() == [(3, 1)]
     closed = record(1, "2024-03-02", endedAt="2024-03-02T10:00:00Z", **outage)
-    write_table(tmp_path / "inbox" / "closed.parquet", catalog.DOWNTIME.name, [closed])
-    assert process() == []
+    for name, version, expected in [("opened", record(1, "2024-03-01", **outage), [(3, 1)]), ("closed", closed, [])]:
+        write_table(tmp_path / "inbox" / f"{name}.parquet", catalog.DOWNTIME.name, [version])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(ParquetTable, "replace", stop)
+            process()
+        assert process() == expected
+
+
+def test_the_log_reads_only_the_days_of_a_batch_and_ignores_unfinished_writes(spark, tmp_path, monkeypatch):
+    def moments(*days: float):
+        return spark.createDataFrame([(int(day * DAY),) for day in days], "at BIGINT")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    log = BatchLog(spark, str(tmp_path), "at BIGINT", "at")
+    log.append(0, moments(*range(-1, 9)))
+    opened = log.read_around(moments(-0.75, 7.75), DAY // 4).inputFiles()
+    assert {name.split("/")[-3] for name in opened} == {"day=-1", "day=7", "day=8"}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Files, "publish_text", stop)
+        log.append(1, moments(2.5))
+    for _ in range(2):
+        assert rows_of(log.append_unseen(1, moments(2, 2.5, 20))) == rows_of(moments(2.5, 20))
+    assert rows_of(log.read().groupBy("batch").count()) == [(0, 10), (1, 2)]
 
 
 def test_landed_pages_are_appended_once_even_if_a_batch_is_redone(spark, tmp_path):

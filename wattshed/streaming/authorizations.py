@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.text import non_empty
 from wattshed.functions.times import SECOND, floor_to, from_micros, instant_micros
+from wattshed.operators.columns import union_batches
 from wattshed.operators.lookups import lookup, resolve_key
-from wattshed.session import scratch_folder
+from wattshed.session import materialize, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, Source, current_versions, open_feeds
 from wattshed.streaming.log import BatchLog
@@ -35,15 +36,21 @@ _EVENT_SCHEMA = "is_grant BOOLEAN, id BIGINT, authorization_id BIGINT, at BIGINT
 _LINKED_FEEDS = {"charger": catalog.CHARGE_POINTS, "socket": catalog.EVSES, "user": catalog.USERS}
 
 
+def known_ids(feeds: Feeds) -> DataFrame:
+    """Each ``entity`` that authorizations refer to with its every ``source_id``, stored once for all batches."""
+    ids = (feeds.ids(feed, "source_id").withColumn("entity", F.lit(name)) for name, feed in _LINKED_FEEDS.items())
+    return materialize(union_batches(ids), "known-ids")
+
+
 def start_authorizations_upsert(
-    authorizations: DataFrame, known: Feeds, table: Table, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
+    authorizations: DataFrame, known: DataFrame, table: Table, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Upsert authorization versions, keeping only the charger, socket and user ids that are `known`."""
+    """Upsert authorization versions, keeping only the charger, socket and user ids among the `known_ids`."""
 
     def apply(batch: DataFrame, _: int) -> None:
         rows = clean_authorizations(current_versions(batch))
-        for entity, feed in _LINKED_FEEDS.items():
-            ids = known.ids(feed, "source_id").withColumn("id", F.col("source_id"))
+        for entity in _LINKED_FEEDS:
+            ids = known.where(F.col("entity") == entity).withColumn("id", F.col("source_id"))
             rows = resolve_key(rows, f"{entity}_id", ids).withColumnRenamed(f"{entity}_id", f"{entity}_source_id")
         table.upsert(rows, NEWEST_WINS)
 
@@ -53,9 +60,9 @@ def start_authorizations_upsert(
 def stream_authorizations_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The authorization history after the whole feed has streamed into it."""
     feeds, checkpoint = open_feeds(spark, source), scratch_folder(spark, "checkpoint")
-    table = ParquetWarehouse(spark).table(LIVE_AUTHORIZATIONS)
+    table, known = ParquetWarehouse(spark).table(LIVE_AUTHORIZATIONS), known_ids(feeds)
     arrivals = [feeds.records(catalog.AUTHORIZATIONS)]
-    replay(arrivals, lambda stream: start_authorizations_upsert(stream, feeds, table, checkpoint))
+    replay(arrivals, lambda stream: start_authorizations_upsert(stream, known, table, checkpoint))
     return table.read().drop("fetched_at")
 
 
@@ -104,12 +111,12 @@ def start_session_match(
     found in the batch that brings the later of the two.
     """
     longest_wait = within_seconds * SECOND
-    events = BatchLog(warehouse.spark, f"{warehouse.folder}/grants_and_starts", _EVENT_SCHEMA)
+    events = BatchLog(warehouse.spark, f"{warehouse.folder}/grants_and_starts", _EVENT_SCHEMA, "at")
     matches = session_matches(warehouse)
 
     def apply(batch: DataFrame, number: int) -> None:
-        new = events.append_unseen(number, batch, "at")
-        nearby = events.read_around(new, "at", longest_wait)
+        new = events.append_unseen(number, batch)
+        nearby = events.read_around(new, longest_wait)
         earlier = nearby.where(F.col("batch") < number)
         matches.append(number, _match(new, nearby, longest_wait).union(_match(earlier, new, longest_wait)))
 

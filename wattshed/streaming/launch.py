@@ -42,16 +42,16 @@ def start_stream(
         case "sessions":
             return [sessions.start_sessions_upsert(arriving(SESSIONS), run, *timing)]
         case "session-days":
-            readings = clean_readings(run.feeds.records(READINGS))
-            return [sessions.start_session_daily(arriving(SESSIONS), readings, warehouse, *timing)]
+            readings = clean_readings(run.feeds.records(READINGS), run.kwh_per_unit)
+            return [sessions.start_session_daily(arriving(SESSIONS), readings, warehouse, *timing, run.align)]
         case "authorizations":
-            table = warehouse.table(authorizations.LIVE_AUTHORIZATIONS)
-            return [authorizations.start_authorizations_upsert(arriving(AUTHORIZATIONS), run.feeds, table, *timing)]
+            table, known = warehouse.table(authorizations.LIVE_AUTHORIZATIONS), authorizations.known_ids(run.feeds)
+            return [authorizations.start_authorizations_upsert(arriving(AUTHORIZATIONS), known, table, *timing)]
         case "session-matches":
             streams = arriving(AUTHORIZATIONS), arriving(SESSIONS)
             return [authorizations.start_session_match(*streams, warehouse, *timing)]
         case "meter-days":
-            return [meters.start_meter_daily_energy(arriving(READINGS), warehouse, *timing)]
+            return [meters.start_meter_daily_energy(arriving(READINGS), warehouse, *timing, run.kwh_per_unit)]
         case "power-windows":
             return [meters.start_meter_windows(arriving(READINGS), warehouse, *timing)]
         case "open-outages":

@@ -2,49 +2,83 @@
 
 Without a watermark, Spark's state store would hold the entire feed on the executors and look rows up
 one by one. An append-only Parquet table holds it in shared storage and is joined a batch at a time.
+It is divided by the day of each event, so a batch lists and reads only the days that it is about.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.files import Files, draft_path
+from wattshed.files import Files
+from wattshed.functions.times import DAY, floor_to
 from wattshed.session import cached, empty_frame
 
 
+def _day(micros: Column) -> Column:
+    return (floor_to(micros, DAY) / DAY).cast("bigint")
+
+
 class BatchLog:
-    """A Parquet table to which each numbered batch adds its rows at most once, all or nothing."""
+    """A Parquet table to which each numbered batch adds its rows at most once, all or nothing.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: str):
+    Rows count only once their write has a marker, which is published last. `at` names the column
+    with their time in microseconds, if they are to be looked up by it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str, at: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._at = F.col(at) if at else F.lit(0)
         self._schema = StructType.fromDDL(f"{columns}, batch BIGINT")
         self._files = Files(spark)
 
     def read(self) -> DataFrame:
         """All rows, with the number of the ``batch`` that added them."""
-        if not self._files.exists(self.folder):
-            return empty_frame(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(self.folder)
+        return self._read_days(name.removeprefix("day=") for name in self._files.names(f"{self.folder}/data"))
 
-    def read_around(self, rows: DataFrame, at: str, margin: int = 0) -> DataFrame:
-        """The logged rows within `margin` of the span of time of `rows`. The scan skips older files."""
-        earliest, latest = rows.agg(F.min(at) - margin, F.max(at) + margin).first()
-        return self.read().where(F.col(at).between(earliest, latest))
+    def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """At least the logged rows whose time is within `margin` of that of any of the `rows`."""
+        spans = rows.groupBy(_day(self._at)).agg(F.min(self._at) - margin, F.max(self._at) + margin).dropna().collect()
+        days = {day for _, earliest, latest in spans for day in range(earliest // DAY, latest // DAY + 1)}
+        times = [moment for span in spans for moment in span[1:]] or [0]
+        return self._read_days(days).where(self._at.between(min(times), max(times)))
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add the rows unless this batch was added before, and return the batch as stored."""
-        folder = f"{self.folder}/batch={number}"
-        if not self._files.exists(folder):
-            draft = draft_path(self.folder)
-            rows.write.parquet(draft)
-            self._files.move(draft, folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
-    def append_unseen(self, number: int, rows: DataFrame, at: str) -> DataFrame:
+        markers = f"{self.folder}/batches/{number}"
+        if not self._files.names(markers):
+            write, written = f"{number}-{uuid.uuid4().hex}", Observation()
+            dated = rows.withColumn("day", _day(self._at)).hint("rebalance", "day")
+            dated = dated.withColumns({"batch": F.lit(number).cast("bigint"), "write": F.lit(write)})
+            dated = dated.observe(written, F.to_json(F.collect_set("day")).alias("days"))
+            dated.write.mode("append").partitionBy("day", "write").parquet(f"{self.folder}/data")
+            self._files.publish_text(f"{markers}/{write}", written.get["days"])
+        write = self._files.names(markers)[0]
+        days = json.loads(self._files.read_text(f"{markers}/{write}"))
+        return self._read([f"day={day}/write={write}" for day in days]).drop("batch")
+
+    def append_unseen(self, number: int, rows: DataFrame) -> DataFrame:
         """Like `append`, but only for the distinct rows without nulls that the log doesn't hold yet."""
         with cached(rows.distinct()) as distinct:
-            unseen = distinct.dropna().join(self.read_around(distinct, at), rows.columns, "left_anti")
+            unseen = distinct.dropna().join(self.read_around(distinct), rows.columns, "left_anti")
             return self.append(number, unseen)
+
+    def _read_days(self, days: Iterable[int | str]) -> DataFrame:
+        found = [(day, name) for day in days for name in self._files.names(f"{self.folder}/data/day={day}")]
+        complete = set(filter(self._is_complete, {name for _, name in found}))
+        return self._read([f"day={day}/{name}" for day, name in found if name in complete])
+
+    def _is_complete(self, folder_name: str) -> bool:
+        write = folder_name.removeprefix("write=")
+        return self._files.exists(f"{self.folder}/batches/{write.partition('-')[0]}/{write}")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.folder}/data/{path}" for path in paths))

@@ -31,11 +31,16 @@ POWER_WINDOWS = TableSpec(
     keys=("window_start",),
 )
 
+_POWER_SCHEMA = "id BIGINT, at BIGINT, power_kw DOUBLE"
 _WINDOW, _SLIDE = HOUR, 15 * MINUTE
 
 
 def start_meter_daily_energy(
-    readings: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
+    readings: DataFrame,
+    warehouse: ParquetWarehouse,
+    checkpoint: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    kwh_per_unit: float = 1.0,
 ) -> StreamingQuery:
     """Keep each session's closing reading and supplied energy per day.
 
@@ -45,7 +50,7 @@ def start_meter_daily_energy(
     table = warehouse.table(METER_DAYS)
 
     def apply(batch: DataFrame, _: int) -> None:
-        with cached(closing_readings(clean_readings(batch).dropna(subset=["kwh"]))) as arrived:
+        with cached(closing_readings(clean_readings(batch, kwh_per_unit).dropna(subset=["kwh"]))) as arrived:
             stored = table.owned_by(arrived).select(*arrived.columns)
             table.replace(arrived, daily_deltas(closing_readings(stored.union(arrived))))
 
@@ -87,11 +92,11 @@ def start_meter_windows(
     checkpoint therefore belong together.
     """
     table = warehouse.table(POWER_WINDOWS)
-    seen = BatchLog(warehouse.spark, f"{warehouse.folder}/power_readings", "id BIGINT, at BIGINT, power_kw DOUBLE")
+    seen = BatchLog(warehouse.spark, f"{warehouse.folder}/power_readings", _POWER_SCHEMA, "at")
 
     def apply(batch: DataFrame, number: int) -> None:
         parsed = batch.select("id", instant_micros("timestamp").alias("at"), finite("power").alias("power_kw"))
-        with cached(_window_shares(seen.append_unseen(number, parsed, "at"))) as shares:
+        with cached(_window_shares(seen.append_unseen(number, parsed))) as shares:
             stored = table.read().join(shares, "window_start", "left_semi").drop("last_batch")
             windows = _add_up(shares.unionByName(stored), "window_start").withColumn("last_batch", F.lit(number))
             table.upsert(windows, MergeRule(newest_by=("last_batch",), check_keys=False))

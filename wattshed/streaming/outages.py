@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.times import instant
 from wattshed.functions.values import present_id
-from wattshed.session import scratch_folder
+from wattshed.operators.versions import latest_per_key
+from wattshed.session import cached, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, current_versions, open_feeds
 from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
@@ -24,18 +25,37 @@ PERIOD_VERSIONS = TableSpec(
     keys=("downtime_id",),
     bucket_by="downtime_id",
 )
+OPEN_PERIODS = TableSpec(
+    "open_periods",
+    "evse_id BIGINT, downtime_id BIGINT, down_since TIMESTAMP_NTZ",
+    keys=("evse_id", "downtime_id"),
+    bucket_by="evse_id",
+)
 SOCKETS_DOWN = TableSpec(
     "sockets_down",
     "evse_id BIGINT, open_count BIGINT, down_since TIMESTAMP_NTZ, first_downtime_id BIGINT",
     keys=("evse_id",),
+    bucket_by="evse_id",
 )
 
 
+def _per_socket(open_periods: DataFrame) -> DataFrame:
+    return open_periods.groupBy("evse_id").agg(
+        F.count("*").alias("open_count"),
+        F.min("down_since").alias("down_since"),
+        F.min(F.struct("down_since", "downtime_id"))["downtime_id"].alias("first_downtime_id"),
+    )
+
+
 def start_open_outages(
     periods: DataFrame, warehouse: ParquetWarehouse, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep the list of sockets with an open outage, as periods open, close, move and get reclassified."""
-    versions, sockets_down = warehouse.table(PERIOD_VERSIONS), warehouse.table(SOCKETS_DOWN)
+    """Keep the list of sockets with an open outage, as periods open, close, move and get reclassified.
+
+    Only the sockets that a batch's periods were or are open on get counted again. The versions are
+    written last, so a batch that is repeated after a stop still knows where its periods were.
+    """
+    versions, open_periods, sockets_down = map(warehouse.table, (PERIOD_VERSIONS, OPEN_PERIODS, SOCKETS_DOWN))
 
     def apply(batch: DataFrame, _: int) -> None:
         is_open = (F.col("type") == OUTAGE_TYPE) & instant("endedAt").isNull()
@@ -47,15 +67,13 @@ def start_open_outages(
             F.when(is_open, present_id("evseId")).alias("evse_id"),
             F.when(is_open, instant("startedAt")).alias("down_since"),
         )
-        versions.upsert(newest, NEWEST_WINS)
-        still_open = versions.read().where(F.col("evse_id").isNotNull() & F.col("down_since").isNotNull())
-        sockets_down.overwrite(
-            still_open.groupBy("evse_id").agg(
-                F.count("*").alias("open_count"),
-                F.min("down_since").alias("down_since"),
-                F.min(F.struct("down_since", "downtime_id"))["downtime_id"].alias("first_downtime_id"),
-            )
-        )
+        with cached(newest), cached(versions.owned_by(newest).unionByName(newest)) as known:
+            touched = known.select("evse_id").dropna()
+            opened = latest_per_key(known, ["downtime_id"], NEWEST_WINS.newest_by).select(*OPEN_PERIODS.schema.names)
+            others = open_periods.owned_by(touched).join(newest, "downtime_id", "left_anti")
+            open_periods.replace(touched, others.unionByName(opened.dropna()))
+            sockets_down.replace(touched, _per_socket(open_periods.owned_by(touched)))
+            versions.upsert(newest, NEWEST_WINS)
 
     return start_batches(periods, apply, checkpoint, trigger)
 

@@ -17,8 +17,8 @@ RECORD_SCHEMA = (
     "fetch_date DATE"
 )
 PAGE_LOG_SCHEMA = (
-    "page_id BIGINT, pull_id BIGINT, endpoint STRING, fetch_date DATE, http_status INT, reason STRING, body STRING, "
-    "verdict STRING"
+    "page_id BIGINT, pull_id BIGINT, endpoint STRING, fetch_date DATE, parent_ref STRING, request_cursor STRING, "
+    "http_status INT, reason STRING, body STRING, verdict STRING"
 )
 
 _DAY = ["endpoint", "fetch_date"]
@@ -50,6 +50,8 @@ def start_page_ingest(
         "page_id",
         "pull_id",
         *_DAY,
+        "parent_ref",
+        "request_cursor",
         "http_status",
         "reason",
         F.when(is_bad, F.col("body")).alias("body"),

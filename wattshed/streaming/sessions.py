@@ -12,7 +12,14 @@ from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, current_versions, open_feeds
 from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
 from wattshed.transforms.meters import clean_readings, closing_readings
-from wattshed.transforms.sessions import DAILY_COLUMNS, clean_sessions, readings_for, session_daily, session_facts
+from wattshed.transforms.sessions import (
+    DAILY_COLUMNS,
+    Alignment,
+    clean_sessions,
+    readings_for,
+    session_daily,
+    session_facts,
+)
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.parquet import ParquetWarehouse
@@ -68,6 +75,7 @@ def start_session_daily(
     warehouse: ParquetWarehouse,
     checkpoint: str,
     trigger: Trigger = AVAILABLE_NOW,
+    align: Alignment = "ordinal",
 ) -> StreamingQuery:
     """Replace a session's daily rows whenever a version of it arrives, given fixed cleaned `readings`.
 
@@ -80,7 +88,7 @@ def start_session_daily(
         versions.upsert(clean_sessions(current_versions(batch)), NEWEST_WINS)
         arrived = batch.selectExpr("id AS session_id").distinct()
         with cached(versions.owned_by(arrived)) as current:
-            days.replace(current, session_daily(current, readings_for(current, readings)))
+            days.replace(current, session_daily(current, readings_for(current, readings), align))
 
     return start_batches(sessions, apply, checkpoint, trigger)
 
