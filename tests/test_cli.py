@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from pathlib import Path
 
 import pytest
 
 from tests.compare import rows_of
-from tests.made_up import record, write_feeds
+from tests.made_up import as_sent, page, record, write_feeds, write_table
 from wattshed import cli
 from wattshed.cli import main
 from wattshed.quality.sessions import session_validation
 from wattshed.queries import all_queries
 from wattshed.sources import catalog
 from wattshed.sources.api import Service
+from wattshed.sources.pages import land_pages
 from wattshed.sources.paging import Pager
 from wattshed.streaming.launch import STREAM_NAMES
+from wattshed.streaming.meters import METER_DAYS
+from wattshed.streaming.sessions import LIVE_SESSION_DAYS
+from wattshed.transforms.sessions import DAILY_COLUMNS
 from wattshed.warehouse import tables
 from wattshed.warehouse.parquet import ParquetWarehouse
 
@@ -40,20 +45,61 @@ def test_meter_unit_and_alignment_reach_the_daily_rows(spark, tmp_path):
     days = ParquetWarehouse(spark, str(tmp_path)).table(tables.SESSION_DAYS).read()
     assert rows_of(days, "sub_session_id", "total_energy_kwh") == [("1_01", 0.0), ("1_02", 8.0)]
 
+    for name, feed, row in (("session-days", catalog.SESSIONS, session), ("meter-days", catalog.READINGS, reading)):
+        write_table(tmp_path / "inbox" / feed.name / "first.parquet", feed.name, [row])
+        folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / name)]
+        main(["stream", name, *shared, *folders, "--meter-unit", "Wh", "--align", "date"])
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    assert rows_of(warehouse.table(LIVE_SESSION_DAYS).read(), *DAILY_COLUMNS) == rows_of(days, *DAILY_COLUMNS)
+    assert rows_of(warehouse.table(METER_DAYS).read(), "supplied_kwh") == [(8.0,)]
 
-def test_ingest_then_load(spark, odd_folder, tmp_path, monkeypatch):
-    # A made-up service with one partner.
-    pager = Pager(lambda url, params: (200, '{"data": [{"id": 5, "name": "Volt"}]}'))
-    monkeypatch.setattr(cli, "Service", lambda urls, concurrency: Service(urls, pager, concurrency))
-    (tmp_path / "urls.json").write_text(json.dumps({"partners": "https://service.example/partners"}))
-    shared = [
+
+@pytest.fixture
+def from_landing(odd_folder, tmp_path):
+    return [
         *("--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "warehouse")),
         *("--system", "PLATFORM_B", "--status-codes", f"{odd_folder}/status_codes.parquet"),
     ]
-    main(["ingest", *shared, "--urls", str(tmp_path / "urls.json"), "--concurrency", "2"])
-    main(["load", *shared, "--job", "partners"])
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    return lambda *pages: land_pages(spark.createDataFrame(list(pages), catalog.PAGE_SCHEMA), str(tmp_path / "landing"))
+
+
+def test_a_session_keeps_readings_that_landed_before_the_time_bound(spark, tmp_path, from_landing, land):
+    session = as_sent(record(1, startedAt="2024-03-01T22:00:00Z", stoppedAt="2024-03-02T02:00:00Z", energy=10_000.0))
+    readings = [{"timestamp": "2024-03-01T23:59:00Z", "energy": 4}, {"timestamp": "2024-03-02T02:00:00Z", "energy": 10}]
+    land(page(1, "sessions", [session, {**session, "id": 2}]), page(2, "consumption", readings, parent_ref="1"))
+    for file in (tmp_path / "landing").rglob("*.json"):
+        os.utime(file, (0, 0))
+    failed = page(4, "consumption", "", parent_ref="1", pull_id=3, http_status=500)
+    land(page(3, "sessions", [session], pull_id=2), failed)
+    main(["load", *from_landing, "--job", "sessions", "--landed-since", "2020-01-01", "--allow-incomplete"])
+    days = ParquetWarehouse(spark, str(tmp_path / "warehouse")).table(tables.SESSION_DAYS).read()
+    assert rows_of(days, "sub_session_id", "total_energy_kwh") == [("1_01", 4.0), ("1_02", 6.0)]
+
+
+def test_load_refuses_a_pull_that_was_cut_short(tmp_path, from_landing, land):
+    land(page(1, "partners", [{"id": 1}]), page(2, "sessions", [{"id": 1}], "more", pull_id=2))
+    with pytest.raises(SystemExit, match="incomplete pulls of sessions"):
+        main(["load", *from_landing])
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_ingest_then_load(spark, from_landing, tmp_path, monkeypatch, capsys):
+    # A made-up service with one partner.
+    pager = Pager(lambda url, params: (200, '{"data": [{"id": 5, "name": "Volt", "city": "Porto"}]}'))
+    monkeypatch.setattr(cli, "Service", lambda urls, concurrency: Service(urls, pager, concurrency))
+    (tmp_path / "urls.json").write_text(json.dumps({"partners": "https://service.example/partners"}))
+    main(["ingest", *from_landing, "--urls", str(tmp_path / "urls.json"), "--concurrency", "2"])
+    main(["add-columns", "partners", "city STRING", "--warehouse", str(tmp_path / "warehouse")])
+    main(["load", *from_landing, "--job", "partners"])
     stored = ParquetWarehouse(spark, str(tmp_path / "warehouse")).table(tables.PARTNERS).read()
-    assert [(row.source_id, row.source_system_id, row.name) for row in stored.collect()] == [(5, 7, "Volt")]
+    assert rows_of(stored, "source_id", "source_system_id", "name", "city") == [(5, 7, "Volt", "Porto")]
+    capsys.readouterr()
+    main(["unused", "--warehouse", str(tmp_path / "warehouse")])
+    assert "/partners/" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", STREAM_NAMES)

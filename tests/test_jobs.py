@@ -8,11 +8,13 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
 from tests.made_up import as_sent, odd_feeds, page, record, write_feeds
 from wattshed.plans import jobs
-from wattshed.plans.loads import warehouse_build_from_pages
+from wattshed.plans.loads import inventory_load_sockets, two_runs, warehouse_build_from_pages
+from wattshed.plans.previews import preview_touched_sockets
 from wattshed.plans.run import Run
 from wattshed.plans.status import dangling_keys, table_sizes
 from wattshed.sources import catalog
@@ -43,7 +45,7 @@ def overnight(source_id: int, updated: str, nights: int = 1) -> dict:
 
 @pytest.fixture(scope="module")
 def built(spark, odd_folder):
-    run = Run.from_folder(spark, odd_folder, ParquetWarehouse(spark, ids_per_bucket=16))
+    run = Run.from_folder(spark, odd_folder, ParquetWarehouse(spark, narrowest_range=4))
     jobs.run_jobs(run)
     return run
 
@@ -71,7 +73,6 @@ def test_a_database_gets_the_same_tables(spark, built, odd_folder, database):
     assert snapshot(run, "created_by_run") == snapshot(built, "created_by_run")
 
 
-@pytest.mark.thorough
 def test_pages_give_the_same_tables_as_feeds(spark, built, tmp_path):
     feeds, pages = odd_feeds(seed=1), []
     for feed in catalog.LIST_FEEDS:
@@ -82,9 +83,11 @@ def test_pages_give_the_same_tables_as_feeds(spark, built, tmp_path):
         for parent in {row[feed.parent_key] for row in rows}:
             children = [as_sent(row, feed.parent_key) for row in rows if row[feed.parent_key] == parent]
             pages.append(page(len(pages), feed.endpoint, children, parent_ref=str(parent)))
+    pages.append(page(len(pages), "users", "<html>"))
     folder, warehouse = write_feeds(tmp_path, api_pages=pages), ParquetWarehouse(spark)
     sizes = warehouse_build_from_pages(spark, folder, warehouse, system=built.system.name)
     assert rows_of(sizes) == rows_of(table_sizes(built))
+    assert rows_of(warehouse.table(tables.QUARANTINED_PAGES).read(), "body", "reason") == [("<html>", "malformed")]
     ignored = ("created_by_run", "fetched_at")
     assert snapshot(Run.from_folder(spark, folder, warehouse), *ignored) == snapshot(built, *ignored)
 
@@ -131,7 +134,6 @@ def test_cutoffs_are_kept_per_source_system(spark, built, odd_folder):
     assert other.cutoff(tables.SESSIONS) == datetime(2022, 1, 1) < built.cutoff(tables.SESSIONS)
 
 
-@pytest.mark.thorough
 def test_a_charger_that_gets_its_old_name_back_is_linked_to_its_old_row(spark, tmp_path):
     names = [record(1, f"2024-03-0{day}", name=name) for day, name in enumerate("ABA", start=1)]
     sockets = [record(5, "2024-03-01", charge_point_id=1, physicalReference="1")]
@@ -154,14 +156,33 @@ def test_rejected_chargers_and_colliding_sockets_are_recorded(spark, tmp_path):
     assert rows_of(run.stored(tables.DUPLICATE_SOCKETS), "source_id", "socket_id") == [(11, "A_None"), (12, "A_None")]
 
 
-def test_an_existing_table_gets_the_further_fields_it_has_columns_for(spark, tmp_path, database):
+@pytest.mark.parametrize("store", ["folder", "database"])
+def test_an_existing_table_gets_the_further_fields_it_has_columns_for(spark, tmp_path, database, store):
     folder = write_feeds(tmp_path)
-    pq.write_table(pa.Table.from_pylist([record(1, city="Porto", fax="none")]), tmp_path / "partners.parquet")
-    database.table(tables.PARTNERS)
-    database.execute('ALTER TABLE "partners" ADD "city" VARCHAR(40)')
-    run = Run.from_folder(spark, folder, database)
-    jobs.partners_job(run.next(run.feeds.with_fields({"partners": "city STRING, fax STRING"})))
-    assert rows_of(run.stored(tables.PARTNERS), "source_id", "city") == [(1, "Porto")]
+    sent = record(1, city="Porto", floors=3, doors=["a"], fax="none", postcode="4000")
+    pq.write_table(pa.Table.from_pylist([sent]), tmp_path / "partners.parquet")
+    run = Run.from_folder(spark, folder, database if store == "database" else None)
+    added = StructType.fromDDL("city STRING, floors STRING, doors STRING, postcode STRING, FAX STRING")
+    run.warehouse.table(tables.PARTNERS).add_columns(added)
+    jobs.run_jobs(run, ["partners"])
+    assert rows_of(run.stored(tables.PARTNERS), *added.names) == [("Porto", "3", '["a"]', None, None)]
+
+
+def test_a_load_that_needs_chargers_stores_them_with_their_links(spark, odd_folder, built):
+    warehouse, links = ParquetWarehouse(spark), ("source_id", "local", "partner")
+    inventory_load_sockets(spark, odd_folder, warehouse)
+    assert rows_of(warehouse.table(tables.CHARGERS).read(), *links) == rows_of(built.stored(tables.CHARGERS), *links)
+
+
+def test_the_preview_names_the_sockets_that_the_load_touches(spark, tmp_path):
+    sessions = [{**overnight(1, "2024-03-10"), "evseId": 1}, record(2, "2024-03-30", evseId=2)]
+    sessions.append({**overnight(3, "2024-03-15"), "evseId": 3, "fetched_at": datetime(2024, 4, 2)})
+    sockets = [record(number, charge_point_id=1) for number in (1, 2, 3)]
+    folder = write_feeds(tmp_path, charging_sessions=sessions, evses=sockets)
+    for night in two_runs(Run.from_folder(spark, folder), date(2024, 4, 1)):
+        jobs.load_sessions(night, night.cutoff(tables.SESSIONS))
+    touched = rows_of(night.written_since(tables.SESSIONS, night.number), "source_id")
+    assert rows_of(preview_touched_sockets(spark, folder), "source_id") == touched == [(1,), (3,)]
 
 
 def test_status_codes_can_come_from_separate_tables(spark):

@@ -11,27 +11,32 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattshed.plans import jobs
-from wattshed.plans.ingest import feed_cutoffs, ingest, ingest_summary, require_complete
+from wattshed.plans.ingest import IncompleteIngestError, feed_cutoffs, ingest, ingest_summary, require_complete
 from wattshed.plans.landing import TRIAL_PAGES
 from wattshed.plans.run import Run
 from wattshed.plans.status import dangling_keys, table_sizes
+from wattshed.plans.upkeep import audit, repair_links, surplus_days
 from wattshed.queries import all_queries
 from wattshed.session import build_session
 from wattshed.sources import catalog
 from wattshed.sources.api import DEFAULT_CONCURRENCY, Service, list_pulls
 from wattshed.sources.feeds import Feeds, read_status_codes
-from wattshed.sources.pages import read_landed
+from wattshed.sources.pages import parse_once, read_landed
 from wattshed.sources.systems import SourceSystem, stack_dictionaries
 from wattshed.streaming.launch import STREAM_NAMES, start_stream
 from wattshed.streaming.runner import AVAILABLE_NOW, await_all
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import Warehouse
 from wattshed.warehouse.jdbc import JdbcWarehouse
+from wattshed.warehouse.parquet import ParquetWarehouse
 from wattshed.warehouse.stores import open_warehouse
+from wattshed.warehouse.takeover import take_over
 
 _KWH_PER_UNIT = {"kWh": 1.0, "Wh": 0.001}
+_TABLES = {table.name: table for table in tables.TABLES}
 
 
 def _session() -> SparkSession:
@@ -58,8 +63,31 @@ def _run(arguments: argparse.Namespace) -> Run:
     return Run(Feeds.from_landing(spark, arguments.landing, arguments.landed_since), warehouse, system)
 
 
-def _splitting_run(arguments: argparse.Namespace) -> Run:
-    return replace(_run(arguments), kwh_per_unit=_KWH_PER_UNIT[arguments.meter_unit], align=arguments.align)
+def _splitting_run(run: Run, arguments: argparse.Namespace) -> Run:
+    return replace(run, kwh_per_unit=_KWH_PER_UNIT[arguments.meter_unit], align=arguments.align)
+
+
+def _loading_run(arguments: argparse.Namespace) -> Run:
+    """A run that may write. Landed pages are parsed once, checked for unfinished pulls and sorted out."""
+    run = _run(arguments)
+    if not arguments.landing:
+        return run
+    pages = parse_once(read_landed(run.spark, arguments.landing, arguments.landed_since))
+    if not arguments.allow_incomplete:
+        try:
+            require_complete(pages)
+        except IncompleteIngestError as error:
+            raise SystemExit(f"{error}; ingest again, and give --landed-since to leave them behind") from error
+    take_over(run.warehouse)
+    jobs.quarantine_pages(run, pages)
+    return run.next(Feeds.from_landing(run.spark, arguments.landing, arguments.landed_since, pages))
+
+
+def _report(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
 
 
 def ingest_command(arguments: argparse.Namespace) -> None:
@@ -78,26 +106,49 @@ def ingest_command(arguments: argparse.Namespace) -> None:
     )
     pages = ingest(pulls, service, arguments.landing)
     ingest_summary(pages).orderBy("endpoint").show()
-    require_complete(pages)
+    if not arguments.trial:
+        require_complete(pages)
 
 
 def load_command(arguments: argparse.Namespace) -> None:
     """Run all warehouse jobs, or the chosen ones."""
-    run = _splitting_run(arguments)
-    if arguments.landing:
-        jobs.quarantine_pages(run, read_landed(run.spark, arguments.landing, arguments.landed_since))
-    jobs.run_jobs(run, arguments.job or jobs.JOB_NAMES)
+    jobs.run_jobs(_splitting_run(_loading_run(arguments), arguments), arguments.job or jobs.JOB_NAMES)
 
 
 def backfill_command(arguments: argparse.Namespace) -> None:
     """Reload the sessions that started after a date, and their daily rows."""
-    jobs.backfill_job(_splitting_run(arguments), arguments.started_after)
+    jobs.backfill_job(_splitting_run(_loading_run(arguments), arguments), arguments.started_after)
+
+
+def repair_command(arguments: argparse.Namespace) -> None:
+    """Add missed authorizations, fill foreign keys whose target came late, and list those."""
+    _report(repair_links(_loading_run(arguments)), arguments.output)
+
+
+def audit_command(arguments: argparse.Namespace) -> None:
+    """List the rows that differ from a fresh build, or the daily rows that shortened sessions left behind."""
+    _report((surplus_days if arguments.surplus_days else audit)(_run(arguments)), arguments.output)
+
+
+def add_columns_command(arguments: argparse.Namespace) -> None:
+    """Add columns to a table. Loads fill each from the API field of its name."""
+    table = open_warehouse(_session(), arguments.warehouse).table(_TABLES[arguments.table])
+    table.add_columns(StructType.fromDDL(arguments.columns))
+
+
+def unused_command(arguments: argparse.Namespace) -> None:
+    """Print the folders that no table of a Parquet warehouse uses any more, one per line, for removal."""
+    for folder in ParquetWarehouse(_session(), arguments.warehouse).unused_folders():
+        print(folder)
 
 
 def stream_command(arguments: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in an inbox."""
     trigger = {"processingTime": f"{arguments.every} seconds"} if arguments.every else AVAILABLE_NOW
-    await_all(start_stream(arguments.name, arguments.inbox, _run(arguments), arguments.checkpoint, trigger))
+    run = _splitting_run(_run(arguments), arguments)
+    if isinstance(run.warehouse, ParquetWarehouse):
+        run.warehouse.keep_versions = arguments.keep_versions
+    await_all(start_stream(arguments.name, arguments.inbox, run, arguments.checkpoint, trigger))
 
 
 def status_command(arguments: argparse.Namespace) -> None:
@@ -115,11 +166,7 @@ def query_command(arguments: argparse.Namespace) -> None:
         return
     if arguments.name not in queries or not arguments.feeds:
         raise SystemExit("give --feeds and one of the names that 'wattshed query' lists")
-    result = queries[arguments.name](_session(), arguments.feeds)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _report(queries[arguments.name](_session(), arguments.feeds), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -128,13 +175,17 @@ def _parser() -> argparse.ArgumentParser:
     origin = shared.add_mutually_exclusive_group(required=True)
     origin.add_argument("--feeds", help="folder of Parquet feeds")
     origin.add_argument("--landing", help="folder of landed API pages")
-    shared.add_argument("--landed-since", help="read only the pages landed after this time", **utc_time)
+    shared.add_argument("--landed-since", help="read only the lists landed after this time", **utc_time)
     shared.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
     shared.add_argument("--system", required=True, help="name of the source system")
     shared.add_argument("--status-codes", help="Parquet table of source systems and status dictionaries")
     split = argparse.ArgumentParser(add_help=False)
     split.add_argument("--meter-unit", choices=_KWH_PER_UNIT, default="kWh", help="unit of the meter readings")
     split.add_argument("--align", choices=["ordinal", "date"], default="ordinal", help="how readings meet days")
+    loading = argparse.ArgumentParser(add_help=False, parents=[shared])
+    loading.add_argument("--allow-incomplete", action="store_true", help="load trial or broken pulls all the same")
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--output", help="new folder for the result; without it the first rows are shown")
 
     parser = argparse.ArgumentParser("wattshed", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -150,18 +201,25 @@ def _parser() -> argparse.ArgumentParser:
     pull.add_argument("--slice-hours", type=float, help="pull slices of update time this long in parallel")
     pull.add_argument("--started-after", help="pull sessions by their start, for a backfill", **utc_time)
     pull.add_argument("--trial", action="store_true", help="pull only the first pages, for a throwaway warehouse")
-    add("load", load_command, shared, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
-    add("backfill", backfill_command, shared, split).add_argument("--started-after", required=True, **utc_time)
-    stream = add("stream", stream_command, shared)
+    add("load", load_command, loading, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
+    add("backfill", backfill_command, loading, split).add_argument("--started-after", required=True, **utc_time)
+    add("repair", repair_command, loading, report)
+    add("audit", audit_command, shared, report).add_argument("--surplus-days", action="store_true")
+    stream = add("stream", stream_command, shared, split)
     stream.add_argument("name", choices=STREAM_NAMES)
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per feed, or a landing folder")
     stream.add_argument("--checkpoint", required=True, help="shared folder in which this stream notes its progress")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
+    stream.add_argument("--keep-versions", type=int, help="remove this run's replaced files after so many writes")
     add("status", status_command, shared)
-    query = add("query", query_command)
+    widen = add("add-columns", add_columns_command)
+    widen.add_argument("table", choices=_TABLES)
+    widen.add_argument("columns", help="names and types, such as 'email STRING, city STRING'")
+    widen.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
+    add("unused", unused_command).add_argument("--warehouse", required=True, help="folder of Parquet tables")
+    query = add("query", query_command, report)
     query.add_argument("name", nargs="?")
     query.add_argument("--feeds", help="folder of Parquet feeds")
-    query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     return parser
 
 

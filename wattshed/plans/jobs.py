@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattshed.operators.incremental import changed_since
-from wattshed.operators.selection import max_value
 from wattshed.operators.versions import duplicate_keys
 from wattshed.plans.run import Run
+from wattshed.session import cached, concurrently
 from wattshed.sources import catalog
 from wattshed.sources.pages import bad_pages
 from wattshed.transforms import accounts, inventory
@@ -20,18 +21,41 @@ from wattshed.transforms.downtime import clean_downtime, drop_repeated_outages
 from wattshed.transforms.meters import clean_readings
 from wattshed.transforms.sessions import readings_for, session_daily, session_facts
 from wattshed.warehouse import tables
+from wattshed.warehouse.takeover import take_over
 
 
 def partners_job(run: Run) -> None:
     """Full refresh of the partners."""
-    run.load(tables.PARTNERS, accounts.clean_partners(run.feeds.current(catalog.PARTNERS)))
+    run.load(tables.PARTNERS, accounts.clean_partners(run.batch(catalog.PARTNERS, tables.PARTNERS)))
 
 
-def inventory_job(run: Run) -> None:
-    """Full refresh of locations, chargers and sockets. Needs the partners."""
-    run.side_by_side(load_locations, record_rejected_chargers)
-    run.side_by_side(load_chargers, record_duplicate_sockets)
-    load_sockets(run)
+def inventory_job(run: Run, with_sockets: bool = True) -> None:
+    """Full refresh of locations, chargers and sockets, from one reading of each feed. Needs the partners.
+
+    A charger is loaded if it has sockets, one per name. Those whose name is missing or taken are
+    recorded, and so is every socket whose key another has too.
+    """
+    charge_points = inventory.clean_chargers(run.batch(catalog.CHARGE_POINTS, tables.CHARGERS))
+    with (
+        cached(_locations(run)) as locations,
+        cached(inventory.clean_sockets(run.batch(catalog.EVSES, tables.SOCKETS))) as sockets,
+        cached(inventory.equip_chargers(charge_points, sockets)) as equipped,
+    ):
+        chargers = inventory.loadable_chargers(equipped)
+
+        def load() -> None:
+            run.load(tables.LOCATIONS, locations)
+            run.load(tables.CHARGERS, inventory.locate_chargers(chargers, locations))
+            if with_sockets:
+                run.load(tables.SOCKETS, inventory.loadable_sockets(sockets, chargers))
+
+        def record() -> None:
+            run.write(tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped))
+            if with_sockets:
+                keyed = inventory.key_sockets(sockets, equipped)
+                run.write(tables.DUPLICATE_SOCKETS, duplicate_keys(keyed, ["socket_id"]))
+
+        concurrently(run.spark, load, record)
 
 
 def users_job(run: Run) -> None:
@@ -53,33 +77,52 @@ def sessions_job(run: Run) -> None:
 
 def backfill_job(run: Run, started_after: date) -> None:
     """Repair a period: reload the sessions started after a UTC time, whatever their update time."""
+    take_over(run.warehouse)
     load_sessions(run, started_after=started_after)
     load_session_days(run)
 
 
 def downtime_job(run: Run) -> None:
     """Incremental load of the outages on known sockets. Needs the inventory."""
-    periods = run.feeds.changed(catalog.DOWNTIME, run.cutoff(tables.DOWNTIME))
+    periods = run.batch(catalog.DOWNTIME, tables.DOWNTIME, run.cutoff(tables.DOWNTIME))
     run.load(tables.DOWNTIME, drop_repeated_outages(clean_downtime(periods)))
 
 
-# The jobs of one stage need only jobs of earlier stages.
-STAGES: tuple[dict[str, Callable[[Run], None]], ...] = (
-    {"partners": partners_job},
-    {"inventory": inventory_job, "users": users_job},
-    {"authorizations": authorizations_job, "downtime": downtime_job},
-    {"sessions": sessions_job},
-)
-JOB_NAMES = tuple(name for stage in STAGES for name in stage)
+# Each job with those that it needs, which stand before it.
+JOBS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
+    "partners": (partners_job, ()),
+    "inventory": (inventory_job, ("partners",)),
+    "users": (users_job, ()),
+    "authorizations": (authorizations_job, ("inventory", "users")),
+    "downtime": (downtime_job, ("inventory",)),
+    "sessions": (sessions_job, ("inventory", "authorizations")),
+}
+JOB_NAMES = tuple(JOBS)
 
 
 def run_jobs(run: Run, names: Collection[str] = JOB_NAMES) -> None:
-    """Run the named jobs, each after those it needs. A failure is raised and stops all later stages."""
+    """Check the warehouse with `take_over`, and run each named job as soon as those it needs are done.
+
+    A failure is raised, and the jobs that need the failed one don't run.
+    """
     unknown = sorted(set(names) - set(JOB_NAMES))
     if unknown:
         raise ValueError(f"unknown jobs {unknown}; the jobs are {list(JOB_NAMES)}")
-    for stage in STAGES:
-        run.side_by_side(*(job for name, job in stage.items() if name in names))
+    take_over(run.warehouse)
+    started: dict[str, Future] = {}
+
+    def run_in_turn(name: str) -> None:
+        job, needs = JOBS[name]
+        for needed in needs:
+            started[needed].result()
+        if name in names:
+            job(run)
+
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        for name in JOBS:
+            started[name] = pool.submit(inheritable_thread_target(run.spark)(run_in_turn), name)
+    for outcome in started.values():
+        outcome.result()
 
 
 def quarantine_pages(run: Run, pages: DataFrame) -> None:
@@ -87,62 +130,34 @@ def quarantine_pages(run: Run, pages: DataFrame) -> None:
     run.write(tables.QUARANTINED_PAGES, bad_pages(pages))
 
 
-def load_locations(run: Run) -> None:
-    """Load the locations. Their coordinates are stored on the chargers instead."""
-    run.load(tables.LOCATIONS, inventory.clean_locations(run.feeds.current(catalog.LOCATIONS)))
-
+def _locations(run: Run) -> DataFrame:
+    return inventory.clean_locations(run.batch(catalog.LOCATIONS, tables.LOCATIONS))
 
-def _chargers(run: Run) -> DataFrame:
-    return inventory.clean_chargers(run.feeds.current(catalog.CHARGE_POINTS))
 
-
-def _sockets(run: Run) -> DataFrame:
-    return inventory.clean_sockets(run.feeds.current(catalog.EVSES))
-
-
-def load_chargers(run: Run) -> None:
-    """Load the chargers that have sockets, one per name."""
-    loadable = inventory.loadable_chargers(inventory.equip_chargers(_chargers(run), _sockets(run)))
-    locations = inventory.clean_locations(run.feeds.current(catalog.LOCATIONS))
-    run.load(tables.CHARGERS, inventory.locate_chargers(loadable, locations))
-
-
-def record_rejected_chargers(run: Run) -> None:
-    """Record the chargers that aren't loaded because their name is missing or taken."""
-    equipped = inventory.equip_chargers(_chargers(run), _sockets(run))
-    run.write(tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped))
-
-
-def load_sockets(run: Run) -> None:
-    """Load the sockets of the chargers that this run loaded, one per key."""
-    loaded = run.stored(tables.CHARGERS).where(F.col("written_by_run") == run.number)
-    run.load(tables.SOCKETS, inventory.loadable_sockets(_sockets(run), loaded))
-
-
-def record_duplicate_sockets(run: Run) -> None:
-    """Record every socket whose key another socket has too."""
-    keyed = inventory.key_sockets(_sockets(run), _chargers(run))
-    run.write(tables.DUPLICATE_SOCKETS, duplicate_keys(keyed, ["socket_id"]))
+def load_locations(run: Run) -> None:
+    """Load the locations. Their coordinates are stored on the chargers instead."""
+    run.load(tables.LOCATIONS, _locations(run))
 
 
 def load_users(run: Run) -> None:
     """Load the accounts, without their memberships."""
-    run.load(tables.USERS, accounts.clean_users(run.feeds.current(catalog.USERS)))
+    run.load(tables.USERS, accounts.clean_users(run.batch(catalog.USERS, tables.USERS)))
 
 
 def load_user_groups(run: Run) -> None:
     """Load the fleets and clubs."""
-    run.load(tables.USER_GROUPS, accounts.clean_user_groups(run.feeds.current(catalog.USER_GROUPS)))
+    run.load(tables.USER_GROUPS, accounts.clean_user_groups(run.batch(catalog.USER_GROUPS, tables.USER_GROUPS)))
 
 
 def load_authorizations(run: Run, updated_after: date | None = None) -> None:
     """Load the current versions that were updated after the given UTC time, or all."""
-    run.load(tables.AUTHORIZATIONS, clean_authorizations(run.feeds.changed(catalog.AUTHORIZATIONS, updated_after)))
+    versions = run.batch(catalog.AUTHORIZATIONS, tables.AUTHORIZATIONS, updated_after)
+    run.load(tables.AUTHORIZATIONS, clean_authorizations(versions))
 
 
 def load_sessions(run: Run, updated_after: date | None = None, started_after: date | None = None) -> None:
     """Load the current versions that were updated, or that started, after the given UTC times."""
-    sessions = changed_since(run.feeds.changed(catalog.SESSIONS, updated_after), "startedAt", started_after)
+    sessions = changed_since(run.batch(catalog.SESSIONS, tables.SESSIONS, updated_after), "startedAt", started_after)
     run.load(tables.SESSIONS, session_facts(sessions))
 
 
@@ -152,8 +167,10 @@ def load_session_days(run: Run) -> None:
     The work list comes from the two tables and not from the feed. Sessions of a run that stopped
     between its two writes are therefore picked up by the next, wherever its cutoff lies.
     """
-    last_split = max_value(run.stored(tables.SESSION_DAYS), "written_by_run") or 0
-    sessions = run.stored(tables.SESSIONS).where(F.col("written_by_run") >= min(last_split + 1, run.number))
-    readings = readings_for(sessions, clean_readings(run.feeds.records(catalog.READINGS), run.kwh_per_unit))
+    last_split = run.greatest(tables.SESSION_DAYS, "written_by_run") or 0
+    sessions = run.written_since(tables.SESSIONS, min(last_split + 1, run.number))
+    readings = clean_readings(run.feeds.records(catalog.READINGS), run.kwh_per_unit)
+    if last_split:
+        readings = readings_for(sessions, readings)
     days = session_daily(sessions.withColumnRenamed("id", "session_serial_id"), readings, run.align)
     run.write(tables.SESSION_DAYS, days)

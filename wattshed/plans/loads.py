@@ -11,19 +11,21 @@ Incremental jobs are run twice, as they would be on two nights: first over the r
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattshed.operators.lookups import lookup
 from wattshed.plans import jobs
 from wattshed.plans.run import Run
-from wattshed.plans.status import table_sizes
+from wattshed.plans.status import stored_authorizations, stored_outages, stored_sessions, table_sizes
+from wattshed.session import scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
+from wattshed.sources.pages import parse_once
 from wattshed.sources.systems import FEED_SYSTEM, PAGE_SYSTEM
 from wattshed.transforms.sessions import DAILY_COLUMNS
 from wattshed.warehouse import tables
@@ -32,14 +34,15 @@ from wattshed.warehouse.stores import Destination
 FIRST_RUN_AT = date(2024, 4, 1)
 
 
-def _two_runs(run: Run, first_run_at: date) -> tuple[Run, Run]:
+def two_runs(run: Run, first_run_at: date) -> tuple[Run, Run]:
+    """A run that sees the rows fetched before a date, and a later one that sees all."""
     first = run.next(run.feeds.fetched(before=first_run_at))
     return first, first.next(run.feeds)
 
 
-def _load_chargers_and_sockets(run: Run) -> None:
-    jobs.load_chargers(run)
-    jobs.load_sockets(run)
+def load_inventory(run: Run) -> None:
+    """The inventory job, after the partners that its chargers are linked to."""
+    jobs.run_jobs(run, ["partners", "inventory"])
 
 
 def partners_load(
@@ -66,8 +69,8 @@ def inventory_load_chargers(
 ) -> DataFrame:
     """The chargers, with socket summary, coordinates, location, partner and coded statuses."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    run.side_by_side(jobs.partners_job, jobs.load_locations, jobs.record_rejected_chargers)
-    jobs.load_chargers(run)
+    jobs.partners_job(run)
+    jobs.inventory_job(run, with_sockets=False)
     return run.read_back(tables.CHARGERS, {"local": "location_source_id", "partner": "partner_source_id"}).select(
         "id",
         "charger_id",
@@ -90,7 +93,7 @@ def inventory_load_sockets(
 ) -> DataFrame:
     """The sockets under their composite key, each linked to its stored charger."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    run.side_by_side(_load_chargers_and_sockets, jobs.record_duplicate_sockets)
+    load_inventory(run)
     return run.read_back(tables.SOCKETS, {"charger_id": "charger_source_id"}).select(
         "id",
         "socket_id",
@@ -111,9 +114,9 @@ def inventory_refresh(
     Chargers are keyed by name and never deleted, so a renamed one has several rows. ``is_current``
     marks the one written last, to which its sockets are linked.
     """
-    first, second = _two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
-    _load_chargers_and_sockets(first)
-    _load_chargers_and_sockets(second)
+    first, second = two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
+    load_inventory(first)
+    load_inventory(second)
     chargers = second.stored(tables.CHARGERS)
     last_writes = chargers.groupBy("source_id").agg(F.max("written_by_run").alias("last_write"))
     is_current = (F.col("written_by_run") == F.col("last_write")).alias("is_current")
@@ -165,20 +168,10 @@ def authorizations_load(
 ) -> DataFrame:
     """Each authorization's latest version, with its charger, socket and user resolved."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    run.side_by_side(_load_chargers_and_sockets, jobs.load_users)
-    for night in _two_runs(run, first_run_at):
+    run.side_by_side(load_inventory, jobs.load_users)
+    for night in two_runs(run, first_run_at):
         jobs.authorizations_job(night)
-    links = {"charger_id": "charger_source_id", "socket_id": "socket_source_id", "user_id": "user_source_id"}
-    return run.read_back(tables.AUTHORIZATIONS, links).select(
-        "id",
-        "source_id",
-        "last_update_date",
-        "card_id",
-        "rejection_reason",
-        "source_type",
-        "roaming_reference",
-        *links.values(),
-    )
+    return stored_authorizations(run)
 
 
 def sessions_load(
@@ -190,28 +183,13 @@ def sessions_load(
 ) -> DataFrame:
     """The sessions with energy, duration and prices, and their socket, authorization and status."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    nights = _two_runs(run, first_run_at)
-    _load_chargers_and_sockets(run)
+    nights = two_runs(run, first_run_at)
+    load_inventory(run)
     for night in nights:
         jobs.authorizations_job(night)
     for night in nights:
         jobs.load_sessions(night, night.cutoff(tables.SESSIONS))
-    links = {"socket_id": "socket_source_id", "authorization_id": "authorization_source_id"}
-    return run.read_back(tables.SESSIONS, links).select(
-        "id",
-        "source_id",
-        "start_date",
-        "end_date",
-        "start_hour",
-        "last_update_date",
-        "total_duration_min",
-        "total_energy_kwh",
-        "total_price",
-        "total_price_without_taxes",
-        "user_id",
-        "status",
-        *links.values(),
-    )
+    return stored_sessions(run)
 
 
 def sessions_load_daily(
@@ -228,15 +206,17 @@ def sessions_load_restart(
 ) -> DataFrame:
     """The daily rows after a recovery drill on an empty warehouse.
 
-    Run 2 stops once it has written the sessions and is then started afresh. The result equals that
-    of two undisturbed runs.
+    Run 2 stops once it has written the sessions and is then started afresh, knowing only where the
+    warehouse is. The result equals that of two undisturbed runs.
     """
-    first, second = _two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
-    first, second = replace(first, number=1), replace(second, number=2)
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    first, second = two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
     jobs.sessions_job(first)
     jobs.load_sessions(second, second.cutoff(tables.SESSIONS))
-    jobs.sessions_job(second)
-    return second.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS, F.col("written_by_run").cast("int"))
+    restarted = Run.from_folder(spark, folder, warehouse)
+    jobs.sessions_job(restarted)
+    last_run = F.when(F.col("written_by_run") == first.number, 1).otherwise(2)
+    return restarted.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS, last_run.alias("written_by_run"))
 
 
 def sessions_load_from_pages(
@@ -244,7 +224,7 @@ def sessions_load_from_pages(
 ) -> DataFrame:
     """The daily rows of the sessions in raw API responses. Bad pages go to the quarantine table."""
     endpoints = [catalog.SESSIONS.endpoint, catalog.READINGS.endpoint]
-    pages = read_pages(spark, folder).where(F.col("endpoint").isin(endpoints))
+    pages = parse_once(read_pages(spark, folder).where(F.col("endpoint").isin(endpoints)))
     run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(pages))
     run.side_by_side(jobs.load_sessions, partial(jobs.quarantine_pages, pages=pages))
     jobs.load_session_days(run)
@@ -259,7 +239,7 @@ def sessions_backfill_by_start(
     first_run_at: date = FIRST_RUN_AT,
 ) -> DataFrame:
     """The sessions after a repair that reloads all that started after a date, however old their update."""
-    first, repair = _two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
+    first, repair = two_runs(Run.from_folder(spark, folder, warehouse), first_run_at)
     jobs.load_sessions(first)
     jobs.load_sessions(repair, started_after=started_after)
     return repair.stored(tables.SESSIONS).select(
@@ -276,18 +256,10 @@ def downtime_load(
 ) -> DataFrame:
     """The outages on known sockets, with their length."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    _load_chargers_and_sockets(run)
-    for night in _two_runs(run, first_run_at):
+    load_inventory(run)
+    for night in two_runs(run, first_run_at):
         jobs.downtime_job(night)
-    return run.read_back(tables.DOWNTIME, {"socket_id": "socket_source_id"}).select(
-        "id",
-        "source_id",
-        "socket_source_id",
-        "start_date",
-        "end_date",
-        "total_downtime_minutes",
-        "total_downtime_seconds",
-    )
+    return stored_outages(run)
 
 
 def two_source_systems_load(spark: SparkSession, folder: str, warehouse: Destination = None) -> DataFrame:
@@ -320,7 +292,34 @@ def warehouse_build(
 def warehouse_build_from_pages(
     spark: SparkSession, folder: str, warehouse: Destination = None, system: str = PAGE_SYSTEM
 ) -> DataFrame:
-    """Like `warehouse_build`, but from raw API responses instead of Parquet feeds."""
-    run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(read_pages(spark, folder)))
-    jobs.run_jobs(run)
+    """Like `warehouse_build`, but from raw API responses. Bad pages go to the quarantine table."""
+    pages = parse_once(read_pages(spark, folder))
+    run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(pages))
+    run.side_by_side(jobs.run_jobs, partial(jobs.quarantine_pages, pages=pages))
     return table_sizes(run)
+
+
+def undeclared_fields_load(
+    spark: SparkSession, folder: str, warehouse: Destination = None, first_run_at: date = FIRST_RUN_AT
+) -> DataFrame:
+    """Authorizations from API responses, in a table that gains text columns before each of two runs.
+
+    No code declares these columns. A run fills each from the field of its name, unless that is never stored.
+    """
+    run = Run.from_folder(spark, folder, warehouse, PAGE_SYSTEM)
+    feeds = Feeds.from_pages(read_pages(spark, folder))
+    nights = {
+        "reference STRING": feeds.fetched(before=first_run_at),
+        "emsp STRING, platformRole STRING": feeds.fetched(since=first_run_at),
+    }
+    for columns, arrivals in nights.items():
+        run.warehouse.table(tables.AUTHORIZATIONS).add_columns(StructType.fromDDL(columns))
+        jobs.load_authorizations(run.next(arrivals))
+    return run.stored(tables.AUTHORIZATIONS).selectExpr(
+        "id",
+        "source_id",
+        "card_id",
+        "reference AS roaming_reference",
+        "emsp AS roaming_emsp",
+        "platformRole AS platform_role",
+    )

@@ -11,8 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.times import instant
-from wattshed.operators.incremental import lookback_cutoff
+from wattshed.operators.incremental import FIRST_CUTOFF, lookback_cutoff
 from wattshed.operators.lookups import key_semi_join
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, open_feeds
@@ -93,8 +92,8 @@ def preview_touched_sockets(spark: SparkSession, source: Source, last_run_at: da
     need refreshing only for these.
     """
     feeds = open_feeds(spark, source)
-    seen = feeds.fetched(before=last_run_at).records(catalog.SESSIONS)
-    cutoff = seen.agg(lookback_cutoff(F.max(instant("lastUpdatedAt")))).first()[0]
+    stored = session_facts(feeds.fetched(before=last_run_at).changed(catalog.SESSIONS, FIRST_CUTOFF))
+    cutoff = stored.agg(lookback_cutoff(F.max("last_update_date"))).first()[0]
     sockets = inventory.clean_sockets(_current(spark, source, catalog.EVSES))
-    touched = key_semi_join(sockets, feeds.changed(catalog.SESSIONS, cutoff), "evseId")
+    touched = key_semi_join(sockets, session_facts(feeds.changed(catalog.SESSIONS, cutoff)), "socket_id")
     return touched.select("source_id", "charge_point_source_id", "type", "max_power")

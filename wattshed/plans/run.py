@@ -6,18 +6,19 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.values import present_id
-from wattshed.operators.incremental import lookback_cutoff
+from wattshed.operators.incremental import FIRST_CUTOFF, LOOKBACK
 from wattshed.operators.lookups import lookup, resolve_key, resolve_status
 from wattshed.operators.merge import MergeRule
 from wattshed.operators.versions import latest_per_key
 from wattshed.session import concurrently
+from wattshed.sources.catalog import Feed
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
 from wattshed.transforms.sessions import Alignment
@@ -72,12 +73,26 @@ class Run:
         """This source system's rows of a table."""
         return self._own(self.warehouse.table(table).read())
 
+    def greatest(self, table: TableSpec, column: str) -> object:
+        """The greatest value of a rising column among this source system's rows, or None."""
+        return self.warehouse.table(table).greatest(column, F.col("source_system_id") == self.system.id)
+
+    def written_since(self, table: TableSpec, number: int) -> DataFrame:
+        """This source system's rows that the run with that number, or a later one, wrote last."""
+        return self._own(self.warehouse.table(table).read_from("written_by_run", number))
+
     def cutoff(self, table: TableSpec) -> datetime:
         """Where the next incremental load of a table starts, for this source system."""
-        cutoff = self.stored(table).agg(lookback_cutoff(F.max(table.cutoff_column))).first()[0]
+        newest = self.greatest(table, table.cutoff_column)
+        cutoff = FIRST_CUTOFF if newest is None else newest - LOOKBACK
         _log.info("%s needs the changes of %s after %s", table.name, self.system.name, cutoff)
         return cutoff
 
+    def batch(self, feed: Feed, table: TableSpec, updated_after: date | None = None) -> DataFrame:
+        """A feed's current versions, with a further field for each undeclared column of the stored table."""
+        further = [column for column in self.warehouse.table(table).columns() if column.name not in table.schema.names]
+        return self.feeds.changed(feed.with_further(further), updated_after)
+
     def resolve(self, table: TableSpec, batch: DataFrame) -> DataFrame:
         """Turn source ids into foreign keys and status texts into codes, as the table declares."""
         rows = batch
@@ -92,8 +107,9 @@ class Run:
         """Stamp rows with the source system and the run, and upsert them. They must hold each key once."""
         stamps = {"source_system_id": self.system.id, "created_by_run": self.number, "written_by_run": self.number}
         stamped = rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
-        rule = replace(rule, protected=(*rule.protected, "created_by_run"), check_keys=False)
-        self.warehouse.table(table).upsert(stamped, rule)
+        stored = self.warehouse.table(table)
+        first_run = {"created_by_run"}.intersection(stored.columns().names)
+        stored.upsert(stamped, replace(rule, protected=(*rule.protected, *first_run), check_keys=False))
         _log.info("run %d loaded %s for %s", self.number, table.name, self.system.name)
 
     def load(self, table: TableSpec, rows: DataFrame, rule: MergeRule = MergeRule()) -> None:

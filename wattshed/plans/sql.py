@@ -57,6 +57,13 @@ def _named_chargers(where: str = "true") -> str:
         QUALIFY c.id = max(c.id) OVER (PARTITION BY c.name)"""
 
 
+def _keyed_sockets(sockets: str, chargers: str) -> str:
+    return f"""
+        SELECT s.*, c.name || '_' || coalesce(s.physicalReference, 'None') AS socket_id
+        FROM {sockets} s JOIN {chargers} c ON c.id = s.charge_point_id
+        QUALIFY s.id = max(s.id) OVER (PARTITION BY socket_id)"""
+
+
 def _started_sessions(where: str) -> str:
     return f"SELECT * FROM ({newest('session_versions', where)}) WHERE started IS NOT NULL"
 
@@ -86,10 +93,9 @@ def _translation(entries: str) -> str:
 
 _LOADED = {
     "loaded_chargers": _named_chargers(),
-    "loaded_sockets": """
-        SELECT s.*, c.name || '_' || coalesce(s.physicalReference, 'None') AS socket_id
-        FROM current_sockets s JOIN loaded_chargers c ON c.id = s.charge_point_id
-        QUALIFY s.id = max(s.id) OVER (PARTITION BY socket_id)""",
+    "loaded_sockets": _keyed_sockets("current_sockets", "loaded_chargers"),
+    "first_chargers": _named_chargers(_BEFORE_APRIL),
+    "first_sockets": _keyed_sockets(f"({newest('socket_versions', _BEFORE_APRIL)})", "first_chargers"),
     "loaded_memberships": """
         SELECT DISTINCT u.id AS user_source_id, g.id AS group_source_id, g.name AS group_name
         FROM (SELECT id, unnest(userGroupIds) AS group_id FROM current_users) u
@@ -444,9 +450,115 @@ PREVIEW_DOWNTIME = statement(f"""
         {minutes("started", "ended")} AS total_downtime_minutes, {seconds("started", "ended")} AS total_downtime_seconds
     FROM current_periods WHERE type = 'downtime' GROUP BY ALL""")
 
-PREVIEW_TOUCHED_SOCKETS = statement(f"""
+PREVIEW_TOUCHED_SOCKETS = _load("""
     SELECT id AS source_id, charge_point_id AS charge_point_source_id, upper(currentType) AS type,
         watts / 1000 AS max_power
-    FROM current_sockets WHERE id IN (
-        SELECT evseId FROM current_sessions
-        WHERE updated > {_cutoff("updated", "session_versions WHERE " + _BEFORE_APRIL)})""")
+    FROM current_sockets WHERE id IN (SELECT evseId FROM second_sessions)""")
+
+SURPLUS_DAILY_ROWS = _load(f"""
+    SELECT sub_session_id, session_id, id_day, session_days, current_days, total_duration_min, total_energy_kwh
+    FROM ({daily_rows("first_sessions")}) JOIN (
+        SELECT id AS session_id,
+            greatest(coalesce(stop_clock, start_clock)::DATE - start_clock::DATE + 1, 0) AS current_days
+        FROM second_sessions) USING (session_id)
+    WHERE split_part(sub_session_id, '_', 2)::BIGINT > current_days""")
+
+_FIRST_PAGES, _LATER_PAGES = (
+    newest("page_versions", f"endpoint = 'authorizations' AND {when}", _BY_PAGE)
+    for when in (_BEFORE_APRIL, _SINCE_APRIL)
+)
+
+UNDECLARED_FIELDS_LOAD = _load(f"""
+    SELECT surrogate AS id, a.id AS source_id, {json_text("idTagUid")} AS card_id,
+        {json_text("roaming.reference")} AS roaming_reference,
+        CASE WHEN run = 2 THEN {json_text("roaming.emsp")} END AS roaming_emsp, NULL::VARCHAR AS platform_role
+    FROM ({_upserted(_FIRST_PAGES, _LATER_PAGES)}) a""")
+
+
+def _stored_targets(run: int) -> str:
+    """The source ids that each kind of link can be resolved to after the first or the second run."""
+    tables = {
+        "charger": ("first_chargers", f"({_upserted('FROM first_chargers', 'FROM loaded_chargers', 'name')})"),
+        "socket": ("first_sockets", f"({_upserted('FROM first_sockets', 'FROM loaded_sockets', 'socket_id')})"),
+        "user": (f"app_users WHERE {_BEFORE_APRIL}", "app_users"),
+        "authorization": ("first_authorizations", "loaded_authorizations"),
+    }
+    parts = (f"SELECT {run} AS run, '{link}' AS link, id FROM {rows[run - 1]}" for link, rows in tables.items())
+    return " UNION ".join(parts)
+
+
+LATE_REFERENCE_REPAIR = _load(
+    """SELECT table_name, source_id, link, target AS target_source_id FROM stored_links l
+    WHERE target <> 0
+        AND NOT EXISTS (FROM targets t WHERE t.run = l.run AND t.link = l.link AND t.id = target)
+        AND EXISTS (FROM targets t WHERE t.run >= 2 AND t.link = l.link AND t.id = target)""",
+    targets=f"""{_stored_targets(1)} UNION {_stored_targets(2)}
+        UNION SELECT 3, 'authorization', id FROM built_authorizations""",
+    stored_links=f"""
+        SELECT 'authorizations_history' AS table_name, id AS source_id, run,
+            unnest(['charger', 'socket', 'user']) AS link, unnest([charger, socket, userId]) AS target
+        FROM loaded_authorizations
+        UNION ALL
+        SELECT 'ev_charger_session', id, run, unnest(['socket', 'authorization']), unnest([evseId, authorizationId])
+        FROM ({_upserted("FROM first_sessions", "FROM second_sessions")})""",
+)
+
+
+def _drift(table: str, stored: str, fresh: str, **columns: str) -> str:
+    """Where two relations differ. In a column, ``<requests>`` stands for each side's own authorizations."""
+    values = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    old, new = (values.replace("<requests>", f"{kind}_authorizations") for kind in ("loaded", "built"))
+    names = ", ".join(f"CASE WHEN s.{name} IS DISTINCT FROM f.{name} THEN '{name}' END" for name in sorted(columns))
+    return f"""
+        SELECT '{table}' AS table_name, coalesce(s.key, f.key) AS source_id,
+            CASE WHEN s.key IS NULL THEN 'missing' WHEN f.key IS NULL THEN 'obsolete' ELSE 'changed' END AS finding,
+            CASE WHEN s.key = f.key THEN concat_ws(',', {names}) END AS changed_columns
+        FROM (SELECT r.id AS key, {old} FROM ({stored}) r) s
+        FULL JOIN (SELECT r.id AS key, {new} FROM {fresh} r) f ON s.key = f.key
+        WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+_DRIFTS = (
+    _drift(
+        "authorizations_history",
+        "FROM loaded_authorizations",
+        "built_authorizations",
+        last_update_date="updated",
+        card_id="idTagUid",
+        rejection_reason="rejectionReason",
+        source_type="source",
+        roaming_reference="roaming.reference",
+        charger_source_id=_if_in("charger", "loaded_chargers"),
+        socket_source_id=_if_in("socket", "loaded_sockets"),
+        user_source_id=_if_in("userId", "app_users"),
+    ),
+    _drift(
+        "ev_charger_session",
+        _upserted("FROM first_sessions", "FROM second_sessions"),
+        "built_sessions",
+        start_date="start_clock",
+        end_date="stop_clock",
+        start_hour="hour(start_clock)",
+        last_update_date="updated",
+        total_duration_min=minutes("started", "stopped"),
+        total_energy_kwh="wh / 1000",
+        total_price="price",
+        total_price_without_taxes="net_price",
+        user_id="userId",
+        status=status_id("r.status", "session_status"),
+        socket_source_id=_if_in("r.evseId", "loaded_sockets"),
+        authorization_source_id=_if_in("authorizationId", "<requests>"),
+    ),
+    _drift(
+        "socket_downtime",
+        _upserted("FROM first_outages", "FROM second_outages"),
+        "built_outages",
+        socket_source_id="evseId",
+        start_date="started",
+        end_date="ended",
+        total_downtime_minutes=minutes("started", "ended"),
+        total_downtime_seconds=seconds("started", "ended"),
+    ),
+)
+
+WAREHOUSE_DRIFT_AUDIT = _load(" UNION ALL ".join(_DRIFTS))

@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 
 from wattshed.operators.columns import union_batches
 from wattshed.operators.incremental import lookback_cutoff
+from wattshed.operators.lookups import lookup
 from wattshed.plans.run import Run
+from wattshed.warehouse import tables
+from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.tables import TABLES
 
+# The column that names a row where that isn't its source id, and the foreign key to what a row belongs to.
+_ROW_KEYS = {tables.CHARGERS: "charger_id", tables.SOCKETS: "socket_id", tables.SESSION_DAYS: "sub_session_id"}
+_PARENT_LINKS = {
+    tables.CHARGERS: "local",
+    tables.SOCKETS: "charger_id",
+    tables.SESSION_DAYS: "session_serial_id",
+    **dict.fromkeys((tables.AUTHORIZATIONS, tables.SESSIONS, tables.DOWNTIME), "socket_id"),
+}
+
 
 def table_sizes(run: Run) -> DataFrame:
     """Each table's ``row_count``, and for an incremental one the ``next_cutoff`` in UTC."""
@@ -38,3 +50,78 @@ def dangling_keys(run: Run) -> DataFrame:
         for table in TABLES
         for column, parent in table.foreign_keys.items()
     )
+
+
+def _with_row_key(run: Run, table: TableSpec) -> DataFrame:
+    if table is tables.MEMBERSHIPS:
+        members = run.read_back(table, {"user_id": "user_source_id", "user_group_id": "group_source_id"})
+        return members.withColumn("row_key", F.concat_ws("_", "user_source_id", "group_source_id"))
+    return run.stored(table).withColumn("row_key", F.col(_ROW_KEYS.get(table, "source_id")).cast("string"))
+
+
+def stored_keys(run: Run) -> DataFrame:
+    """Every stored row by table and natural key, with its parent's key, its id, and whether this run added it."""
+    listings = []
+    for table in TABLES:
+        rows, link = _with_row_key(run, table), _PARENT_LINKS.get(table)
+        if link:
+            parents = _with_row_key(run, table.foreign_keys[link])
+            rows = lookup(rows, parents.select(F.col("id").alias(link), F.col("row_key").alias("parent_key")), link)
+        listings.append(
+            rows.select(
+                F.lit(table.name).alias("table_name"),
+                "row_key",
+                (F.col("parent_key") if link else F.lit(None).cast("string")).alias("parent_key"),
+                F.col("created_by_run").eqNullSafe(run.number).alias("is_new"),
+                "id",
+            )
+        )
+    return union_batches(listings)
+
+
+def stored_authorizations(run: Run) -> DataFrame:
+    """The authorizations, with their foreign keys as the source ids that they lead to."""
+    links = {"charger_id": "charger_source_id", "socket_id": "socket_source_id", "user_id": "user_source_id"}
+    return run.read_back(tables.AUTHORIZATIONS, links).select(
+        "id",
+        "source_id",
+        "last_update_date",
+        "card_id",
+        "rejection_reason",
+        "source_type",
+        "roaming_reference",
+        *links.values(),
+    )
+
+
+def stored_sessions(run: Run) -> DataFrame:
+    """The sessions, with their foreign keys as the source ids that they lead to."""
+    links = {"socket_id": "socket_source_id", "authorization_id": "authorization_source_id"}
+    return run.read_back(tables.SESSIONS, links).select(
+        "id",
+        "source_id",
+        "start_date",
+        "end_date",
+        "start_hour",
+        "last_update_date",
+        "total_duration_min",
+        "total_energy_kwh",
+        "total_price",
+        "total_price_without_taxes",
+        "user_id",
+        "status",
+        *links.values(),
+    )
+
+
+def stored_outages(run: Run) -> DataFrame:
+    """The outages, with the source id of their socket."""
+    return run.read_back(tables.DOWNTIME, {"socket_id": "socket_source_id"}).select(
+        "id",
+        "source_id",
+        "socket_source_id",
+        "start_date",
+        "end_date",
+        "total_downtime_minutes",
+        "total_downtime_seconds",
+    )
