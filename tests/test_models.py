@@ -105,6 +105,14 @@ def test_outage_risk(spark, folder, has_patterns):
         assert result.risk.mean() == pytest.approx(result.had_outage.mean(), abs=0.08)
 
 
+def test_outages_of_long_ago_still_raise_the_risk(spark, tmp_path):
+    outages = [record(n, evseId=1, type="downtime", startedAt=f"2022-0{n}-01T00:00:00Z") for n in range(1, 6)]
+    sockets = [record(socket, charge_point_id=socket) for socket in (1, 2)]
+    result = socket_outage_risk(spark, write_feeds(tmp_path, downtime_periods=outages, evses=sockets))
+    failing, sound = result.orderBy("evse_id").collect()
+    assert failing.risk > sound.risk > 0
+
+
 def _halve_april_energy(sessions):
     is_april = F.col("startedAt") >= "2024-04-02"
     return sessions.withColumn("energy", F.when(is_april, F.col("energy") / 2).otherwise(F.col("energy")))
@@ -149,26 +157,31 @@ def test_planted_meter_faults_are_flagged_and_nothing_else(spark, tmp_path):
             moment = (start + timedelta(minutes=15 * n)).isoformat() + "Z"
             readings.append({"id": session, "timestamp": moment, "energy": kwh, "power": kw})
         readings += [readings[-1], {"id": session, "timestamp": "n/a", "energy": 1e6}, {**readings[-2], "energy": None}]
+    readings += [{"id": 201, "timestamp": f"2024-03-01T10:0{n}:00Z", "energy": kwh} for n, kwh in ((6, 1.0), (7, 0.1))]
     times = {"startedAt": "2024-03-01T10:00:00Z", "stoppedAt": "2024-03-01T13:00:00Z"}
+    sessions = [record(session, evseId=1, **times) for session in range(1, 202)]
+    sessions[1]["stoppedAt"] = None
     folder = write_feeds(
         tmp_path,
         meter_readings=readings,
-        charging_sessions=[record(session, evseId=1, **times) for session in range(1, 201)],
+        charging_sessions=sessions,
         evses=[record(1, charge_point_id=1, currentType="ac", powerOptions={"maxPower": "11000"})],
     )
     result = charging_curve_anomalies(spark, folder).toPandas().set_index("session_id")
-    assert (len(result), set(result.socket_kind)) == (200, {"AC 11 kW"})
+    assert (len(result), set(result.socket_kind)) == (201, {"AC 11 kW"})
     assert result[result.is_anomaly].symptom.to_dict() == {
         1: "power_mismatch",
         2: "counter_fell",
         3: "power_mismatch",
         4: "power_mismatch",
         5: "too_fast",
+        201: "counter_fell",
     }
 
 
 def test_curve_scores_are_finite_and_few_are_flagged(spark, folder, has_patterns):
     result = charging_curve_anomalies(spark, folder).toPandas()
-    assert result.session_id.is_unique and np.isfinite(result.score).all()
+    assert sorted(result.session_id) == sorted(set(pd.read_parquet(f"{folder}/meter_readings.parquet").id))
+    assert np.isfinite(result.score).all()
     if has_patterns:
         assert 0 < result.is_anomaly.mean() < 0.05

@@ -11,40 +11,58 @@ from pyspark.sql import functions as F
 
 from wattshed import views
 from wattshed.functions.times import HOUR
-from wattshed.operators.intervals import join_during
 from wattshed.operators.lookups import lookup
 from wattshed.session import materialize
 from wattshed.sources.feeds import Feeds, Source, open_feeds
 
 STAGES = 12
-_FEWEST_STAGES = 3
 # Each symptom with the least spread that it is allowed, so that noise in a uniform group isn't flagged.
 _SYMPTOMS = {"counter_fell": 0.02, "too_fast": 0.3, "power_mismatch": 0.08, "odd_shape": 0.05}
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
 
-def charging_curves(feeds: Feeds) -> DataFrame:
-    """Per session and stage of its duration: ``share`` of its peak energy, ``rate_kw`` and ``power_kw``.
+def metered_sessions(feeds: Feeds) -> DataFrame:
+    """Every session with readings, known or not: its ``socket_kind``, such as ``DC 50 kW``, and its span.
 
-    The rate is what the energy counter gained since the stage before; the power is what the meter
-    reported. ``socket_kind`` is current type and rating, such as ``DC 50 kW``.
+    The span from ``start`` to ``end`` is stretched to hold all usable readings, which also ends an open
+    session. ``from_zero`` tells that it begins with the session, when the counter stood at zero.
     """
     rating = F.concat(F.round(F.col("max_power_w") / 1000).try_cast("bigint").cast("string"), F.lit(" kW"))
     kind = F.concat_ws(" ", F.coalesce("current_type", F.lit("unknown")), F.when(F.col("max_power_w") > 0, rating))
-    sessions = lookup(views.timed_sessions(feeds), views.sockets(feeds), "evse_id")
-    sessions = sessions.select("session_id", "start", "end", kind.alias("socket_kind"))
+    usable = F.when(F.col("kwh").isNotNull(), F.col("at"))
+    metered = views.readings(feeds).groupBy("session_id").agg(F.min(usable).alias("first"), F.max(usable).alias("last"))
+    return lookup(metered.join(views.sessions(feeds), "session_id", "left"), views.sockets(feeds), "evse_id").select(
+        "session_id",
+        kind.alias("socket_kind"),
+        F.least("start", "first").alias("start"),
+        F.greatest("end", "last").alias("end"),
+        (F.col("start") <= F.col("first")).alias("from_zero"),
+    )
+
+
+def charging_curves(feeds: Feeds, sessions: DataFrame) -> DataFrame:
+    """Per one of the `metered_sessions` and stage of its span: ``share`` of its peak energy, rate and power.
+
+    ``rate_kw`` is what the energy counter gained since the stage before, and ``power_kw`` what the meter
+    reported. ``share_lost`` is what the counter fell by, since that stage or within this one.
+    """
     elapsed = F.col("at") - F.col("start")
-    stage = F.greatest(F.ceil(elapsed / (F.col("end") - F.col("start")) * STAGES), F.lit(1))
+    stage = F.greatest(F.ceil(F.try_divide(elapsed, F.col("end") - F.col("start")) * STAGES), F.lit(1))
     stages = (
-        join_during(views.readings(feeds).dropna(subset=["kwh"]), sessions, "session_id", "at")
-        .groupBy("session_id", "socket_kind", stage.alias("stage"))
-        .agg(F.avg(elapsed / HOUR).alias("hours"), F.avg("kwh").alias("kwh"), F.avg("power_kw").alias("power_kw"))
+        lookup(views.readings(feeds).dropna(subset=["at", "kwh"]), sessions, "session_id", "inner")
+        .groupBy("session_id", "socket_kind", "from_zero", stage.alias("stage"))
+        .agg(
+            F.avg(elapsed / HOUR).alias("hours"),
+            F.avg("kwh").alias("kwh"),
+            F.avg("power_kw").alias("power_kw"),
+            (F.max("kwh") - F.max(F.struct("at", "kwh"))["kwh"]).alias("fall"),
+        )
     )
     session = Window.partitionBy("session_id")
 
     def gain(name: str) -> Column:
-        return F.col(name) - F.lag(name, 1, 0.0).over(session.orderBy("stage"))
+        return F.col(name) - F.coalesce(F.lag(name).over(session.orderBy("stage")), F.when(F.col("from_zero"), 0.0))
 
     peak = F.greatest(F.max("kwh").over(session), F.lit(1e-3))
     return stages.select(
@@ -52,7 +70,7 @@ def charging_curves(feeds: Feeds) -> DataFrame:
         "socket_kind",
         "stage",
         (F.col("kwh") / peak).alias("share"),
-        (gain("kwh") / peak).alias("share_gained"),
+        (F.greatest(-gain("kwh"), "fall") / peak).alias("share_lost"),
         F.try_divide(gain("kwh"), gain("hours")).alias("rate_kw"),
         "power_kw",
     )
@@ -64,20 +82,19 @@ def usual_curves(curves: DataFrame) -> DataFrame:
 
 
 def _symptoms(curves: DataFrame) -> DataFrame:
-    top_rate = F.log1p(F.greatest(F.max("rate_kw"), F.lit(0.0)))
+    top_rate = F.when(F.count("rate_kw") > 0, F.log1p(F.greatest(F.max("rate_kw"), F.lit(0.0))))
     top_power = F.when(F.max("power_kw") > 0, F.log1p(F.max("power_kw")))
-    sessions = (
+    return (
         lookup(curves, usual_curves(curves), ["socket_kind", "stage"], "inner")
-        .groupBy("session_id", "socket_kind")
+        .groupBy("session_id")
         .agg(
             F.count("*").alias("stage_count"),
-            F.greatest(-F.min("share_gained"), F.lit(0.0)).alias("counter_fell"),
+            F.max("share_lost").alias("counter_fell"),
             top_rate.alias("too_fast"),
             F.abs(top_rate - top_power).alias("power_mismatch"),
             F.sqrt(F.avg(F.pow(F.col("share") - F.col("usual_share"), 2))).alias("odd_shape"),
         )
     )
-    return sessions.where(F.col("stage_count") >= _FEWEST_STAGES)
 
 
 def _excess(symptom: str) -> Column:
@@ -87,26 +104,30 @@ def _excess(symptom: str) -> Column:
 
 
 def charging_curve_anomalies(spark: SparkSession, source: Source, threshold: float = 5.0) -> DataFrame:
-    """Score the curve of every session with readings in three or more stages, and flag the suspect ones.
+    """Score the curve of every session with readings, and flag the suspect ones.
 
     ``score`` is the excess of the session's worst symptom. Above the `threshold` that symptom is
     named: the counter fell, rose too fast for such a socket, disagrees with the reported power, or
-    follows an odd shape.
+    follows an odd shape. ``stage_count`` tells how much there was to judge; with none the score is 0.
     """
-    curves = materialize(charging_curves(open_feeds(spark, source)), "curves")
-    sessions = materialize(_symptoms(curves), "symptoms")
+    feeds = open_feeds(spark, source)
+    metered = materialize(metered_sessions(feeds), "metered-sessions")
+    curves = materialize(charging_curves(feeds, metered), "curves")
+    sessions = materialize(metered.join(_symptoms(curves), "session_id", "left"), "symptoms")
     norms = sessions.groupBy("socket_kind").agg(
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 500).alias(f"{name}_quartiles") for name in _SYMPTOMS)
     )
     worst = F.greatest(*(F.struct(_excess(name).alias("score"), F.lit(name).alias("symptom")) for name in _SYMPTOMS))
-    is_anomaly = F.col("worst.score") > threshold
+    score = F.coalesce("worst.score", F.lit(0.0))
+    is_anomaly = score > threshold
     return (
         lookup(sessions, norms, "socket_kind", "inner")
         .withColumn("worst", worst)
         .select(
             "session_id",
             "socket_kind",
-            F.round("worst.score", 3).alias("score"),
+            F.coalesce("stage_count", F.lit(0)).alias("stage_count"),
+            F.round(score, 3).alias("score"),
             is_anomaly.alias("is_anomaly"),
             F.when(is_anomaly, F.col("worst.symptom")).alias("symptom"),
         )

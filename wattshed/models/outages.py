@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +19,23 @@ _NETWORK_WEIGHT = 1.0
 _CHARGER_WEIGHT = 2.0
 
 
-def _bad_days(feeds: Feeds, since: date, before: date) -> DataFrame:
-    """Per socket, the number of UTC days on which an outage began. Repeated reports thus count once."""
-    outages = views.outage_records(feeds).where(F.col("start").between(epoch_micros(since), epoch_micros(before) - 1))
-    return outages.groupBy("evse_id").agg(F.count_distinct(floor_to("start", DAY)).alias("bad_days"))
+def _bad_days(feeds: Feeds, before: date) -> DataFrame:
+    """Each socket with the UTC days on which an outage began. Repeated reports thus count once."""
+    outages = views.outage_records(feeds).where(F.col("start") < epoch_micros(before))
+    return outages.select("evse_id", floor_to("start", DAY).alias("day")).distinct()
 
 
-def outage_risk(feeds: Feeds, as_of: date, until: date, history: timedelta = timedelta(days=120)) -> DataFrame:
+def outage_risk(feeds: Feeds, as_of: date, until: date) -> DataFrame:
     """Each socket's ``risk`` of an outage from `as_of` up to `until`, using only reports fetched before.
 
     Failures are taken as a Poisson process with a gamma-distributed rate. A socket's rate is
     estimated from its own past, drawn towards that of its charger's other sockets, which in turn
-    is drawn towards the network's.
+    is drawn towards the network's. All of the past counts. Its length is taken as twice the median age
+    of a failure, which a few stray old records can't stretch.
     """
-    past = _bad_days(feeds.fetched(before=as_of), as_of - history, as_of)
+    age = F.percentile(epoch_micros(as_of) - F.col("day"), 0.5)
+    days, median_age = materialize_measuring(_bad_days(feeds.fetched(before=as_of), as_of), "bad-days", age)
+    past = days.groupBy("evse_id").agg(F.count("*").alias("bad_days"))
     sockets = views.sockets(feeds).select("evse_id", "charger_id").join(past, "evse_id", "left").fillna(0, ["bad_days"])
     sockets, network = materialize_measuring(sockets, "socket-history", F.avg("bad_days"))
     if not network:
@@ -40,7 +43,8 @@ def outage_risk(feeds: Feeds, as_of: date, until: date, history: timedelta = tim
     chargers = sockets.groupBy("charger_id").agg(F.sum("bad_days").alias("all_bad_days"), F.count("*").alias("size"))
     own = F.col("bad_days")
     siblings = pooled_mean(F.col("all_bad_days") - own, F.col("size") - 1, network, _NETWORK_WEIGHT / network)
-    expected = pooled_mean(own, 1, siblings, _CHARGER_WEIGHT / siblings) * ((until - as_of) / history)
+    horizon = (epoch_micros(until) - epoch_micros(as_of)) / (2 * median_age)
+    expected = pooled_mean(own, 1, siblings, _CHARGER_WEIGHT / siblings) * horizon
     return lookup(sockets, chargers, "charger_id").select("evse_id", (1 - F.exp(-expected)).alias("risk"))
 
 
@@ -49,5 +53,6 @@ def socket_outage_risk(
 ) -> DataFrame:
     """Each socket's predicted risk of an outage in a period, next to whether it really had one."""
     feeds = open_feeds(spark, source)
-    compared = outage_risk(feeds, as_of, until).join(_bad_days(feeds, as_of, until), "evse_id", "left")
-    return compared.select("evse_id", F.isnotnull("bad_days").alias("had_outage"), "risk")
+    failed = _bad_days(feeds, until).where(F.col("day") >= epoch_micros(as_of)).groupBy("evse_id").count()
+    compared = outage_risk(feeds, as_of, until).join(failed, "evse_id", "left")
+    return compared.select("evse_id", F.isnotnull("count").alias("had_outage"), "risk")
