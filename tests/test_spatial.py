@@ -8,6 +8,8 @@ import random
 import pytest
 
 from tests.compare import rows_of
+from wattshed.operators import spatial
+from wattshed.operators.lookups import lookup
 from wattshed.operators.spatial import EARTH_RADIUS_M, nearest_neighbours
 
 
@@ -23,7 +25,7 @@ def test_no_neighbour_is_missed(spark, count, within_m):
     rng = random.Random(count)
     points = [(38.7, -9.1)] * 40 + [(90.0, 0.0), (90.0, 120.0), (0.0, 180.0), (0.0, -180.0), (-45.0, 60.0)]
     for latitude, longitude in [(38.7, -9.1), (0.0, 180.0), (89.99, 0.0)]:
-        for spread in (1e-5, 1e-3, 3e-2, 0.3):
+        for spread in (1e-6, 2e-6, 3e-6, 1e-5, 1e-3, 3e-2, 0.3):
             for _ in range(35):
                 north, east = rng.gauss(latitude, spread), rng.gauss(longitude, spread)
                 points.append((min(north, 90.0), (east + 180) % 360 - 180))
@@ -35,3 +37,11 @@ def test_no_neighbour_is_missed(spark, count, within_m):
     rows = [(n, *point) for n, point in enumerate(points)]
     frame = spark.createDataFrame(rows, "id INT, latitude DOUBLE, longitude DOUBLE")
     assert rows_of(nearest_neighbours(frame, count, within_m)) == expected
+
+
+def test_comparisons_in_a_crowd_grow_with_its_size_and_not_its_pairs(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(spatial, "lookup", lambda *arguments: joins.append(lookup(*arguments)) or joins[-1])
+    crowd = spark.range(8000).selectExpr("id", "38.7 + rand(1) * 1e-5 AS latitude", "rand(2) * 1e-5 - 9.1 AS longitude")
+    assert nearest_neighbours(crowd, 3, 5000).where("distance_m = 0").count() == 3 * 8000
+    assert max(join.count() for join in joins) < 100 * 8000

@@ -18,6 +18,18 @@ from wattshed.operators.lookups import lookup
 # Cell widths of the time grids on which moments meet intervals, about 32 times apart.
 _CELL_WIDTHS = (8 * SECOND, 4 * MINUTE, 2 * HOUR, 64 * HOUR)
 _CELLS_PER_INTERVAL = 4
+_STEPS_PER_BLOCK = 1024
+
+
+def _count_off(rows: DataFrame, name: str, first: Column, last: Column, step: Column) -> DataFrame:
+    """A row for each value from `first` to `last`; none if `first` is null.
+
+    Blocks are counted off first, so that an end in the year 9999 streams by without a list of millions.
+    """
+    block = step * _STEPS_PER_BLOCK
+    blocks = rows.withColumn("_block", F.explode(F.sequence(first, last, block)))
+    within = F.sequence("_block", F.least(last, F.col("_block") + block - step), step)
+    return blocks.withColumn(name, F.explode(within)).drop("_block")
 
 
 def split_by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -31,9 +43,9 @@ def split_by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
     stop = F.coalesce(end, start)
     first, last = F.col(start).cast("date"), stop.cast("date")
     counted = rows.withColumn("day_count", F.datediff(last, first) + 1)
-    numbers = F.when(F.col("day_count") > 0, F.sequence(F.lit(1), "day_count"))
     day = F.date_add(first, F.col("day_no") - 1)
-    segments = counted.withColumn("day_no", F.explode(numbers)).withColumns(
+    numbered = _count_off(counted, "day_no", F.when(F.col("day_count") > 0, 1), F.col("day_count"), F.lit(1))
+    segments = numbered.withColumns(
         {
             "id_day": day,
             "segment_start": F.greatest(start, day.cast("timestamp_ntz")),
@@ -49,8 +61,8 @@ def split_periods(intervals: DataFrame, period: int) -> DataFrame:
 
     ``start`` and ``end`` become those of the piece, and ``slot`` is the start of its period.
     """
-    slots = F.sequence(floor_to("start", period), F.col("end") - 1, F.lit(period).cast("bigint"))
-    pieces = intervals.where(F.col("end") > F.col("start")).withColumn("slot", F.explode(slots))
+    lasting = intervals.where(F.col("end") > F.col("start"))
+    pieces = _count_off(lasting, "slot", floor_to("start", period), F.col("end") - 1, F.lit(period).cast("bigint"))
     return pieces.withColumns({"start": F.greatest("start", "slot"), "end": F.least("end", F.col("slot") + period)})
 
 
@@ -116,8 +128,8 @@ def join_during(moments: DataFrame, intervals: DataFrame, key: str, at: str) ->
 
     The join is by key and day, so the many moments of a long interval go to many tasks.
     """
-    days = F.sequence(floor_to("start", DAY), "end", F.lit(DAY))
-    daily = intervals.where(F.col("end") >= F.col("start")).withColumn("_day", F.explode(days))
+    forward = intervals.where(F.col("end") >= F.col("start"))
+    daily = _count_off(forward, "_day", floor_to("start", DAY), F.col("end"), F.lit(DAY))
     pairs = lookup(moments.withColumn("_day", floor_to(at, DAY)), daily, [key, "_day"], "inner")
     # From a plain comparison Spark would derive a null check that computes `at` a second time.
     return pairs.where(F.col(at).between(F.col("start"), F.col("end")).eqNullSafe(True)).drop("_day")
@@ -137,11 +149,8 @@ def join_containing(moments: DataFrame, intervals: DataFrame, keys: Sequence[str
     """
     length = F.col("end") - F.col("start")
     suitable = [F.when(length <= _CELLS_PER_INTERVAL * width, width) for width in _CELL_WIDTHS[:-1]]
-    filed = (
-        intervals.where(length > 0)
-        .withColumn("_width", F.coalesce(*suitable, F.lit(_CELL_WIDTHS[-1])))
-        .withColumn("_cell", F.explode(F.sequence(_cell(F.col("start")), F.col("end") - 1, "_width")))
-    )
+    sized = intervals.where(length > 0).withColumn("_width", F.coalesce(*suitable, F.lit(_CELL_WIDTHS[-1])))
+    filed = _count_off(sized, "_cell", _cell(F.col("start")), F.col("end") - 1, F.col("_width"))
     probes = moments.withColumn("_width", F.explode(F.array(*map(F.lit, _CELL_WIDTHS))))
     pairs = lookup(probes.withColumn("_cell", _cell(F.col(at))), filed, [*keys, "_width", "_cell"], "inner")
     return pairs.where((F.col(at) >= F.col("start")) & (F.col(at) < F.col("end"))).drop("_width", "_cell")

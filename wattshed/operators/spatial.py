@@ -2,7 +2,7 @@
 
 Points are placed in cubic grids around the Earth's centre, so poles and the date line are nothing
 special. Each point searches the finest grid in which its own cell already holds enough neighbours:
-a few metres in a crowd, the whole range in the countryside.
+a hand's breadth in a crowd, the whole range in the countryside.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ EARTH_RADIUS_M = 6_371_000
 _SITE = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
 _CELL = ["width", *(f"cell_{axis}" for axis in _AXES)]
-_FINEST_CELL_M = 2
+# Two points in one such cell are less than half a metre apart, which rounds to no distance at all.
+_FINEST_CELL_M = 0.25
 _CELL_RATIO = 4
 # Distances are compared in whole metres, so a point up to a metre farther may still win a tie.
 _TIE_MARGIN_M = 1.01
@@ -51,7 +52,8 @@ def _in_grids(points: DataFrame, reach_m: float) -> DataFrame:
 def _searches(gridded: DataFrame, enough: int, reach_m: float) -> DataFrame:
     """For each site, the cells to look in and a ``radius`` that holds its `enough` nearest points.
 
-    The radius reaches the far corner of the box around the points of the site's own cell.
+    The radius reaches the far corner of the box around the points of the site's own cell. In the
+    finest grid a site looks only in that cell, to which `_crowd_candidates` brings all it needs.
     """
     boxes = gridded.groupBy(*_CELL).agg(
         F.count("*").alias("members"),
@@ -65,12 +67,26 @@ def _searches(gridded: DataFrame, enough: int, reach_m: float) -> DataFrame:
     arc = 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))
     radius = F.least(F.when(is_full, arc + _TIE_MARGIN_M), F.lit(reach_m))
     searches = first_per_key(usable.select(*_SITE, *_AXES, "width", radius.alias("radius")), _SITE, ["width"])
+    spread = F.when(F.col("width") > _FINEST_CELL_M, F.col("radius")).otherwise(0)
     for axis in _AXES:
-        low, high = (F.floor((F.col(axis) + sign * F.col("radius")) / F.col("width")) for sign in (-1, 1))
+        low, high = (F.floor((F.col(axis) + sign * spread) / F.col("width")) for sign in (-1, 1))
         searches = searches.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
     return searches.drop(*_AXES)
 
 
+def _crowd_candidates(gridded: DataFrame, enough: int) -> DataFrame:
+    """For each full cell of the finest grid, the few points that can be nearest to any of its own.
+
+    Its lowest ids are at distance 0 from all of those, and give way only to lower ids within half a metre.
+    """
+    finest = gridded.where(F.col("width") == _FINEST_CELL_M)
+    limits = top_per_key(finest, _CELL, ["id"], enough).where(F.col("place") == enough)
+    around = limits.select(*_CELL, F.struct(*_CELL).alias("home"), F.col("id").alias("highest_id"))
+    for axis in _CELL[1:]:
+        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
+    return lookup(finest, around, _CELL, "inner").where("id <= highest_id").select("home.*", "id", *_SITE)
+
+
 def nearest_neighbours(points: DataFrame, count: int, within_m: int) -> DataFrame:
     """For each point (``id``, ``latitude``, ``longitude``), its `count` nearest others in range.
 
@@ -81,7 +97,9 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int) -> DataFram
     enough, reach_m = count + 1, within_m + _TIE_MARGIN_M
     eligible = materialize(top_per_key(points, _SITE, ["id"], enough).select("id", *_SITE), "sites")
     gridded = _in_grids(eligible, reach_m)
-    candidates = gridded.select(*_CELL, F.col("id").alias("neighbour_id"), F.struct(*_SITE).alias("other"))
+    coarse = gridded.where(F.col("width") > _FINEST_CELL_M).select(*_CELL, "id", *_SITE)
+    filed = coarse.unionByName(_crowd_candidates(gridded, enough))
+    candidates = filed.select(*_CELL, F.col("id").alias("neighbour_id"), F.struct(*_SITE).alias("other"))
     distance = great_circle_m(*map(F.col, (*_SITE, "other.latitude", "other.longitude")))
     found = (
         lookup(_searches(gridded, enough, reach_m), candidates, _CELL, "inner")

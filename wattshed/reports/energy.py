@@ -23,12 +23,14 @@ def location_daily_energy(spark: SparkSession, source: Source) -> DataFrame:
     feeds = open_feeds(spark, source)
     sessions = clean_sessions(feeds.changed(catalog.SESSIONS, FIRST_CUTOFF))
     sites = views.located_sockets(feeds).selectExpr("evse_id AS socket_id", "location_id")
-    days = lookup(session_daily(sessions, clean_readings(feeds.records(catalog.READINGS))), sites, "socket_id", "inner")
-    totals = days.groupBy("location_id", "id_day").agg(
+    days = session_daily(sessions, clean_readings(feeds.records(catalog.READINGS)))
+    per_socket = days.groupBy("socket_id", "id_day").agg(
         F.count("*").alias("session_count"),
         total("total_duration_min").alias("duration_min"),
         total("total_energy_kwh").alias("energy_kwh"),
     )
+    sums = (F.sum(name).alias(name) for name in ("session_count", "duration_min", "energy_kwh"))
+    totals = lookup(per_socket, sites, "socket_id", "inner").groupBy("location_id", "id_day").agg(*sums)
     week = Window.partitionBy("location_id").orderBy(F.unix_date("id_day")).rangeBetween(-6, 0)
     return totals.withColumn("energy_kwh_7d", F.sum("energy_kwh").over(week))
 
