@@ -20,8 +20,6 @@ STATEMENTS = {
 # Columns that a statement leaves out, because they depend on how a stream was cut.
 OPEN_COLUMNS = {"stream_sessions_upsert": ["id"]}
 
-thorough = pytest.mark.thorough
-
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
@@ -32,18 +30,17 @@ def comparisons(spark, request):
 
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     folders = {case["data"]: request.getfixturevalue(f"{case['data']}_folder") for case in cases}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["data"], case["name"]): pool.submit(compare, case["name"], folders[case["data"]]) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["odd", *(pytest.param(data, marks=thorough) for data in ("sample", "empty"))])
+@pytest.mark.parametrize("data", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(comparisons, name, data):
     comparisons[data, name].result()
 
 
-@thorough
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_query_without_a_statement_copes_with_no_rows(spark, empty_folder, name):
     rows = QUERIES[name](spark, empty_folder).collect()
