@@ -13,6 +13,7 @@ its other members need not travel and the work stays in proportion to the group,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import ROW_KEY, doc_id, keep_only, text_hash, whole_text
@@ -37,9 +38,10 @@ TRIE_TOKENS = 100_000
 # What a set costs a task beside its tokens, counted in tokens.
 _SET_COST = 250
 _SCREENING_MARGIN = Fraction(3, 2)
+_SIZES_FIT = "reach >= least_size AND size <= most_reach"
 
 
-def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False) -> DataFrame:
     """Connect documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words is one
@@ -47,7 +49,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
 
     Returns a row for each input row, also a repeated one or one without an id: `ROW_KEY`, ``n_shingles``,
     ``component_id``, the lowest id that links lead to (null if none has one), and ``kept``, which is true
-    for one row of each group, with that id.
+    for one row of each group, with that id. `count_links` adds ``n_links``, the number of other rows that a
+    row links with. That takes every visit, so its work grows with the pairs of different near copies.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
@@ -61,17 +64,24 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
     rows = materialize(described.withColumn("row", F.monotonically_increasing_id()), "shingles")
 
     suspects = rows.where(F.col("digest").isNotNull())
-    sets = materialize_for_join(suspects.groupBy("digest").agg(F.min("row").alias("set_id")), "sets", 16)
-    distinct = suspects.join(sets.select("set_id"), F.col("row") == F.col("set_id"))
-    labels = _connect(_in_global_order(distinct, least), least)
-    labelled = lookup(lookup(suspects, sets, "digest", "inner"), labels, "set_id").select(
-        *ROW_KEY, "n_shingles", "row", F.coalesce("label", "set_id").alias("label")
-    )
+    sets = suspects.groupBy("digest").agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
+    sets = materialize_for_join(sets, "sets", 16)
+    ordered = _in_global_order(suspects.join(sets.select("set_id"), F.col("row") == F.col("set_id")), least)
+    stored = ordered.join(_homes(ordered), "set_id")
+    members = lookup(lookup(suspects.drop("shingles"), sets, "digest", "inner"), _connect(stored, least), "set_id")
+    if count_links:
+        members = lookup(members, _count_similar(stored.join(sets.drop("digest"), "set_id"), least), "set_id")
+    members = members.withColumn("label", F.coalesce("label", "set_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    grouped = lookup(labelled, labelled.groupBy("label").agg(first), "label", "inner").selectExpr(
-        *ROW_KEY, "n_shingles", "first.doc_id AS component_id", "first.row = row AS kept"
+    grouped = lookup(members, members.groupBy("label").agg(first), "label", "inner").selectExpr(
+        *ROW_KEY,
+        "n_shingles",
+        "first.doc_id AS component_id",
+        "first.row = row AS kept",
+        *(["coalesce(similar, copies) - 1 AS n_links"] if count_links else []),
     )
-    return grouped.union(rows.where(F.col("digest").isNull()).select(*ROW_KEY, "n_shingles", "doc_id", F.lit(True)))
+    on_its_own = {"component_id": F.col("doc_id"), "kept": F.lit(True), "n_links": F.lit(0)}
+    return grouped.union(rows.where(F.col("digest").isNull()).withColumns(on_its_own).select(grouped.columns))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -165,8 +175,7 @@ def _in_global_order(sets: DataFrame, least: Fraction) -> DataFrame:
 
 def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each ``set_id`` with a ``label`` that it shares with exactly the sets it is connected to."""
-    homes = _homes(sets)
-    stored = sets.join(homes, "set_id").withColumn("label", F.col("set_id"))
+    stored = sets.withColumn("label", F.col("set_id"))
     at_home = stored.select("trie", F.lit(0).alias("shard"), F.lit(False).alias("visitor"), "label", "size", "tokens")
     stored = _relabel(stored, _join_tries(at_home, least))
     for choose_visits in (_scouting_visits, _remaining_visits):
@@ -178,6 +187,22 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     return materialize_for_join(stored.select("set_id", "label"), "labels")
 
 
+def _count_similar(stored: DataFrame, least: Fraction) -> DataFrame:
+    """For each ``set_id``, how many rows have a ``similar`` set, its own included."""
+
+    def count(group):
+        copies, similar = group["copies"].to_numpy(), np.zeros(len(group), np.int64)
+        for member, found in _similar_rows(group, least):
+            similar[found] += copies[member]
+        return pa.table({"set_id": group["set_id"], "similar": similar}).filter(group["visitor"])
+
+    postings = stored.select("set_id", "trie", "size", "cost", F.inline("prefix"))
+    calls = lookup(postings, _hosts(postings), "token", "inner").where(_SIZES_FIT)
+    visits = materialize(calls.select("set_id", "cost", "host").distinct(), "visits")
+    counts = _meetings(stored, visits).groupBy("trie", "shard").applyInArrow(count, "set_id BIGINT, similar BIGINT")
+    return materialize_for_join(counts.groupBy("set_id").agg(F.sum("similar").alias("similar")), "link-counts")
+
+
 def _relabel(sets: DataFrame, merges: DataFrame) -> DataFrame:
     changes = materialize_for_join(merges.toDF("label", "merged"), "merges")
     return lookup(sets, changes, "label").withColumn("label", F.coalesce("merged", "label")).drop("merged")
@@ -200,7 +225,10 @@ def _outsiders(postings: DataFrame) -> DataFrame:
     the others.
     """
     by_label = postings.groupBy("token", "label").agg(
-        F.count("*").alias("count"), F.min("trie").alias("trie"), F.min("size").alias("size"), F.max("reach").alias("reach")
+        F.count("*").alias("count"),
+        F.min("trie").alias("trie"),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
     )
     disputed = by_label.groupBy("token").agg(
         F.max(F.struct("count", "label", "trie")).alias("main"),
@@ -210,7 +238,7 @@ def _outsiders(postings: DataFrame) -> DataFrame:
     )
     return (
         lookup(postings, disputed.where("labels > 1"), "token", "inner")
-        .where("label != main.label AND reach >= least_size AND size <= most_reach")
+        .where(f"label != main.label AND {_SIZES_FIT}")
         .select(*postings.columns, F.col("main.trie").alias("main_trie"))
     )
 
@@ -222,59 +250,63 @@ def _scouting_visits(postings: DataFrame) -> DataFrame:
     return away.groupBy("token", "label", F.col("main_trie").alias("host")).agg(scout).select("scout.*", "host")
 
 
+def _hosts(postings: DataFrame, *further: Column) -> DataFrame:
+    """Each token with each trie that holds it, as ``host``, and the sizes that could link with its holders there."""
+    bounds = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    return postings.groupBy("token", F.col("trie").alias("host")).agg(*bounds, *further)
+
+
 def _remaining_visits(postings: DataFrame) -> DataFrame:
     """Every outsider calls on every other trie in which a set with another label holds the token."""
-    hosts = postings.groupBy("token", F.col("trie").alias("host")).agg(
-        F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-    )
-    return lookup(_outsiders(postings), hosts, "token", "inner").where(
-        "trie != host AND NOT label <=> only_label AND reach >= least_size AND size <= most_reach"
-    )
+    hosts = _hosts(postings, F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"))
+    calls = lookup(_outsiders(postings), hosts, "token", "inner")
+    return calls.where(f"trie != host AND NOT label <=> only_label AND {_SIZES_FIT}")
 
 
 def _meetings(stored: DataFrame, visits: DataFrame) -> DataFrame:
     """The visitors of each trie in shards of bounded size, with a copy of the trie's sets for each."""
     loads = visits.groupBy("host").agg(F.ceil(F.sum("cost") / TRIE_TOKENS).alias("shards"))
     loads = materialize_for_join(loads, "shards")
-    visitors = lookup(lookup(visits, loads, "host", "inner"), stored.drop("cost"), "set_id", "inner").selectExpr(
-        "host AS trie", "pmod(xxhash64(set_id), shards) AS shard", "true AS visitor", "label", "size", "tokens"
-    )
-    hosts = stored.join(loads, F.col("trie") == F.col("host")).selectExpr(
-        "trie", "explode(sequence(0, shards - 1)) AS shard", "false AS visitor", "label", "size", "tokens"
+    sets = stored.drop("prefix", "cost")
+    visitors = lookup(lookup(visits, loads, "host", "inner"), sets, "set_id", "inner").withColumn("trie", F.col("host"))
+    hosts = sets.join(loads, F.col("trie") == F.col("host"))
+    return visitors.selectExpr(*sets.columns, "pmod(xxhash64(set_id), shards) AS shard", "true AS visitor").union(
+        hosts.selectExpr(*sets.columns, "explode(sequence(0, shards - 1)) AS shard", "false AS visitor")
     )
-    return visitors.unionByName(hosts)
 
 
 def _field(lists: pa.ListArray, name: str) -> Ragged:
     return Ragged(lists.flatten().field(name).to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
 
 
+def _similar_rows(group: pa.Table, least: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stored set of a trie with the visitors that are similar to it, or the stored sets if none visit."""
+    lists = group["tokens"].combine_chunks()
+    tokens, weights, holders = (_field(lists, name) for name in ("token", "weight", "holders"))
+    sets = list(map(OrderedSet, tokens.lists(), weights.lists(), group["size"].to_pylist()))
+    visiting = group["visitor"].to_numpy()
+    members = np.flatnonzero(~visiting)
+    probes = np.flatnonzero(visiting) if visiting.any() else members
+    is_stored = np.repeat(~visiting, tokens.sizes)
+    stored, places = np.unique(tokens.values[is_stored], return_index=True)
+    order = stored[np.argsort(holders.values[is_stored][places], kind="stable")]
+    trie = SetTrie([sets[member] for member in members], order)
+    for member, found in trie.matches([sets[probe] for probe in probes], least):
+        yield members[member], probes[found]
+
+
 def _join_tries(rows: DataFrame, least: Fraction) -> DataFrame:
-    """Join each trie with its visitors, or with its own sets if it has none.
+    """Each ``label`` that a trie links to a lower one, with the lowest that its task can reach.
 
-    Returns each ``label`` that was linked to a lower one, with the lowest that the task can reach.
     That connects what all the similar pairs would, with at most one row per set.
     """
 
     def join(group):
-        lists = group["tokens"].combine_chunks()
-        tokens, weights, holders = (_field(lists, name) for name in ("token", "weight", "holders"))
-        sets = list(map(OrderedSet, tokens.lists(), weights.lists(), group["size"].to_pylist()))
-        visiting = group["visitor"].to_numpy()
-        members = np.flatnonzero(~visiting)
-        probes = np.flatnonzero(visiting) if visiting.any() else members
-        is_stored = np.repeat(~visiting, tokens.sizes)
-        stored, places = np.unique(tokens.values[is_stored], return_index=True)
-        order = stored[np.argsort(holders.values[is_stored][places], kind="stable")]
-        trie = SetTrie([sets[member] for member in members], order)
-
         labels, label_of = np.unique(group["label"].to_numpy(), return_inverse=True)
         lowest = np.arange(len(labels))
-        for member, found in trie.matches([sets[probe] for probe in probes], least):
+        for member, found in _similar_rows(group, least):
             linked = np.zeros(len(labels), bool)
-            linked[lowest[label_of[probes[found]]]] = linked[lowest[label_of[members[member]]]] = True
+            linked[lowest[label_of[found]]] = linked[lowest[label_of[member]]] = True
             lowest[linked[lowest]] = linked.argmax()
         moved = labels[lowest] != labels
         return pa.table({"label": labels[moved], "merged": labels[lowest][moved]})
