@@ -84,8 +84,8 @@ class DigestIndex:
         the number of rows with that text in this batch.
         """
         batch = batch or uuid.uuid4().hex
-        rows = docs.select(doc_id(), text_hash(), text_digest().alias("digest"), F.monotonically_increasing_id().alias("row"))
-        rows = materialize(rows, "digests")
+        rows = docs.select(doc_id(), text_hash(), text_digest().alias("digest"))
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
         )

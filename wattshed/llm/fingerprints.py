@@ -64,15 +64,16 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 
     counts = map_batches(docs.select(whole_text()), count, "term BIGINT, holders BIGINT")
     idf = counts.groupBy("term").agg(F.ln(docs.count() / F.sum("holders")).alias("idf"))
-    terms, size = materialize_measuring(idf.where(F.col("idf").between(*idf_band)).select("term"), "lexicon", F.count("*"))
+    in_band = idf.where(F.col("idf").between(*idf_band)).select("term")
+    terms, size = materialize_measuring(in_band, "lexicon", F.count("*"))
     if size > MOST_BROADCAST_TERMS:
         return Lexicon(terms)
     return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(np.sort(terms.toArrow()["term"].to_numpy())))
 
 
 def _hash_lists(terms: np.ndarray, bounds: np.ndarray) -> list[str]:
-    content = terms.astype("<i8").tobytes()
-    return [xxh3_64_hexdigest(content[start:end]) if start < end else "" for start, end in pairwise((8 * bounds).tolist())]
+    content, spans = terms.astype("<i8").tobytes(), pairwise((8 * bounds).tolist())
+    return [xxh3_64_hexdigest(content[start:end]) if start < end else "" for start, end in spans]
 
 
 def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:

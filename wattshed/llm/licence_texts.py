@@ -80,6 +80,12 @@ FULL_TEXTS = {
 
 # The conditions that Creative Commons licences combine.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+
+
+def _creative_commons(terms: str) -> str:
+    return f"Creative Commons {' '.join(map(_CONDITIONS.get, terms.split('-')))} 4.0 International License"
+
 
 # What licences are called in titles and notices.
 NAMES = {
@@ -96,10 +102,7 @@ NAMES = {
     "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "LGPLv3"),
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
-    **{
-        f"CC-{terms}-4.0": (f"Creative Commons {' '.join(map(_CONDITIONS.get, terms.split('-')))} 4.0 International License",)
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-    },
+    **{f"CC-{terms}-4.0": (_creative_commons(terms),) for terms in _COMBINATIONS},
 }
 
 # How a notice of one sentence begins.

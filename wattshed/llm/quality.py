@@ -50,7 +50,7 @@ _SMOOTHING = 30
 def _character_kinds() -> np.ndarray:
     by_category = {"L": _LETTER, "M": _LETTER, "N": _DIGIT, "Z": _SPACE}
     categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    kinds = np.fromiter((_UPPER if name == "Lu" else by_category.get(name[0], _SYMBOL) for name in categories), np.uint8)
+    kinds = np.array([_UPPER if name == "Lu" else by_category.get(name[0], _SYMBOL) for name in categories], np.uint8)
     for characters, kind in ((_PAUSES, _PAUSE), ("\t\v\f\r", _SPACE), ("\n", _NEWLINE)):
         kinds[list(map(ord, characters))] = kind
     return kinds

@@ -77,7 +77,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     kinds = [rule.kind for rule in GENERIC_RULES]
     return scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(

@@ -63,6 +63,7 @@ FORMAT_RULES = (
 
 RULES = GENERIC_RULES + FORMAT_RULES
 
+_SPAN_FIELDS = ("kind", "start", "end")
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
@@ -73,7 +74,10 @@ def _running_sums(numbers: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - stride), F.lit(0)))
 
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier))
+    def add_up(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier)
+
+    return let(numbers, add_up)
 
 
 def _rule_spans(text: Column, rule: Rule, order: int) -> Column:
@@ -132,7 +136,7 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         spans = _rule_spans(whole_text("row.text"), rule, order)
         found.append(F.when(F.col(name).bitwiseAND(F.col("bit")) != 0, spans) if name in indexed else spans)
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    secrets = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    secrets = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
     return rows.select("row", secrets.alias("secrets"))
 
 
@@ -151,7 +155,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         part = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["length"])
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.array_join(F.transform(clear, lambda gap: cut(wide, gap)), mask))
+    parts = let(F.encode(text, "UTF-32"), lambda wide: F.transform(clear, lambda gap: cut(wide, gap)))
+    return F.array_join(parts, mask)
 
 
 def redact_secrets(

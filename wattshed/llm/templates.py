@@ -203,7 +203,8 @@ class ChatTemplate:
         if first == 0:
             self._opening(state)
         for index, (role, content) in enumerate(turns, first):
-            loop = {"index0": index, "index": index + 1, "first": index == 0, "last": index + 1 == total, "length": total}
+            loop = {"index0": index, "index": index + 1, "length": total}
+            loop |= {"first": index == 0, "last": index + 1 == total}
             state.names = {"loop": loop, self._variable: {"role": role, "content": content}}
             self._turn(state)
         if first + len(turns) == total:

@@ -112,7 +112,8 @@ def _alternatives(texts: list[str]) -> str:
 def block_and_bit() -> tuple[Column, Column]:
     """Where a document stands in a posting: 64 consecutive ids share a block. A null id stands with 0."""
     number = F.coalesce(doc_id(), F.lit(0))
-    return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    place = number.bitwiseAND(63).cast("int")
+    return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
 def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
