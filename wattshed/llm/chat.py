@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattshed.llm.corpus import whole_text
 from wattshed.llm.templates import ChatTemplate, unescape
 from wattshed.llm.workers import map_rows
+from wattshed.session import materialize_for_join
 
 TURNS_PER_PART = 256
 CHARS_PER_PART = 1 << 20
@@ -81,17 +82,15 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> Data
     null role or text is empty, and rows without an id are one conversation. Other columns are ignored.
 
     Returns ``conv_id``, ``first_turn``, ``n_turns``, ``total_turns``, ``text`` and ``loss_spans``, which
-    count code points of that text. A conversation is one row unless its turn numbers cross a multiple of
-    `TURNS_PER_PART` or it exceeds `CHARS_PER_PART`; then its text is that of its rows by ``first_turn``.
+    count code points of that text. A conversation is one row unless it exceeds `TURNS_PER_PART` or
+    `CHARS_PER_PART`; then its text is that of its rows in the order of ``first_turn``.
     """
     template = template or instruct_template()
-    rows = turns.select(
-        F.col("conv_id").cast("bigint").alias("conv_id"),
-        F.floor(F.col("turn") / TURNS_PER_PART).alias("part"),
-        whole_text("role"),
-        whole_text(),
-        "turn",
-    )
+    rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", whole_text("role"), whole_text())
+    long = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > TURNS_PER_PART)
+    long = materialize_for_join(long, "long-conversations")
+    part = F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / TURNS_PER_PART)).alias("part")
+    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(*rows.columns, part)
     conversation = Window.partitionBy("conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("part")))
     headers = (
