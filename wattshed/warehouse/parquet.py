@@ -139,7 +139,7 @@ class ParquetTable:
             version = replace(version, last_id=self.read().agg(F.max("id")).first()[0] or 0)
         with cached(conform_schema(batch.drop("id"), version.columns)) as rows:
             check_batch(rows, spec.keys, rule)
-            touched, new_cuts, size = self._survey(version, rows)
+            touched, new_cuts, size = self._measure(version, rows)
             if rule.newest_by and len(touched) > 1:
                 touched = self._ranges_of(version, effective_rows(self._read(version, touched), rows, spec.keys, rule))
                 rows = rows.where(range_index(self._id(), version.cuts).isin(touched))
@@ -152,7 +152,7 @@ class ParquetTable:
     def replace(self, owners: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the `owners` by `rows`, which may be fewer or more. No ids are given."""
         version = self._newest()
-        touched, new_cuts, _ = self._survey(version, owners)
+        touched, new_cuts, _ = self._measure(version, owners)
         others = self._read(version, touched).join(owners, self.spec.bucket_by, "left_anti")
         merged = others.unionByName(conform_schema(rows, version.columns), allowMissingColumns=True)
         self._write(version, merged, touched, new_cuts)
@@ -161,7 +161,7 @@ class ParquetTable:
         """Replace the whole contents by `rows`, in ranges that are cut anew. No ids are given."""
         version = replace(self._newest(), cuts=[], paths=[None])
         rows = self._read(version, []).unionByName(conform_schema(rows, version.columns), allowMissingColumns=True)
-        self._write(version, rows, [0], self._survey(version, rows)[1] if self.spec.bucket_by else [])
+        self._write(version, rows, [0], self._measure(version, rows)[1] if self.spec.bucket_by else [])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced ranges and failed writes. They can be removed while no job uses the table."""
@@ -178,7 +178,7 @@ class ParquetTable:
     def _ranges_of(self, version: _Version, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(range_index(self._id(), version.cuts))).first()[0]
 
-    def _survey(self, version: _Version, rows: DataFrame) -> tuple[list[int], list[int], int]:
+    def _measure(self, version: _Version, rows: DataFrame) -> tuple[list[int], list[int], int]:
         """In one pass: the ranges that rows fall into, ids at which to cut further, and the number of rows.
 
         Cutting at one id in so many, picked by its hash, bounds the ranges however the ids are spread.
