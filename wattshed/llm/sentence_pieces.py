@@ -6,7 +6,6 @@ are chosen by `StreamingViterbi`, and are the ones that the library would choose
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -20,20 +19,14 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from wattshed.llm.corpus import whole_text
+from wattshed.llm.lockstep import Lockstep
 from wattshed.llm.viterbi import Memo, StreamingViterbi
-from wattshed.llm.words import Ragged, bounds_of
+from wattshed.llm.words import Ragged, bounds_of, raw_bytes
 from wattshed.llm.workers import batched_column
 
 SPACE = "▁"
 
 _Piece = ModelProto.SentencePiece
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
-
-# Words are taken from about this many characters at a time, and remembered only if they are short.
-_STRETCH = 1 << 16
-_SHORT_WORD = 48
-_REMEMBERED_WORDS = 690_000
 
 
 class Codec:
@@ -50,13 +43,14 @@ class Codec:
         self.viterbi = StreamingViterbi(scores, by_merging=kind == TrainerSpec.BPE)
         self._normalize = SentencePieceProcessor(model_proto=content).normalize
         self._adds_space = model.normalizer_spec.add_dummy_prefix
-        self._spans_words = any(map(_WORD_START.search, scores))
+        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
         self._unknown = next(number for number, piece in enumerate(pieces) if piece.type == _Piece.UNKNOWN)
 
         packed = {piece.piece: number.to_bytes(4, "little") for number, piece in enumerate(pieces)}
         by_bytes, unknown = model.trainer_spec.byte_fallback, packed[pieces[self._unknown].piece]
 
-        def pack(piece: str) -> bytes:
+        def pack(wide: bytes) -> bytes:
+            piece = wide.decode("utf-32-le")
             if piece in scores:
                 return packed[piece]
             return b"".join(packed[f"<0x{byte:02X}>"] for byte in piece.encode()) if by_bytes else unknown
@@ -68,32 +62,25 @@ class Codec:
             return written.get(piece.type, "").encode()
 
         self._piece_ids = Memo(pack, 2 * len(pieces) + 10_000)
-        self._word_ids = Memo(self._segment, _REMEMBERED_WORDS)
+        self._lockstep = Lockstep(self.viterbi)
         self._surfaces = pa.array(map(surface, pieces), pa.binary())
 
-    def _segment(self, characters: str) -> bytes:
-        return b"".join(map(self._piece_ids.__getitem__, self.viterbi.segment(characters)))
-
-    def _packed_ids(self, text: str) -> bytes:
-        """If no piece reaches across the start of a word, all paths converge there, and words can be remembered."""
-        text = self._normalize(text)
-        if self._spans_words:
-            return self._segment(text)
-        ids, start = bytearray(), 0
-        while start < len(text):
-            following = _WORD_START.search(text, start + _STRETCH)
-            end = following.start() if following else len(text)
-            words = _WORD.findall(text, start, end)
-            if max(map(len, words)) <= _SHORT_WORD:
-                ids += b"".join(map(self._word_ids.__getitem__, words))
-            else:
-                ids += b"".join(self._segment(word) if len(word) > _SHORT_WORD else self._word_ids[word] for word in words)
-            start = end
-        return ids
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = list(map(self._packed_ids, texts.to_pylist()))
-        ids = Ragged(np.frombuffer(b"".join(packed), "<i4"), bounds_of([len(each) // 4 for each in packed]))
+        normal = list(map(self._normalize, texts.to_pylist()))
+        text, bounds = "".join(normal), bounds_of(list(map(len, normal)))
+        codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
+        # If no piece reaches across the start of a word, all paths converge there.
+        is_bound = np.zeros(len(codes) + 1, bool)
+        if not self._spans_words:
+            is_bound[1:-1] = (codes[1:] == ord(SPACE)) & (codes[:-1] != ord(SPACE))
+        is_bound[bounds] = True
+        starts = self._lockstep.piece_starts(text, codes, np.flatnonzero(is_bound))
+
+        buffers = [None, pa.py_buffer(4 * np.append(starts, len(codes))), pa.py_buffer(codes)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        distinct = pa.array([self._piece_ids[piece] for piece in pieces.dictionary.to_pylist()], pa.binary())
+        packed = raw_bytes(distinct.take(pieces.indices))
+        ids = Ragged(packed.values.view("<i4"), packed.bounds[np.searchsorted(starts, bounds)] // 4)
         # A run of unknown characters is one id.
         runs_on = np.zeros(len(ids.values) + 1, bool)
         runs_on[1:-1] = (ids.values[1:] == self._unknown) & (ids.values[:-1] == self._unknown)

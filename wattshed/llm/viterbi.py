@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import inf
+from sys import intern
 
 # How much worse than the rarest piece a character without one scores, as in SentencePiece.
 _UNKNOWN_PENALTY = 10.0
@@ -32,71 +33,102 @@ class Memo(dict):
 
 class StreamingViterbi:
     def __init__(self, scores: Mapping[str, float], by_merging: bool):
-        self._scores, self._by_merging = scores, by_merging
+        self._scores, self.by_merging = scores, by_merging
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
-        self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         self.longest = max(map(len, scores))
-        self._endings = Memo(self._find_endings, 100_000)
-        self._steps = Memo(self._score_step, 400_000)
+        self.unfinished = {piece[:end] for piece in scores for end in range(len(piece))}
+        self.endings = Memo(self._find_endings, 100_000)
+        self.steps = Memo(self._score_step, 340_000)
+        self.settled = Memo(self._settle, 690_000)
+        self.finished = Memo(lambda text: _Paths(self, text).finish(), 170_000)
 
     def _find_endings(self, recent: str) -> tuple[str, list[tuple[str, int]]]:
-        """The longest end of the recent characters that begins a piece, and the pieces that end with them."""
-        while len(recent) > 1 and recent not in self._beginnings:
-            recent = recent[1:]
-        ends = (recent[start:] for start in range(len(recent)))
-        return recent, [(end, len(end)) for end in ends if end in self._scores or len(end) == 1]
+        """The longest end of the recent characters that may yet become a piece, and the ends that are one."""
+        ends = [recent[start:] for start in range(len(recent) + 1)]
+        pieces = [(intern(end), len(end)) for end in ends if end in self._scores or len(end) == 1]
+        return next(end for end in ends if end in self.unfinished), pieces
 
     def _score_step(self, neighbours: tuple[str, str]) -> float:
-        if not self._by_merging:
+        if not self.by_merging:
             return self._scores.get(neighbours[1], self._unknown_score)
         parts = list("".join(neighbours))
-        while (best := max(merits := [self._scores.get(a + b, -inf) for a, b in pairwise(parts)], default=-inf)) > -inf:
-            place = merits.index(best)
+        while len(parts) > 1:
+            merits = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
+            place = merits.index(max(merits))
+            if merits[place] == -inf:
+                break
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return 0.0 if parts == [piece for piece in neighbours if piece] else -inf
 
+    def _settle(self, text: str) -> tuple[tuple[str, ...], str]:
+        committed = _Paths(self, text).commit()
+        return committed, intern(text[sum(map(len, committed)) :])
+
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each as soon as no further character can change it.
 
-        Scores are kept for the last `longest` boundaries only. The last piece of the best path to each
-        boundary serves as its backpointer, and those are kept since the last commit.
+        Nothing before a commit matters afterwards. What a character commits therefore depends only on the
+        few that are still undecided, and is worked out once for each such text.
         """
-        endings, steps, longest = self._endings, self._steps, self.longest
-        ceiling = 0.0 if self._by_merging else inf
-        window, last_pieces, recent, due = deque([0.0], longest), [""], "", longest
+        characters, settled, undecided, longest = iter(characters), self.settled, "", self.longest
+        for character in characters:
+            committed, undecided = settled[undecided + character]
+            if committed:
+                yield from committed
+            elif len(undecided) > 2 * longest:
+                paths = _Paths(self, undecided)
+                for more in batched(characters, longest):
+                    paths.extend(more)
+                    yield from paths.commit()
+                yield from paths.finish()
+                return
+        yield from self.finished[undecided]
+
+
+class _Paths:
+    """The best path to each boundary since the last commit.
+
+    A path's last piece serves as its backpointer. Scores are kept only in a window as long as the longest piece.
+    """
+
+    def __init__(self, model: StreamingViterbi, characters: Iterable[str]):
+        self._model, self._recent = model, ""
+        self._window, self._last_pieces = deque([0.0], model.longest), [""]
+        self.extend(characters)
+
+    def extend(self, characters: Iterable[str]) -> None:
+        model, window, last_pieces = self._model, self._window, self._last_pieces
         for character in characters:
-            recent, candidates = endings[recent + character]
+            self._recent, candidates = model.endings[self._recent + character]
             best = -inf
             for piece, length in candidates:
-                score = window[-length] + steps[last_pieces[-length], piece]
+                score = window[-length] + model.steps[last_pieces[-length], piece]
                 if score > best:
                     best, winner = score, piece
-                    if score == ceiling:
+                    if model.by_merging:
                         break
             window.append(best)
             last_pieces.append(winner)
-            due -= 1
-            if not due:
-                boundary = _convergence(last_pieces, len(recent))
-                yield from _path(last_pieces, boundary)
-                del last_pieces[:boundary]
-                due = longest
-        yield from _path(last_pieces, len(last_pieces) - 1)
-
-
-def _convergence(last_pieces: list[str], open_length: int) -> int:
-    """The last boundary on all surviving paths: those to the boundaries where an unfinished piece may start."""
-    surviving = set(range(max(0, len(last_pieces) - 1 - open_length), len(last_pieces)))
-    while len(surviving) > 1:
-        latest = max(surviving)
-        surviving.remove(latest)
-        surviving.add(latest - len(last_pieces[latest]))
-    return surviving.pop()
-
-
-def _path(last_pieces: list[str], boundary: int) -> list[str]:
-    path = []
-    while boundary:
-        path.append(piece := last_pieces[boundary])
-        boundary -= len(piece)
-    return path[::-1]
+
+    def commit(self) -> tuple[str, ...]:
+        """Give up the pieces on which all surviving paths agree: those to where a piece may still start."""
+        recent, first = self._recent, len(self._last_pieces) - 1 - len(self._recent)
+        surviving = {first + start for start in range(len(recent) + 1) if recent[start:] in self._model.unfinished}
+        while len(surviving) > 1:
+            latest = max(surviving)
+            surviving.remove(latest)
+            surviving.add(latest - len(self._last_pieces[latest]))
+        (boundary,) = surviving
+        committed = self._path_to(boundary)
+        del self._last_pieces[:boundary]
+        return committed
+
+    def finish(self) -> tuple[str, ...]:
+        return self._path_to(len(self._last_pieces) - 1)
+
+    def _path_to(self, boundary: int) -> tuple[str, ...]:
+        path = []
+        while boundary:
+            path.append(piece := self._last_pieces[boundary])
+            boundary -= len(piece)
+        return tuple(reversed(path))
