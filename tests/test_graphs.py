@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,10 @@ def test_connected_components(spark, seed):
         groups.update(dict.fromkeys(united, united))
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
     assert rows_of(connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))) == expected
+
+
+def test_only_the_last_pass_stays_in_scratch_space(spark):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("components-*"))
+    assert connected_components(spark.range(9).selectExpr("id AS a", "id + 1 AS b")).count() == 9
+    assert len(set(scratch.glob("components-*")) - before) == 1

@@ -134,3 +134,10 @@ def test_label_bursts(spark, moments):
         expected.append((key, at, expected[-1][2] if continues else at))
     frame = spark.createDataFrame(moments, "key INT, at BIGINT")
     assert rows_of(label_bursts(frame, "key", "at", 10 * MINUTE)) == expected
+
+
+def test_an_end_in_the_year_9999_gives_every_day(spark):
+    endless = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-01 10:00:00' AS a, TIMESTAMP_NTZ '9999-12-30 10:00:00' AS b")
+    days = (datetime(9999, 12, 30) - datetime(2024, 3, 1)).days + 1
+    totals = split_by_day(endless, "a", "b").selectExpr("count(*)", "sum(day_no)")
+    assert rows_of(totals) == [(days, days * (days + 1) // 2)]

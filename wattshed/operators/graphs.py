@@ -1,7 +1,7 @@
 """Following links of any length, in a number of passes that grows only with its logarithm.
 
-Every pass is written to scratch space. That keeps plans short and lets a job survive the loss of
-executors. Whether another pass is needed is measured during the same write.
+Every pass replaces the one before in scratch space. That keeps plans short and lets a job survive the
+loss of executors. Whether another pass is needed is measured during the same write.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.operators.lookups import lookup
-from wattshed.session import materialize, materialize_measuring
+from wattshed.session import Passes
 
 # Each pass makes pointers this many times as long. More joins per pass mean fewer writes.
 _GROWTH = 8
@@ -22,11 +22,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     `links` holds each node once; a root is a parent without a link of its own. Root and depth are
     null for nodes that lead into a loop.
     """
-    unresolved = F.count_if(~F.col("done"))
+    passes, unresolved = Passes("roots"), F.count_if(~F.col("done"))
     start = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
     )
-    pointers, pending = materialize_measuring(start, "roots", unresolved)
+    pointers, pending = passes.store(start, unresolved)
     pending_before = None
     # A pass resolves at least the open node nearest to a root, so without progress only loops are left.
     while pending not in (0, pending_before):
@@ -40,7 +40,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "coalesce(above.done, true) AS done",
             )
         pending_before = pending
-        pointers, pending = materialize_measuring(pointers.where("done").unionByName(moving), "roots", unresolved)
+        pointers, pending = passes.store(pointers.where("done").unionByName(moving), unresolved)
     return pointers.select("node", *(F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "depth")))
 
 
@@ -53,9 +53,10 @@ def walk(nodes: DataFrame) -> DataFrame:
     start = nodes.select(
         "node", F.col("successor").alias("ahead"), F.when(F.col("is_start"), 0).cast("bigint").alias("step")
     )
-    state = materialize(start, "walk")
+    passes = Passes("walk")
+    state, farthest = passes.store(start, F.max("step"))
     # All nodes fewer than `span` links from a start have their step, and `ahead` is `span` links on.
-    span, farthest = 1, 0
+    span = 1
     while farthest == span - 1:
         hops = state.withColumnRenamed("ahead", "hop1")
         for hop in range(1, _GROWTH):
@@ -70,7 +71,7 @@ def walk(nodes: DataFrame) -> DataFrame:
                 F.min(F.col("step") + F.col("hop").cast("bigint") * span).alias("step"),
             )
         )
-        state, farthest = materialize_measuring(extended, "walk", F.max("step"))
+        state, farthest = passes.store(extended, F.max("step"))
         span *= _GROWTH
     return state.where(F.col("step").isNotNull()).select("node", "step")
 
@@ -89,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    edges, moved = materialize_measuring(ordered, "components", F.count("*"))
+    passes = Passes("components")
+    edges, moved = passes.store(ordered, F.count("*"))
     while moved:
         large_star = lookup(edges, _lowest_neighbours(edges, "low"), "low").select(
             "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
@@ -101,5 +103,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | is_spare).alias("moved"),
         )
         distinct = small_star.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        edges, moved = materialize_measuring(distinct, "components", F.count_if("moved"))
+        edges, moved = passes.store(distinct, F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

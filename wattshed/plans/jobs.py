@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -12,13 +14,13 @@ from pyspark.sql import DataFrame
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.versions import duplicate_keys
 from wattshed.plans.run import Run
-from wattshed.session import cached, concurrently
+from wattshed.session import concurrently, materialize
 from wattshed.sources import catalog
 from wattshed.sources.pages import bad_pages
 from wattshed.transforms import accounts, inventory
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.transforms.downtime import clean_downtime, drop_repeated_outages
-from wattshed.transforms.meters import clean_readings
+from wattshed.transforms.meters import clean_readings, closing_readings
 from wattshed.transforms.sessions import readings_for, session_daily, session_facts
 from wattshed.warehouse import tables
 from wattshed.warehouse.takeover import take_over
@@ -35,27 +37,22 @@ def inventory_job(run: Run, with_sockets: bool = True) -> None:
     A charger is loaded if it has sockets, one per name. Those whose name is missing or taken are
     recorded, and so is every socket whose key another has too.
     """
-    charge_points = inventory.clean_chargers(run.batch(catalog.CHARGE_POINTS, tables.CHARGERS))
-    with (
-        cached(_locations(run)) as locations,
-        cached(inventory.clean_sockets(run.batch(catalog.EVSES, tables.SOCKETS))) as sockets,
-        cached(inventory.equip_chargers(charge_points, sockets)) as equipped,
-    ):
-        chargers = inventory.loadable_chargers(equipped)
+    locations, sockets, equipped = run.input(_read_inventory)
+    chargers = inventory.loadable_chargers(equipped)
 
-        def load() -> None:
-            run.load(tables.LOCATIONS, locations)
-            run.load(tables.CHARGERS, inventory.locate_chargers(chargers, locations))
-            if with_sockets:
-                run.load(tables.SOCKETS, inventory.loadable_sockets(sockets, chargers))
+    def load() -> None:
+        run.load(tables.LOCATIONS, locations)
+        run.load(tables.CHARGERS, inventory.locate_chargers(chargers, locations))
+        if with_sockets:
+            loaded = run.written_since(tables.CHARGERS, run.number)
+            run.load(tables.SOCKETS, inventory.loadable_sockets(sockets, loaded))
 
-        def record() -> None:
-            run.write(tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped))
-            if with_sockets:
-                keyed = inventory.key_sockets(sockets, equipped)
-                run.write(tables.DUPLICATE_SOCKETS, duplicate_keys(keyed, ["socket_id"]))
+    def record() -> None:
+        run.write(tables.REJECTED_CHARGERS, inventory.rejected_chargers(equipped))
+        if with_sockets:
+            run.write(tables.DUPLICATE_SOCKETS, duplicate_keys(inventory.key_sockets(sockets, equipped), ["socket_id"]))
 
-        concurrently(run.spark, load, record)
+    concurrently(run.spark, load, record)
 
 
 def users_job(run: Run) -> None:
@@ -66,20 +63,18 @@ def users_job(run: Run) -> None:
 
 def authorizations_job(run: Run) -> None:
     """Incremental load of the authorizations. Needs inventory and users."""
-    load_authorizations(run, run.cutoff(tables.AUTHORIZATIONS))
+    run.load(tables.AUTHORIZATIONS, run.input(_read_authorizations))
 
 
 def sessions_job(run: Run) -> None:
     """Incremental load of the sessions and their daily rows. Needs inventory and authorizations."""
-    load_sessions(run, run.cutoff(tables.SESSIONS))
-    load_session_days(run)
+    load_with_days(run, run.input(_read_sessions))
 
 
 def backfill_job(run: Run, started_after: date) -> None:
     """Repair a period: reload the sessions started after a UTC time, whatever their update time."""
     take_over(run.warehouse)
-    load_sessions(run, started_after=started_after)
-    load_session_days(run)
+    load_with_days(run, session_batch(run, started_after=started_after))
 
 
 def downtime_job(run: Run) -> None:
@@ -88,40 +83,75 @@ def downtime_job(run: Run) -> None:
     run.load(tables.DOWNTIME, drop_repeated_outages(clean_downtime(periods)))
 
 
-# Each job with those that it needs, which stand before it.
-JOBS: dict[str, tuple[Callable[[Run], None], tuple[str, ...]]] = {
-    "partners": (partners_job, ()),
-    "inventory": (inventory_job, ("partners",)),
-    "users": (users_job, ()),
-    "authorizations": (authorizations_job, ("inventory", "users")),
-    "downtime": (downtime_job, ("inventory",)),
-    "sessions": (sessions_job, ("inventory", "authorizations")),
+def _read_inventory(run: Run) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The locations, the sockets and the chargers that have any, each stored for its several uses."""
+
+    def read_equipment(_: Run) -> tuple[DataFrame, DataFrame]:
+        sockets = materialize(inventory.clean_sockets(run.batch(catalog.EVSES, tables.SOCKETS)), "sockets")
+        chargers = inventory.clean_chargers(run.batch(catalog.CHARGE_POINTS, tables.CHARGERS))
+        return sockets, materialize(inventory.equip_chargers(chargers, sockets), "chargers")
+
+    locations, equipment = run.side_by_side(lambda _: materialize(_locations(run), "locations"), read_equipment)
+    return locations, *equipment
+
+
+def _read_authorizations(run: Run) -> DataFrame:
+    history = tables.AUTHORIZATIONS
+    return clean_authorizations(run.batch(catalog.AUTHORIZATIONS, history, run.cutoff(history)))
+
+
+def _read_sessions(run: Run) -> DataFrame:
+    return session_batch(run, run.cutoff(tables.SESSIONS))
+
+
+class Job(NamedTuple):
+    """A job, the earlier ones that it needs, and how its input can be read while those still run."""
+
+    load: Callable[[Run], None]
+    needs: tuple[str, ...] = ()
+    read: Callable[[Run], object] | None = None
+
+
+JOBS = {
+    "partners": Job(partners_job),
+    "inventory": Job(inventory_job, ("partners",), _read_inventory),
+    "users": Job(users_job),
+    "authorizations": Job(authorizations_job, ("inventory", "users"), _read_authorizations),
+    "downtime": Job(downtime_job, ("inventory",)),
+    "sessions": Job(sessions_job, ("inventory", "authorizations"), _read_sessions),
 }
 JOB_NAMES = tuple(JOBS)
 
 
-def run_jobs(run: Run, names: Collection[str] = JOB_NAMES) -> None:
+def run_jobs(run: Run, names: Collection[str] = JOB_NAMES, jobs: Mapping[str, Job] = JOBS) -> None:
     """Check the warehouse with `take_over`, and run each named job as soon as those it needs are done.
 
-    A failure is raised, and the jobs that need the failed one don't run.
+    The feeds of a waiting job are read into scratch space meanwhile. A failure is raised, and the jobs
+    that need the failed one don't run.
     """
-    unknown = sorted(set(names) - set(JOB_NAMES))
+    unknown = sorted(set(names) - set(jobs))
     if unknown:
-        raise ValueError(f"unknown jobs {unknown}; the jobs are {list(JOB_NAMES)}")
+        raise ValueError(f"unknown jobs {unknown}; the jobs are {list(jobs)}")
     take_over(run.warehouse)
-    started: dict[str, Future] = {}
+    inputs: dict[Callable, Future] = {}
+    outcomes: dict[str, Future] = {}
+
+    def read_ahead(job: Job) -> object:
+        rows = job.read(run)
+        return materialize(rows, "batch") if isinstance(rows, DataFrame) else rows
 
     def run_in_turn(name: str) -> None:
-        job, needs = JOBS[name]
-        for needed in needs:
-            started[needed].result()
+        for needed in jobs[name].needs:
+            outcomes[needed].result()
         if name in names:
-            job(run)
-
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        for name in JOBS:
-            started[name] = pool.submit(inheritable_thread_target(run.spark)(run_in_turn), name)
-    for outcome in started.values():
+            jobs[name].load(replace(run, read_ahead=inputs))
+
+    with ThreadPoolExecutor(2 * len(jobs)) as pool:
+        for name, job in jobs.items():
+            if name in names and job.read and any(needed in names for needed in job.needs):
+                inputs[job.read] = pool.submit(inheritable_thread_target(run.spark)(read_ahead), job)
+            outcomes[name] = pool.submit(inheritable_thread_target(run.spark)(run_in_turn), name)
+    for outcome in outcomes.values():
         outcome.result()
 
 
@@ -155,22 +185,37 @@ def load_authorizations(run: Run, updated_after: date | None = None) -> None:
     run.load(tables.AUTHORIZATIONS, clean_authorizations(versions))
 
 
+def session_batch(run: Run, updated_after: date | None = None, started_after: date | None = None) -> DataFrame:
+    """The loadable current versions that were updated, or that started, after the given UTC times."""
+    sessions = run.batch(catalog.SESSIONS, tables.SESSIONS, updated_after)
+    return session_facts(changed_since(sessions, "startedAt", started_after))
+
+
 def load_sessions(run: Run, updated_after: date | None = None, started_after: date | None = None) -> None:
-    """Load the current versions that were updated, or that started, after the given UTC times."""
-    sessions = changed_since(run.batch(catalog.SESSIONS, tables.SESSIONS, updated_after), "startedAt", started_after)
-    run.load(tables.SESSIONS, session_facts(sessions))
+    """Load a `session_batch`, without its daily rows."""
+    run.load(tables.SESSIONS, session_batch(run, updated_after, started_after))
 
 
-def load_session_days(run: Run) -> None:
-    """Split every stored session that was written since daily rows were last loaded.
+def load_with_days(run: Run, sessions: DataFrame) -> None:
+    """Load cleaned sessions, then split every stored one that was written since daily rows were last loaded.
 
-    The work list comes from the two tables and not from the feed. Sessions of a run that stopped
+    That work list comes from the two tables and not from the feed. Sessions of a run that stopped
     between its two writes are therefore picked up by the next, wherever its cutoff lies.
     """
+
+    def readings() -> DataFrame:
+        return clean_readings(run.feeds.records(catalog.READINGS), run.kwh_per_unit)
+
+    def load() -> DataFrame:
+        run.load(tables.SESSIONS, sessions)
+        return run.written_since(tables.SESSIONS, min(last_split + 1, run.number))
+
     last_split = run.greatest(tables.SESSION_DAYS, "written_by_run") or 0
-    sessions = run.written_since(tables.SESSIONS, min(last_split + 1, run.number))
-    readings = clean_readings(run.feeds.records(catalog.READINGS), run.kwh_per_unit)
     if last_split:
-        readings = readings_for(sessions, readings)
-    days = session_daily(sessions.withColumnRenamed("id", "session_serial_id"), readings, run.align)
+        unsplit = load()
+        needed = readings_for(unsplit, readings())
+    else:
+        # A first load needs all readings, so they are reduced while the sessions are written.
+        unsplit, needed = concurrently(run.spark, load, lambda: materialize(closing_readings(readings()), "closings"))
+    days = session_daily(unsplit.withColumnRenamed("id", "session_serial_id"), needed, run.align)
     run.write(tables.SESSION_DAYS, days)

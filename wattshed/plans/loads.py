@@ -69,8 +69,8 @@ def inventory_load_chargers(
 ) -> DataFrame:
     """The chargers, with socket summary, coordinates, location, partner and coded statuses."""
     run = Run.from_folder(spark, folder, warehouse, system)
-    jobs.partners_job(run)
-    jobs.inventory_job(run, with_sockets=False)
+    chargers_only = jobs.JOBS["inventory"]._replace(load=partial(jobs.inventory_job, with_sockets=False))
+    jobs.run_jobs(run, ["partners", "inventory"], {**jobs.JOBS, "inventory": chargers_only})
     return run.read_back(tables.CHARGERS, {"local": "location_source_id", "partner": "partner_source_id"}).select(
         "id",
         "charger_id",
@@ -226,8 +226,8 @@ def sessions_load_from_pages(
     endpoints = [catalog.SESSIONS.endpoint, catalog.READINGS.endpoint]
     pages = parse_once(read_pages(spark, folder).where(F.col("endpoint").isin(endpoints)))
     run = Run.from_folder(spark, folder, warehouse, system).next(Feeds.from_pages(pages))
-    run.side_by_side(jobs.load_sessions, partial(jobs.quarantine_pages, pages=pages))
-    jobs.load_session_days(run)
+    sessions = jobs.session_batch(run)
+    run.side_by_side(partial(jobs.load_with_days, sessions=sessions), partial(jobs.quarantine_pages, pages=pages))
     return run.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
@@ -40,6 +41,7 @@ class Run:
         time in microseconds.
     kwh_per_unit: the unit of the system's meter readings; 0.001 if they are in Wh.
     align: how metered energy is paired with a session's days; see `session_daily`.
+    read_ahead: inputs of later jobs that are being read already, by the function that reads each.
     """
 
     feeds: Feeds
@@ -48,6 +50,7 @@ class Run:
     number: int = field(default_factory=_next_run_number)
     kwh_per_unit: float = 1.0
     align: Alignment = "ordinal"
+    read_ahead: Mapping[Callable, Future] = field(default_factory=dict)
 
     @classmethod
     def from_folder(
@@ -65,9 +68,13 @@ class Run:
         """A later run into the same warehouse."""
         return replace(self, feeds=feeds or self.feeds, number=max(_next_run_number(), self.number + 1))
 
-    def side_by_side(self, *steps: Callable[[Run], None]) -> None:
+    def input[Rows](self, read: Callable[[Run], Rows]) -> Rows:
+        """What a function reads from this run's feeds, whether or not it was read ahead."""
+        return self.read_ahead[read].result() if read in self.read_ahead else read(self)
+
+    def side_by_side(self, *steps: Callable[[Run], object]) -> list:
         """Take independent steps at the same time, so that one can use the executors another leaves idle."""
-        concurrently(self.spark, *(partial(step, self) for step in steps))
+        return concurrently(self.spark, *(partial(step, self) for step in steps))
 
     def stored(self, table: TableSpec) -> DataFrame:
         """This source system's rows of a table."""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.files import Files
 from wattshed.functions.values import quoted
 
 RECOMMENDED_SETTINGS = {
@@ -72,13 +73,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, object]:
-    """Like `materialize`, and also compute one aggregate during the same write."""
+def _write_measuring(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, object]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), purpose)
+    stored = write_and_read(rows.observe(observation, measure.alias("measure")), folder)
     return stored, observation.get["measure"]
 
 
+def materialize_measuring(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, object]:
+    """Like `materialize`, and also compute one aggregate during the same write."""
+    return _write_measuring(rows, scratch_folder(rows.sparkSession, purpose), measure)
+
+
+class Passes:
+    """The scratch tables of an iteration. Each is removed as soon as the next one is written."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+        """Like `materialize_measuring`. The table that the call before returned can't be read afterwards."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._purpose)
+        result = _write_measuring(rows, self._folder, measure)
+        if previous:
+            Files(rows.sparkSession).remove(previous)
+        return result
+
+
 def materialize_for_join(rows: DataFrame, purpose: str, extra_bytes: Column | int = 0) -> DataFrame:
     """Like `materialize`, and mark the table for broadcast if the write measured it as small.
 
@@ -118,9 +139,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent actions side by side, wait for all of them, and raise the first failure."""
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, wait for all, and return their results or raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

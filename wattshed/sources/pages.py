@@ -199,11 +199,12 @@ def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> Da
     parent's latest good page, tagged with the parent's id, or with `follow_cursors` those of all pages
     of its latest pull that reached an end. That reads the pages twice, so give it `parse_once`.
     """
-    chunks = page_chunks(pages.where(F.col("endpoint") == feed.endpoint)).where(F.col("reason").isNull())
+    own = pages.where(F.col("endpoint") == feed.endpoint)
     wanted = ["page_id", "fetched_at", "skipped", "entries"]
     if not feed.parent_key:
-        return decode_records(chunks.select(*wanted), feed)
+        parsed = own if "skipped" in pages.columns else parse_pages(own).withColumn("skipped", F.lit(0))
+        return decode_records(parsed.select(*wanted), feed)
     parent = F.when(F.col("parent_ref").rlike(r"^-?\d+\z"), F.col("parent_ref").try_cast("bigint"))
-    tagged = chunks.withColumn(feed.parent_key, parent)
+    tagged = page_chunks(own).where(F.col("reason").isNull()).withColumn(feed.parent_key, parent)
     latest = _latest_children(tagged, feed.parent_key, follow_cursors)
     return decode_records(tagged.select(feed.parent_key, *wanted).join(latest, latest.columns, "left_semi"), feed)
