@@ -97,9 +97,12 @@ def test_ingest_then_load(spark, from_landing, tmp_path, monkeypatch, capsys):
     main(["load", *from_landing, "--job", "partners"])
     stored = ParquetWarehouse(spark, str(tmp_path / "warehouse")).table(tables.PARTNERS).read()
     assert rows_of(stored, "source_id", "source_system_id", "name", "city") == [(5, 7, "Volt", "Porto")]
-    capsys.readouterr()
-    main(["unused", "--warehouse", str(tmp_path / "warehouse")])
-    assert "/partners/" not in capsys.readouterr().out
+    for replaced in (0, 1):
+        capsys.readouterr()
+        main(["unused", "--warehouse", str(tmp_path / "warehouse")])
+        assert capsys.readouterr().out.count("/partners/") == replaced
+        main(["compact", "partners", "--warehouse", str(tmp_path / "warehouse")])
+    assert ParquetWarehouse(spark, str(tmp_path / "warehouse")).table(tables.PARTNERS).read().first() == stored.first()
 
 
 @pytest.mark.parametrize("name", STREAM_NAMES)

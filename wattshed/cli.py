@@ -136,6 +136,12 @@ def add_columns_command(arguments: argparse.Namespace) -> None:
     table.add_columns(StructType.fromDDL(arguments.columns))
 
 
+def compact_command(arguments: argparse.Namespace) -> None:
+    """Rewrite a Parquet table, merging the many narrow ranges that small batches have left."""
+    table = ParquetWarehouse(_session(), arguments.warehouse).table(_TABLES[arguments.table])
+    table.overwrite(table.read())
+
+
 def unused_command(arguments: argparse.Namespace) -> None:
     """Print the folders that no table of a Parquet warehouse uses any more, one per line, for removal."""
     for folder in ParquetWarehouse(_session(), arguments.warehouse).unused_folders():
@@ -216,6 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     widen.add_argument("table", choices=_TABLES)
     widen.add_argument("columns", help="names and types, such as 'email STRING, city STRING'")
     widen.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
+    compact = add("compact", compact_command)
+    compact.add_argument("table", choices=_TABLES)
+    compact.add_argument("--warehouse", required=True, help="folder of Parquet tables")
     add("unused", unused_command).add_argument("--warehouse", required=True, help="folder of Parquet tables")
     query = add("query", query_command, report)
     query.add_argument("name", nargs="?")

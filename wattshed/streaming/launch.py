@@ -11,6 +11,7 @@ from wattshed.streaming import authorizations, meters, outages, pages, sessions
 from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, feed_stream, landed_stream
 from wattshed.transforms.meters import clean_readings
 from wattshed.warehouse.parquet import ParquetWarehouse
+from wattshed.warehouse.takeover import take_over
 
 STREAM_NAMES = (
     "sessions",
@@ -40,6 +41,7 @@ def start_stream(
         raise ValueError(f"the {name} stream needs a Parquet warehouse")
     match name:
         case "sessions":
+            take_over(warehouse)
             return [sessions.start_sessions_upsert(arriving(SESSIONS), run, *timing)]
         case "session-days":
             readings = clean_readings(run.feeds.records(READINGS), run.kwh_per_unit)

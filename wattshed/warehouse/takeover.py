@@ -10,7 +10,7 @@ from wattshed.operators.merge import MergeRule
 from wattshed.warehouse.base import TableSpec, Warehouse
 from wattshed.warehouse.tables import SESSIONS, TABLES
 
-RUN_COLUMNS = ("created_by_run", "written_by_run")
+BOOKKEEPING = ("fetched_at", "created_by_run", "written_by_run")
 
 # What the daily split reads from the stored sessions.
 _SPLIT_COLUMNS = ("session_id", "start_date", "end_date", "total_energy_kwh")
@@ -47,7 +47,8 @@ def take_over(warehouse: Warehouse) -> None:
     if lacking:
         raise UnfitWarehouseError(f"the warehouse lacks {', '.join(lacking)}")
     for table in TABLES:
-        if not present[table].issuperset(("source_system_id", *RUN_COLUMNS)):
+        bookkeeping = StructType([column for column in table.schema if column.name in BOOKKEEPING])
+        if not present[table].issuperset(("source_system_id", *bookkeeping.names)):
             if "source_system_id" not in table.keys:
                 _inherit_source_system(warehouse, table)
-            warehouse.table(table).add_columns(StructType([table.schema[name] for name in RUN_COLUMNS]))
+            warehouse.table(table).add_columns(bookkeeping)
