@@ -5,12 +5,17 @@ import os
 import pytest
 
 from tests.made_up import odd_feeds, write_feeds
+from tests.parallel import run_in_processes
 from wattshed.session import build_session
 
 # Thousands of tiny queries never repay the optimizing compiler.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
 
 
+def pytest_runtestloop(session):
+    return run_in_processes(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
