@@ -78,7 +78,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, coun
         "n_shingles",
         "first.doc_id AS component_id",
         "first.row = row AS kept",
-        *(["coalesce(similar, copies) - 1 AS n_links"] if count_links else []),
+        *(["coalesce(similar, 0) + copies - 1 AS n_links"] if count_links else []),
     )
     on_its_own = {"component_id": F.col("doc_id"), "kept": F.lit(True), "n_links": F.lit(0)}
     return grouped.union(rows.where(F.col("digest").isNull()).withColumns(on_its_own).select(grouped.columns))
@@ -188,13 +188,13 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _count_similar(stored: DataFrame, least: Fraction) -> DataFrame:
-    """For each ``set_id``, how many rows have a ``similar`` set, its own included."""
+    """For each ``set_id``, how many rows have another set that is ``similar``."""
 
     def count(group):
-        copies, similar = group["copies"].to_numpy(), np.zeros(len(group), np.int64)
+        ids, copies, similar = group["set_id"].to_numpy(), group["copies"].to_numpy(), np.zeros(len(group), np.int64)
         for member, found in _similar_rows(group, least):
-            similar[found] += copies[member]
-        return pa.table({"set_id": group["set_id"], "similar": similar}).filter(group["visitor"])
+            similar[found[ids[found] != ids[member]]] += copies[member]
+        return pa.table({"set_id": ids, "similar": similar}).filter(group["visitor"])
 
     postings = stored.select("set_id", "trie", "size", "cost", F.inline("prefix"))
     calls = lookup(postings, _hosts(postings), "token", "inner").where(_SIZES_FIT)
