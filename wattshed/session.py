@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     # A warehouse run is many short queries, so the cost of building and compiling each one adds up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 MOST_BROADCAST_BYTES = 64 << 20
