@@ -8,6 +8,7 @@ empty, rows may lack an id or be repeated, and a stage without input returns no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import read_table, tokenizer_path
 from wattshed.llm.exact_dedup import drop_exact_duplicates
@@ -40,8 +41,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return the ids of each of its pieces with their place in a sequence of 2048."""
-    return pack_pieces(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
+    """Tokenize every row, and return each piece's ids, their checksum and their place in a sequence of 2048."""
+    placed = pack_pieces(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
