@@ -108,6 +108,12 @@ def test_child_pages_are_parsed_once_and_chosen_without_their_entries(spark, odd
     assert sorted("entries" in columns for columns in re.findall("ReadSchema: .*", plan)) == [False, True]
 
 
+def test_only_the_child_pages_of_wanted_parents_are_parsed(spark, odd_folder):
+    readings = scan_pages(read_pages(spark, odd_folder), catalog.READINGS, follow_cursors=True)
+    plan = plan_of(readings.where("id >= 777 AND id <= 888 OR id = 999"))
+    assert len(re.findall(r"parseJson.*\n.*Filter .*>= 777", plan)) == plan.count("parseJson") == 2
+
+
 def test_one_old_id_opens_only_its_own_range(spark, odd_folder):
     ids = [5, *range(10**9, 10**9 + 500, 2)]
     condition = near_ids(spark.createDataFrame([(each,) for each in [*ids, None]], "id BIGINT"), "id")

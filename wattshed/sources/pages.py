@@ -204,7 +204,8 @@ def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> Da
     if not feed.parent_key:
         parsed = own if "skipped" in pages.columns else parse_pages(own).withColumn("skipped", F.lit(0))
         return decode_records(parsed.select(*wanted), feed)
-    parent = F.when(F.col("parent_ref").rlike(r"^-?\d+\z"), F.col("parent_ref").try_cast("bigint"))
+    # Without a branch in it, Spark carries a filter on the parent to both scans, ahead of the parsing.
+    parent = F.regexp_extract("parent_ref", r"^-?\d+\z", 0).try_cast("bigint")
     tagged = page_chunks(own).where(F.col("reason").isNull()).withColumn(feed.parent_key, parent)
     latest = _latest_children(tagged, feed.parent_key, follow_cursors)
     return decode_records(tagged.select(feed.parent_key, *wanted).join(latest, latest.columns, "left_semi"), feed)
