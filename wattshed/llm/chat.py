@@ -80,6 +80,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> Data
 
     Turns are ordered by number with nulls last, then by role and text; a repeated row is said twice. A
     null role or text is empty, and rows without an id are one conversation. Other columns are ignored.
+    No turn is shortened, and no rows give no rows.
 
     Returns ``conv_id``, ``first_turn``, ``n_turns``, ``total_turns``, ``text`` and ``loss_spans``, which
     count code points of that text. A conversation is one row unless it exceeds `TURNS_PER_PART` or

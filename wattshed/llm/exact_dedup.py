@@ -79,6 +79,8 @@ class DigestIndex:
         Texts are equal if their `text_digest` is. Of a new text, one row with the highest id stays, and a
         row without an id only if no other has one; of a text from an earlier batch, none. Adding a batch
         again under the same name gives the same answer and completes an append that broke off.
+        A null text equals the empty one, a long text is hashed whole, other columns are ignored, and a
+        batch without rows changes nothing.
 
         Returns a row for each input row: `ROW_KEY`, ``digest``, ``keep_id``, ``kept`` and ``group_size``,
         the number of rows with that text in this batch.

@@ -99,7 +99,8 @@ def add_fingerprints(rows: DataFrame, lexicon: Lexicon, text: str = "text", name
     """Add to every row the fingerprint of its whole text: hashes separated by colons, empty for an empty subset.
 
     It depends on the text and the lexicon alone. A text with fewer than five terms in the lexicon uses all
-    of its terms, so that unrelated short texts differ. All texts without terms have one fingerprint.
+    of its terms, so that unrelated short texts differ. All texts without terms have one fingerprint, null
+    and empty ones included. Ids aren't looked at, a column called `name` is replaced, and no rows give no rows.
     """
     spark, shared = rows.sparkSession, lexicon.shared
     if shared is not None:

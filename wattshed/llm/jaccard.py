@@ -45,7 +45,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8, coun
     """Connect documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words is one
-    shingle; one without words links with nothing. Shingles are compared by 64-bit hashes.
+    shingle; a null text, or one without words, links with nothing. A text of any length counts whole.
+    Shingles are compared by 64-bit hashes. Other columns are ignored, and no rows give no rows.
 
     Returns a row for each input row, also a repeated one or one without an id: `ROW_KEY`, ``n_shingles``,
     ``component_id``, the lowest id that links lead to (null if none has one), and ``kept``, which is true

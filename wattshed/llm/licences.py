@@ -102,7 +102,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Returns ``doc_id``, ``canonical_sha256``, ``licence``, which the entire text is or else null, and
     ``licences``, the sorted ones that the text or any paragraph or line of it is. If several licences
     have one wording, the first by name stands for it. A text without letters or digits matches nothing.
-    Rows with the same id, null included, and the same canonical text give one row.
+    Rows with the same id, null included, and the same canonical text give one row. A null text counts as
+    empty, a long one is hashed whole, other columns are ignored, and no rows give no rows.
     """
     known = built_in_licences(docs.sparkSession) if known is None else known
     digests = known.groupBy(canonical_digest(whole_text()).alias("digest")).agg(F.min("licence").alias("licence"))

@@ -101,7 +101,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     under one id are ordered by their hash, and rows with the same id and text are treated alike.
 
     Returns every row with its columns, the remaining ``text`` and the count of ``removed_lines``. A text
-    that loses nothing stays as it is, null included.
+    that loses nothing stays as it is, null and empty included. All lines of a long text count. Other columns
+    pass through whatever their names, but for ``removed_lines`` and ``n_chars``. No rows give no rows.
     """
     deletions = materialize_for_join(repeated_lines(docs, min_lines, min_words), "deletions", 4 * F.size("lines"))
 

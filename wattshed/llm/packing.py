@@ -110,9 +110,10 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into full pieces if it exceeds the capacity.
 
-    The first piece takes what is left over. An empty text is the end id alone. Every row is cut, also a
-    repeated one or one without an id. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's
-    tokens before it), ``length`` and ``ids``, as little-endian unsigned 32-bit numbers.
+    The first piece takes what is left over, and no token is lost however long the text. An empty or null
+    text is the end id alone. Every row is cut, also a repeated one or one without an id, and other columns
+    are ignored. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it),
+    ``length`` and ``ids``, as little-endian unsigned 32-bit numbers.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = np.array([end_id], np.uint32)
@@ -133,7 +134,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``. Both count from 0 without gaps.
 
-    The pieces of one length, however many, are ranked in slices of which only the sizes meet.
+    The pieces of one length, however many, are ranked in slices of which only the sizes meet. A hash
+    of their columns breaks the ties, and repeated rows each get a place. No rows give no sequences.
     """
     spark = pieces.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))

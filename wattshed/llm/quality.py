@@ -173,7 +173,11 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score`` to every row: from its text alone, the probability that it is good. Empty texts get one too."""
+    """Add ``score`` to every row: from its text alone, the probability that it is good.
+
+    The whole text counts, however long. Null and empty texts get the same score, as do repeated rows. Ids
+    aren't looked at, an existing ``score`` is replaced, and no rows give no rows.
+    """
     return docs.withColumn("score", _score(docs, model))
 
 

@@ -111,6 +111,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     A span is a whole match, counted in code points from 0 with the end excluded. Spans of different
     rules may overlap. `index` is a stored `build_trigram_index` of the same documents; without one,
     the postings that the rules ask for are built first. Null and repeated ids only add candidates.
+    Texts of any length are scanned whole, and null or empty ones have an empty list. An existing column
+    ``secrets`` is replaced, and no rows give no rows.
     """
     scanned = _scan(docs, rules, index)
     own = [name for name in docs.columns if name.lower() != "secrets"]

@@ -117,8 +117,9 @@ def _coded(rows: DataFrame, model_file: str, method: Callable, kind: str, column
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add to every row the ``ids`` of its whole text, and as ``round_trip`` whether they decode to that text.
 
-    No start or end id is added, and an empty text has no ids. The round trip fails where the model's
-    normalisation changes a text, a character has no id, or the text holds `SPACE` itself.
+    No start or end id is added, and an empty or null text has no ids. The round trip fails where the model's
+    normalisation changes a text, a character has no id, or the text holds `SPACE` itself. Rows are encoded
+    each on its own, repeated or not. Existing columns of those two names are replaced; no rows give no rows.
     """
     coded = _coded(docs, model_file, Codec.encode_and_verify, "ids ARRAY<INT>, round_trip BOOLEAN", whole_text())
     return docs.withColumn("ids", coded).withColumns({"round_trip": F.col("ids.round_trip"), "ids": F.col("ids.ids")})
