@@ -18,7 +18,7 @@ import wattshed
 from wattshed.files import Files
 from wattshed.session import scratch_folder
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED = weakref.WeakSet()
@@ -27,7 +27,7 @@ _SUPPLIED = weakref.WeakSet()
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and have them sent small batches unless the session sets a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
+        spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES // 2))
     if spark.sparkContext in _SUPPLIED:
         return
     package, content = Path(wattshed.__file__).parent, io.BytesIO()
