@@ -70,6 +70,19 @@ def test_odd_and_crowded_texts_match_brute_force(spark):
     assert rows_of(redacted, "doc_id", "text", "n_chars", "secrets") == expected
 
 
+def test_a_long_text_that_mixes_letters_and_emoji(spark):
+    text = "word 🙂 " * 60_000
+    docs = documents(spark, [(1, f"{text}token = madeupmadeup")])
+    assert rows_of(redact_secrets(docs), "text") == [(f"{text}[REDACTED]",)]
+
+
+def test_windows_lose_no_trigram(spark, monkeypatch):
+    monkeypatch.setattr(trigrams, "_WINDOW", 5)
+    text = "".join(random.Random(0).choices("abé漢🙂🙃🚀", k=300))
+    indexed = {trigram for (trigram,) in rows_of(build_trigram_index(documents(spark, [(0, text)])), "trigram")}
+    assert {trigram for trigram in indexed if "\ufffd" not in trigram} == {text[n : n + 3] for n in range(298)}
+
+
 def test_a_stored_index_serves_new_rules_without_python(spark, monkeypatch, capsys):
     monkeypatch.setattr(trigrams, "_WINDOW", 4)
     docs = documents(spark, [(0, "a 🙂PIN-1234"), (1, "in- pin"), (2, "pin"), (64, "none")])

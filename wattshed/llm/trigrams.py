@@ -16,12 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.values import let
 from wattshed.llm.corpus import doc_id, whole_text
 
 # A part of a pattern with more spellings than this is treated as matching anything.
 _MOST_SPELLINGS = 8
-# Longer texts are indexed in overlapping windows, so that no list of trigrams grows with the text.
+# Texts of more bytes are indexed in overlapping windows, so that no list of trigrams grows with the text.
 _WINDOW = 1 << 18
+_MOST_TRIGRAM_BYTES = 12
 
 
 class Query(NamedTuple):
@@ -116,20 +118,31 @@ def block_and_bit() -> tuple[Column, Column]:
     return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
+def _windows(text: Column) -> Column:
+    """Parts of a text that hold each of its trigrams.
+
+    They are cut by bytes, which needs no counting. A character cut in two reads as U+FFFD, which no query
+    asks for, and is whole in the neighbouring window.
+    """
+
+    def cut(content: Column) -> Column:
+        starts, size = F.sequence(F.lit(1), F.length(content), F.lit(_WINDOW)), _WINDOW + _MOST_TRIGRAM_BYTES
+        return F.transform(starts, lambda start: F.make_valid_utf8(F.substring(content, start, size).cast("string")))
+
+    return F.when(F.octet_length(text) > _WINDOW, let(text.cast("binary"), cut)).otherwise(F.array(text))
+
+
 def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Postings as bitmaps: each ``trigram`` with a ``block`` of ids and the ``bits`` of those that contain it.
 
     Store the whole index to try new patterns without reading the corpus for it again. For a single
     scan, pass the trigrams that will be asked for as `only`. Rows that share an id share its bit.
     """
-    text = whole_text()
-    windows = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_WINDOW + 2}}})).{{1,{_WINDOW}}}"), 1)
-    windows = F.when(F.octet_length(text) > _WINDOW, windows).otherwise(F.array(text))
     wanted = _alternatives(sorted(only)) if only else "..."
-    found = F.array_distinct(F.regexp_extract_all(F.lower("window"), F.lit(f"(?s)(?=({wanted}))"), 1))
+    found = F.array_distinct(F.regexp_extract_all(F.lower("window"), F.lit(f"(?s)(?=({wanted}))."), 1))
     block, bit = block_and_bit()
     return (
-        docs.select(block.alias("block"), bit.alias("bit"), F.explode(windows).alias("window"))
+        docs.select(block.alias("block"), bit.alias("bit"), F.explode(_windows(whole_text())).alias("window"))
         .select("block", "bit", F.explode(found).alias("trigram"))
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("bits"))
