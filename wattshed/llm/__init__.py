@@ -1,8 +1,9 @@
 """Preparing text corpora for training language models: filtering, de-duplicating, scanning and encoding.
 
 Operators take *documents*: a DataFrame with an integer ``doc_id`` and a ``text``. A null text counts
-as empty, and a table without rows gives a result without rows. Where an operator returns the input's
-columns, one of its own replaces an input column of the same name; elsewhere further columns are ignored.
+as empty, bytes that aren't UTF-8 as U+FFFD, and a table without rows gives a result without rows. Where an
+operator returns the input's columns, one of its own replaces an input column of the same name; elsewhere
+further columns are ignored.
 
 Nothing else in the library depends on this package.
 """

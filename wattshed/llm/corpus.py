@@ -32,7 +32,8 @@ def doc_id() -> Column:
 
 
 def whole_text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """A text as all operators read it: empty if it is null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def text_hash(column: str = "text") -> Column:

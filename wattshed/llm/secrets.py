@@ -168,8 +168,11 @@ def redact_secrets(
 
     Spans that overlap or touch share one mask. Texts without a finding stay as they are, null included.
     """
-    text = F.col("row.text")
-    masked = let(F.col("secrets"), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text))
+
+    def redact(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _masked(whole_text("row.text"), spans, mask)).otherwise(F.col("row.text"))
+
+    masked = let(F.col("secrets"), redact)
     changed = _scan(docs, rules, index).select(
         *((masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns)
     )
