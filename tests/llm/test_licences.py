@@ -1,12 +1,28 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
+
+import pyspark
+import pytest
 
 from tests.compare import rows_of
 from tests.llm.samples import documents, odd_rows, prose
 from wattshed.llm.licence_texts import FULL_TEXTS, RESERVED
 from wattshed.llm.licences import read_licences, scan_licences
 
+# Where Debian and its relatives keep the published texts, and what the files are called.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "MPL-2.0": "MPL-2.0",
+    "GPL-2.0-only": "GPL-2",
+    "GPL-3.0-only": "GPL-3",
+    "LGPL-2.1-only": "LGPL-2.1",
+    "LGPL-3.0-only": "LGPL-3",
+    "CC0-1.0": "CC0-1.0",
+}
+
 
 def commented(text: str) -> str:
     return textwrap.indent(textwrap.fill(text, 47), " * ")
@@ -31,6 +47,35 @@ def test_wordings_that_mean_the_same_match_and_others_do_not(spark):
     assert rows_of(result, "doc_id", "licence", "licences") == [(n, *case[1:]) for n, case in enumerate(cases)]
 
 
+def test_headers_of_several_paragraphs_are_found_in_source_files(spark):
+    def source_file(licence: str) -> str:
+        header = "\n *\n".join(map(commented, licence.split("\n\n")))
+        return f"/* Copyright 2031 Some Firm\n *\n{header}\n */\nint main() {{}}\n\n// The end"
+
+    # The holder is made up for the test.
+    bsd = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Some Firm, Ltd.")
+    cases = [
+        (source_file(FULL_TEXTS["MIT"]), ["MIT"]),
+        (source_file(FULL_TEXTS["MIT"].replace("shall be", "need not be")), []),
+        (source_file(bsd.replace("\n2.", "\n\n2.").replace("\n3.", "\n\n3.")), ["BSD-3-Clause"]),
+        (Path(pyspark.__file__).read_text(), ["Apache-2.0"]),
+        ("a\n\n" * 50_000 + FULL_TEXTS["ISC"], ["ISC"]),
+    ]
+    result = scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+    assert rows_of(result, "doc_id", "licence", "licences") == [(n, None, case[1]) for n, case in enumerate(cases)]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the published texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    texts = {licence: (PUBLISHED / name).read_text() for licence, name in PUBLISHED_FILES.items()}
+    end = "END OF TERMS AND CONDITIONS"
+    cases = [*texts.items(), *((licence, "".join(text.partition(end)[:2]).upper()) for licence, text in texts.items())]
+    cases += [("Apache-2.0", texts["Apache-2.0"].partition(end)[0])]
+    cases += [(None, texts["Apache-2.0"].replace("irrevocable", "revocable"))]
+    result = scan_licences(documents(spark, enumerate(text for _, text in cases)))
+    assert rows_of(result, "doc_id", "licence") == list(enumerate(licence for licence, _ in cases))
+
+
 def test_odd_rows_with_licences_from_files(spark, tmp_path):
     for name, text in {"Own-1.0.txt": prose(2, 40).upper(), "Twin": prose(2, 40), "Blank.txt": "--"}.items():
         (tmp_path / name).write_text(text)

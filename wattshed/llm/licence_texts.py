@@ -1,6 +1,7 @@
-"""The licences known without further input, under their SPDX ids: short ones in full, and customary notices.
+"""The licences known without further input, under their SPDX ids.
 
-Long licences are left to `wattshed.llm.licences.read_licences`, which reads them from files.
+Short ones and customary notices are given in full, and long ones by their digest. Any others can be read
+from files with `wattshed.llm.licences.read_licences`.
 """
 
 from __future__ import annotations
@@ -65,6 +66,23 @@ Unless required by applicable law or agreed to in writing, software distributed
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See
 the License for the specific language governing permissions and limitations under the License."""
 
+_FOUNDATION_PREAMBLE = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding copyright
+ownership. The ASF licenses this file to You"""
+
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} General Public License as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version."""
+
+# The kind and version that each GNU licence is granted by.
+_GNU_LICENCES = {
+    "GPL-2.0-or-later": ("", "2"),
+    "GPL-3.0-or-later": ("", "3"),
+    "LGPL-2.1-or-later": ("Lesser", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser", "3"),
+    "AGPL-3.0-or-later": ("Affero", "3"),
+}
+
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
 copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
@@ -78,6 +96,30 @@ FULL_TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+# The `canonical_digest` of each long licence as published, and as it is often copied, without its appendix.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ),
+    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
+    "GPL-2.0-only": (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    "GPL-3.0-only": (
+        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    ),
+    "LGPL-2.1-only": (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "CC0-1.0": ("e323b5c330fc792a1c407eeb4ecc42c73d20c72a11b5f875e8cc746e7bf22a53",),
+}
+
 # The conditions that Creative Commons licences combine.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -116,10 +158,14 @@ RESERVED = "LicenseRef-all-rights-reserved"
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each licence with every wording that stands for it."""
     yield RESERVED, "All rights reserved."
+    yield "Apache-2.0", _FOUNDATION_PREAMBLE + _APACHE_HEADER.removeprefix("Licensed")
+    for (licence, (kind, version)), work in product(_GNU_LICENCES.items(), ("program", "library", "file")):
+        yield licence, _GNU_GRANT.format(work=work, kind=kind, version=version)
     for licence, names in NAMES.items():
         yield licence, f"SPDX-License-Identifier: {licence}"
         for words in product(_SUBJECTS, _VERBS, _ARTICLES, (licence, *names)):
             yield licence, " ".join(words)
-    for licence, text in FULL_TEXTS.items():
+    first_isc = FULL_TEXTS["ISC"].replace("and/or distribute", "and distribute")
+    for licence, text in (*FULL_TEXTS.items(), ("ISC", first_isc)):
         for heading in product(("", "The"), ("", *NAMES[licence]), ("", "All rights reserved.")):
             yield licence, "\n".join([*heading, text])

@@ -1,13 +1,15 @@
 """Recognising licences by the digest of a canonical form of their text.
 
 Whatever doesn't change a licence's meaning is removed, along the SPDX matching guidelines: case,
-punctuation, white space, list marks, copyright lines and equivalent spellings. Any other change,
-even of one word, is no match. Since a notice usually stands within other text, each paragraph and
-line is looked up as well as the entire document.
+punctuation, white space, list marks, copyright lines, equivalent spellings and the holder's name in a
+BSD clause. Any other change, even of one word, is no match. Since a notice usually stands within other
+text, as in the header of a source file, each line and each short run of paragraphs is looked up as well
+as the entire document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.values import let
 from wattshed.llm.corpus import doc_id, whole_text
-from wattshed.llm.licence_texts import known_texts
+from wattshed.llm.licence_texts import LONG_TEXT_DIGESTS, known_texts
 from wattshed.session import materialize_for_join
 
 # Beginnings of words that are spelled in two ways, each with the spelling that is kept.
@@ -58,6 +60,12 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The clause in which each holder puts its own name, and the wording that stands for all of them.
+_NAMED_HOLDER = {r"neither\s+the\s+name\s+of\s(?s:.){1,80}?\snor\b": "neither the name of the copyright holder nor"}
+
+# The most paragraphs of a licence that is found within other text: those of a BSD header.
+HEADER_PARAGRAPHS = 5
+
 _COPYRIGHT_LINE = r"(?:©|\(c\) *\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[<\[{]))[^\n]*"
 _LIST_MARK = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 _LINE_START = rf"(?md)^[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
@@ -69,9 +77,10 @@ def _canonical_lines(text: Column) -> Column:
     words = F.regexp_replace(F.replace(bare, F.lit("&"), F.lit(" and ")), r"[^a-z \n\p{L}\p{N}]+", " ")
 
     def respell(text: Column) -> Column:
-        changes = ((rf"(?<!\S){variant}", kept) for variant, kept in EQUIVALENT_SPELLINGS.items())
+        variants = EQUIVALENT_SPELLINGS | _NAMED_HOLDER
+        changes = ((rf"(?<!\S){variant}", kept) for variant, kept in variants.items())
         changed = reduce(lambda result, change: F.regexp_replace(result, *change), changes, text)
-        return F.when(text.rlike(rf"(?<!\S)(?:{'|'.join(EQUIVALENT_SPELLINGS)})"), changed).otherwise(text)
+        return F.when(text.rlike(rf"(?<!\S)(?:{'|'.join(variants)})"), changed).otherwise(text)
 
     return F.replace(let(words, respell), F.lit(" "))
 
@@ -85,42 +94,65 @@ def canonical_digest(text: Column) -> Column:
     return _digest(_canonical_lines(text))
 
 
+def licence_digests(texts: DataFrame) -> DataFrame:
+    """Turn rows of ``licence`` and ``text`` into the ``licence`` and ``digest`` that `scan_licences` looks up."""
+    return texts.select("licence", canonical_digest(whole_text()).alias("digest"))
+
+
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of each wording in `licence_texts`."""
-    return spark.createDataFrame(pa.table(dict(zip(("licence", "text"), zip(*known_texts())))))
+    """The ``licence`` and ``digest`` of each wording in `licence_texts`."""
+
+    def table(pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(dict(zip(("licence", column), zip(*pairs)))))
+
+    long = ((licence, digest) for licence, digests in LONG_TEXT_DIGESTS.items() for digest in digests)
+    return licence_digests(table(known_texts(), "text")).union(table(long, "digest"))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``licence`` and ``text`` of each file in a folder, where ``MIT.txt`` holds the licence ``MIT``."""
+    """The ``licence`` and ``digest`` of each file in a folder, where ``MIT.txt`` holds the licence ``MIT``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
+    files = spark.read.text(folder, wholetext=True)
+    return licence_digests(files.select(name.alias("licence"), F.col("value").alias("text")))
+
+
+def _run_digests(paragraphs: Column) -> Column:
+    """The digest of each run of up to `HEADER_PARAGRAPHS`. A run that would pass the end is null, and dropped."""
+
+    def starting_at(_: Column, first: Column) -> Column:
+        following = [F.get(paragraphs, first + step) for step in range(HEADER_PARAGRAPHS)]
+        return F.array(*(_digest(F.concat(*following[: last + 1])) for last in range(HEADER_PARAGRAPHS)))
+
+    return F.array_compact(F.flatten(F.transform(paragraphs, starting_at)))
+
+
+def _unit_digests(lines: Column) -> Column:
+    """The digest of a whole canonical text, followed by those of its runs of paragraphs and its lines."""
+    runs = F.when(lines.contains("\n\n"), let(F.split(lines, "\n{2,}"), _run_digests)).otherwise(F.array())
+    return F.array_distinct(F.concat(F.array(_digest(lines)), runs, F.transform(F.split(lines, "\n"), _digest)))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Look each document up among `known` licences and texts, by default the built-in ones.
+    """Look each document up among `known` licences and digests, by default the built-in ones.
 
     Returns ``doc_id``, ``canonical_sha256``, ``licence``, which the entire text is or else null, and
-    ``licences``, the sorted ones that the text or any paragraph or line of it is. If several licences
+    ``licences``, the sorted ones that the text, a line or a run of its paragraphs is. If several licences
     have one wording, the first by name stands for it. A text without letters or digits matches nothing.
     Rows with the same id, null included, and the same canonical text give one row. A null text counts as
     empty, a long one is hashed whole, other columns are ignored, and no rows give no rows.
     """
     known = built_in_licences(docs.sparkSession) if known is None else known
-    digests = known.groupBy(canonical_digest(whole_text()).alias("digest")).agg(F.min("licence").alias("licence"))
+    digests = known.groupBy("digest").agg(F.min("licence").alias("licence"))
     digests = digests.where(F.col("digest") != _digest(F.lit(""))).dropna()
     digests = materialize_for_join(digests, "licences", F.length("digest") + F.octet_length("licence"))
-
-    def units(lines: Column) -> Column:
-        paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
-        parts = F.transform(F.concat(paragraphs, F.split(lines, "\n")), _digest)
-        return F.array_distinct(F.concat(F.array(_digest(lines)), parts))
-
+    is_whole = F.col("digest") == F.col("canonical_sha256")
     looked_up = (
-        docs.select(doc_id(), let(_canonical_lines(whole_text()), units).alias("units"))
+        docs.select(doc_id(), let(_canonical_lines(whole_text()), _unit_digests).alias("units"))
         .select("doc_id", F.col("units")[0].alias("canonical_sha256"), F.explode_outer("units").alias("digest"))
         .join(digests, "digest", "left")
+        .where(is_whole | F.col("licence").isNotNull())
     )
     return looked_up.groupBy("doc_id", "canonical_sha256").agg(
-        F.max(F.when(F.col("digest") == F.col("canonical_sha256"), F.col("licence"))).alias("licence"),
+        F.max(F.when(is_whole, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
