@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -19,6 +20,8 @@ from wattshed.llm.corpus import tokenizer_path
 from wattshed.llm.sentence_pieces import SPACE, Codec, decode_pieces, encode_pieces
 from wattshed.llm.viterbi import StreamingViterbi
 
+USER_DEFINED = ("<turn>", "<turn>é", "n>ab", "abba", "b <")
+
 
 def model_file() -> str:
     return tokenizer_path(queries.SENTENCEPIECE_MODEL)
@@ -42,6 +45,18 @@ def unigram_model() -> tuple[Codec, SentencePieceProcessor]:
     return Codec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
+@cache
+def with_user_defined_pieces(plain_model) -> tuple[Codec, SentencePieceProcessor]:
+    model = ModelProto.FromString(plain_model()[1].serialized_model_proto())
+    existing = {piece.piece: piece for piece in model.pieces}
+    for text in (text.replace(" ", SPACE) for text in USER_DEFINED):
+        piece = existing.get(text) or model.pieces.add(piece=text)
+        piece.type, piece.score = ModelProto.SentencePiece.USER_DEFINED, 0
+    if plain_model is unigram_model:
+        next(piece for piece in model.pieces if len(piece.piece) == 3).type = ModelProto.SentencePiece.UNUSED
+    return Codec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
+
+
 def assert_same_as_library(codec: Codec, library: SentencePieceProcessor, texts: list[str]) -> None:
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
@@ -60,6 +75,13 @@ def test_unigram_model_equals_the_library(texts):
     assert_same_as_library(*unigram_model(), texts)
 
 
+@pytest.mark.parametrize("plain_model", [merge_model, unigram_model])
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*USER_DEFINED, "a", "b", " ", "<tur", "turn>"])).map("".join), min_size=1))
+def test_user_defined_pieces_equal_the_library(plain_model, texts):
+    assert_same_as_library(*with_user_defined_pieces(plain_model), texts)
+
+
 def test_paths_that_converge_only_at_the_end():
     viterbi = StreamingViterbi({"x": -1, "xa": -1, "ab": -1, "ba": -1}, by_merging=False)
     assert list(viterbi.segment("x" + "ab" * 40)) == ["x", *["ab"] * 40]

@@ -6,8 +6,10 @@ are chosen by `StreamingViterbi`, and are the ones that the library would choose
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,8 @@ from wattshed.llm.workers import batched_column
 SPACE = "▁"
 
 _Piece = ModelProto.SentencePiece
+# What each byte after the first adds to the score of a user-defined piece in a unigram model, as in SentencePiece.
+_USER_DEFINED_BONUS = 0.1
 
 
 class Codec:
@@ -37,10 +41,18 @@ class Codec:
         kind, pieces = model.trainer_spec.model_type, list(model.pieces)
         if kind not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        by_merging = kind == TrainerSpec.BPE
+        if by_merging and any(piece.type == _Piece.UNUSED for piece in pieces):
+            raise ValueError("BPE models with unused pieces are not supported")
         scores = {piece.piece: piece.score for piece in pieces if piece.type == _Piece.NORMAL}
-        self.viterbi = StreamingViterbi(scores, by_merging=kind == TrainerSpec.BPE)
+        defined = {piece.piece for piece in pieces if piece.type == _Piece.USER_DEFINED}
+        # A merge model cuts user-defined pieces out first. In a unigram model they compete, with a high score.
+        self._cut_out = None
+        if defined and by_merging:
+            self._cut_out = re.compile("|".join(map(re.escape, sorted(defined, key=len, reverse=True))))
+        else:
+            scores |= {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in defined}
+        self.viterbi = StreamingViterbi(scores, by_merging)
         self._normalize = SentencePieceProcessor(model_proto=content).normalize
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in scores)
@@ -51,31 +63,40 @@ class Codec:
 
         def pack(wide: bytes) -> bytes:
             piece = wide.decode("utf-32-le")
-            if piece in scores:
+            if piece in scores or piece in defined:
                 return packed[piece]
             return b"".join(packed[f"<0x{byte:02X}>"] for byte in piece.encode()) if by_bytes else unknown
 
         def surface(piece: _Piece) -> bytes:
             if piece.type == _Piece.BYTE:
                 return bytes.fromhex(piece.piece[3:5])
-            written = {_Piece.NORMAL: piece.piece, _Piece.UNKNOWN: model.trainer_spec.unk_surface}
-            return written.get(piece.type, "").encode()
+            written = {_Piece.CONTROL: "", _Piece.UNKNOWN: model.trainer_spec.unk_surface}
+            return written.get(piece.type, piece.piece).encode()
 
         self._piece_ids = Memo(pack, 2 * len(pieces) + 10_000)
         self._lockstep = Lockstep(self.viterbi)
         self._surfaces = pa.array(map(surface, pieces), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        normal = list(map(self._normalize, texts.to_pylist()))
-        text, bounds = "".join(normal), bounds_of(list(map(len, normal)))
-        codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
+    def _piece_starts(self, text: str, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where pieces start in normalised texts that are joined at `bounds`."""
         # If no piece reaches across the start of a word, all paths converge there.
         is_bound = np.zeros(len(codes) + 1, bool)
         if not self._spans_words:
             is_bound[1:-1] = (codes[1:] == ord(SPACE)) & (codes[:-1] != ord(SPACE))
         is_bound[bounds] = True
+        is_inside = np.zeros(len(codes), bool)
+        if self._cut_out:
+            for match in (match for own in pairwise(bounds) for match in self._cut_out.finditer(text, *own)):
+                start, end = match.span()
+                is_bound[start : end + 1] = is_inside[start + 1 : end] = True
         starts = self._lockstep.piece_starts(text, codes, np.flatnonzero(is_bound))
+        return starts[~is_inside[starts]]
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        normal = list(map(self._normalize, texts.to_pylist()))
+        text, bounds = "".join(normal), bounds_of(list(map(len, normal)))
+        codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
+        starts = self._piece_starts(text, codes, bounds)
         buffers = [None, pa.py_buffer(4 * np.append(starts, len(codes))), pa.py_buffer(codes)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
         distinct = pa.array([self._piece_ids[piece] for piece in pieces.dictionary.to_pylist()], pa.binary())
