@@ -101,6 +101,15 @@ def test_encoder_falls_back_to_the_library():
     assert load_encoder(definition(other))("Two Words").tolist() == library_ids("Two Words", other)
 
 
+@pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "word_bpe_49k.json"])
+def test_special_tokens_can_be_read_as_text(spark, name):
+    (special,) = library_ids("<|endoftext|>", name)
+    docs = documents(spark, [(1, "a<|endoftext|>b")])
+    for as_text in (False, True):
+        (piece,) = cut_pieces(docs, tokenizer_path(name), special_as_text=as_text).collect()
+        assert (special in memoryview(piece.ids).cast("I")) != as_text
+
+
 def test_odd_rows_reach_the_sequences_whole(spark):
     pieces = cut_pieces(documents(spark, odd_rows()), tokenizer_path(queries.PACKING_TOKENIZER), 256)
     placed = pack_pieces(pieces, 256)

@@ -107,19 +107,23 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[
     return plan.placements
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, special_as_text: bool = False
+) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into full pieces if it exceeds the capacity.
 
     The first piece takes what is left over, and no token is lost however long the text. An empty or null
     text is the end id alone. Every row is cut, also a repeated one or one without an id, and other columns
     are ignored. Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it),
     ``length`` and ``ids``, as little-endian unsigned 32-bit numbers.
+
+    With `special_as_text`, a text that spells out a special token can't pass for the end of a document.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     ending = np.array([end_id], np.uint32)
 
     def cut(batch: pa.RecordBatch) -> list:
-        encode, pieces = load_encoder(definition.value), []
+        encode, pieces = load_encoder(definition.value, special_as_text), []
         for document, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             ids = np.concatenate([encode(text), ending], dtype="<u4")
             for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):

@@ -34,10 +34,11 @@ def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
+def load_encoder(definition: str, special_as_text: bool = False) -> Callable[[str], np.ndarray]:
     """A function from a whole text to its ids, for the content of a ``tokenizers`` JSON file.
 
-    No special tokens are added. As in that library, one that is spelled out in a text becomes its id.
+    No special tokens are added. As in that library, one that is spelled out in a text becomes its id,
+    unless `special_as_text` is set.
     """
 
     @cache
@@ -45,6 +46,7 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = special_as_text
         return tokenizer
 
     def encode_by_library(text: str) -> np.ndarray:
@@ -53,11 +55,12 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     spec = json.loads(definition)
     if not _is_plain_byte_level(spec):
         return encode_by_library
+    added = [token for token in spec["added_tokens"] if not (special_as_text and token["special"])]
     ranks = tiktoken.Encoding(
         "byte-level",
         pat_str=_SPLIT_PATTERN,
         mergeable_ranks=_byte_ranks(spec["model"]["vocab"]),
-        special_tokens={token["content"]: token["id"] for token in spec["added_tokens"]},
+        special_tokens={token["content"]: token["id"] for token in added},
     )
 
     def encode(text: str) -> np.ndarray:
