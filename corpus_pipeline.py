@@ -3,21 +3,27 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of their input, with ``n_chars`` kept true. Null texts count as
 empty, rows may lack an id or be repeated, and a stage without input returns no rows.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT --work FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.llm.corpus import read_table, tokenizer_path
+from wattshed.llm.corpus import tokenizer_path
 from wattshed.llm.exact_dedup import drop_exact_duplicates
 from wattshed.llm.jaccard import drop_near_duplicates
-from wattshed.llm.packing import cut_pieces, pack_pieces
+from wattshed.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from wattshed.llm.quality import drop_low_quality
 from wattshed.llm.queries import PACKING_TOKENIZER, trained_quality_model
 from wattshed.llm.secrets import redact_secrets
-from wattshed.session import materialize
+from wattshed.llm.stages import run_stages
+from wattshed.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +63,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir)["packing"]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a corpus, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="where the stages keep their results; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    results = run_stages(spark, STAGES, options.tables, options.work)
+    assemble_sequences(results["packing"]).write.parquet(options.output)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
