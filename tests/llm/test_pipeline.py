@@ -32,3 +32,13 @@ def test_runs_without_text_or_labels(spark, tmp_path, rows, pieces):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "length", "sequence_id", "offset") == pieces
+
+
+def test_the_job_writes_sequences_and_reuses_finished_stages(spark, tmp_path, capsys):
+    documents(spark, [(1, "one"), (2, "ONE"), (3, "two")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
+    for output in (str(tmp_path / "first"), str(tmp_path / "again")):
+        corpus_pipeline.main([str(tmp_path), output, "--work", str(tmp_path / "work")])
+        assert [sorted(row.doc_ids) for row in spark.read.parquet(output).collect()] == [[2, 3]]
+        assert "quality: 3 rows\nexact_dedup: 2 rows\n" in capsys.readouterr().out
+    assert len(list((tmp_path / "work").glob("packing-*"))) == 1
