@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest import mock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.settings import temporary_settings
+
 # Names that operators use for their own columns, or for intermediate ones.
 CLASHING = (
     "row row_id text_hash digest kept block bit lines length piece slice ids score quality secrets fingerprint "
-    "label licence removed_lines suspect known"
+    "label licence removed_lines suspect known term shard query batch weight rank order payload size original"
 ).split()
 
 
@@ -53,3 +58,16 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted like `rows_of`: ascending, nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plain_terms(text: str | None) -> list[str]:
+    """The runs of anything but ASCII signs, controls and white space, with only A to Z lower-cased."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+
+
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Join as if every table were too large to broadcast."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with mock.patch("wattshed.session.MOST_BROADCAST_BYTES", -1):
+            yield

@@ -1,4 +1,4 @@
-"""Hashing the words and word n-grams of a batch of texts at once, without making a string of any."""
+"""Finding and hashing the words and word n-grams of a batch of texts at once, without making a string of any."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Which bytes of UTF-8 belong to words: all but ASCII white space, or all but ASCII signs and white space.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -63,6 +64,12 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    ends = sizes.cumsum()
+    return np.arange(ends[-1] if len(ends) else 0) + (starts + sizes - ends).repeat(sizes)
+
+
 def raw_bytes(texts: pa.Array) -> Ragged:
     """The bytes of texts or binary values that aren't null, without copying them."""
     _, offsets, data = texts.buffers()
@@ -83,18 +90,30 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return mix(np.add.reduceat(mix(mix(chunks) + (skipped + left).view(np.uint64)), first[:-1]))
 
 
-def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> tuple[Ragged, np.ndarray]:
-    """The hashes of each text's words in their order, and the length of every word in bytes."""
-    data, bounds = raw_bytes(texts)
-    inside = in_word.take(data)
-    continues = np.zeros(len(data) + 1, bool)
+def _word_spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of bytes that are `inside` a word of one text."""
+    continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[bounds] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
-    lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    return starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+
+
+def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> tuple[Ragged, np.ndarray]:
+    """The hashes of each text's words in their order, and the length of every word in bytes."""
+    data, bounds = raw_bytes(texts)
+    starts, lengths = _word_spans(in_word.take(data), bounds)
     return Ragged(_hash_spans(data, starts, lengths), np.searchsorted(starts, bounds)), lengths
 
 
+def spell_terms(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+    """The bytes of all `ALPHANUMERIC` words end to end, with A to Z lower-cased, and each text's word lengths."""
+    data, bounds = raw_bytes(pc.ascii_lower(texts))
+    inside = ALPHANUMERIC.take(data)
+    starts, lengths = _word_spans(inside, bounds)
+    return data[inside], Ragged(lengths, np.searchsorted(starts, bounds))
+
+
 def shingles(words: Ragged, width: int) -> Ragged:
     """A hash of every `width` consecutive words. Fewer words make one shingle, and no words none."""
     # Zeros after each text keep its shingles from reaching into the next.

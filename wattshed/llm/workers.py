@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -22,22 +23,27 @@ SLICE_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED = weakref.WeakSet()
+_SUPPLYING = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and have them sent small batches unless the session sets a size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES // 2))
-    if spark.sparkContext in _SUPPLIED:
-        return
+    with _SUPPLYING:
+        if spark.sparkContext not in _SUPPLIED:
+            spark.sparkContext.addPyFile(_zipped_library(spark))
+            _SUPPLIED.add(spark.sparkContext)
+
+
+def _zipped_library(spark: SparkSession) -> str:
     package, content = Path(wattshed.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{scratch_folder(spark, 'library')}.zip"
     Files(spark).publish_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _SUPPLIED.add(spark.sparkContext)
+    return path
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -53,17 +59,25 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
-    """Turn each batch of rows into the columns of `schema`, of any common length."""
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
+) -> DataFrame:
+    """Stream each partition's batches through a generator that yields the columns of `schema` when it has some."""
     prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(compute(part), schema=layout) for batch in batches for part in _slices(batch))
+        parts = (part for batch in batches for part in _slices(batch))
+        return (pa.record_batch(columns, schema=layout) for columns in compute(parts))
 
     return rows.mapInArrow(run, schema)
 
 
+def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
+    """Turn each batch of rows into the columns of `schema`, of any common length."""
+    return map_partitions(rows, lambda batches: map(compute, batches), schema)
+
+
 def map_rows(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows, as tuples and in their order, through a generator."""
     prepare_workers(rows.sparkSession)
