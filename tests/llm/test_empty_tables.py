@@ -14,12 +14,14 @@ QUERIES = [
     queries.sentencepiece_ids,
     queries.exact_duplicate_groups,
     queries.secret_findings,
+    queries.importance_draw,
 ]
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_documents_give_no_rows(spark, tmp_path, query):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    for table in ("documents", "benchmark"):
+        documents(spark, []).write.parquet(str(tmp_path / f"{table}.parquet"))
     spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
     result = query(spark, str(tmp_path))
     assert result.columns[0] == "doc_id" and result.collect() == []

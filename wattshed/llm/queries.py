@@ -1,4 +1,4 @@
-"""The operators with their usual settings, over the Parquet tables ``documents`` and ``labels`` of a folder."""
+"""The operators with their usual settings, over a folder's ``documents``, ``labels``, ``pages`` and ``benchmark``."""
 
 from __future__ import annotations
 
@@ -12,8 +12,11 @@ from wattshed.llm.licences import scan_licences
 from wattshed.llm.line_dedup import drop_repeated_lines
 from wattshed.llm.packing import cut_pieces, pack_pieces
 from wattshed.llm.quality import QualityModel, fit_quality_model, score_quality
+from wattshed.llm.resampling import draw_by_weight, importance_weights
+from wattshed.llm.search import build_search_index, search
 from wattshed.llm.secrets import GENERIC_RULES, scan_secrets
 from wattshed.llm.sentence_pieces import encode_pieces
+from wattshed.llm.warc import read_pages, write_archives
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -87,3 +90,26 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
+    """Each page's record type, and the size and digest of its payload as read back from new WARC archives."""
+    return read_pages(write_archives(read_table(spark, folder, "pages"), archive_folder)).select(
+        "page_id",
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str, index_folder: str | None = None) -> DataFrame:
+    """For each benchmark item, the ten documents that BM25 ranks highest, through a new index of all documents."""
+    index = build_search_index(read_table(spark, folder, "documents"), index_folder)
+    return search(index, read_table(spark, folder, "benchmark"))
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank in a draw of a quarter of those with 20 words."""
+    weights = importance_weights(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return draw_by_weight(weights).select("doc_id", "n_features", "weight", "score", "rank")
