@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +36,7 @@ MOST_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 64
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_scratch")
 
 
 def build_session(
@@ -61,7 +63,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _SHORT_LIVED.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the scratch folders that this thread made within the block, and nothing else."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            Files(spark).remove(folder)
 
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
