@@ -5,12 +5,55 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
 from tests.compare import rows_of
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import documents, odd_rows, plain_terms, prose
 from wattshed.llm import fingerprints
+from wattshed.llm.corpus import read_table
 from wattshed.llm.fingerprints import add_fingerprints, build_lexicon, likeness
+from wattshed.llm.words import mix, split_words
+
+
+def plain_fingerprints(texts, band):
+    """I-Match with sets of strings. Only the hash of one term and the scrambling of one number are borrowed."""
+    sets = [set(plain_terms(pc.utf8_lower(text or "").as_py())) for text in texts]
+    holders = Counter(term for terms in sets for term in terms)
+    lexicon = [term for term, count in holders.items() if band[0] <= math.log(len(texts) / count) <= band[1]]
+    numbers = dict(zip(lexicon, (split_words(pa.array(lexicon, pa.string()))[0].values >> 24).tolist()))
+    subsets = [set(lexicon)]
+    for draw in range(1, fingerprints.DRAWS + 1):
+        lots = mix(np.array(list(numbers.values()), np.uint64) + (draw << 40)).tolist()
+        for level in range(fingerprints.SUBSETS_PER_DRAW):
+            subsets.append({term for term, lot in zip(lexicon, lots) if lot % 2 ** (level + 1) == 2**level})
+
+    def digest(terms):
+        content = b"".join(number.to_bytes(8, "little") for number in sorted(map(numbers.get, terms)))
+        return xxh3_64_hexdigest(content) if terms else ""
+
+    return [":".join(digest(terms & subset) for subset in subsets) for terms in sets]
+
+
+def test_sample_equals_a_plain_version(spark, sample_folder):
+    docs = read_table(spark, sample_folder, "documents")
+    texts, found = zip(*rows_of(add_fingerprints(docs, build_lexicon(docs)), "text", "fingerprint"))
+    assert list(found) == plain_fingerprints(texts, fingerprints.IDF_BAND)
+
+
+@pytest.mark.parametrize("count", [0, 1, 4, 5])
+def test_equal_band_terms_give_equal_fingerprints_however_few(spark, count):
+    lexicon = build_lexicon(documents(spark, enumerate(["the a b c d e", "the z", "the"])), (1, 2))
+    shared = " ".join("abcde"[:count])
+    pair = spark.createDataFrame([(f"the {shared} one", f"{shared} other words", "z")], ["text", "b", "c"])
+    for column in pair.columns:
+        pair = add_fingerprints(pair, lexicon, column, f"of_{column}")
+    others = ("of_b", "of_c", F.lit(None).cast("string"))
+    assert rows_of(pair.select(*(likeness("of_text", other) for other in others))) == [(1.0, 0.0, None)]
 
 
 def test_only_the_distinct_terms_within_the_band_count(spark):
@@ -46,8 +89,8 @@ def test_odd_rows_get_the_same_fingerprints_from_a_joined_lexicon(spark, monkeyp
     monkeypatch.setattr(fingerprints, "MOST_BROADCAST_TERMS", 0)
     assert rows_of(add_fingerprints(docs, build_lexicon(docs, (1, 2))), *columns) == broadcast
     assert len(broadcast) == len(odd_rows())
-    pairs = {((text or "").strip(), fingerprint) for _, text, fingerprint, _ in broadcast}
-    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+    _, texts, found, _ = zip(*broadcast)
+    assert list(found) == plain_fingerprints(texts, (1, 2))
 
 
 def test_no_rows(spark):

@@ -39,7 +39,6 @@ DRAWS = 6
 SUBSETS_PER_DRAW = 10
 
 _TERM_BITS = 40
-_FEWEST_TERMS = 5
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,11 @@ def _terms(texts: pa.Array) -> Ragged:
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """The terms for which ``ln(rows / rows with the term)``, over all rows, lies within the band."""
+    """The terms for which ``ln(rows / rows with the term)``, over all rows, lies within the band.
+
+    Every row counts with its whole text, also a repeated one, and a null or empty text is a row without terms.
+    No other column is looked at, and no rows give an empty lexicon.
+    """
 
     def count(batch: pa.RecordBatch) -> list:
         return list(np.unique(_terms(batch["text"]).values, return_counts=True))
@@ -80,7 +83,7 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
     terms = _terms(texts)
     distinct, places = np.unique(terms.values, return_inverse=True)
     known = (np.searchsorted(lexicon, distinct, "right") > np.searchsorted(lexicon, distinct))[places]
-    terms = terms.where(known | np.repeat(terms.where(known).sizes < _FEWEST_TERMS, terms.sizes))
+    terms = terms.where(known)
     hashes = [[whole] for whole in _hash_lists(*terms)]
     first_slots = terms.owners * SUBSETS_PER_DRAW
     for draw in range(1, DRAWS + 1):
@@ -98,9 +101,9 @@ def _fingerprints(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
 def add_fingerprints(rows: DataFrame, lexicon: Lexicon, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add to every row the fingerprint of its whole text: hashes separated by colons, empty for an empty subset.
 
-    It depends on the text and the lexicon alone. A text with fewer than five terms in the lexicon uses all
-    of its terms, so that unrelated short texts differ. All texts without terms have one fingerprint, null
-    and empty ones included. Ids aren't looked at, a column called `name` is replaced, and no rows give no rows.
+    It depends on nothing but which terms of the lexicon the text holds, be they one or a million. All texts that
+    hold none, null and empty ones included, share the fingerprint that is only colons; it says nothing about them,
+    so don't take those for copies. Ids aren't looked at, a column called `name` is replaced, and no rows give no rows.
     """
     spark, shared = rows.sparkSession, lexicon.shared
     if shared is not None:
@@ -125,8 +128,9 @@ def add_fingerprints(rows: DataFrame, lexicon: Lexicon, text: str = "text", name
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """An estimate, from two fingerprints, of the Jaccard similarity of their texts' terms in the lexicon.
 
-    At similarity ``j``, a draw is expected to have ``-log2(1 - j)`` equal subsets that aren't empty.
+    At similarity ``j``, a draw is expected to have ``-log2(1 - j)`` equal subsets that aren't empty. Equal
+    fingerprints give 1, even those without terms, which give 0 with any other. A null fingerprint gives null.
     """
     equal = F.zip_with(F.split(left, ":"), F.split(right, ":"), lambda one, other: (one == other) & (one != ""))
-    estimate = 1 - F.pow(2, -F.size(F.filter(equal, lambda same: same)) / DRAWS)
+    estimate = 1 - F.pow(2, -F.array_size(F.filter(equal, lambda same: same)) / DRAWS)
     return F.when(as_column(left) == as_column(right), 1.0).otherwise(estimate)
