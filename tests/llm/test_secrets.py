@@ -57,7 +57,7 @@ def test_queries_hold_the_mandatory_trigrams():
         Rule("loose", "a*")
 
 
-def test_odd_and_crowded_texts_match_brute_force(spark):
+def test_odd_and_crowded_texts_match_brute_force(spark, either_join):
     choose = random.Random(0)
     rows = [(number, "".join(choose.choices(FRAGMENTS, k=choose.randrange(40)))) for number in range(-70, 300)]
     rows += [*odd_rows(), (None, "token=secret = abcdefghijklmnop"), (7, "é token=0123456789abcdef " * 12_000)]
@@ -70,6 +70,33 @@ def test_odd_and_crowded_texts_match_brute_force(spark):
     assert rows_of(redacted, "doc_id", "text", "n_chars", "secrets") == expected
 
 
+def test_no_byte_of_a_private_key_is_left(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "bWFkZSB1cA+/" * 5 + "\n" + "bWFkZSB1cA+/" * 5 + "\nQQ=="
+    encrypted = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}"
+    armoured = f"{begin}\nComment: made up\n\n{body}\n=AAAA\n{end}".replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK")
+    cases = {
+        f"Key:\n{begin}\n{body}\n{end}\nDone.": "Key:\n█\nDone.",
+        f"Key:\n{encrypted}\n{end}\nDone.": "Key:\n█\nDone.",
+        f'"{encrypted}\n{end}"'.replace("\n", "\\n"): '"█"',
+        f"{encrypted}\n\nA page break\n\n{body}\n{end} and {armoured}!": "█ and █!",
+        f"Cut off:\n{encrypted[:-30]}": "Cut off:\n█",
+        f"> {encrypted}".replace("\n", "\n\n> "): "> █",
+        f"{encrypted} [...]\n\nThen the text goes on.\n{encrypted}\n{end}.": "█\n\nThen the text goes on.\n█.",
+        f"The start is lost: {body[7:]}\n{end}\nDone.": "The start is lost: █\nDone.",
+        f"-----BEGIN PUBLIC KEY-----\n{body}\n-----END PUBLIC KEY-----": None,
+        f"{begin}\n\nNo end here. " * 20_000 + "A" * 500_000: "█\n\nNo end here. " * 20_000 + "A" * 500_000,
+        f"{begin}\n{body * 10_000}\n{end}": "█",
+    }
+    redacted = redact_secrets(documents(spark, enumerate(cases)), mask="█")
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(after or before for before, after in cases.items()))
+
+
+def test_columns_are_found_in_any_case(spark):
+    docs = spark.createDataFrame([(1, "a token = madeupmadeup", 22)], "Doc_ID INT, Text STRING, N_Chars INT")
+    assert redact_secrets(docs).first().asDict() == {"Doc_ID": 1, "Text": "a [REDACTED]", "N_Chars": 12}
+
+
 def test_a_long_text_that_mixes_letters_and_emoji(spark):
     text = "word 🙂 " * 60_000
     docs = documents(spark, [(1, f"{text}token = madeupmadeup")])

@@ -40,12 +40,25 @@ def text_hash(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column)).alias("text_hash")
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the texts, keeping ``n_chars`` true if the documents have it."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length(whole_text()).cast("bigint"))
+def _own_spelling(names: list[str], name: str) -> str | None:
+    """The column that Spark means by a name, since it ignores case."""
+    return name if name in names else next((own for own in names if own.lower() == name), None)
+
+
+def unpack(rows: DataFrame, text: Column | None = None, **added: Column) -> DataFrame:
+    """The documents in the struct ``row`` under their own column names, and then the `added` columns.
+
+    Those replace columns of their name. A `text` replaces the texts, and keeps ``n_chars`` true if there is one.
+    """
+    names = rows.schema["row"].dataType.names
+    replaced = {_own_spelling(names, name) for name in added}
+    columns = {name: F.col("row")[name] for name in names if name not in replaced} | added
+    if text is not None:
+        columns[_own_spelling(names, "text")] = text
+    docs = rows.select(*(value.alias(name) for name, value in columns.items()))
+    if text is not None and (length := _own_spelling(names, "n_chars")):
+        return docs.withColumn(length, F.length(whole_text()).cast("bigint"))
+    return docs
 
 
 def annotate(docs: DataFrame, notes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.values import let
-from wattshed.llm.corpus import ROW_KEY, annotate, doc_id, text_hash, whole_text, with_text
+from wattshed.llm.corpus import ROW_KEY, annotate, doc_id, text_hash, unpack, whole_text
 from wattshed.llm.workers import map_rows
 from wattshed.operators.lookups import lookup
 from wattshed.session import materialize, materialize_for_join
@@ -111,9 +111,5 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), remaining))
-    own = [name for name in docs.columns if name.lower() != "removed_lines"]
-    cleaned = annotate(docs, deletions).select(
-        *((text if name == "text" else F.col("row")[name]).alias(name) for name in own),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint").alias("removed_lines"),
-    )
-    return with_text(cleaned, F.col("text"))
+    removed = F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint")
+    return unpack(annotate(docs, deletions), text, removed_lines=removed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.values import let
-from wattshed.llm.corpus import whole_text, with_text
+from wattshed.llm.corpus import unpack, whole_text
 from wattshed.llm.trigrams import (
     ANY_TEXT,
     block_and_bit,
@@ -50,9 +50,18 @@ GENERIC_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A private key runs from its BEGIN line to its END line, whatever lies between. If the END is cut off, it runs
+# to the next paragraph that starts with two words, or else to the end of the text. If the BEGIN is cut off, it
+# is the Base64 before the END. No search passes the next BEGIN, so the time is linear in the text.
+_KEY_BEGIN, _KEY_END = (f"-----{mark} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----" for mark in ("BEGIN", "END"))
+_WITHIN_KEY = rf"(?:(?!{_KEY_BEGIN})[\s\S])*?"
+_AFTER_KEY = r"(?=\n\r?\n[A-Za-z]{1,20},? [a-z]|(?![\s\S]))"
+_BASE64 = r"[A-Za-z0-9+/=\r\n]"
+_PRIVATE_KEY = rf"{_KEY_BEGIN}(?:{_WITHIN_KEY}{_KEY_END}|[\s\S]*?{_AFTER_KEY})|(?<!{_BASE64}){_BASE64}+{_KEY_END}"
+
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]+-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("url_password", r"(?<=:)//[^\s:/@]+:[^\s:/@]+@"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -114,9 +123,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     Texts of any length are scanned whole, and null or empty ones have an empty list. An existing column
     ``secrets`` is replaced, and no rows give no rows.
     """
-    scanned = _scan(docs, rules, index)
-    own = [name for name in docs.columns if name.lower() != "secrets"]
-    return scanned.select(*(F.col("row")[name].alias(name) for name in own), "secrets")
+    return unpack(_scan(docs, rules, index), secrets=F.col("secrets"))
 
 
 def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -172,8 +179,4 @@ def redact_secrets(
     def redact(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _masked(whole_text("row.text"), spans, mask)).otherwise(F.col("row.text"))
 
-    masked = let(F.col("secrets"), redact)
-    changed = _scan(docs, rules, index).select(
-        *((masked if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns)
-    )
-    return with_text(changed, F.col("text"))
+    return unpack(_scan(docs, rules, index), let(F.col("secrets"), redact))
