@@ -10,6 +10,7 @@ from tests.compare import assert_matches, rows_of
 from tests.llm.samples import documents, in_order, odd_rows
 from wattshed import session
 from wattshed.llm import queries, sql
+from wattshed.llm.corpus import read_table
 from wattshed.llm.exact_dedup import DigestIndex, drop_exact_duplicates, text_digest
 
 VERDICT = ("doc_id", "keep_id", "kept", "group_size")
@@ -43,6 +44,39 @@ def test_index_remembers_batches_and_answers_a_repeated_one_alike(spark, tmp_pat
     assert stored == sorted(stored)
 
 
+def test_the_row_that_stayed_is_the_kept_one_when_a_folder_grows(spark, tmp_path):
+    def add_and_run(*rows):
+        documents(spark, rows).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+        return rows_of(queries.exact_duplicate_groups(spark, str(tmp_path), str(tmp_path / "index")), *VERDICT)
+
+    assert add_and_run((1, "a")) == [(1, 1, True, 1)]
+    assert add_and_run((2, "a"), (1, "A"), (3, "b")) == [
+        (1, 1, False, 3),
+        (1, 1, True, 3),
+        (2, 1, False, 3),
+        (3, 3, True, 1),
+    ]
+
+
+def test_a_retry_loses_nothing_and_a_name_keeps_its_rows(spark, tmp_path):
+    def kept(rows, batch=None):
+        return rows_of(drop_exact_duplicates(documents(spark, rows), str(tmp_path), batch), "doc_id")
+
+    rows = [(1, "a"), (2, "a"), (None, "b")]
+    assert kept(rows) == kept(rows[::-1]) == [(None,), (2,)]
+    assert kept([*rows, (3, "c")], "monday") == kept([(3, "c"), *rows], "monday") == [(3,)]
+    with pytest.raises(ValueError, match="'monday' was added .* with other rows"):
+        kept([*rows, (4, "c")], "monday")
+
+
+def test_batches_from_the_highest_ids_down_keep_the_same_rows_as_one(spark, sample_folder, tmp_path):
+    docs = read_table(spark, sample_folder, "documents")
+    batches = [docs.where(condition) for condition in ("doc_id >= 600", "doc_id BETWEEN 200 AND 599", "doc_id < 200")]
+    in_turn = [row for batch in batches for row in rows_of(drop_exact_duplicates(batch, str(tmp_path)))]
+    assert sorted(in_turn) == rows_of(drop_exact_duplicates(docs))
+    assert len(in_turn) < sum(batch.select(text_digest()).distinct().count() for batch in batches)
+
+
 def test_only_the_batch_is_shuffled(spark, capsys):
     index = DigestIndex(spark, buckets=3)
     index.add(documents(spark, [(1, "a")]))

@@ -42,7 +42,7 @@ def test_texts_of_few_distinct_lines_match_brute_force(spark, min_lines, min_wor
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(brute_force(rows, min_lines, min_words))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_join):
     docs = documents(spark, odd_rows())
     distinct = sorted(set(odd_rows()), key=lambda row: (row[0] is None, row[0] or 0))
     expected = dict(zip(distinct, brute_force(distinct, min_words=40)))
@@ -52,7 +52,15 @@ def test_odd_rows(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
-def test_sample_matches_brute_force(spark, sample_folder):
+def test_columns_are_found_in_any_case(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc", 5), (2, "own\na\nb\nc", 9)], "Doc_ID INT, Text STRING, N_Chars INT")
+    result = drop_repeated_lines(docs)
+    assert result.columns == [*docs.columns, "removed_lines"]
+    assert rows_of(result) == [(1, "a\nb\nc", 5, 0), (2, "own", 3, 3)]
+
+
+@pytest.mark.parametrize("lengths", [(), (1, 50), (2, 8)])
+def test_sample_matches_brute_force(spark, sample_folder, lengths):
     table = pq.read_table(f"{sample_folder}/documents.parquet").sort_by("doc_id")
-    expected = brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-    assert rows_of(queries.documents_without_repeated_lines(spark, sample_folder)) == list(expected)
+    expected = brute_force(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), *lengths)
+    assert rows_of(queries.documents_without_repeated_lines(spark, sample_folder, *lengths)) == list(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wattshed.files import Files
 from wattshed.llm.corpus import ROW_KEY, doc_id, keep_only, text_hash, whole_text
 from wattshed.operators.lookups import lookup
-from wattshed.session import materialize, scratch_folder
+from wattshed.session import materialize, materialize_measuring, scratch_folder
 
 
 def text_digest() -> Column:
@@ -73,30 +74,49 @@ class DigestIndex:
         with self._table() as name:
             entries.select("digest", "keep_id", "batch").write.insertInto(name)
 
+    def _claim(self, batch: str, content: str) -> None:
+        files, path = Files(self.spark), f"{self.folder}/batches/{hashlib.sha256(batch.encode()).hexdigest()}"
+        if not files.exists(path):
+            files.publish_text(path, content)
+        if files.read_text(path) != content:
+            raise ValueError(f"the batch {batch!r} was added to {self.folder} with other rows")
+
     def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
-        """Append the texts that are new, and tell for every row whether it stays.
+        """Append the texts that are new, and tell for every row which document stays for its text.
+
+        Texts are equal if their `text_digest` is. Of a new text, one row with the highest id stays, and a row
+        without an id only if no other has one. For a known text it is the document that stayed before.
 
-        Texts are equal if their `text_digest` is. Of a new text, one row with the highest id stays, and a
-        row without an id only if no other has one; of a text from an earlier batch, none. Adding a batch
-        again under the same name gives the same answer and completes an append that broke off.
-        A null text equals the empty one, a long text is hashed whole, other columns are ignored, and a
-        batch without rows changes nothing.
+        A batch is named after its ids and texts unless `batch` names it, and a name can't come back with other
+        rows. Adding a batch again gives the same answer and completes an append that broke off, so a retry loses
+        nothing. A null text equals the empty one, a long text is hashed whole, other columns are ignored, and a
+        batch without rows adds no digest.
 
-        Returns a row for each input row: `ROW_KEY`, ``digest``, ``keep_id``, ``kept`` and ``group_size``,
-        the number of rows with that text in this batch.
+        Returns a row for each input row: `ROW_KEY`, ``digest``, ``keep_id``, ``kept``, which is true for one row of
+        the text with that id, ``is_new``, which tells whether this batch brought the text, and ``group_size``, its
+        number of rows in this batch.
         """
-        batch = batch or uuid.uuid4().hex
-        rows = docs.select(doc_id(), text_hash(), text_digest().alias("digest"))
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
+        row = F.monotonically_increasing_id().alias("row")
+        rows = docs.select(doc_id(), text_hash(), text_digest().alias("digest"), row)
+        content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("doc_id", "digest").cast("decimal(38, 0)")))
+        rows, content = materialize_measuring(rows, "digests", content)
+        self._claim(batch := batch or content, content)
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")
         )
         groups = materialize(groups, "digest-groups")
         self._append(self.unseen(groups).withColumns({"keep_id": F.col("best.doc_id"), "batch": F.lit(batch)}))
         settled = groups.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest")
-        kept = (F.col("batch") == batch) & (F.col("row") == F.col("best.row"))
+        settled = settled.withColumn("is_new", F.col("batch") == batch).drop("batch")
+        settled, has_known = materialize_measuring(settled, "digest-verdicts", F.bool_or(~F.col("is_new")))
+
+        stays = F.when(F.col("is_new"), F.col("best.row"))
+        if has_known:
+            known = lookup(rows, settled.where("NOT is_new"), "digest", "inner").where("doc_id <=> keep_id")
+            settled = lookup(settled, known.groupBy("digest").agg(F.max("row").alias("returned")), "digest")
+            stays = F.coalesce(stays, "returned")
         return lookup(rows, settled, "digest", "inner").select(
-            *ROW_KEY, "digest", "keep_id", kept.alias("kept"), "group_size"
+            *ROW_KEY, "digest", "keep_id", F.col("row").eqNullSafe(stays).alias("kept"), "is_new", "group_size"
         )
 
     def compact_to(self, folder: str, buckets: int | None = None) -> DigestIndex:
@@ -107,5 +127,6 @@ class DigestIndex:
 
 
 def drop_exact_duplicates(docs: DataFrame, index_folder: str | None = None, batch: str | None = None) -> DataFrame:
-    """The documents that `DigestIndex.add` keeps, with all their columns."""
-    return keep_only(docs, DigestIndex(docs.sparkSession, index_folder).add(docs, batch))
+    """The documents that `DigestIndex.add` keeps for texts that no other batch brought, with all their columns."""
+    verdicts = DigestIndex(docs.sparkSession, index_folder).add(docs, batch)
+    return keep_only(docs, verdicts.withColumn("kept", F.col("kept") & F.col("is_new")))

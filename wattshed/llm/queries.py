@@ -51,9 +51,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licences(read_table(spark, folder, "documents")).withColumn("licences", F.array_join("licences", ","))
 
 
-def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three lines or fifty words that came before."""
-    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+def documents_without_repeated_lines(
+    spark: SparkSession, folder: str, min_lines: int = 3, min_words: int = 50
+) -> DataFrame:
+    """Each document without the runs of so many lines or words that came before. One line removes all boilerplate."""
+    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), min_lines, min_words)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +71,7 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, folder: str, index_folder: str | None = None) -> DataFrame:
     """Each document with the one that stays for its text, after adding them all to a digest index."""
-    added = DigestIndex(spark, index_folder).add(read_table(spark, folder, "documents"), batch=folder)
+    added = DigestIndex(spark, index_folder).add(read_table(spark, folder, "documents"))
     return added.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
