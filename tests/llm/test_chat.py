@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -90,7 +91,7 @@ def test_templates_stay_in_their_sandbox(source):
         ChatTemplate(source).render([("user", "q")])
 
 
-def test_odd_rows_and_a_conversation_in_many_parts(spark):
+def test_odd_rows_and_a_conversation_in_many_parts(spark, either_join):
     long = [(9, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(-5, 900)]
     rows = [(1, 0, "user", None), (1, None, None, "[INST]"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a")]
     rows += [(None, 0, "assistant", "é" * 1_100_000), (None, 1, "user", ""), *[(2, 7, "user", "again")] * 600, *long]
@@ -103,6 +104,15 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark):
     assert read_back_digests(format_chats(turns.limit(0))).collect() == []
 
 
+def test_reading_back_renders_each_turn_once(spark):
+    rendered, built_in = spark.sparkContext.accumulator(0), instruct_template()
+    counting = SimpleNamespace(render=lambda turns, *place: rendered.add(len(turns)) or built_in.render(turns, *place))
+    rows = [(conv_id, turn, "user", "hello") for conv_id, size in enumerate([3, 600]) for turn in range(size)]
+    digests = read_back_digests(format_chats(spark.createDataFrame(rows, TURNS), counting))
+    assert rows_of(digests, "n_turns") == [(3,), (600,)]
+    assert rendered.value == len(rows)
+
+
 def test_sample_is_read_back_whole(spark, sample_folder):
     turns = read_table(spark, sample_folder, "conversations")
     assert rows_of(read_back_digests(format_chats(turns)), *DIGESTS) == in_order(expected_digests(turns.collect()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattshed.llm.corpus import whole_text
 from wattshed.llm.templates import ChatTemplate, unescape
 from wattshed.llm.workers import map_rows
-from wattshed.session import materialize_for_join
+from wattshed.session import materialize, materialize_for_join
 
 TURNS_PER_PART = 256
 CHARS_PER_PART = 1 << 20
@@ -42,6 +42,11 @@ INSTRUCT_TEMPLATE = """
 """
 
 _INSTRUCT_TURN = re.compile(r"\[INST\] (.*?) \[/INST\]|\[ROLE\](.*?)\[/ROLE\](.*?)</s>", re.DOTALL)
+_RENDERED = "text STRING, loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+_DIGESTS = (
+    "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
+    "formatted_chars BIGINT"
+)
 
 
 def instruct_template(add_generation_prompt: bool = False, train_on_eos: bool = False) -> ChatTemplate:
@@ -114,14 +119,11 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> Data
                 yield conv_id, first, len(stretch), total, *template.render(stretch, first, total)
                 first += len(stretch)
 
-    schema = (
-        "conv_id BIGINT, first_turn BIGINT, n_turns BIGINT, total_turns BIGINT, text STRING, "
-        "loss_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-    )
+    schema = f"conv_id BIGINT, first_turn BIGINT, n_turns BIGINT, total_turns BIGINT, {_RENDERED}"
     return map_rows(ordered, render, schema)
 
 
-def _digest(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _digest(rows: Iterable[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter(0)):
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
@@ -142,12 +144,20 @@ def read_back_digests(formatted: DataFrame) -> DataFrame:
 
     Returns for each ``conv_id`` its ``n_turns``, ``turns_sha256`` (of each role and text with a newline
     after it), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the spans) and
-    ``formatted_chars``. SHA-256 is sequential, so a conversation's parts stream through one task.
+    ``formatted_chars``. The input is read once. A conversation of one row is digested where it is. SHA-256 is
+    sequential, so the parts of a longer one are set aside and then stream through one task.
     """
-    is_whole = F.col("n_turns") == F.col("total_turns")
-    in_parts = formatted.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    schema = (
-        "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
-        "formatted_chars BIGINT"
-    )
-    return map_rows(formatted.where(is_whole).union(in_parts).select("conv_id", "text", "loss_spans"), _digest, schema)
+
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for is_whole, conv_id, first_turn, *content in rows:
+            if is_whole:
+                yield *next(_digest([(conv_id, *content)])), *[None] * 3
+            else:
+                yield conv_id, *[None] * 5, first_turn, *content
+
+    part = ["first_turn", "text", "loss_spans"]
+    marked = formatted.select(F.col("n_turns") == F.col("total_turns"), "conv_id", *part)
+    passed = materialize(map_rows(marked, digest_whole, f"{_DIGESTS}, first_turn BIGINT, {_RENDERED}"), "chat-digests")
+    parts = passed.dropna(subset=["first_turn"]).select("conv_id", *part)
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").drop("first_turn")
+    return passed.where(F.isnull("first_turn")).drop(*part).union(map_rows(parts, _digest, _DIGESTS))
