@@ -119,6 +119,20 @@ def test_odd_rows_reach_the_sequences_whole(spark):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed.collect())
 
 
+def test_pieces_keep_columns_of_any_name_and_type(spark):
+    further = ["map('a', id) AS tags", "array(map(1, 2)) AS `a.b`", "parse_json('[1]') AS extra"]
+    further += [f"'mine' AS `{name}`" for name in ("row", "order", "slice", "rank", "count", "first_rank", "Offset")]
+    pieces = spark.range(5).selectExpr("id", "4 AS length", *further)
+    placed = pack_pieces(pieces, capacity=8)
+    assert placed.dtypes == [*pieces.drop("Offset").dtypes, ("sequence_id", "bigint"), ("offset", "bigint")]
+    assert rows_of(placed, "id", "tags.a", "rank") == [(n, n, "mine") for n in range(5)]
+    assert rows_of(placed, "sequence_id", "offset") == [(0, 0), (0, 4), (1, 0), (1, 4), (2, 0)]
+
+
+def test_no_pieces_give_no_sequences(spark):
+    assert assemble_sequences(pack_pieces(spark.createDataFrame([], "doc_id LONG, length LONG, ids BINARY"))).isEmpty()
+
+
 def test_sample_is_packed_tightly(spark, sample_folder):
     table = pq.read_table(f"{sample_folder}/documents.parquet")
     pieces = expected_pieces(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), 2048)

@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
+from wattshed.functions.values import quoted
 from wattshed.llm.corpus import doc_id, whole_text
 from wattshed.llm.token_ids import load_encoder
 from wattshed.llm.workers import map_batches
@@ -135,18 +137,26 @@ def cut_pieces(
     return map_batches(docs.select(doc_id(), whole_text()), cut, schema)
 
 
+def _hashable(field: StructField) -> Column:
+    """A column as it is if it holds single values, else as JSON, since Spark refuses to hash maps and variants."""
+    column = F.col(quoted(field.name))
+    is_plain = isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    return column if is_plain else F.to_json(F.struct(column))
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``. Both count from 0 without gaps.
 
     The pieces of one length, however many, are ranked in slices of which only the sizes meet. A hash
-    of their columns breaks the ties, and repeated rows each get a place. No rows give no sequences.
+    of their columns breaks the ties, and repeated rows each get a place. Other columns pass through, whatever
+    their names and types, but for those two. No rows give no sequences.
     """
     spark = pieces.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = pieces.select(
         F.struct("*").alias("row"),
         F.col("length").cast("bigint").alias("length"),
-        F.xxhash64("*").alias("order"),
+        F.xxhash64(*map(_hashable, pieces.schema)).alias("order"),
     )
     sliced = materialize(sliced.withColumn("slice", F.pmod("order", F.lit(slices))), "pieces")
     sizes = materialize(sliced.groupBy("length", "slice").count(), "piece-counts")
@@ -168,7 +178,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into training rows: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """Join placed pieces into training rows: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``.
+
+    A piece without a document id is listed as null, and one that was placed twice is there twice. Other columns
+    are ignored, and no pieces give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
