@@ -9,6 +9,7 @@ from tests.llm.test_empty_tables import QUERIES
 from wattshed.llm.chat import format_chats
 from wattshed.llm.corpus import read_table
 from wattshed.llm.fingerprints import add_fingerprints, build_lexicon
+from wattshed.llm.queries import archived_pages, benchmark_matches
 from wattshed.llm.secrets import redact_secrets
 
 # The corrupted texts and the credential are made up for the test.
@@ -29,11 +30,13 @@ def formatted(spark, folder):
     return format_chats(docs.selectExpr("doc_id AS conv_id", "0 AS turn", "text AS role", "text"))
 
 
-@pytest.mark.parametrize("query", [*QUERIES, redacted, fingerprinted, formatted])
+@pytest.mark.parametrize("query", [*QUERIES, archived_pages, benchmark_matches, redacted, fingerprinted, formatted])
 def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, tmp_path, query):
     def result(name: str, texts: pa.Array) -> list[tuple]:
         (folder := tmp_path / name).mkdir()
         pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+        pq.write_table(pa.table({"item_id": range(len(texts)), "text": texts}), folder / "benchmark.parquet")
+        pq.write_table(pa.table({"page_id": range(len(texts)), "url": texts, "html": texts}), folder / "pages.parquet")
         pq.write_table(pa.table({"doc_id": [0, 1], "quality": [0, 1]}), folder / "labels.parquet")
         return rows_of(query(spark, str(folder)))
 

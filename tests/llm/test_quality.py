@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import math
+import unicodedata
+import zlib
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +19,46 @@ from wattshed.llm.quality import QualityModel, drop_low_quality, fit_quality_mod
 LABELS = "doc_id BIGINT, quality INT"
 
 
+def plain_statistics(text):
+    def share(part, whole):
+        return math.asin(math.sqrt(part / (whole + 30)))
+
+    words = text.encode().split()
+    phrases = [tuple(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    kinds = [unicodedata.category(char) for char in text if char not in "\t\n\v\f\r"]
+    visible, letters, digits = (sum(kind[0] in group for kind in kinds) for group in ("CLMNPS", "LM", "N"))
+    pauses = sum(map(text.count, ".,;:?。，、؟،।"))
+    return [
+        math.log1p(len(words)),
+        math.log1p(visible / max(len(words), 1)),
+        math.log1p(len(words) / len(text.split("\n"))),
+        share(kinds.count("Lu"), letters),
+        *(share(part, visible) for part in (digits, visible - letters - digits - pauses, pauses)),
+        share(sum(len(word) <= 3 for word in words), len(words)),
+        share(sum(a == b for a, b in pairwise(words)), len(words)),
+        *(share(len(items) - len(set(items)), len(items)) for items in (words, phrases)),
+    ]
+
+
+def test_sample_equals_a_plain_version(spark, sample_folder):
+    docs = read_table(spark, sample_folder, "documents")
+    statistics = {row.doc_id: plain_statistics(row.text) for row in docs.collect()}
+    labels = rows_of(read_table(spark, sample_folder, "labels"), "doc_id", "quality")
+    training = [(statistics[n], label) for n, label in labels if zlib.crc32(str(n).encode()) % 3 != 1]
+    classes = [np.array([row for row, label in training if label == wanted]) for wanted in (0, 1)]
+    own = [np.cov(rows.T, bias=True) for rows in classes]
+    pooled = sum(len(rows) * covariance for rows, covariance in zip(classes, own)) / len(training)
+    ids, scores = zip(*rows_of(queries.quality_scores(spark, sample_folder), "doc_id", "score"))
+    evidence = []
+    for rows, covariance in zip(classes, own):
+        covariance = 0.95 * (0.8 * covariance + 0.2 * pooled) + 0.05 * np.diag(np.vstack(classes).var(axis=0) + 1e-4)
+        offsets = np.array([statistics[n] for n in ids]) - rows.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
+        evidence.append(math.log(len(rows) + 1) - (distances + np.linalg.slogdet(covariance)[1]) / 2)
+    assert list(ids) == sorted(statistics)
+    assert scores == pytest.approx(np.exp(evidence[1] - np.logaddexp(*evidence)), abs=1e-7)
+
+
 def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, sample_folder, tmp_path):
     labels = read_table(spark, sample_folder, "labels")
     spoiled = F.when(queries.held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
@@ -46,7 +91,7 @@ def test_statistics_cover_the_whole_text_and_no_other():
     assert np.isfinite(together).all() and not np.array_equal(together[3], together[4])
 
 
-def test_odd_rows_and_labels(spark):
+def test_odd_rows_and_labels(spark, either_join):
     good = [(100 + seed, prose(seed, 30 + seed)) for seed in range(30)]
     junk = [(200 + seed, prose(seed, 30 + seed).upper().replace(" ", "!! ")) for seed in range(10)]
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in good + junk]

@@ -113,6 +113,12 @@ def test_odd_ids_are_decoded(spark):
     assert rows_of(decode_pieces(lists, model_file()), "n", "text") == [(0, ""), (1, "a"), (2, " ⁇  ⁇ "), (3, "�")]
 
 
+def test_no_rows_are_decoded_to_no_rows(spark):
+    nothing = spark.createDataFrame([], "ids ARRAY<INT>, text INT")
+    decoded = decode_pieces(nothing, tokenizer_path(queries.SENTENCEPIECE_MODEL))
+    assert decoded.dtypes == [("ids", "array<int>"), ("text", "string")] and decoded.isEmpty()
+
+
 def test_sample_equals_the_library(spark, sample_folder):
     texts = pq.read_table(f"{sample_folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     result = queries.sentencepiece_ids(spark, sample_folder).toArrow().sort_by("doc_id")

@@ -150,6 +150,7 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """Add to every row the ``text`` of its ``ids``.
 
     A null list and control ids give nothing, null and unknown ids the model's sign for those, and bytes
-    that aren't UTF-8 the replacement character.
+    that aren't UTF-8 the replacement character. Lists of any length are decoded each on its own, repeated or
+    not. An existing column ``text`` is replaced, and no rows give no rows.
     """
     return rows.withColumn("text", _coded(rows, model_file, Codec.decode, "string", F.col("ids")))
