@@ -1,16 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of their input, with ``n_chars`` kept true. Null texts count as
-empty, rows may lack an id or be repeated, and a stage without input returns no rows.
+All but the last return the columns of their input, whatever their names, with ``n_chars`` kept true; the last
+ignores all but the id and the text. Null texts count as empty, and a text of any length is read whole. Rows may
+lack an id or be repeated, and a stage without input returns no rows.
 
-As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT --work FOLDER``.
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT --work FOLDER --index FOLDER``.
 """
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from wattshed.llm.quality import drop_low_quality
 from wattshed.llm.queries import PACKING_TOKENIZER, trained_quality_model
 from wattshed.llm.secrets import redact_secrets
 from wattshed.llm.stages import run_stages
-from wattshed.session import build_session
+from wattshed.session import build_session, short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +33,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_low_quality(docs, trained_quality_model(spark, sf_dir))
 
 
-def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep one row with the highest id."""
-    return drop_exact_duplicates(docs)
+def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str, index: str | None = None) -> DataFrame:
+    """Of texts that differ at most in the case of A to Z, keep one row with the highest id.
+
+    With the folder of a digest `index`, texts that other runs added to it go as well.
+    """
+    return drop_exact_duplicates(docs, index)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +52,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return each piece's ids, their checksum and their place in a sequence of 2048."""
-    placed = pack_pieces(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER)))
+    """Tokenize every row, and return each piece's ids, their checksum and their place in a sequence of 2048.
+
+    A text that spells out a special token gets ordinary ids for it, so it can't pass for the end of a document.
+    """
+    placed = pack_pieces(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), special_as_text=True))
     return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -72,12 +80,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
     parser.add_argument("--work", help="where the stages keep their results; name it again to resume a run")
+    parser.add_argument("--index", help="a digest index that runs share, so that each keeps only new texts")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
-    results = run_stages(spark, STAGES, options.tables, options.work)
-    assemble_sequences(results["packing"]).write.parquet(options.output)
-    for name, rows in results.items():
-        print(f"{name}: {rows.count()} rows")
+    stages = dict(STAGES, exact_dedup=partial(keep_one_exact_copy, index=options.index))
+    with short_lived_scratch(spark):
+        results = run_stages(spark, list(stages.items()), options.tables, options.work)
+        assemble_sequences(results["packing"]).write.parquet(options.output)
+        for name, rows in results.items():
+            print(f"{name}: {rows.count()} rows")
 
 
 if __name__ == "__main__":
