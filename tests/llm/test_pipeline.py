@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.samples import documents
-from wattshed.llm.corpus import read_table
+from tests.llm.samples import documents, odd_rows
+from wattshed.llm.corpus import read_table, tokenizer_path
+from wattshed.llm.queries import PACKING_TOKENIZER
 from wattshed.session import materialize
 
 
-def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, sample_folder):
+def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, sample_folder, either_join):
     labelled = read_table(spark, sample_folder, "documents").join(read_table(spark, sample_folder, "labels"), "doc_id")
     clean = labelled.where("quality = 1 AND n_chars > 2000 AND NOT text RLIKE '[0-9]'").orderBy("doc_id").take(4)
     a, b, c, d = (row.text for row in clean)
@@ -42,3 +47,43 @@ def test_the_job_writes_sequences_and_reuses_finished_stages(spark, tmp_path, ca
         assert [sorted(row.doc_ids) for row in spark.read.parquet(output).collect()] == [[2, 3]]
         assert "quality: 3 rows\nexact_dedup: 2 rows\n" in capsys.readouterr().out
     assert len(list((tmp_path / "work").glob("packing-*"))) == 1
+
+
+def texts_of_a_job(spark, folder, docs, *options):
+    """Run the job without labels, and decode its sequences. Each document must fit in one."""
+    docs.write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(folder / "labels.parquet"))
+    corpus_pipeline.main([str(folder), str(folder / "sequences"), *options])
+    ids = np.frombuffer(b"".join(row.ids for row in spark.read.parquet(str(folder / "sequences")).collect()), "<u4")
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    return sorted(tokenizer.decode(own[:-1]) for own in np.split(ids, 1 + np.flatnonzero(ids == 0))[:-1])
+
+
+def test_neither_a_key_nor_a_special_token_reaches_the_sequences(spark, tmp_path):
+    # The key is made up for the test.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbWFkZSB1cA"
+    texts = [f"a {key}\n-----END RSA PRIVATE KEY----- b", f"cut {key}", "one<|endoftext|>text"]
+    docs = documents(spark, enumerate(texts)).withColumnRenamed("text", "Text")
+    assert texts_of_a_job(spark, tmp_path, docs) == ["a [REDACTED] b", "cut [REDACTED]", "one<|endoftext|>text"]
+
+
+def test_jobs_that_share_an_index_keep_only_new_texts_and_leave_no_scratch(spark, tmp_path):
+    def scratch():
+        return {path for path in Path(spark.conf.get("spark.checkpoint.dir")).glob("*") if path.is_dir()}
+
+    others, index = materialize(spark.range(3), "others"), ("--index", str(tmp_path / "index"))
+    before = scratch()
+    assert texts_of_a_job(spark, tmp_path / "may", documents(spark, enumerate("ab")), *index) == ["a", "b"]
+    assert texts_of_a_job(spark, tmp_path / "june", documents(spark, enumerate("Bc", 5)), *index) == ["c"]
+    assert scratch() == before and others.count() == 3
+
+
+def test_odd_rows_and_very_long_texts_pass_all_stages_whole(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id BIGINT, quality INT").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids")
+    assert [doc_id for doc_id, piece, _ in pieces if piece == 0] == [None, -(2**63), 2, 3, 4, 5, 6, 6, 2**63 - 1]
+    tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    for long_id in (4, 2**63 - 1):
+        ids = np.frombuffer(b"".join(ids for doc_id, _, ids in pieces if doc_id == long_id), "<u4")
+        assert tokenizer.decode(ids[:-1]) == dict(odd_rows())[long_id]

@@ -1,7 +1,7 @@
 """Applying stages to a corpus one after the other, so that a run that broke off resumes where it stopped.
 
 Each stage writes a new Parquet folder, and then a small record that names it. A folder without a record
-is the remains of a failed attempt and is never read.
+is the remains of a failed attempt and is never read. The scratch tables of a stage go when it ends.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.files import Files
 from wattshed.llm.corpus import read_table
-from wattshed.session import scratch_folder
+from wattshed.session import scratch_folder, short_lived_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -34,7 +34,8 @@ def run_stages(
         path = f"{work}/stage-{number}.json"
         if not files.exists(path):
             output = f"{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, folder).write.parquet(f"{work}/{output}")
+            with short_lived_scratch(spark):
+                stage(spark, docs, folder).write.parquet(f"{work}/{output}")
             files.publish_text(path, json.dumps({"stage": name, "input": source, "output": output}))
         record = json.loads(files.read_text(path))
         if (record["stage"], record["input"]) != (name, source):
