@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -8,8 +9,10 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.samples import documents, odd_rows, prose
-from wattshed.llm.licence_texts import FULL_TEXTS, RESERVED
+from wattshed.llm.corpus import read_table
+from wattshed.llm.licence_texts import FULL_TEXTS, RESERVED, known_texts
 from wattshed.llm.licences import read_licences, scan_licences
+from wattshed.llm.queries import document_licences
 
 # Where Debian and its relatives keep the published texts, and what the files are called.
 PUBLISHED = Path("/usr/share/common-licenses")
@@ -65,6 +68,55 @@ def test_headers_of_several_paragraphs_are_found_in_source_files(spark):
     assert rows_of(result, "doc_id", "licence", "licences") == [(n, None, case[1]) for n, case in enumerate(cases)]
 
 
+@pytest.mark.parametrize("most_openings", [10_000, 0])
+def test_neither_paragraphs_nor_names_have_a_greatest_length(spark, monkeypatch, most_openings):
+    monkeypatch.setattr("wattshed.llm.licences._MOST_OPENINGS", most_openings)
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
+    # The holders are made up for the test.
+    cases = [
+        ("Readme\n\n" + textwrap.fill(mit, 60).replace("\n", "\n\n") + "\nMore", None, ["MIT"]),
+        ("Readme\n" + "\n\n".join(mit.split()), None, ["MIT"]),
+        (f"{bsd}\n{mit}", None, ["BSD-3-Clause", "MIT"]),
+        (bsd.replace("the copyright holder", "Some Firm" + ", Neither\nFish nor Fowl" * 500), "BSD-3-Clause", None),
+        ("Neither the name of this " * 20_000 + f"\n{mit}\n{bsd}", None, ["BSD-3-Clause", "MIT"]),
+    ]
+    result = rows_of(scan_licences(documents(spark, enumerate(text for text, *_ in cases))).drop("canonical_sha256"))
+    assert result == [(n, whole, stated or [whole]) for n, (_, whole, stated) in enumerate(cases)]
+
+
+def test_only_the_statement_of_a_copyright_is_removed(spark):
+    mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-2-Clause"]
+    # The holders are made up for the test.
+    cases = [
+        ("Copyright 2020 X. Licensed under the MIT License.", "MIT", ["MIT"]),
+        ("Copyright 2020 X. All rights reserved.", RESERVED, [RESERVED]),
+        ("© 2020 Firm, Inc. All rights reserved. Released under the ISC License.", None, ["ISC", RESERVED]),
+        (" ".join(f"MIT License Copyright (c) 2020 Some Body {mit}".split()), "MIT", ["MIT"]),
+        (" ".join(f"Copyright (c) 2020 Some Body. {bsd}".split()), "BSD-2-Clause", ["BSD-2-Clause"]),
+        (f"Copyright (c) 2001-2020. Dr. J. R. Body <j.body@a.example>, Firm Co. Ltd. et al.\n{mit}", "MIT", ["MIT"]),
+        (f"Copyright 2020 X. Not for military use.\n{mit}", None, ["MIT"]),
+        (f"Copyright 2020 Some Firm. Armies excluded.\n{mit}", None, ["MIT"]),
+        (f"Copyright 2020 Some Firm (no resale)\n{mit}", None, ["MIT"]),
+        ("Copyright 2020 X. This file is not licensed under the MIT License.", None, []),
+        ("copyright 2020 a. b. " * 20_000, None, []),
+    ]
+    result = scan_licences(documents(spark, enumerate(text for text, *_ in cases)))
+    assert rows_of(result, "doc_id", "licence", "licences") == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
+def test_sample_equals_a_plain_search_for_known_lines(spark, sample_folder):
+    def letters(text):
+        return "".join(filter(str.isalnum, text.lower()))
+
+    known = {letters(text): licence for licence, text in known_texts()}
+    expected = []
+    for doc_id, text in rows_of(read_table(spark, sample_folder, "documents"), "doc_id", "text"):
+        lines = (re.sub(r"^(Copyright|©) .*?\. ", "", line) for line in text.split("\n"))
+        expected.append((doc_id, ",".join(sorted({known[line] for line in map(letters, lines) if line in known}))))
+    assert sum(bool(found) for _, found in expected) > 20
+    assert rows_of(document_licences(spark, sample_folder), "doc_id", "licences") == expected
+
+
 @pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the published texts")
 def test_long_licences_are_known_by_their_digests(spark):
     texts = {licence: (PUBLISHED / name).read_text() for licence, name in PUBLISHED_FILES.items()}
@@ -74,9 +126,11 @@ def test_long_licences_are_known_by_their_digests(spark):
     cases += [(None, texts["Apache-2.0"].replace("irrevocable", "revocable"))]
     result = scan_licences(documents(spark, enumerate(text for _, text in cases)))
     assert rows_of(result, "doc_id", "licence") == list(enumerate(licence for licence, _ in cases))
+    embedded = scan_licences(documents(spark, enumerate(f"Readme\n\n{text}\nThe end" for text in texts.values())))
+    assert all(licence in row.licences and not row.licence for licence, row in zip(texts, sorted(embedded.collect())))
 
 
-def test_odd_rows_with_licences_from_files(spark, tmp_path):
+def test_odd_rows_with_licences_from_files(spark, tmp_path, either_join):
     for name, text in {"Own-1.0.txt": prose(2, 40).upper(), "Twin": prose(2, 40), "Blank.txt": "--"}.items():
         (tmp_path / name).write_text(text)
     docs, known = documents(spark, odd_rows()), read_licences(spark, str(tmp_path))

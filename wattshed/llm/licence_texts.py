@@ -96,28 +96,42 @@ FULL_TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
-# The `canonical_digest` of each long licence as published, and as it is often copied, without its appendix.
-LONG_TEXT_DIGESTS = {
+# How the canonical text of each long licence opens, and its length and digest: as published, and as it is often
+# copied, without its appendix. `wattshed.llm.licences.licence_digests` computes these.
+LONG_TEXTS = {
     "Apache-2.0": (
-        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
-        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
-        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+        b"apachelicensever",
+        (8273, "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+        (7428, "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+        (7405, "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1"),
+    ),
+    "MPL-2.0": (
+        b"mozillapubliclic",
+        (11893, "1ad75b369e4e70a88e672e50e3e71cf8f93cdda3a54d15eeba5341c3331f51af"),
     ),
-    "MPL-2.0": ("8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",),
     "GPL-2.0-only": (
-        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
-        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        b"gnugeneralpublic",
+        (14091, "4ce6d0c98d5efc1c03fc306594b9d262d4fe5bfb3bfaaab477ca4d5e167f9128"),
+        (11956, "06143679bb24e36da35515f18e869f1cfafb4c0d516967c0018a0bc506af500f"),
     ),
     "GPL-3.0-only": (
-        "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
-        "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+        b"gnugeneralpublic",
+        (27651, "4d64639dc0e9fb34ba5adaf0bd23f028c1cef6103882884f1b3fdb1a25da7840"),
+        (25684, "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
     ),
     "LGPL-2.1-only": (
-        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
-        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        b"gnulessergeneral",
+        (20779, "1cb18aa0d94808854823fdc06278f676b179c133c4512bfc2281c5934aea3a7a"),
+        (19265, "09a89980b72ea6dd1266b713c4c352ea30a979e269f5dfee991023be6c06d3e5"),
+    ),
+    "LGPL-3.0-only": (
+        b"gnulessergeneral",
+        (5854, "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ),
+    "CC0-1.0": (
+        b"creativecommonsl",
+        (5582, "e323b5c330fc792a1c407eeb4ecc42c73d20c72a11b5f875e8cc746e7bf22a53"),
     ),
-    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
-    "CC0-1.0": ("e323b5c330fc792a1c407eeb4ecc42c73d20c72a11b5f875e8cc746e7bf22a53",),
 }
 
 # The conditions that Creative Commons licences combine.

@@ -1,16 +1,20 @@
 """Recognising licences by the digest of a canonical form of their text.
 
 Whatever doesn't change a licence's meaning is removed, along the SPDX matching guidelines: case,
-punctuation, white space, list marks, copyright lines, equivalent spellings and the holder's name in a
-BSD clause. Any other change, even of one word, is no match. Since a notice usually stands within other
-text, as in the header of a source file, each line and each short run of paragraphs is looked up as well
-as the entire document.
+punctuation, white space, list marks, copyright statements, equivalent spellings and the holder's name in a
+BSD clause. Any other change, even of one word, is no match.
+
+A licence often stands within other text, as in the header of a source file. So wherever a line opens like a
+known text, the run of whole lines with that text's length is looked up as well as the entire document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
+from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +22,10 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.values import let
 from wattshed.llm.corpus import doc_id, whole_text
-from wattshed.llm.licence_texts import LONG_TEXT_DIGESTS, known_texts
-from wattshed.session import materialize_for_join
+from wattshed.llm.licence_texts import LONG_TEXTS, known_texts
+from wattshed.llm.workers import map_rows
+from wattshed.operators.lookups import lookup
+from wattshed.session import materialize, materialize_for_join
 
 # Beginnings of words that are spelled in two ways, each with the spelling that is kept.
 EQUIVALENT_SPELLINGS = {
@@ -61,19 +67,43 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # The clause in which each holder puts its own name, and the wording that stands for all of them.
-_NAMED_HOLDER = {r"neither\s+the\s+name\s+of\s(?s:.){1,80}?\snor\b": "neither the name of the copyright holder nor"}
+_BEFORE_NAME, _AFTER_NAME = r"neither\s+the\s+name\s+of\s", r"\snor\s+the\s+names\s+of\b"
+_NAMED_HOLDER = {
+    rf"{_BEFORE_NAME}(?:(?!{_BEFORE_NAME})[\s\S])+?{_AFTER_NAME}": (
+        "neither the name of the copyright holder nor the names of"
+    )
+}
 
-# The most paragraphs of a licence that is found within other text: those of a BSD header.
-HEADER_PARAGRAPHS = 5
+# Words that state terms and aren't part of a holder's name, and abbreviations that may be.
+TERMS_OF_USE = (
+    "all rights|some rights|permission|permitted|granted|licen[cs]e[ds]?|redistributions?|released|distributed|"
+    "available|spdx|this|everyone|you may|may not|must|shall|is|are|not|no|non|only|used?|prohibited|forbidden|"
+    "confidential|proprietary"
+)
+NAME_ABBREVIATIONS = "inc|ltd|llc|co|corp|pty|pvt|gmbh|dr|prof|jr|sr|st|al"
 
-_COPYRIGHT_LINE = r"(?:©|\(c\) *\d{4}|copyright:? *(?:©|\(c\)|\d{4}|[<\[{]))[^\n]*"
-_LIST_MARK = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
-_LINE_START = rf"(?md)^[^\p{{L}}\p{{N}}\n]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
+# A copyright statement ends with its line or its sentence, or where terms begin. The full stop after a year, an
+# initial or an abbreviation ends it only if terms follow. "All rights reserved" after it is a notice of its own.
+_COPYRIGHT_MARK = r"(?:©|\(c\) *\d{4}|\bcopyright:? *(?:©|\(c\)|\d{4}|[<\[{]))"
+_TERM = rf"[ \t(](?:{TERMS_OF_USE})\b"
+_SENTENCE_END = rf"(?<!\d|\b(?:\p{{L}}|{NAME_ABBREVIATIONS}))[.;!?](?=\s)|[.;!?](?=\s)(?=[^.;!?\n]*{_TERM})"
+_COPYRIGHT_STATEMENT = rf"{_COPYRIGHT_MARK}[^\n]*?(?:{_SENTENCE_END}|(?={_TERM}|\n|\z))( +all rights reserved)?"
+_LIST_MARK = r"(?md)(?:^[^\p{L}\p{N}\n]*+|[.:;] +\(?)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
+
+# Openings go to the executors. Where there are too many, they are shortened until enough coincide, which only
+# makes more runs worth looking up.
+_OPENING_BYTES = 16
+_MOST_OPENINGS = 500_000
 
 
 def _canonical_lines(text: Column) -> Column:
     """The text's letters and digits in canonical form, still on their lines."""
-    bare = F.regexp_replace(F.lower(text), _LINE_START, "")
+
+    def without_statements(text: Column) -> Column:
+        has_mark = text.contains("copyright") | text.contains("(c)") | text.contains("©")
+        return F.when(has_mark, F.regexp_replace(text, _COPYRIGHT_STATEMENT, "\n$1\n")).otherwise(text)
+
+    bare = F.regexp_replace(let(F.lower(text), without_statements), _LIST_MARK, "")
     words = F.regexp_replace(F.replace(bare, F.lit("&"), F.lit(" and ")), r"[^a-z \n\p{L}\p{N}]+", " ")
 
     def respell(text: Column) -> Column:
@@ -85,74 +115,86 @@ def _canonical_lines(text: Column) -> Column:
     return F.replace(let(words, respell), F.lit(" "))
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
-
-
-def canonical_digest(text: Column) -> Column:
-    """The SHA-256, in hexadecimal, that all equivalent wordings of a text share."""
-    return _digest(_canonical_lines(text))
-
-
 def licence_digests(texts: DataFrame) -> DataFrame:
-    """Turn rows of ``licence`` and ``text`` into the ``licence`` and ``digest`` that `scan_licences` looks up."""
-    return texts.select("licence", canonical_digest(whole_text()).alias("digest"))
+    """Turn rows of ``licence`` and ``text`` into what `scan_licences` looks up.
+
+    That is the ``licence``, and the ``opening``, ``length`` in bytes and SHA-256 ``digest`` of the canonical text.
+    """
+    canonical = F.replace(_canonical_lines(whole_text()), F.lit("\n")).cast("binary")
+    return texts.select("licence", canonical.alias("text")).select(
+        "licence",
+        F.substring("text", 1, _OPENING_BYTES).alias("opening"),
+        F.length("text").alias("length"),
+        F.sha2("text", 256).alias("digest"),
+    )
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``digest`` of each wording in `licence_texts`."""
+    """The `licence_digests` of each wording in `licence_texts`."""
 
-    def table(pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
-        return spark.createDataFrame(pa.table(dict(zip(("licence", column), zip(*pairs)))))
+    def table(rows: Iterable[tuple], *columns: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(dict(zip(("licence", *columns), zip(*rows)))))
 
-    long = ((licence, digest) for licence, digests in LONG_TEXT_DIGESTS.items() for digest in digests)
-    return licence_digests(table(known_texts(), "text")).union(table(long, "digest"))
+    long = ((name, opening, *form) for name, (opening, *forms) in LONG_TEXTS.items() for form in forms)
+    return licence_digests(table(known_texts(), "text")).union(table(long, "opening", "length", "digest"))
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``licence`` and ``digest`` of each file in a folder, where ``MIT.txt`` holds the licence ``MIT``."""
+    """The `licence_digests` of each file in a folder, where ``MIT.txt`` holds the licence ``MIT``."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt\z", "")
     files = spark.read.text(folder, wholetext=True)
     return licence_digests(files.select(name.alias("licence"), F.col("value").alias("text")))
 
 
-def _run_digests(paragraphs: Column) -> Column:
-    """The digest of each run of up to `HEADER_PARAGRAPHS`. A run that would pass the end is null, and dropped."""
-
-    def starting_at(_: Column, first: Column) -> Column:
-        following = [F.get(paragraphs, first + step) for step in range(HEADER_PARAGRAPHS)]
-        return F.array(*(_digest(F.concat(*following[: last + 1])) for last in range(HEADER_PARAGRAPHS)))
-
-    return F.array_compact(F.flatten(F.transform(paragraphs, starting_at)))
-
-
-def _unit_digests(lines: Column) -> Column:
-    """The digest of a whole canonical text, followed by those of its runs of paragraphs and its lines."""
-    runs = F.when(lines.contains("\n\n"), let(F.split(lines, "\n{2,}"), _run_digests)).otherwise(F.array())
-    return F.array_distinct(F.concat(F.array(_digest(lines)), runs, F.transform(F.split(lines, "\n"), _digest)))
+def _lengths_by_opening(known: DataFrame, width: int = _OPENING_BYTES) -> dict[bytes, list[int]]:
+    pairs = known.select(F.substring("opening", 1, width), "length").distinct()
+    if width and pairs.count() > _MOST_OPENINGS:
+        return _lengths_by_opening(known, width // 2)
+    lengths = defaultdict(list)
+    for opening, length in pairs.collect():
+        lengths[bytes(opening)].append(length)
+    return dict(lengths)
+
+
+def _candidates(rows: Iterator[tuple], lengths: Mapping[bytes, list[int]]) -> Iterator[tuple]:
+    """Each id and canonical text with the digest of that text, and those of the runs of lines that may be known."""
+    widths = set(map(len, lengths))
+    shortest = min(widths, default=0)
+    beginnings = {opening[:shortest] for opening in lengths}
+    for number, lines in rows:
+        text, breaks = lines.replace(b"\n", b""), set(accumulate(map(len, lines.split(b"\n")), initial=0))
+        runs = (
+            text[start : start + length]
+            for start in breaks
+            if text[start : start + shortest] in beginnings
+            for width in widths
+            for length in lengths.get(text[start : start + width], ())
+            if start + length in breaks
+        )
+        whole = sha256(text).hexdigest()
+        yield from ((number, whole, digest) for digest in {whole, *(sha256(run).hexdigest() for run in runs)})
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Look each document up among `known` licences and digests, by default the built-in ones.
+    """Look each document up among `known` licences, by default the built-in ones.
 
     Returns ``doc_id``, ``canonical_sha256``, ``licence``, which the entire text is or else null, and
-    ``licences``, the sorted ones that the text, a line or a run of its paragraphs is. If several licences
-    have one wording, the first by name stands for it. A text without letters or digits matches nothing.
-    Rows with the same id, null included, and the same canonical text give one row. A null text counts as
-    empty, a long one is hashed whole, other columns are ignored, and no rows give no rows.
+    ``licences``, the sorted ones that any run of its lines is, however long. If several licences have one
+    wording, the first by name stands for it. A text without letters or digits matches nothing. Rows with the
+    same id, null included, and the same canonical text give one row. A null text counts as empty, a long one is
+    hashed whole, other columns are ignored, and no rows give no rows.
     """
-    known = built_in_licences(docs.sparkSession) if known is None else known
+    spark = docs.sparkSession
+    known = materialize(built_in_licences(spark) if known is None else known, "wordings").where("length > 0").dropna()
+    lengths = spark.sparkContext.broadcast(_lengths_by_opening(known))
     digests = known.groupBy("digest").agg(F.min("licence").alias("licence"))
-    digests = digests.where(F.col("digest") != _digest(F.lit(""))).dropna()
     digests = materialize_for_join(digests, "licences", F.length("digest") + F.octet_length("licence"))
-    is_whole = F.col("digest") == F.col("canonical_sha256")
-    looked_up = (
-        docs.select(doc_id(), let(_canonical_lines(whole_text()), _unit_digests).alias("units"))
-        .select("doc_id", F.col("units")[0].alias("canonical_sha256"), F.explode_outer("units").alias("digest"))
-        .join(digests, "digest", "left")
-        .where(is_whole | F.col("licence").isNotNull())
+    candidates = map_rows(
+        docs.select(doc_id(), _canonical_lines(whole_text()).cast("binary").alias("lines")),
+        lambda rows: _candidates(rows, lengths.value),
+        "doc_id BIGINT, canonical_sha256 STRING, digest STRING",
     )
-    return looked_up.groupBy("doc_id", "canonical_sha256").agg(
-        F.max(F.when(is_whole, F.col("licence"))).alias("licence"),
+    return lookup(candidates, digests, "digest").groupBy("doc_id", "canonical_sha256").agg(
+        F.max(F.when(F.col("digest") == F.col("canonical_sha256"), F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
     )
