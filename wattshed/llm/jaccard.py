@@ -9,6 +9,9 @@
 
 A few scouts make the visits first. They connect the tries of a large group of near copies, so that
 its other members need not travel and the work stays in proportion to the group, not to its pairs.
+
+Pages made from one template share single tokens with many that they don't resemble. Where a token would cause
+many visits, sets must share the next token too, and so on; see `wattshed.llm.signatures`.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 
 from wattshed.llm.corpus import ROW_KEY, doc_id, keep_only, text_hash, whole_text
 from wattshed.llm.set_trie import OrderedSet, SetTrie
-from wattshed.llm.words import Ragged, bounds_of, shingles, split_words
+from wattshed.llm.signatures import PREFIX_TYPE, narrow, prefixes
+from wattshed.llm.words import Ragged, shingles, split_words
 from wattshed.llm.workers import map_batches
 from wattshed.operators.graphs import connected_components
 from wattshed.operators.lookups import lookup
@@ -133,8 +137,7 @@ def _describe(batch: pa.RecordBatch, width: int) -> list:
 def _in_global_order(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each set that shares enough to have a link: ``set_id``, ``size``, ``tokens`` and ``prefix``.
 
-    The prefix holds the tokens that can be the first one shared with a similar set, each with its
-    ``reach``: the size of the largest set for which what remains from there on would be enough.
+    The prefix holds a signature for each token that can be the first one shared with a similar set.
     """
     postings = sets.select("set_id", F.col("n_shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = (
@@ -154,23 +157,11 @@ def _in_global_order(sets: DataFrame, least: Fraction) -> DataFrame:
         .where(least.denominator * F.col("shared") >= least.numerator * F.col("size"))
         .drop("shared")
     )
-
-    def add_prefix(batch: pa.RecordBatch) -> list:
-        tokens, weights = _field(batch["tokens"], "token"), _field(batch["tokens"], "weight")
-        passed = bounds_of(weights.values)
-        rest = np.repeat(passed[weights.bounds[1:]], weights.sizes) - passed[:-1]
-        size = np.repeat(batch["size"].to_numpy(), weights.sizes)
-        reach = rest * (least.numerator + least.denominator) // least.numerator - size
-        in_prefix = least.denominator * rest >= least.numerator * size
-        prefix = tokens.where(in_prefix)
-        entries = pa.StructArray.from_arrays([prefix.values, reach[in_prefix]], ["token", "reach"])
-        return [*batch.columns, pa.ListArray.from_arrays(prefix.bounds.astype(np.int32), entries)]
-
     schema = (
         "set_id BIGINT, size BIGINT, tokens ARRAY<STRUCT<holders: BIGINT, token: BIGINT, weight: BIGINT>>, "
-        "prefix ARRAY<STRUCT<token: BIGINT, reach: BIGINT>>"
+        f"prefix {PREFIX_TYPE}"
     )
-    prefixed = map_batches(ordered, add_prefix, schema)
+    prefixed = map_batches(ordered, lambda batch: [*batch.columns, prefixes(batch, least)], schema)
     return materialize(prefixed.withColumn("cost", F.size("tokens") + _SET_COST), "ordered-sets")
 
 
@@ -179,7 +170,7 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     stored = sets.withColumn("label", F.col("set_id"))
     at_home = stored.select("trie", F.lit(0).alias("shard"), F.lit(False).alias("visitor"), "label", "size", "tokens")
     stored = _relabel(stored, _join_tries(at_home, least))
-    for choose_visits in (_scouting_visits, _remaining_visits):
+    for choose_visits in (_scouting_visits, lambda postings: _remaining_visits(narrow(postings, sets, least))):
         postings = stored.select("set_id", "trie", "label", "size", "cost", F.inline("prefix"))
         visits = materialize(choose_visits(postings).select("set_id", "cost", "host").distinct(), "visits")
         if not visits.isEmpty():
@@ -276,14 +267,10 @@ def _meetings(stored: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _field(lists: pa.ListArray, name: str) -> Ragged:
-    return Ragged(lists.flatten().field(name).to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
-
-
 def _similar_rows(group: pa.Table, least: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """Each stored set of a trie with the visitors that are similar to it, or the stored sets if none visit."""
     lists = group["tokens"].combine_chunks()
-    tokens, weights, holders = (_field(lists, name) for name in ("token", "weight", "holders"))
+    tokens, weights, holders = (Ragged.of_field(lists, name) for name in ("token", "weight", "holders"))
     sets = list(map(OrderedSet, tokens.lists(), weights.lists(), group["size"].to_pylist()))
     visiting = group["visitor"].to_numpy()
     members = np.flatnonzero(~visiting)

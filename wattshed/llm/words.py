@@ -23,6 +23,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of_field(cls, lists: pa.ListArray, name: str) -> Ragged:
+        """One field of lists of structs."""
+        return cls(lists.flatten().field(name).to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
