@@ -176,17 +176,17 @@ def test_the_greatest_value_is_found_without_old_files_and_can_fall(spark, folde
         return batch(*((key, datetime(2024, 3, day)) for key, day in days), columns="seen TIMESTAMP_NTZ")
 
     table = folder.table(replace(THINGS, cutoff_column="seen"))
-    assert table.greatest("seen", F.lit(True)) is None
+    assert table.greatest("seen") is None
     table.upsert(seen((1, 5), (2, 2)))
     old_files = table.read().inputFiles()
     table.upsert(seen((3, 9)))
-    assert table.greatest("seen", F.col("source_id") == 2).day == 2
+    assert table.greatest("seen", {"source_id": 2}).day == 2
     table.upsert(seen((3, 4)))
-    assert table.greatest("seen", F.lit(True)).day == 5
+    assert table.greatest("seen").day == 5
     table.upsert(seen((4, 8)))
     for name in old_files:
         Path(urlparse(name).path).write_text("unreadable")
-    assert table.greatest("seen", F.lit(True)).day == 8
+    assert table.greatest("seen").day == 8
 
 
 def test_only_ranges_that_this_process_wrote_and_replaced_are_removed(spark, folder, batch):

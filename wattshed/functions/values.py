@@ -30,6 +30,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def kept_in_spark(value: ColumnOrName) -> Column:
+    """The value itself, in a form that no data source is given to compare or aggregate."""
+    return F.element_at(F.array(value), 1)
+
+
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities. Spark sorts NaN above infinity."""
     return F.when(F.abs(number) < float("inf"), as_column(number))

@@ -1,23 +1,33 @@
-"""Parameterized reads of a table, for callers that hold column names and values as data."""
+"""Parameterized reads of a table, for callers that hold column names and values as data.
+
+On a table of a database, the database does the work and only the answer travels. What it might answer
+differently from Spark, such as which text is the least, is computed by Spark, so all stores agree.
+"""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DatetimeType, DoubleType, FloatType, IntegralType, NumericType
 
-from wattshed.operators.columns import check_columns, normalize_nulls
+from wattshed.functions.values import kept_in_spark
+from wattshed.operators.columns import check_columns
 
 Conditions = Mapping[str, object]
 
+_MOMENTS = ("avg", "var_pop", "var_samp", "stddev_pop", "stddev_samp")
+
 
 def _condition(name: str, value: object) -> Column:
     if value is None:
         return F.col(name).isNull()
     if isinstance(value, (list, tuple, set, frozenset)):
-        return F.col(name).isin(*value) if value else F.lit(False)
+        values = [each for each in value if each is not None]
+        return F.col(name).isin(*values) if values else F.lit(False)
     return F.col(name) == value
 
 
@@ -33,7 +43,7 @@ def where_filter(rows: DataFrame, conditions: Conditions | None) -> DataFrame:
 def fetch(
     table: DataFrame, columns: Sequence[str], where: Conditions | None = None, *, distinct: bool = False
 ) -> DataFrame:
-    """Chosen columns of the matching rows. Columns and conditions are pushed down to the scan."""
+    """Chosen columns of the matching rows. Columns, conditions and `distinct` are pushed down to the source."""
     if not columns:
         raise ValueError("choose at least one column")
     check_columns(table, columns)
@@ -41,15 +51,34 @@ def fetch(
     return rows.distinct() if distinct else rows
 
 
+def _argument(call: str, name: str, kind: DataType) -> Column:
+    """A column as the argument of an aggregate, spelled so that a database gives Spark's answer or isn't asked."""
+    value = F.col(name)
+    if isinstance(kind, (DoubleType, FloatType)):
+        # A database may have no word for infinity.
+        value = F.when(value.between(-sys.float_info.max, sys.float_info.max), value)
+    if call == "count" or (call in ("min", "max") and isinstance(kind, (NumericType, DatetimeType))):
+        return value
+    if call in ("sum", *_MOMENTS) and isinstance(kind, (IntegralType, DoubleType, FloatType)):
+        # A database may compute in the column's own type, where sums overflow and means lose their fraction.
+        return value.cast("bigint" if call == "sum" and isinstance(kind, IntegralType) else "double")
+    return kept_in_spark(value)
+
+
 def named_aggregates(table: DataFrame, functions: Mapping[str, str], where: Conditions | None = None) -> DataFrame:
-    """One row with ``<function>_<column>`` for each entry of `functions`, skipping nulls and NaN.
+    """One row with ``<function>_<column>`` for each entry of `functions`, skipping nulls, NaN and infinity.
 
-    Any one-argument aggregate of Spark SQL may be named, such as ``{"energy": "sum"}``.
+    Any one-argument aggregate of Spark SQL may be named, such as ``{"energy": "sum"}``. A database computes
+    counts, the extremes of numbers and times, sums, means and variances. With any other in the request, it only
+    filters.
     """
     if not functions:
         raise ValueError("choose at least one aggregate")
-    rows = normalize_nulls(fetch(table, list(functions), where))
-    calls = [F.call_function(call, F.col(name)).alias(f"{call}_{name}") for name, call in functions.items()]
+    rows = fetch(table, list(functions), where)
+    calls = [
+        F.call_function(call, _argument(call.lower(), name, rows.schema[name].dataType)).alias(f"{call}_{name}")
+        for name, call in functions.items()
+    ]
     try:
         return rows.agg(*calls)
     except AnalysisException as error:

@@ -19,10 +19,11 @@ from wattshed.operators.lookups import lookup, resolve_key, resolve_status
 from wattshed.operators.merge import MergeRule
 from wattshed.operators.versions import latest_per_key
 from wattshed.session import concurrently
-from wattshed.sources.catalog import Feed
+from wattshed.sources.catalog import READINGS, Feed
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
-from wattshed.transforms.sessions import Alignment
+from wattshed.transforms.meters import clean_readings
+from wattshed.transforms.sessions import Alignment, crossing_midnight
 from wattshed.warehouse.base import TableSpec, Warehouse
 from wattshed.warehouse.stores import Destination, open_warehouse
 
@@ -82,7 +83,7 @@ class Run:
 
     def greatest(self, table: TableSpec, column: str) -> object:
         """The greatest value of a rising column among this source system's rows, or None."""
-        return self.warehouse.table(table).greatest(column, F.col("source_system_id") == self.system.id)
+        return self.warehouse.table(table).greatest(column, {"source_system_id": self.system.id})
 
     def written_since(self, table: TableSpec, number: int) -> DataFrame:
         """This source system's rows that the run with that number, or a later one, wrote last."""
@@ -100,6 +101,11 @@ class Run:
         further = [column for column in self.warehouse.table(table).columns() if column.name not in table.schema.names]
         return self.feeds.changed(feed.with_further(further), updated_after)
 
+    def readings_for(self, sessions: DataFrame) -> DataFrame:
+        """At least the cleaned meter readings that the daily split of some cleaned sessions needs."""
+        parents = crossing_midnight(sessions).selectExpr("session_id AS parent")
+        return clean_readings(self.feeds.children(READINGS, parents), self.kwh_per_unit)
+
     def resolve(self, table: TableSpec, batch: DataFrame) -> DataFrame:
         """Turn source ids into foreign keys and status texts into codes, as the table declares."""
         rows = batch

@@ -24,15 +24,17 @@ _PARENT_LINKS = {
 
 
 def table_sizes(run: Run) -> DataFrame:
-    """Each table's ``row_count``, and for an incremental one the ``next_cutoff`` in UTC."""
-    names = ", ".join(f"'{table.name}'" for table in TABLES)
-    rows = [run.spark.sql(f"SELECT explode(array({names})) AS table_name, 0 AS counted")]
-    for table in TABLES:
-        newest = f"CAST({table.cutoff_column or 'NULL'} AS TIMESTAMP_NTZ) AS newest"
-        rows.append(run.stored(table).selectExpr(f"'{table.name}' AS table_name", "1 AS counted", newest))
-    is_incremental = F.col("table_name").isin([table.name for table in TABLES if table.cutoff_column])
-    next_cutoff = F.when(is_incremental, lookback_cutoff(F.max("newest"))).alias("next_cutoff")
-    return union_batches(rows).groupBy("table_name").agg(F.sum("counted").alias("row_count"), next_cutoff)
+    """Each table's ``row_count``, and for an incremental one the ``next_cutoff`` in UTC. A database counts itself."""
+
+    def measure(table: TableSpec) -> DataFrame:
+        cutoff = lookback_cutoff(F.max(table.cutoff_column)) if table.cutoff_column else F.lit(None)
+        return run.stored(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            cutoff.cast("timestamp_ntz").alias("next_cutoff"),
+        )
+
+    return union_batches(map(measure, TABLES))
 
 
 def dangling_keys(run: Run) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattshed.operators.merge import MergeRule
+from wattshed.operators.selection import Conditions
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,8 +64,8 @@ class Table(Protocol):
     def read_from(self, column: str, lowest: int) -> DataFrame:
         """The rows with at least a value in a column that rises from write to write."""
 
-    def greatest(self, column: str, condition: Column) -> object:
-        """The greatest value of such a column among the rows that meet a condition, or None."""
+    def greatest(self, column: str, where: Conditions | None = None) -> object:
+        """The greatest value of such a column among the rows that meet the conditions, or None."""
 
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         """Cut the batch to the table's columns and merge it in by key, all or nothing.

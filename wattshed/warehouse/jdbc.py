@@ -2,6 +2,8 @@
 
 Executors write a batch to a staging table in parallel. The database then merges it in one
 transaction and gives new rows their ids, so no row passes through the coordinating process.
+
+Tables are read through Spark's JDBC catalog, which hands filters, aggregates and ``DISTINCT`` to the database.
 """
 
 from __future__ import annotations
@@ -10,14 +12,17 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from wattshed.operators.columns import conform_schema
+from wattshed.functions.values import kept_in_spark, quoted
+from wattshed.operators.columns import columns_of_type, conform_schema
 from wattshed.operators.incremental import near_ids
 from wattshed.operators.merge import MergeRule, check_batch
+from wattshed.operators.selection import Conditions, max_value
 from wattshed.session import cached
 from wattshed.warehouse.base import TableSpec
 
@@ -31,7 +36,15 @@ _SQL_TYPES = {
 }
 # The longest text type that each database can compare and index.
 _TEXT_TYPES = {"postgresql": "TEXT", "derby": "VARCHAR(32672)"}
+# Databases to which texts are equal if they differ only in trailing blanks.
+_PADDING = {"derby"}
 _ROWS_PER_CONNECTION = 50_000
+_CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
+
+def embedded_url() -> str:
+    """The URL of a new database in the memory of Spark's own process, which separate executors can't see."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
 def _quoted(name: str) -> str:
@@ -59,6 +72,7 @@ class JdbcWarehouse:
         self.text_type = _TEXT_TYPES[product]
         tuning = {"preferTimestampNTZ": "true", "batchsize": "10000", "fetchsize": "10000"}
         self.options = {**tuning, **(properties or {}), "url": url}
+        self._pads_texts = product in _PADDING
         self._creating = threading.Lock()
 
     def table(self, spec: TableSpec) -> JdbcTable:
@@ -69,7 +83,22 @@ class JdbcWarehouse:
 
     def read(self, name: str, **options: object) -> DataFrame:
         """Any table of the database, with further options of Spark's JDBC source."""
-        return self.spark.read.format("jdbc").options(**self.options, **options, dbtable=_quoted(name)).load()
+        rows = self.spark.read.options(**options).table(f"{self._catalog}.{quoted(name)}")
+        texts = columns_of_type(rows, StringType) if self._pads_texts else []
+        return rows.withColumns({text: kept_in_spark(quoted(text)) for text in texts})
+
+    @cached_property
+    def _catalog(self) -> str:
+        """The session's name for this database. Once it is opened, its credentials leave the settings again."""
+        name = f"database_{uuid.uuid4().hex}"
+        prefix = f"spark.sql.catalog.{name}"
+        settings = {prefix: _CATALOG_CLASS, **{f"{prefix}.{key}": value for key, value in self.options.items()}}
+        with ExitStack() as undo:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+                undo.callback(self.spark.conf.unset, key)
+            self.spark.sql(f"SHOW NAMESPACES IN {name}")
+        return name
 
     @contextmanager
     def connection(self) -> Iterator[object]:
@@ -120,11 +149,15 @@ class JdbcTable:
         self.database.execute(*(f"ALTER TABLE {self._name} ADD COLUMN {column}" for column in added))
 
     def read(self) -> DataFrame:
-        """The table, read in parallel by ranges of its ids, or else of another integer column."""
-        integers = [field.name for field in self.columns() if isinstance(field.dataType, IntegralType)]
+        """The table, read in parallel by ranges of its ids, or else of another integer column.
+
+        The database aggregates each range on its own, and Spark combines the answers.
+        """
+        whole = self.database.read(self.spec.name)
+        integers = columns_of_type(whole, IntegralType)
         spread_by = next((name for name in ("id", *self.spec.keys, *integers) if name in integers), None)
         if spread_by is None:
-            return self.database.read(self.spec.name)
+            return whole
         with self.database.connection() as connection:
             extremes = f"SELECT MIN({_quoted(spread_by)}), MAX({_quoted(spread_by)}) FROM {self._name}"
             bounds = connection.createStatement().executeQuery(extremes)
@@ -141,8 +174,9 @@ class JdbcTable:
     def read_from(self, column: str, lowest: int) -> DataFrame:
         return self.read().where(F.col(column) >= lowest)
 
-    def greatest(self, column: str, condition: Column) -> object:
-        return self.read().where(condition).agg(F.max(column)).first()[0]
+    def greatest(self, column: str, where: Conditions | None = None) -> object:
+        """One statement, which an index on the column can answer, and one row back."""
+        return max_value(self.database.read(self.spec.name), column, where)
 
     def upsert(self, batch: DataFrame, rule: MergeRule = MergeRule()) -> None:
         schema = self.columns()

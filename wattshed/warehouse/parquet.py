@@ -29,6 +29,7 @@ from wattshed.functions.times import epoch_micros
 from wattshed.operators.columns import conform_schema
 from wattshed.operators.merge import MergeRule, check_batch, effective_rows, upsert
 from wattshed.operators.numbering import find_cut_points, range_index
+from wattshed.operators.selection import Conditions, max_value
 from wattshed.session import cached, empty_frame, scratch_folder
 from wattshed.warehouse.base import TableSpec
 
@@ -111,7 +112,7 @@ class ParquetTable:
         recent = [index for index, ceiling in version.ceilings(column).items() if ceiling >= lowest]
         return self._read(version, recent).where(F.col(column) >= lowest)
 
-    def greatest(self, column: str, condition: Column) -> object:
+    def greatest(self, column: str, where: Conditions | None = None) -> object:
         """Looks in the most promising write, and then in those that could still beat what it held."""
         version = self._newest()
         ceilings = version.ceilings(column)
@@ -120,7 +121,7 @@ class ParquetTable:
 
         def search(lowest: float) -> object:
             rows = self._read(version, [index for index, ceiling in ceilings.items() if ceiling >= lowest])
-            return rows.where(condition).agg(F.max(column)).first()[0]
+            return max_value(rows, column, where)
 
         top = max(ceilings.values())
         best = search(top)
