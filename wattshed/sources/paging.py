@@ -61,10 +61,15 @@ class HttpTransport:
             return 0, None
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def _envelope(status: int, body: str | None) -> dict | None:
+    """The body of a page that a load will take for good, so that any other is asked for again."""
     try:
-        parsed = json.loads(body or "") if status == 200 else None
-    except ValueError:
+        parsed = json.loads(body or "", parse_constant=_refuse_constant) if status == 200 else None
+    except (ValueError, RecursionError):
         return None
     return parsed if isinstance(parsed, dict) else None
 
@@ -73,7 +78,9 @@ def _next_cursor(envelope: dict, stops_when_empty: bool) -> str | None:
     data, meta = envelope.get("data"), envelope.get("meta")
     has_records = isinstance(data, list) and any(isinstance(entry, dict) for entry in data)
     cursor = meta.get("next_cursor") if isinstance(meta, dict) else None
-    return None if cursor in (None, "") or (stops_when_empty and not has_records) else str(cursor)
+    if cursor in (None, "") or (stops_when_empty and not has_records):
+        return None
+    return cursor if isinstance(cursor, str) else json.dumps(cursor, separators=(",", ":"), sort_keys=True)
 
 
 @dataclass(frozen=True)
