@@ -15,7 +15,7 @@ from wattshed.plans.ingest import IncompleteIngestError, ingest, ingest_summary,
 from wattshed.sources import catalog
 from wattshed.sources.api import UPDATED_AFTER, UPDATED_BEFORE, Service, list_pulls, pull_pages
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.pages import read_landed
+from wattshed.sources.landing import read_landed
 from wattshed.sources.paging import HttpTransport, Pager
 
 URLS = {feed.endpoint: feed.endpoint + ("/{parent}" if feed.parent_key else "") for feed in catalog.FEEDS}

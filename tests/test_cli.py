@@ -17,7 +17,7 @@ from wattshed.quality.sessions import session_validation
 from wattshed.queries import all_queries
 from wattshed.sources import catalog
 from wattshed.sources.api import Service
-from wattshed.sources.pages import land_pages
+from wattshed.sources.landing import land_pages
 from wattshed.sources.paging import Pager
 from wattshed.streaming.launch import STREAM_NAMES
 from wattshed.streaming.meters import METER_DAYS

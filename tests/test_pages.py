@@ -13,7 +13,8 @@ from tests.made_up import page
 from wattshed.plans.landing import check_pulls, sort_out_pages
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
-from wattshed.sources.pages import LARGE_BODY_BYTES, land_pages, parse_once, parse_pages, read_landed, scan_pages
+from wattshed.sources.landing import land_pages, read_landed
+from wattshed.sources.pages import parse_once, parse_pages, scan_pages
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.transforms.inventory import clean_sockets
 
@@ -23,9 +24,7 @@ def pages(spark):
     return lambda *rows: spark.createDataFrame(list(rows), catalog.PAGE_SCHEMA)
 
 
-@pytest.mark.parametrize("large", [LARGE_BODY_BYTES, 0])
-def test_only_one_whole_json_object_is_good(pages, monkeypatch, large):
-    monkeypatch.setattr("wattshed.sources.pages.LARGE_BODY_BYTES", large)
+def test_only_one_whole_json_object_is_good(pages):
     good = ["{}", ' {"data": null}\n', '{"data": "[{}]", "meta": 3}', '{"data": [], "data": []}']
     malformed = [" ", "<html>", '{"data": [', "{}x", "{}{}", "{},{}", "{}]", "[]", "null", "{'a': 1}", '{"a": NaN}']
     expected = {**dict.fromkeys(good), **dict.fromkeys(malformed, "malformed"), "": "empty_body", None: "empty_body"}

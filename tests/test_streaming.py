@@ -13,7 +13,7 @@ from wattshed.functions.times import DAY
 from wattshed.plans.run import Run
 from wattshed.queries import all_queries
 from wattshed.sources import catalog
-from wattshed.sources.pages import land_pages
+from wattshed.sources.landing import land_pages, landed_stream
 from wattshed.streaming import authorizations, meters, outages, pages, runner, sessions, sql
 from wattshed.streaming.log import BatchLog
 from wattshed.warehouse import tables
@@ -98,7 +98,7 @@ def test_landed_pages_are_appended_once_even_if_a_batch_is_redone(spark, tmp_pat
     landed = [page(1, "users", [{"id": 1}, {"id": 1}]), page(2, "users", None, http_status=504)]
     land_pages(spark.createDataFrame(landed, catalog.PAGE_SCHEMA), landing)
     for _ in range(2):
-        for query in pages.start_page_ingest(runner.landed_stream(spark, landing), output, str(checkpoint)):
+        for query in pages.start_page_ingest(landed_stream(spark, landing), output, str(checkpoint)):
             query.awaitTermination()
         assert rows_of(pages.ingest_tally(spark, output).drop("fetch_date")) == [("users", 1, 1, 2, 1)]
         # Without its commit marks the checkpoint looks as it would after a stop just before them.

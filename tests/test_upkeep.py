@@ -12,6 +12,7 @@ from tests.compare import rows_of
 from tests.made_up import SYSTEM_IDS, record, write_feeds
 from wattshed.cli import main
 from wattshed.plans import jobs
+from wattshed.plans.exports import export_session_days, flat_session_days
 from wattshed.plans.run import Run
 from wattshed.plans.status import stored_keys
 from wattshed.plans.upkeep import audit, late_reference_repair, surplus_daily_rows
@@ -41,6 +42,7 @@ def test_tables_without_bookkeeping_keep_their_rows_and_ids(spark, tmp_path, sto
     sessions = [record(2, "2024-03-02", **NIGHT), record(3, "2024-03-19", **NIGHT)]
     feeds = write_feeds(tmp_path / "feeds", charging_sessions=sessions)
     run = Run.from_folder(spark, feeds, database if store == "database" else str(tmp_path))
+    assert rows_of(flat_session_days(run.warehouse, run.system), "sub_session_id") == [("1_01",)]
     jobs.run_jobs(run, ["sessions"])
     assert rows_of(stored_keys(run).drop("table_name")) == [
         ("1", None, False, 1),
@@ -85,3 +87,33 @@ def test_a_shortened_session_leaves_a_surplus_day(spark, tmp_path):
     sessions = [record(1, **NIGHT), record(1, "2024-04-02", **shortened), record(2, **NIGHT), record(2, "2024-04-02")]
     surplus = surplus_daily_rows(spark, write_feeds(tmp_path, charging_sessions=sessions))
     assert rows_of(surplus, "sub_session_id", "current_days", "total_duration_min") == [("1_02", 1, 120)]
+
+
+def test_an_export_follows_stored_links_replaces_itself_and_changes_nothing(spark, tmp_path, capsys):
+    night = record(1, evseId=5, authorizationId=9, userId=77, status="ACTIVE", amount=12.5, energy=8000.0, **NIGHT)
+    feeds = write_feeds(
+        tmp_path / "feeds",
+        partners=[record(2, name="Volt")],
+        locations=[record(3, country="PT", name=[{"locale": "PT", "translation": "Cais"}])],
+        charge_points=[record(4, name="C", locationId=3, partner={"id": 2}), record(7, name=None, locationId=3)],
+        evses=[record(5, charge_point_id=4, currentType="dc", physicalReference="A"), record(6, charge_point_id=7)],
+        authorizations=[record(9, source="app")],
+        charging_sessions=[night, record(2, evseId=6, status="odd", amount=-1.0, startedAt=NIGHT["startedAt"])],
+    )
+    run, output = Run.from_folder(spark, feeds, str(tmp_path / "warehouse")), str(tmp_path / "exports")
+    assert export_session_days(run.warehouse, run.system, output).isEmpty()
+    jobs.run_jobs(run)
+    jobs.run_jobs(Run.from_folder(spark, feeds, run.warehouse, "PLATFORM_B"), ["sessions"])
+    stored = set((tmp_path / "warehouse").rglob("*"))
+    shared = ["--feeds", feeds, "--warehouse", run.warehouse.folder, "--system", "PLATFORM_A"]
+    for _ in range(2):
+        capsys.readouterr()
+        main(["export", *shared, "--output", output])
+    exported = spark.read.parquet(capsys.readouterr().out.strip()).drop("session_id", "id_day")
+    site = ("Active", "app", "C_A", "DC", "C", "Cais", "PT", "Volt")
+    assert rows_of(exported) == [
+        ("1_01", 120.0, 8.0, 12.5, 77, *site),
+        ("1_02", 120.0, 0.0, None, 77, *site),
+        ("2_01", 0.0, None, -1.0, *[None] * 9),
+    ]
+    assert set((tmp_path / "warehouse").rglob("*")) == stored

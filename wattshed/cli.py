@@ -9,13 +9,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattshed.operators.selection import fetch, named_aggregates
 from wattshed.plans import jobs
-from wattshed.plans.ingest import IncompleteIngestError, feed_cutoffs, ingest, ingest_summary, require_complete
-from wattshed.plans.landing import TRIAL_PAGES
+from wattshed.plans.exports import export_session_days
+from wattshed.plans.ingest import (
+    IncompleteIngestError,
+    feed_cutoffs,
+    ingest,
+    ingest_backlog,
+    ingest_summary,
+    require_complete,
+)
+from wattshed.plans.landing import TRIAL_PAGES, request_backlog
 from wattshed.plans.run import Run
 from wattshed.plans.status import dangling_keys, table_sizes
 from wattshed.plans.upkeep import audit, repair_links, surplus_days
@@ -24,7 +34,8 @@ from wattshed.session import build_session
 from wattshed.sources import catalog
 from wattshed.sources.api import DEFAULT_CONCURRENCY, Service, list_pulls
 from wattshed.sources.feeds import Feeds, read_status_codes
-from wattshed.sources.pages import parse_once, read_landed
+from wattshed.sources.landing import PARENTS_PER_RANGE, compact_landing, read_landed
+from wattshed.sources.pages import parse_once
 from wattshed.sources.systems import SourceSystem, stack_dictionaries
 from wattshed.streaming.launch import STREAM_NAMES, start_stream
 from wattshed.streaming.runner import AVAILABLE_NOW, await_all
@@ -54,33 +65,53 @@ def _status_codes(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFr
     return stack_dictionaries(warehouse.read("source_system"), {name: warehouse.read(name) for name in names})
 
 
+def _stored(arguments: argparse.Namespace) -> tuple[Warehouse, SourceSystem]:
+    warehouse = open_warehouse(_session(), arguments.warehouse)
+    return warehouse, SourceSystem.named(_status_codes(warehouse, arguments), arguments.system)
+
+
+def _landed(arguments: argparse.Namespace) -> DataFrame:
+    return read_landed(_session(), arguments.landing, arguments.landed_since)
+
+
 def _run(arguments: argparse.Namespace) -> Run:
-    spark = _session()
-    warehouse = open_warehouse(spark, arguments.warehouse)
-    system = SourceSystem.named(_status_codes(warehouse, arguments), arguments.system)
     if arguments.feeds:
-        return Run(Feeds.from_folder(spark, arguments.feeds), warehouse, system)
-    return Run(Feeds.from_landing(spark, arguments.landing, arguments.landed_since), warehouse, system)
+        return Run(Feeds.from_folder(_session(), arguments.feeds), *_stored(arguments))
+    return Run(Feeds.from_landing(_session(), arguments.landing), *_stored(arguments))
 
 
 def _splitting_run(run: Run, arguments: argparse.Namespace) -> Run:
     return replace(run, kwh_per_unit=_KWH_PER_UNIT[arguments.meter_unit], align=arguments.align)
 
 
+def _taking_pages(run: Run, landing: str, pages: DataFrame) -> Run:
+    """The run that loads the newest pages of a landing folder, after the bad ones are sorted out."""
+    take_over(run.warehouse)
+    jobs.quarantine_pages(run, pages)
+    return run.next(Feeds.from_landing(run.spark, landing, pages))
+
+
 def _loading_run(arguments: argparse.Namespace) -> Run:
-    """A run that may write. Landed pages are parsed once, checked for unfinished pulls and sorted out."""
+    """A run that may write. Landed pages are parsed once, and checked for unfinished pulls."""
     run = _run(arguments)
     if not arguments.landing:
         return run
-    pages = parse_once(read_landed(run.spark, arguments.landing, arguments.landed_since))
+    pages = parse_once(_landed(arguments))
     if not arguments.allow_incomplete:
         try:
             require_complete(pages)
         except IncompleteIngestError as error:
             raise SystemExit(f"{error}; ingest again, and give --landed-since to leave them behind") from error
-    take_over(run.warehouse)
-    jobs.quarantine_pages(run, pages)
-    return run.next(Feeds.from_landing(run.spark, arguments.landing, arguments.landed_since, pages))
+    return _taking_pages(run, arguments.landing, pages)
+
+
+def _assignment(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
 
 
 def _report(result: DataFrame, output: str | None) -> None:
@@ -90,12 +121,17 @@ def _report(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
+def _service(arguments: argparse.Namespace) -> Service:
+    return Service(json.loads(Path(arguments.urls).read_text()), concurrency=arguments.concurrency)
+
+
 def ingest_command(arguments: argparse.Namespace) -> None:
-    """Pull from the API what the warehouse lacks, and land it."""
+    """Pull from the API what the warehouse lacks, land it, and load it if asked to."""
     if not arguments.landing:
         raise SystemExit("ingest needs --landing")
-    run = _run(arguments)
-    service = Service(json.loads(Path(arguments.urls).read_text()), concurrency=arguments.concurrency)
+    if arguments.load and (arguments.trial or arguments.started_after):
+        raise SystemExit("--load would move the cutoffs past records that a trial or a backfill doesn't pull")
+    run, service = _run(arguments), _service(arguments)
     pulls = list_pulls(
         run.spark,
         [feed for feed in catalog.LIST_FEEDS if feed.endpoint in service.urls],
@@ -104,10 +140,24 @@ def ingest_command(arguments: argparse.Namespace) -> None:
         started_after=arguments.started_after,
         max_pages=TRIAL_PAGES if arguments.trial else None,
     )
-    pages = ingest(pulls, service, arguments.landing)
+    pages = parse_once(ingest(pulls, service, arguments.landing, arguments.parents_per_range))
     ingest_summary(pages).orderBy("endpoint").show()
     if not arguments.trial:
         require_complete(pages)
+    if arguments.load:
+        jobs.run_jobs(_splitting_run(_taking_pages(run, arguments.landing, pages), arguments))
+
+
+def backlog_command(arguments: argparse.Namespace) -> None:
+    """List the chargers and sessions whose sockets or readings are missing or stale; with --urls, fetch those."""
+    if arguments.urls:
+        _report(ingest_summary(ingest_backlog(_landed(arguments), _service(arguments), arguments.landing)), None)
+    _report(request_backlog(_landed(arguments)), arguments.output)
+
+
+def compact_landing_command(arguments: argparse.Namespace) -> None:
+    """Copy a landing folder to a new one with few files, in which child pages lie in ranges of parent ids."""
+    compact_landing(_session(), arguments.landing, arguments.copy, arguments.parents_per_range)
 
 
 def load_command(arguments: argparse.Namespace) -> None:
@@ -130,6 +180,21 @@ def audit_command(arguments: argparse.Namespace) -> None:
     _report((surplus_days if arguments.surplus_days else audit)(_run(arguments)), arguments.output)
 
 
+def export_command(arguments: argparse.Namespace) -> None:
+    """Write the stored session days as one flat table for reporting tools, and print the folder of its files."""
+    for folder in set(map(dirname, export_session_days(*_stored(arguments), arguments.output).inputFiles())):
+        print(folder)
+
+
+def fetch_command(arguments: argparse.Namespace) -> None:
+    """Read chosen columns or aggregates of a stored table. A database computes them itself."""
+    rows = open_warehouse(_session(), arguments.warehouse).table(_TABLES[arguments.table]).read()
+    if arguments.aggregate:
+        _report(named_aggregates(rows, dict(arguments.aggregate), dict(arguments.where)), arguments.output)
+    else:
+        _report(fetch(rows, arguments.columns, dict(arguments.where), distinct=arguments.distinct), arguments.output)
+
+
 def add_columns_command(arguments: argparse.Namespace) -> None:
     """Add columns to a table. Loads fill each from the API field of its name."""
     table = open_warehouse(_session(), arguments.warehouse).table(_TABLES[arguments.table])
@@ -177,18 +242,24 @@ def query_command(arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     utc_time = {"type": datetime.fromisoformat, "metavar": "UTC_TIME"}
-    shared = argparse.ArgumentParser(add_help=False)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
+    stored.add_argument("--system", required=True, help="name of the source system")
+    stored.add_argument("--status-codes", help="Parquet table of source systems and status dictionaries")
+    shared = argparse.ArgumentParser(add_help=False, parents=[stored])
     origin = shared.add_mutually_exclusive_group(required=True)
     origin.add_argument("--feeds", help="folder of Parquet feeds")
     origin.add_argument("--landing", help="folder of landed API pages")
-    shared.add_argument("--landed-since", help="read only the lists landed after this time", **utc_time)
-    shared.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
-    shared.add_argument("--system", required=True, help="name of the source system")
-    shared.add_argument("--status-codes", help="Parquet table of source systems and status dictionaries")
+    recent = argparse.ArgumentParser(add_help=False)
+    recent.add_argument("--landed-since", help="read only the lists landed after this time", **utc_time)
+    ranged = argparse.ArgumentParser(add_help=False)
+    ranged.add_argument("--parents-per-range", type=int, default=PARENTS_PER_RANGE, help="for a new landing folder")
+    pulling = argparse.ArgumentParser(add_help=False)
+    pulling.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most requests in flight")
     split = argparse.ArgumentParser(add_help=False)
     split.add_argument("--meter-unit", choices=_KWH_PER_UNIT, default="kWh", help="unit of the meter readings")
     split.add_argument("--align", choices=["ordinal", "date"], default="ordinal", help="how readings meet days")
-    loading = argparse.ArgumentParser(add_help=False, parents=[shared])
+    loading = argparse.ArgumentParser(add_help=False, parents=[shared, recent])
     loading.add_argument("--allow-incomplete", action="store_true", help="load trial or broken pulls all the same")
     report = argparse.ArgumentParser(add_help=False)
     report.add_argument("--output", help="new folder for the result; without it the first rows are shown")
@@ -201,12 +272,18 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    pull = add("ingest", ingest_command, shared)
+    pull = add("ingest", ingest_command, shared, pulling, ranged, split)
     pull.add_argument("--urls", required=True, help="JSON file with the URL of each endpoint to pull")
-    pull.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="most requests in flight")
     pull.add_argument("--slice-hours", type=float, help="pull slices of update time this long in parallel")
     pull.add_argument("--started-after", help="pull sessions by their start, for a backfill", **utc_time)
     pull.add_argument("--trial", action="store_true", help="pull only the first pages, for a throwaway warehouse")
+    pull.add_argument("--load", action="store_true", help="then run all jobs on just the pages that were pulled")
+    backlog = add("backlog", backlog_command, recent, pulling, report)
+    backlog.add_argument("--landing", required=True, help="folder of landed API pages")
+    backlog.add_argument("--urls", help="JSON file with the URL of each endpoint; without it no request is sent")
+    copy = add("compact-landing", compact_landing_command, ranged)
+    copy.add_argument("landing", help="folder of landed API pages")
+    copy.add_argument("copy", help="new folder")
     add("load", load_command, loading, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
     add("backfill", backfill_command, loading, split).add_argument("--started-after", required=True, **utc_time)
     add("repair", repair_command, loading, report)
@@ -218,6 +295,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of catching up once")
     stream.add_argument("--keep-versions", type=int, help="remove this run's replaced files after so many writes")
     add("status", status_command, shared)
+    export = add("export", export_command, stored)
+    export.add_argument("--feeds", help="folder of Parquet feeds, of which only the status codes are read")
+    export.add_argument("--output", required=True, help="folder of exports; each replaces the last of its system")
+    read = add("fetch", fetch_command, report)
+    read.add_argument("table", choices=_TABLES)
+    read.add_argument("--warehouse", required=True, help="folder, or JDBC URL of a database")
+    wanted = read.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--columns", nargs="+")
+    wanted.add_argument("--aggregate", nargs="+", type=_assignment, metavar="COLUMN=FUNCTION")
+    read.add_argument("--where", nargs="+", type=_assignment, default=[], metavar="COLUMN=VALUE", help="or JSON")
+    read.add_argument("--distinct", action="store_true")
     widen = add("add-columns", add_columns_command)
     widen.add_argument("table", choices=_TABLES)
     widen.add_argument("columns", help="names and types, such as 'email STRING, city STRING'")

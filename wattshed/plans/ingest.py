@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.plans.landing import check_pulls
+from wattshed.plans.landing import check_pulls, needed_children, request_backlog
 from wattshed.plans.run import Run
 from wattshed.sources import catalog
 from wattshed.sources.api import Service, child_pulls, pull_pages
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.pages import judge_pages, land_pages
-from wattshed.transforms.sessions import clean_sessions, crossing_midnight
+from wattshed.sources.landing import PARENTS_PER_RANGE, land_pages
+from wattshed.sources.pages import judge_pages
 from wattshed.warehouse import tables
 
 _INCREMENTAL_TABLES = {
@@ -32,21 +32,22 @@ def feed_cutoffs(run: Run) -> dict[catalog.Feed, datetime]:
     return {feed: run.cutoff(table) for feed, table in _INCREMENTAL_TABLES.items()}
 
 
-def ingest(pulls: DataFrame, service: Service, landing: str) -> DataFrame:
+def ingest(pulls: DataFrame, service: Service, landing: str, parents_per_range: int = PARENTS_PER_RANGE) -> DataFrame:
     """Land the list `pulls`, each listed charger's sockets, and each overnight session's readings.
 
     They land in one write, so that a load never finds a list whose children weren't asked for.
     """
     listed = pull_pages(pulls, service)
-    feeds = Feeds.from_pages(listed)
-    overnight = crossing_midnight(clean_sessions(feeds.current(catalog.SESSIONS)))
-    sockets = child_pulls(feeds.ids(catalog.CHARGE_POINTS, "parent"), catalog.EVSES)
-    readings = child_pulls(overnight.withColumnRenamed("session_id", "parent"), catalog.READINGS)
-    pages = listed.unionByName(pull_pages(sockets.unionByName(readings), service))
-    land_pages(pages, landing)
+    pages = listed.unionByName(pull_pages(child_pulls(needed_children(Feeds.from_pages(listed))), service))
+    land_pages(pages, landing, parents_per_range)
     return pages
 
 
+def ingest_backlog(landed: DataFrame, service: Service, landing: str) -> DataFrame:
+    """Make only the child requests of the `request_backlog` of some landed pages, and land the responses."""
+    return pull_pages(child_pulls(request_backlog(landed)), service, landing)
+
+
 def ingest_summary(pages: DataFrame) -> DataFrame:
     """Per endpoint: pulls, requests, responses, requests left without a good answer, and records."""
     requests = (
@@ -68,8 +69,14 @@ def ingest_summary(pages: DataFrame) -> DataFrame:
 
 
 def require_complete(pages: DataFrame) -> None:
-    """Raise `IncompleteIngestError` if any pull broke off, was cut short as a trial, or ran in a circle."""
-    unfinished = check_pulls(pages).where(F.col("outcome").isin("broken", "loop"))
+    """Raise `IncompleteIngestError` if any pull broke off, was cut short as a trial, or ran in a circle.
+
+    Of the pulls for one parent only the last counts, so a failed child request is mended by making it again.
+    """
+    pulls = pages.groupBy("pull_id", "endpoint", "parent_ref").agg(F.max("page_id").alias("page_id"))
+    lists = F.when(F.isnull("parent_ref"), F.col("pull_id"))
+    outcomes = pulls.join(check_pulls(pages), ["pull_id", "endpoint"]).groupBy("endpoint", "parent_ref", lists)
+    unfinished = outcomes.agg(F.max_by("outcome", "page_id").alias("outcome")).where("outcome IN ('broken', 'loop')")
     endpoints = sorted(row.endpoint for row in unfinished.select("endpoint").distinct().collect())
     if endpoints:
         raise IncompleteIngestError(f"incomplete pulls of {', '.join(endpoints)}")

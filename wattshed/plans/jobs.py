@@ -21,7 +21,7 @@ from wattshed.transforms import accounts, inventory
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.transforms.downtime import clean_downtime, drop_repeated_outages
 from wattshed.transforms.meters import clean_readings, closing_readings
-from wattshed.transforms.sessions import readings_for, session_daily, session_facts
+from wattshed.transforms.sessions import session_daily, session_facts
 from wattshed.warehouse import tables
 from wattshed.warehouse.takeover import take_over
 
@@ -211,9 +211,9 @@ def load_with_days(run: Run, sessions: DataFrame) -> None:
         return run.written_since(tables.SESSIONS, min(last_split + 1, run.number))
 
     last_split = run.greatest(tables.SESSION_DAYS, "written_by_run") or 0
-    if last_split:
+    if last_split or run.feeds.find_children:
         unsplit = load()
-        needed = readings_for(unsplit, readings())
+        needed = run.readings_for(unsplit)
     else:
         # A first load needs all readings, so they are reduced while the sessions are written.
         unsplit, needed = concurrently(run.spark, load, lambda: materialize(closing_readings(readings()), "closings"))

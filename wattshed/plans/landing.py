@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from wattshed.functions.times import instant
 from wattshed.functions.values import finite
 from wattshed.operators.graphs import walk
 from wattshed.operators.lookups import lookup
@@ -16,20 +17,21 @@ from wattshed.operators.versions import latest_per_key, top_per_key
 from wattshed.session import materialize, scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
+from wattshed.sources.landing import land_pages, read_landed
 from wattshed.sources.pages import (
     good_pages,
     json_field,
     json_type,
-    land_pages,
+    judge_pages,
     page_records,
     parse_once,
     parse_pages,
-    read_landed,
     scan_pages,
     typed,
 )
 from wattshed.transforms.authorizations import clean_authorizations
 from wattshed.transforms.inventory import clean_sockets
+from wattshed.transforms.sessions import clean_sessions, crossing_midnight
 
 # How many pages of each pull a trial load takes.
 TRIAL_PAGES = MappingProxyType({catalog.SESSIONS.endpoint: 20, catalog.AUTHORIZATIONS.endpoint: 3})
@@ -86,6 +88,14 @@ def page_authorizations_flatten(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's size and what a load makes of it: why it is bad, or its number of records and next cursor."""
+    body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
+    return judge_pages(read_pages(spark, folder)).select(
+        "page_id", "endpoint", body_bytes, "reason", "record_count", "next_cursor"
+    )
+
+
 def sort_out_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages to ``verdict=good`` or ``verdict=quarantine`` in a new folder, by endpoint.
 
@@ -149,6 +159,43 @@ def page_cursor_walk(spark: SparkSession, folder: str) -> DataFrame:
     return check_pulls(read_pages(spark, folder).where(~F.col("endpoint").isin(children)))
 
 
+def needed_children(feeds: Feeds) -> DataFrame:
+    """Each child ``endpoint`` with each ``parent_id`` that needs it, and when that parent last changed."""
+    chargers = feeds.current(catalog.CHARGE_POINTS, F.lit(catalog.EVSES.endpoint), "id", instant("lastUpdatedAt"))
+    overnight = crossing_midnight(clean_sessions(feeds.current(catalog.SESSIONS)))
+    sessions = overnight.select(F.lit(catalog.READINGS.endpoint), "session_id", "last_update_date")
+    return chargers.union(sessions).toDF("endpoint", "parent_id", "parent_updated_at")
+
+
+def request_backlog(pages: DataFrame) -> DataFrame:
+    """The child requests that still have to be made for what some pages list. Sends none.
+
+    Every charger needs its sockets, and every session across midnight its readings. The ``reason`` is
+    ``never_asked`` if a parent has no page, ``failed`` if it has only bad ones, and ``stale`` if its latest good
+    one arrived before the parent last changed.
+    """
+    children = judge_pages(pages.where(F.col("endpoint").isin([feed.endpoint for feed in catalog.PARENT_FEEDS])))
+    attempts = children.groupBy("endpoint", "parent_ref").agg(
+        F.count("*").alias("attempt_count"),
+        F.max_by("fetched_at", F.when(F.isnull("reason"), F.col("page_id"))).alias("last_good_at"),
+    )
+    needed = needed_children(Feeds.from_pages(pages)).withColumn("parent_ref", F.col("parent_id").cast("string"))
+    reason = (
+        F.when(F.col("attempt_count") == 0, "never_asked")
+        .when(F.isnull("last_good_at"), "failed")
+        .when(F.col("last_good_at") < F.col("parent_updated_at"), "stale")
+    )
+    judged = needed.join(attempts, ["endpoint", "parent_ref"], "left").fillna({"attempt_count": 0})
+    return judged.select(
+        "endpoint", "parent_id", reason.alias("reason"), "attempt_count", "parent_updated_at", "last_good_at"
+    ).dropna(subset=["reason"])
+
+
+def child_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """The chargers and overnight sessions whose sockets or readings are missing or out of date."""
+    return request_backlog(read_pages(spark, folder))
+
+
 def page_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields each endpoint sends, with which JSON types and from when to when."""
     records = page_records(parse_pages(read_pages(spark, folder)))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattshed.functions.times import time_literal
 from wattshed.operators.lookups import lookup
 from wattshed.plans import jobs
 from wattshed.plans.run import Run
@@ -25,6 +26,7 @@ from wattshed.plans.status import stored_authorizations, stored_outages, stored_
 from wattshed.session import scratch_folder
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Feeds, read_pages
+from wattshed.sources.landing import land_pages
 from wattshed.sources.pages import parse_once
 from wattshed.sources.systems import FEED_SYSTEM, PAGE_SYSTEM
 from wattshed.transforms.sessions import DAILY_COLUMNS
@@ -231,6 +233,27 @@ def sessions_load_from_pages(
     return run.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS)
 
 
+def sessions_load_from_landing(
+    spark: SparkSession,
+    folder: str,
+    warehouse: Destination = None,
+    system: str = PAGE_SYSTEM,
+    first_run_at: date = FIRST_RUN_AT,
+) -> DataFrame:
+    """The daily rows after two nights that each land their API responses and load them incrementally.
+
+    A night takes a session's readings from its own responses if they hold them, and else from the one range of
+    the landing folder where older ones can be.
+    """
+    pages, landing = read_pages(spark, folder), scratch_folder(spark, "landing")
+    run, is_early = Run.from_folder(spark, folder, warehouse, system), F.col("fetched_at") < time_literal(first_run_at)
+    for arrivals in (pages.where(is_early), pages.where(~is_early)):
+        land_pages(arrivals, landing)
+        run = run.next(Feeds.from_landing(spark, landing, arrivals))
+        jobs.sessions_job(run)
+    return run.stored(tables.SESSION_DAYS).select(*DAILY_COLUMNS, run.outcome())
+
+
 def sessions_backfill_by_start(
     spark: SparkSession,
     folder: str,

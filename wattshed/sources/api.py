@@ -24,7 +24,7 @@ from wattshed.operators.numbering import number_rows
 from wattshed.session import materialize
 from wattshed.sources import catalog, paging
 from wattshed.sources.catalog import Feed
-from wattshed.sources.pages import land_pages
+from wattshed.sources.landing import land_pages
 from wattshed.sources.paging import RESPONSE_SCHEMA, HttpTransport, Pager
 
 cloudpickle.register_pickle_by_value(paging)
@@ -99,11 +99,11 @@ def list_pulls(
     return spark.createDataFrame(pulls, PULL_SCHEMA)
 
 
-def child_pulls(parents: DataFrame, feed: Feed) -> DataFrame:
-    """One pull of a child endpoint for each distinct ``parent`` id."""
-    return parents.select("parent").distinct().select(
-        F.lit(feed.endpoint).alias("endpoint"),
-        F.col("parent").cast("string").alias("parent_ref"),
+def child_pulls(needed: DataFrame) -> DataFrame:
+    """One pull for each distinct pair of a child ``endpoint`` and a ``parent_id``."""
+    return needed.select("endpoint", "parent_id").distinct().select(
+        "endpoint",
+        F.col("parent_id").cast("string").alias("parent_ref"),
         F.lit(None).cast("MAP<STRING, STRING>").alias("params"),
         F.lit(None).cast("int").alias("max_pages"),
     )

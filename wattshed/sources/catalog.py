@@ -130,6 +130,7 @@ DOWNTIME = Feed(
 
 FEEDS = (PARTNERS, USER_GROUPS, LOCATIONS, CHARGE_POINTS, EVSES, USERS, AUTHORIZATIONS, SESSIONS, READINGS, DOWNTIME)
 LIST_FEEDS = tuple(feed for feed in FEEDS if not feed.parent_key)
+PARENT_FEEDS = {EVSES: CHARGE_POINTS, READINGS: SESSIONS}
 
 # The API's fields that stay out of the warehouse even if a table has a column of their name, by feed.
 NEVER_STORED = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql.types import AtomicType, StringType, StructType
 
 from wattshed.functions.times import instant_micros, time_literal
 from wattshed.functions.values import ColumnOrName, quoted
-from wattshed.operators.incremental import changed_since
+from wattshed.operators.incremental import changed_since, near_ids
 from wattshed.operators.versions import latest_per_key
-from wattshed.sources.catalog import PAGE_SCHEMA, STATUS_CODES_SCHEMA, Feed
-from wattshed.sources.pages import read_landed, scan_pages
+from wattshed.sources.catalog import PAGE_SCHEMA, PARENT_FEEDS, STATUS_CODES_SCHEMA, Feed
+from wattshed.sources.landing import child_pages, read_landed
+from wattshed.sources.pages import scan_pages
 
 
 def _read_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
@@ -71,9 +73,14 @@ def current_versions(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feeds:
-    """The feeds of one source system. `records` gives all rows of a feed, every version included."""
+    """The feeds of one source system.
+
+    records: gives all rows of a feed, every version included.
+    find_children: gives the rows of a child feed for chosen parents, if the source can look them up.
+    """
 
     records: Callable[[Feed], DataFrame]
+    find_children: Callable[[Feed, DataFrame], DataFrame] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feeds:
@@ -86,36 +93,43 @@ class Feeds:
         return cls(lambda feed: scan_pages(pages, feed, follow_cursors).dropna(subset=["id"]))
 
     @classmethod
-    def from_landing(
-        cls, spark: SparkSession, folder: str, since: date | None = None, parsed: DataFrame | None = None
-    ) -> Feeds:
+    def from_landing(cls, spark: SparkSession, folder: str, newest: DataFrame | None = None) -> Feeds:
         """Feeds decoded from whatever a landing folder holds when they are read.
 
-        `since` limits only the lists. A listed parent's children are found however long ago they
-        landed. Pass the pages landed since then as `parsed` if they are parsed already.
+        `newest` are the pages that landed last, parsed or not. They limit the lists to what they hold, and the
+        child feeds to the parents listed there. A parent's children are found however long ago they landed.
         """
 
+        def find_children(feed: Feed, parents: DataFrame) -> DataFrame:
+            return cls.from_pages(child_pages(folder, feed, parents, newest), follow_cursors=True).records(feed)
+
         def records(feed: Feed) -> DataFrame:
-            if since and feed.parent_key:
-                pages = read_landed(spark, folder)
-            else:
-                pages = read_landed(spark, folder, since) if parsed is None else parsed
-            return cls.from_pages(pages, follow_cursors=True).records(feed)
+            landed = cls.from_pages(read_landed(spark, folder) if newest is None else newest, follow_cursors=True)
+            if newest is None or not feed.parent_key:
+                return landed.records(feed)
+            return find_children(feed, landed.ids(PARENT_FEEDS[feed], "parent"))
 
-        return cls(records)
+        return cls(records, find_children)
 
     def fetched(self, *, since: date | None = None, before: date | None = None) -> Feeds:
         """Only the versions that arrived in a period. Meter readings have no arrival time and stay."""
 
-        def records(feed: Feed) -> DataFrame:
-            rows = self.records(feed)
+        def in_period(read: Callable[..., DataFrame], feed: Feed, *parents: DataFrame) -> DataFrame:
+            rows = read(feed, *parents)
             if feed.versioned and since:
                 rows = rows.where(F.col("fetched_at") >= time_literal(since))
             if feed.versioned and before:
                 rows = rows.where(F.col("fetched_at") < time_literal(before))
             return rows
 
-        return Feeds(records)
+        return Feeds(partial(in_period, self.records), self.find_children and partial(in_period, self.find_children))
+
+    def children(self, feed: Feed, parents: DataFrame) -> DataFrame:
+        """At least the rows of a child feed that belong to the ids in the column ``parent``, and few others."""
+        if self.find_children:
+            return self.find_children(feed, parents)
+        wanted = parents.select(F.col("parent").alias(feed.parent_key))
+        return self.records(feed).where(near_ids(wanted, feed.parent_key))
 
     def current(self, feed: Feed, *columns: ColumnOrName) -> DataFrame:
         return current_versions(self.records(feed), *columns)

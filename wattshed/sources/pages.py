@@ -1,93 +1,60 @@
-"""Landing API responses as files and decoding them into records.
+"""Judging API responses and decoding them into records.
 
-A *good* page has HTTP status 200 and a body that is exactly one JSON object. Its *records* are the
-objects in its ``data`` list. Bodies are parsed once, as variants, so a field of an unexpected JSON
-type costs only that field and a bad page only its own records.
+A *good* page has HTTP status 200 and a well-formed body, as `wattshed.sources.envelopes` defines it. Its
+*records* are the objects among its entries. They are parsed once, as variants, so a field of an unexpected
+JSON type costs only that field and a bad page only its own records.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
-from wattshed.functions.times import as_utc
 from wattshed.functions.values import ColumnOrName, as_column, loose_id
 from wattshed.session import materialize
-from wattshed.sources.catalog import AUTHORIZATIONS, PAGE_SCHEMA, Feed
-
-ENVELOPE_SCHEMA = "STRUCT<data: ARRAY<VARIANT>, meta: STRUCT<next_cursor: STRING>>"
-LANDING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-# A variant holds at most 128 MB, so a body far below that is already read entry by entry.
-LARGE_BODY_BYTES = 4 << 20
+from wattshed.sources.catalog import AUTHORIZATIONS, Feed
+from wattshed.sources.envelopes import read_envelope
 
 # Fields that the API sends as a number or as numeric text, and ids that may also come as a list.
 _NUMERIC_TEXTS = {"maxPower"}
 _LOOSE_IDS = {(AUTHORIZATIONS.endpoint, name) for name in ("userId", "chargePointId", "evseId")}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENTRIES_PER_CHUNK = 10_000
 
 
-def land_pages(pages: DataFrame, folder: str) -> None:
-    """Add pages to a landing folder as JSON lines, with one subfolder per endpoint."""
-    pages.write.mode("append").options(**LANDING_OPTIONS).partitionBy("endpoint").json(folder)
-
-
-def read_landed(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
-    """The pages in a landing folder. Files written before the UTC time `since` aren't opened."""
-    recent = {"modifiedAfter": as_utc(since).isoformat(timespec="seconds"), "timeZone": "UTC"} if since else {}
-    return spark.read.schema(PAGE_SCHEMA).options(**LANDING_OPTIONS, **recent).json(folder)
-
-
 def _is_object(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("STRUCT<>").isNotNull()
 
 
-def _envelope_by_entries(body: Column, seal: Column) -> Column:
-    """The envelope of a body too large for one variant. One pass validates it, and one splits its list."""
-    wrapped = F.concat(F.lit('{"page":'), body, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    is_whole = body.rlike(r"^\s*\{") & (F.from_json(wrapped, "seal BIGINT", _STRICT_JSON)["seal"] == seal)
-    split = F.from_json(body, "data ARRAY<VARIANT>, meta VARIANT", _STRICT_JSON)
-    return F.when(is_whole, split.try_cast(ENVELOPE_SCHEMA))
+def parent_id() -> Column:
+    """The id in a child page's ``parent_ref``, or null if that isn't digits."""
+    # Without a branch in it, Spark carries a filter on the parent to the scans, ahead of the parsing.
+    return F.regexp_extract("parent_ref", r"^-?\d+\z", 0).try_cast("bigint")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add what each body says, however large it is.
 
-    ``reason`` is null for a good page, else ``http_error``, ``empty_body`` or ``malformed``.
-    ``entries`` is the ``data`` list, ``record_count`` its number of objects and ``next_cursor`` the
-    cursor of the following page, null if there is none. Of a key that an object repeats the last
-    value counts; Spark allows that only by a session setting, which is turned on here.
+    ``reason`` is null for a good page, else ``http_error``, ``empty_body``, ``malformed``, or ``oversized`` if
+    a single entry exceeds 128 MB. ``entries`` is the ``data`` list, ``record_count`` its number of objects and
+    ``next_cursor`` the cursor of the following page, null if there is none.
     """
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value, so the body is wrapped in a list
-    # whose second element can only be the seal if the body was one value and nothing more.
-    seal, is_answer = F.xxhash64("body"), F.col("http_status") == 200
-    wrapped = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_sealed = F.try_variant_get("_json", "$[1]", "bigint") == seal
-    envelope = F.when(is_sealed, F.try_variant_get("_json", "$[0]", ENVELOPE_SCHEMA))
-    is_large = F.octet_length("body") > LARGE_BODY_BYTES
-    envelope = envelope.when(is_answer & is_large, _envelope_by_entries(F.col("body"), seal))
-    parsed = pages.withColumn("_json", F.try_parse_json(F.when(is_answer & ~is_large, wrapped)))
-    parsed = parsed.withColumn("_envelope", envelope)
+    envelope = F.when(F.col("http_status") == 200, read_envelope(pages.sparkSession, F.col("body")))
     reason = (
-        F.when(F.col("_envelope").isNotNull(), None)
+        F.when(F.col("_envelope").isNotNull(), F.when(F.col("_envelope.is_oversized"), "oversized"))
         .when(F.col("http_status") != 200, "http_error")
         .when(F.coalesce("body", F.lit("")) == "", "empty_body")
         .otherwise("malformed")
     )
     facts = F.struct(
         reason.alias("reason"),
-        F.col("_envelope.data").alias("entries"),
-        F.coalesce(F.array_size(F.filter("_envelope.data", _is_object)), F.lit(0)).alias("record_count"),
-        F.nullif("_envelope.meta.next_cursor", F.lit("")).alias("next_cursor"),
+        F.col("_envelope.entries"),
+        F.coalesce(F.array_size(F.filter("_envelope.entries", _is_object)), F.lit(0)).alias("record_count"),
+        F.col("_envelope.next_cursor"),
     )
     # Filters can't be pushed through a generator, so a filter on these columns doesn't parse again.
-    return parsed.select(*pages.columns, F.inline(F.array(facts)))
+    return pages.withColumn("_envelope", envelope).select(*pages.columns, F.inline(F.array(facts)))
 
 
 def page_chunks(pages: DataFrame) -> DataFrame:
@@ -106,7 +73,7 @@ def page_chunks(pages: DataFrame) -> DataFrame:
 
 def parse_once(pages: DataFrame) -> DataFrame:
     """`page_chunks` as a scratch table, for pages that several steps read. It can stand in for them."""
-    return materialize(page_chunks(pages), "pages")
+    return pages if "skipped" in pages.columns else materialize(page_chunks(pages), "pages")
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
@@ -192,6 +159,14 @@ def _latest_children(good: DataFrame, parent: str, follow_cursors: bool) -> Data
     return answers.withColumn("finished", finished).where("pull_id = finished").select(parent, "page_id")
 
 
+def answered_parents(pages: DataFrame) -> DataFrame:
+    """Each ``parent`` with a finished pull among one endpoint's pages, if all that end there also start there."""
+    pulls = good_pages(pages).groupBy(parent_id().alias("parent"), "pull_id").agg(
+        F.bool_or(F.isnull("request_cursor")).alias("starts"), F.bool_or(F.isnull("next_cursor")).alias("ends")
+    )
+    return pulls.where("ends").groupBy("parent").agg(F.bool_and("starts").alias("whole")).where("whole").drop("whole")
+
+
 def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> DataFrame:
     """A feed's records from pages or their chunks, with ``page_id``, ``record_no`` and ``fetched_at``.
 
@@ -204,8 +179,6 @@ def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> Da
     if not feed.parent_key:
         parsed = own if "skipped" in pages.columns else parse_pages(own).withColumn("skipped", F.lit(0))
         return decode_records(parsed.select(*wanted), feed)
-    # Without a branch in it, Spark carries a filter on the parent to both scans, ahead of the parsing.
-    parent = F.regexp_extract("parent_ref", r"^-?\d+\z", 0).try_cast("bigint")
-    tagged = page_chunks(own).where(F.col("reason").isNull()).withColumn(feed.parent_key, parent)
+    tagged = page_chunks(own).where(F.col("reason").isNull()).withColumn(feed.parent_key, parent_id())
     latest = _latest_children(tagged, feed.parent_key, follow_cursors)
     return decode_records(tagged.select(feed.parent_key, *wanted).join(latest, latest.columns, "left_semi"), feed)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.plans.run import Run
 from wattshed.sources.catalog import AUTHORIZATIONS, DOWNTIME, READINGS, SESSIONS, Feed
+from wattshed.sources.landing import landed_stream
 from wattshed.streaming import authorizations, meters, outages, pages, sessions
-from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, feed_stream, landed_stream
-from wattshed.transforms.meters import clean_readings
+from wattshed.streaming.runner import AVAILABLE_NOW, Trigger, feed_stream
 from wattshed.warehouse.parquet import ParquetWarehouse
 from wattshed.warehouse.takeover import take_over
 
@@ -44,8 +44,7 @@ def start_stream(
             take_over(warehouse)
             return [sessions.start_sessions_upsert(arriving(SESSIONS), run, *timing)]
         case "session-days":
-            readings = clean_readings(run.feeds.records(READINGS), run.kwh_per_unit)
-            return [sessions.start_session_daily(arriving(SESSIONS), readings, warehouse, *timing, run.align)]
+            return [sessions.start_session_daily(arriving(SESSIONS), run.readings_for, warehouse, *timing, run.align)]
         case "authorizations":
             table, known = warehouse.table(authorizations.LIVE_AUTHORIZATIONS), authorizations.known_ids(run.feeds)
             return [authorizations.start_authorizations_upsert(arriving(AUTHORIZATIONS), known, table, *timing)]

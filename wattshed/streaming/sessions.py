@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,16 +74,16 @@ def stream_sessions_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_session_daily(
     sessions: DataFrame,
-    readings: DataFrame,
+    readings_of: Callable[[DataFrame], DataFrame],
     warehouse: ParquetWarehouse,
     checkpoint: str,
     trigger: Trigger = AVAILABLE_NOW,
     align: Alignment = "ordinal",
 ) -> StreamingQuery:
-    """Replace a session's daily rows whenever a version of it arrives, given fixed cleaned `readings`.
+    """Replace a session's daily rows whenever a version of it arrives.
 
-    The rows are made from the stored current version, not from the batch, so repeating a batch
-    after a stop between the two writes gives the same rows.
+    `readings_of` gives the cleaned readings that some sessions need. The rows are made from the stored current
+    version, not from the batch, so repeating a batch after a stop between the two writes gives the same rows.
     """
     versions, days = warehouse.table(SESSION_VERSIONS), warehouse.table(LIVE_SESSION_DAYS)
 
@@ -88,7 +91,7 @@ def start_session_daily(
         versions.upsert(clean_sessions(current_versions(batch)), NEWEST_WINS)
         arrived = batch.selectExpr("id AS session_id").distinct()
         with cached(versions.owned_by(arrived)) as current:
-            days.replace(current, session_daily(current, readings_for(current, readings), align))
+            days.replace(current, session_daily(current, readings_of(current), align))
 
     return start_batches(sessions, apply, checkpoint, trigger)
 
@@ -99,6 +102,6 @@ def stream_session_daily(spark: SparkSession, source: Source) -> DataFrame:
     checkpoint = scratch_folder(spark, "checkpoint")
     # Only closing readings matter to the split, so the meter feed is reduced to them once for all batches.
     closings = materialize(closing_readings(clean_readings(feeds.records(catalog.READINGS))), "closing-readings")
-    arrivals = [feeds.records(catalog.SESSIONS)]
-    replay(arrivals, lambda stream: start_session_daily(stream, closings, warehouse, checkpoint))
+    arrivals, readings_of = [feeds.records(catalog.SESSIONS)], partial(readings_for, readings=closings)
+    replay(arrivals, lambda stream: start_session_daily(stream, readings_of, warehouse, checkpoint))
     return warehouse.table(LIVE_SESSION_DAYS).read().select(*DAILY_COLUMNS)
