@@ -26,6 +26,12 @@ _FIRST_CUTOFF = "TIMESTAMP '2022-01-01'"
 _BEFORE_APRIL = "fetched_at < TIMESTAMP '2024-04-01'"
 _SINCE_APRIL = f"NOT {_BEFORE_APRIL}"
 _BY_PAGE = "page_id DESC, record_no DESC"
+_CURSOR = "nullif(TRY(json_extract_string(body, '$.meta.next_cursor')), '')"
+_REASON = """CASE WHEN good THEN NULL WHEN http_status <> 200 THEN 'http_error'
+    WHEN coalesce(body, '') = '' THEN 'empty_body' ELSE 'malformed' END"""
+_PAGE_SESSION = f"""id, {wall_clock(json_text("startedAt"))} AS start_clock,
+    {wall_clock(json_text("stoppedAt"))} AS stop_clock, {json_number("energy", "DOUBLE")} AS wh"""
+_PAGE_READING = f"{wall_clock(json_text('timestamp'))} AS clock, {json_number('energy', 'DOUBLE')} AS kwh"
 
 
 def _cutoff(column: str, rows: str) -> str:
@@ -107,6 +113,9 @@ _LOADED = {
     ),
     "first_sessions": _started_sessions(f"{_BEFORE_APRIL} AND updated > {_FIRST_CUTOFF}"),
     "second_sessions": _started_sessions(f"updated > {_cutoff('updated', 'first_sessions')}"),
+    "coded_sessions": f"""
+        SELECT *, {status_id("s.status", "session_status")} AS code
+        FROM ({_upserted("FROM first_sessions", "FROM second_sessions")}) s""",
     "first_outages": _loadable_outages(f"{_BEFORE_APRIL} AND updated > {_FIRST_CUTOFF}"),
     "second_outages": _loadable_outages(f"updated > {_cutoff('started', 'first_outages')}"),
     "built_authorizations": newest("authorization_versions", f"updated > {_FIRST_CUTOFF}"),
@@ -198,14 +207,37 @@ SESSIONS_LOAD_RESTART = _load(f"""
 
 SESSIONS_LOAD_FROM_PAGES = _load(
     daily_rows("page_sessions", "page_readings"),
-    page_sessions=f"""
-        SELECT id, {wall_clock(json_text("startedAt"))} AS start_clock,
-            {wall_clock(json_text("stoppedAt"))} AS stop_clock,
-            {json_number("energy", "DOUBLE")} AS wh
-        FROM ({_current_on_pages("sessions")})""",
-    page_readings=f"""
-        SELECT parent AS id, {wall_clock(json_text("timestamp"))} AS clock, {json_number("energy", "DOUBLE")} AS kwh
-        FROM ({_child_entries("consumption")})""",
+    page_sessions=f"SELECT {_PAGE_SESSION} FROM ({_current_on_pages('sessions')})",
+    page_readings=f"SELECT parent AS id, {_PAGE_READING} FROM ({_child_entries('consumption')})",
+)
+
+
+def _landed_sessions(arrived: str, cutoff: str) -> str:
+    versions = newest("page_versions", f"endpoint = 'sessions' AND {arrived} AND updated > {cutoff}", _BY_PAGE)
+    return f"SELECT {_PAGE_SESSION}, updated FROM ({versions}) WHERE start_clock IS NOT NULL"
+
+
+def _landed_readings(landed: str) -> str:
+    """The readings on the pages of each session's latest pull that reached an end."""
+    return f"""(
+        SELECT TRY_CAST(parent_ref AS BIGINT) AS id, {_PAGE_READING} FROM page_entries WHERE page_id IN (
+            SELECT page_id FROM (
+                SELECT parent_ref, pull_id, max(page_id) AS page_id, arg_max({_CURSOR} IS NULL, page_id) AS is_last
+                FROM judged_pages WHERE good AND endpoint = 'consumption' AND {landed}
+                GROUP BY parent_ref, pull_id, request_cursor)
+            QUALIFY pull_id = arg_max(pull_id, CASE WHEN is_last THEN page_id END) OVER (PARTITION BY parent_ref)))"""
+
+
+SESSIONS_LOAD_FROM_LANDING = _load(
+    f"""
+    SELECT * EXCLUDE (run),
+        CASE WHEN run = 1 THEN 'untouched' WHEN count(*) OVER same = 2 THEN 'updated' ELSE 'inserted' END AS outcome
+    FROM (
+        SELECT *, 1 AS run FROM ({daily_rows("first_night", _landed_readings(_BEFORE_APRIL))})
+        UNION ALL SELECT *, 2 FROM ({daily_rows("second_night", _landed_readings("true"))}))
+    WINDOW same AS (PARTITION BY sub_session_id) QUALIFY run = max(run) OVER same""",
+    first_night=_landed_sessions(_BEFORE_APRIL, _FIRST_CUTOFF),
+    second_night=_landed_sessions(_SINCE_APRIL, _cutoff("updated", "first_night")),
 )
 
 SESSIONS_BACKFILL_BY_START = statement(f"""
@@ -246,6 +278,33 @@ WAREHOUSE_BUILD = _load(f"""
     UNION ALL SELECT 'ev_charger_session_daily', count(*), NULL FROM ({session_dates("built_sessions")})
     UNION ALL SELECT 'socket_downtime', count(*), {_cutoff("started", "built_outages")} FROM built_outages""")
 
+WAREHOUSE_REPORTING_EXPORT = _load(f"""
+    SELECT sub_session_id, session_id, id_day, total_duration_min, total_energy_kwh,
+        CASE WHEN id_day = start_clock::DATE THEN price END AS total_price, s.userId AS user_id,
+        (SELECT min(source_status) FROM status_codes WHERE dictionary = 'session_status' AND id = s.code)
+            AS status_text,
+        a.source AS source_type, k.socket_id, upper(k.currentType) AS current_type, c.name AS charger_name,
+        {_translation("l.name")} AS location_name, l.country, p.name AS partner_name
+    FROM ({daily_rows("built_sessions")}) d
+    JOIN (SELECT *, {status_id("b.status", "session_status")} AS code FROM built_sessions b) s ON s.id = session_id
+    LEFT JOIN built_authorizations a ON a.id = nullif(s.authorizationId, 0)
+    LEFT JOIN loaded_sockets k ON k.id = nullif(s.evseId, 0)
+    LEFT JOIN loaded_chargers c ON c.id = nullif(k.charge_point_id, 0)
+    LEFT JOIN current_locations l ON l.id = nullif(c.locationId, 0)
+    LEFT JOIN current_partners p ON p.id = nullif(c.partner.id, 0)""")
+
+DATABASE_CONTROL_TOTALS = _load(
+    """
+    SELECT sessions, count(id) AS count_source_id, sum(wh / 1000) AS sum_total_energy_kwh,
+        avg(price) AS avg_total_price, min(start_clock) AS min_start_date, max(updated) AS max_last_update_date
+    FROM (VALUES ('all'), ('open'), ('unknown_status')) kinds(sessions)
+    LEFT JOIN coded_sessions ON sessions = 'all' OR sessions = 'open' AND stop_clock IS NULL
+        OR sessions = 'unknown_status' AND code IS NULL
+    GROUP BY sessions"""
+)
+
+DATABASE_FETCH_DISTINCT = _load("SELECT DISTINCT userId AS user_id, code AS status FROM coded_sessions")
+
 DATABASE_UPSERT = statement(f"""
     SELECT surrogate AS id, c.id AS source_id, name AS charger_id, type AS network, locationId AS location_source_id,
         {instant("integratedAt")} AS start_operation_date
@@ -335,10 +394,33 @@ PAGE_AUTHORIZATIONS_FLATTEN = _load(f"""
         {json_text("roaming.reference")} AS roaming_reference, {json_text("roaming.emsp")} AS roaming_emsp
     FROM ({_current_on_pages("authorizations")})""")
 
-PAGE_QUARANTINE = statement("""
-    SELECT page_id, pull_id, endpoint, http_status,
-        CASE WHEN http_status <> 200 THEN 'http_error' WHEN coalesce(body, '') = '' THEN 'empty_body'
-            ELSE 'malformed' END AS reason,
+PAGE_ENVELOPES = statement(f"""
+    SELECT page_id, endpoint, strlen(body) AS body_bytes, {_REASON} AS reason,
+        (SELECT count(*) FROM page_entries e WHERE e.page_id = p.page_id)::INT AS record_count,
+        CASE WHEN good THEN {_CURSOR} END AS next_cursor
+    FROM judged_pages p""")
+
+CHILD_REQUEST_BACKLOG = _load(
+    """
+    SELECT endpoint, parent_id,
+        CASE WHEN attempt_count = 0 THEN 'never_asked' WHEN last_good_at IS NULL THEN 'failed'
+            WHEN last_good_at < parent_updated_at THEN 'stale' END AS reason,
+        attempt_count, parent_updated_at, last_good_at
+    FROM (
+        SELECT n.endpoint, id AS parent_id, updated AS parent_updated_at, count(page_id) AS attempt_count,
+            arg_max(fetched_at, page_id) FILTER (good) AS last_good_at
+        FROM needed_children n LEFT JOIN judged_pages p ON p.endpoint = n.endpoint AND parent_ref = id::VARCHAR
+        GROUP BY ALL)
+    WHERE reason IS NOT NULL""",
+    needed_children=f"""
+        SELECT 'evses' AS endpoint, id, updated FROM ({_current_on_pages("charge_points")})
+        UNION ALL
+        SELECT 'consumption', id, updated FROM (SELECT {_PAGE_SESSION}, updated FROM ({_current_on_pages("sessions")}))
+        WHERE start_clock::DATE <> stop_clock::DATE""",
+)
+
+PAGE_QUARANTINE = statement(f"""
+    SELECT page_id, pull_id, endpoint, http_status, {_REASON} AS reason,
         bool_or(good) OVER (PARTITION BY pull_id, endpoint, parent_ref, request_cursor) AS recovered
     FROM judged_pages QUALIFY NOT good""")
 
@@ -352,9 +434,8 @@ PAGE_CURSOR_WALK = statement(
             WHEN list_contains(visited, following) THEN 'loop' END AS outcome
         FROM steps QUALIFY page_count = max(page_count) OVER (PARTITION BY pull_id, endpoint)
     ) USING (pull_id, endpoint)""",
-    answers="""
-        SELECT page_id, pull_id, endpoint, request_cursor,
-            nullif(TRY(json_extract_string(body, '$.meta.next_cursor')), '') AS following,
+    answers=f"""
+        SELECT page_id, pull_id, endpoint, request_cursor, {_CURSOR} AS following,
             (SELECT count(*) FROM page_entries e WHERE e.page_id = p.page_id) AS records,
             endpoint IN ('partners', 'authorizations', 'sessions', 'downtime') AS stops_when_empty
         FROM judged_pages p WHERE good

@@ -13,7 +13,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 QUERY_MODULES = {
-    "plans": ("loads", "upkeep", "merges", "landing", "extracts", "previews"),
+    "plans": ("loads", "upkeep", "exports", "merges", "database", "landing", "extracts", "previews"),
     "quality": ("links", "master_data", "arrivals", "sessions", "meters"),
     "reports": ("energy", "revenue", "occupancy", "outages", "access", "estimates"),
     "streaming": ("sessions", "authorizations", "meters", "outages", "pages"),
