@@ -18,6 +18,7 @@ from tests.llm.samples import CLASHING, in_order, odd_rows, prose
 from wattshed.llm.queries import archived_pages
 from wattshed.llm.sql import ARCHIVED_PAGES
 from wattshed.llm.warc import coalesce_ranges, index_archives, read_pages, read_records, write_archives
+from wattshed.llm.warc_records import Record
 from wattshed.llm.workers import map_rows
 
 PAGE_SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -96,6 +97,20 @@ def test_near_ranges_share_a_read():
     assert [[offset for offset, _ in read] for read in reads] == [[0, 10, 25], [36], [40], [240, 300], [340]]
 
 
+def test_tasks_are_sized_by_the_records_and_not_by_their_entries(spark):
+    entries = spark.range(4000).selectExpr("'a' AS file", "id << 20 AS offset", "1 << 20 AS length", "'' AS digest")
+    assert "32), REPARTITION_BY_NUM" in read_records(entries)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digests_are_spelled_one_way():
+    digest = hashlib.sha256(b"page").digest()
+    spellings = [None, f"SHA-256:{digest.hex().upper()}", f"sha256:{base64.b32encode(digest).decode()}"]
+    for stated in [*spellings, spellings[2].rstrip("=").lower()]:
+        assert Record({"warc-payload-digest": stated} if stated else {}, b"page").digest == f"sha256:{digest.hex()}"
+    for unknown in ("sha1:0?", "crc:abc"):
+        assert Record({"warc-payload-digest": unknown}, b"page").digest == unknown
+
+
 def test_only_chosen_records_and_their_originals_are_decoded(spark, tmp_path):
     rows = site(*(prose(n % 15, 100) for n in range(20)))
     index = write_archives(pages(spark, rows), str(tmp_path))

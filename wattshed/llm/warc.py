@@ -10,6 +10,7 @@ Executors reach the archives through Arrow's file systems: a shared mount, HDFS,
 from __future__ import annotations
 
 import io
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,7 @@ from wattshed.files import Files
 from wattshed.functions.times import as_utc
 from wattshed.llm.corpus import whole_text
 from wattshed.llm.warc_records import Record, WarcError, decode_record, encode_record, scan_records
-from wattshed.llm.workers import map_rows
+from wattshed.llm.workers import SLICE_BYTES, map_rows
 from wattshed.operators.lookups import lookup
 from wattshed.operators.versions import first_per_key
 from wattshed.session import materialize_for_join, scratch_folder, write_and_read
@@ -35,8 +36,11 @@ from wattshed.session import materialize_for_join, scratch_folder, write_and_rea
 # An archive is closed at about this size, as the standard suggests.
 FILE_BYTES = 1 << 30
 
-# A task reads within stretches of an archive this long. One read skips gaps and spans bytes up to these sizes.
-STRETCH_BYTES = 4 << 20
+# Archives are dealt to the tasks in stretches, and a task gets at most about this much to read.
+STRETCH_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
+
+# One read skips gaps and spans bytes up to these sizes.
 WIDEST_GAP = 64 << 10
 LONGEST_READ = 8 << 20
 
@@ -143,7 +147,8 @@ def write_archives(
     are ignored, and no rows give no archives.
 
     The archives go to ``archives`` and the index to ``index``, by default in scratch space. Each attempt of a
-    task writes files of its own, and only those in the index count, so a lost executor does no harm.
+    task writes files of its own, and only those in the index count, so a lost executor does no harm. Hand
+    the archives on with their index, since the files of a failed attempt stay beside the others.
     """
     files, folder = Files(pages.sparkSession), (folder or scratch_folder(pages.sparkSession, "warc")).rstrip("/")
     if files.names(folder):
@@ -206,6 +211,13 @@ def coalesce_ranges(entries: Iterable[tuple], widest_gap: int, longest_read: int
         yield group
 
 
+def _reading_tasks(entries: DataFrame) -> int:
+    """Spark would size the tasks by the entries, which are far smaller than the records that they name."""
+    size = entries.agg(F.sum("length")).first()[0] or 1
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(max(size / TASK_BYTES, min(size / SLICE_BYTES, 2 * cores)))
+
+
 def read_records(entries: DataFrame, widest_gap: int = WIDEST_GAP, longest_read: int = LONGEST_READ) -> DataFrame:
     """Fetch the records that rows of an index name, each once however often it is named.
 
@@ -230,12 +242,9 @@ def read_records(entries: DataFrame, widest_gap: int = WIDEST_GAP, longest_read:
                             raise WarcError(f"{file} at byte {offset}: {error}") from error
                         yield file, offset, length, *_describe(record), record.fields, record.payload
 
-    ordered = (
-        entries.select("file", "offset", "length", "digest")
-        .dropna(subset=["file", "offset", "length"])
-        .repartition("file", F.floor(F.col("offset") / STRETCH_BYTES))
-        .sortWithinPartitions("file", "offset", "length", "digest")
-    )
+    wanted = entries.select("file", "offset", "length", "digest").dropna(subset=["file", "offset", "length"])
+    dealt = wanted.repartition(_reading_tasks(wanted), "file", F.floor(F.col("offset") / STRETCH_BYTES))
+    ordered = dealt.sortWithinPartitions(*wanted.columns)
     return map_rows(ordered, fetch, f"{INDEX_SCHEMA}, fields MAP<STRING, STRING>, payload BINARY")
 
 
@@ -255,6 +264,7 @@ def read_pages(index: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     needed = lookup(index.where(_is("response")), revisits.select("digest").distinct(), "digest", "left_semi")
     needed = first_per_key(needed, ["digest"], [F.asc_nulls_last("page_id"), "file", "offset"])
     originals = read_records(needed).select("digest", F.col("page_id").alias("refers_to"), "payload")
+    originals = materialize_for_join(originals, "payloads", F.length("digest") + F.length("payload"))
     resolved = lookup(read_records(revisits).select(*own, "digest"), originals, "digest").drop("digest")
     responses = read_records(chosen.where(_is("response"))).select(*own, "payload")
     return resolved.unionByName(responses, allowMissingColumns=True)

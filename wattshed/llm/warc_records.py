@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -40,9 +41,9 @@ class Record(NamedTuple):
         if not value:
             return f"sha256:{hashlib.sha256(self.payload).hexdigest()}"
         algorithm = algorithm.lower().replace("-", "")
-        hex_digits = 2 * hashlib.new(algorithm).digest_size if algorithm in hashlib.algorithms_guaranteed else 0
-        if len(value.rstrip("=")) < hex_digits:
-            value = base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+        bits = 8 * hashlib.new(algorithm).digest_size if algorithm in hashlib.algorithms_guaranteed else 0
+        if in_base32 := re.fullmatch(rf"([A-Za-z2-7]{{{math.ceil(bits / 5)}}})=*", value):
+            value = base64.b32decode(in_base32[1] + "=" * (-len(in_base32[1]) % 8), casefold=True).hex()
         return f"{algorithm}:{value.lower()}"
 
 
