@@ -68,6 +68,13 @@ def test_shards_and_batches_of_any_size_give_the_same_ranking(spark, corpus, tmp
     assert rows_of(found) == in_order(score_everything(rows, queries))
 
 
+def test_a_few_terms_reach_the_scan_of_the_index(spark):
+    rows, queries = [(n, " ".join(f"t{n}x{m} t{m}" for m in range(500))) for n in range(40)], [(1, "t7x7 t39x499 t3")]
+    found = search(build_search_index(documents(spark, rows)), items(spark, queries))
+    assert rows_of(found) == in_order(score_everything(rows, queries))
+    assert "In(term, [" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_documents_and_odd_queries(spark):
     queries = [*odd_rows(), (8, "unknown"), (9, "ÜNïCöDé; ünïcödé_END")]
     found = search(build_search_index(documents(spark, odd_rows())), items(spark, queries))

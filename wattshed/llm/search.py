@@ -24,12 +24,16 @@ from wattshed.llm.postings import count_terms, shards_of
 from wattshed.llm.workers import map_batches, map_partitions
 from wattshed.operators.lookups import lookup
 from wattshed.operators.versions import top_per_key
-from wattshed.session import materialize_for_join, materialize_measuring, scratch_folder, write_and_read
+from wattshed.session import materialize_for_join, materialize_measuring, scratch_folder
 
 # The text that a shard covers, and the terms of the queries that meet a shard at once. Results depend on neither.
 SHARD_BYTES = 32 << 20
 TERMS_PER_BATCH = 100_000
 
+# A shard's rows are in the order of their terms, so a search for few terms skips most of these small pages.
+_PAGE_OPTIONS = {"parquet.page.row.count.limit": "1024"}
+_MOST_PUSHED_TERMS = 500
+
 _INDEX_SCHEMA = (
     "shard BIGINT, term STRING, n_docs INT, first_doc INT, last_doc INT, top_count INT, postings BINARY, "
     "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
@@ -57,7 +61,9 @@ def build_search_index(docs: DataFrame, folder: str | None = None, shard_bytes:
                 yield [np.full(size, shard), *(columns.get(name, pa.nulls(size)) for name in names[1:])]
 
     index = map_partitions(docs.select(doc_id(), whole_text()), invert, _INDEX_SCHEMA)
-    return write_and_read(index, folder or scratch_folder(docs.sparkSession, "search-index"))
+    folder = folder or scratch_folder(docs.sparkSession, "search-index")
+    index.write.options(**_PAGE_OPTIONS).parquet(folder)
+    return docs.sparkSession.read.schema(_INDEX_SCHEMA).parquet(folder)
 
 
 def _query_terms(queries: DataFrame) -> tuple[DataFrame, int]:
@@ -75,6 +81,15 @@ def _query_terms(queries: DataFrame) -> tuple[DataFrame, int]:
     return terms.withColumn("batch", F.pmod(F.hash("query"), F.lit(batches))), batches
 
 
+def _blocks_of(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The blocks of the queries' terms, each with the ``batches`` that ask for it."""
+    wanted = terms.groupBy("term").agg(F.collect_set("batch").alias("batches"))
+    wanted = materialize_for_join(wanted, "wanted-terms", F.octet_length("term") + 4 * F.size("batches"))
+    if len(named := wanted.select("term").take(_MOST_PUSHED_TERMS + 1)) <= _MOST_PUSHED_TERMS:
+        index = index.where(F.col("term").isin([term for (term,) in named]))
+    return lookup(index.drop("doc_ids", "lengths"), wanted, "term", "inner")
+
+
 def _answer(shard: Shard, doc_ids: pa.Array, asked: pa.StructArray, k: int) -> pa.Table:
     """The best documents of one shard for each query of a batch, whose terms come in the order of the queries."""
     lists = pc.index_in(asked.field("term"), shard.terms)
@@ -102,13 +117,10 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm
     if k < 1:
         raise ValueError("k must be positive")
     rosters = index.where(F.col("term").isNull()).selectExpr("shard AS roster", "doc_ids", "lengths")
-    blocks = index.drop("doc_ids", "lengths")
     n_docs, n_terms = rosters.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
 
     terms, batches = _query_terms(queries)
-    wanted = terms.groupBy("term").agg(F.collect_set("batch").alias("batches"))
-    wanted = materialize_for_join(wanted, "wanted-terms", F.octet_length("term") + 4 * F.size("batches"))
-    blocks = lookup(blocks, wanted, "term", "inner")
+    blocks = _blocks_of(index, terms)
     rarity = F.floor(1000 * F.ln((2 * n_docs + 2) / (2 * F.sum("n_docs") + 1))).alias("rarity")
     weighted = lookup(terms, blocks.groupBy("term").agg(rarity).where("rarity > 0"), "term", "inner")
     entry = F.struct("query", "item_id", "term", (F.col("rarity") * F.col("repeats")).alias("weight"))
