@@ -1,61 +1,73 @@
-"""Runs test files side by side in forked processes, since one tiny Spark query leaves most cores idle.
+"""Runs test files side by side in new processes, since one tiny Spark query leaves most cores idle.
 
-Each process starts its own session. ``TEST_PROCESSES=1`` runs everything in pytest's own process.
+Each process collects the same tests and starts its own session. ``TEST_PROCESSES=1`` runs everything in
+pytest's own process.
 """
 
 from __future__ import annotations
 
 import multiprocessing
 import os
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 from multiprocessing.connection import Connection, wait
+from multiprocessing.sharedctypes import Synchronized
+from multiprocessing.synchronize import Event
 
 import pytest
 
 
-class _Forwarder:
-    def __init__(self, config: pytest.Config, pipe: Connection):
-        self.config, self.pipe = config, pipe
+def _by_file(session: pytest.Session) -> list[list[pytest.Item]]:
+    return sorted((list(items) for _, items in groupby(session.items, lambda item: item.path)), key=len, reverse=True)
 
-    def pytest_runtest_logreport(self, report: pytest.TestReport) -> None:
-        self.pipe.send(self.config.hook.pytest_report_to_serializable(config=self.config, report=report))
 
+@dataclass(eq=False)
+class _Worker:
+    """A pytest plugin that runs the files which no other worker has `taken`, and sends back the reports."""
+
+    taken: Synchronized
+    stopping: Event
+    pipe: Connection
+    config: pytest.Config | None = None
 
-def _work(config: pytest.Config, items: Iterator[pytest.Item], pipe: Connection) -> None:
-    capture = config.pluginmanager.get_plugin("capturemanager")
-    capture.stop_global_capturing()
-    os.dup2(os.open(os.devnull, os.O_WRONLY), 1)
-    capture.start_global_capturing()
-    config.pluginmanager.register(_Forwarder(config, pipe))
-    for item, following in pairwise(chain(items, [None])):
-        config.hook.pytest_runtest_protocol(item=item, nextitem=following)
+    def run(self, arguments: list[str]) -> None:
+        os.dup2(os.open(os.devnull, os.O_WRONLY), 1)
+        sys.exit(pytest.main(arguments, [self]) not in (pytest.ExitCode.OK, pytest.ExitCode.TESTS_FAILED))
+
+    def _share(self, files: list[list[pytest.Item]]) -> Iterator[pytest.Item]:
+        while True:
+            with self.taken.get_lock():
+                index, self.taken.value = self.taken.value, self.taken.value + 1
+            if index >= len(files):
+                return
+            yield from (item for item in files[index] if not self.stopping.is_set())
+
+    @pytest.hookimpl(tryfirst=True)
+    def pytest_runtestloop(self, session: pytest.Session) -> bool:
+        self.config = session.config
+        for item, following in pairwise(chain(self._share(_by_file(session)), [None])):
+            self.config.hook.pytest_runtest_protocol(item=item, nextitem=following)
+        return True
+
+    def pytest_runtest_logreport(self, report: pytest.TestReport) -> None:
+        self.pipe.send(self.config.hook.pytest_report_to_serializable(config=self.config, report=report))
 
 
 def run_in_processes(session: pytest.Session) -> bool | None:
     """Run the collected tests and report them as usual, or return None to leave that to pytest."""
     config = session.config
-    files = sorted((list(items) for _, items in groupby(session.items, lambda item: item.path)), key=len, reverse=True)
-    count = min(len(files), int(os.environ.get("TEST_PROCESSES", min(4, (os.cpu_count() or 1) // 2))))
-    if count < 2 or not hasattr(os, "fork") or session.testsfailed or config.option.collectonly or config.option.usepdb:
+    count = min(len(_by_file(session)), int(os.environ.get("TEST_PROCESSES", min(4, (os.cpu_count() or 1) // 2))))
+    if count < 2 or session.testsfailed or config.option.collectonly or config.option.usepdb:
         return None
-    context = multiprocessing.get_context("fork")
-    taken, stopping = context.Value("i", 0), context.Event()
-
-    def claim() -> int:
-        with taken.get_lock():
-            taken.value += 1
-            return taken.value - 1
-
-    def share() -> Iterator[pytest.Item]:
-        while (index := claim()) < len(files):
-            yield from (item for item in files[index] if not stopping.is_set())
-
-    config._tmp_path_factory.getbasetemp()
-    workers = {}
-    for _ in range(count):
+    context = multiprocessing.get_context("spawn")
+    taken, stopping, workers = context.Value("i", 0), context.Event(), {}
+    for number in range(count):
         receiving, sending = context.Pipe(duplex=False)
-        workers[receiving] = context.Process(target=_work, args=(config, share(), sending), daemon=True)
+        arguments = [*config.invocation_params.args, f"--basetemp={config._tmp_path_factory.getbasetemp()}/{number}"]
+        worker = _Worker(taken, stopping, sending)
+        workers[receiving] = context.Process(target=worker.run, args=[arguments], daemon=True)
         workers[receiving].start()
         sending.close()
     while workers:
