@@ -1,8 +1,8 @@
 """The grammar of a response body, which is the same for bodies of every size.
 
-A body is *well-formed* if it is exactly one object in strict JSON, nested less than a thousand deep. Of a key
-that an object repeats, the last value counts. Its entries are those of ``data`` if that is a list, and its
-cursor is ``meta.next_cursor``.
+A body is *well-formed* if it is exactly one object in strict JSON, within the parser's guards of 998 levels of
+nesting and 50,000 characters in a key. Of a key that an object repeats, the last value counts. Its entries are
+those of ``data`` if that is a list, and its cursor is ``meta.next_cursor``.
 
 The parser streams through a body and makes a variant of each entry, never of the whole, so Spark's limit of
 128 MB on a variant applies to single entries only.
