@@ -84,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
     stages = dict(STAGES, exact_dedup=partial(keep_one_exact_copy, index=options.index))
-    with short_lived_scratch(spark):
+    with short_lived_scratch():
         results = run_stages(spark, list(stages.items()), options.tables, options.work)
         assemble_sequences(results["packing"]).write.parquet(options.output)
         for name, rows in results.items():

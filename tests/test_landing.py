@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.compare import rows_of
-from tests.made_up import as_sent, page, record
+from tests.made_up import as_sent, page, record, write_table
 from wattshed import cli
 from wattshed.plans.landing import request_backlog
 from wattshed.sources import catalog
@@ -21,6 +21,7 @@ from wattshed.sources.api import Service
 from wattshed.sources.feeds import Feeds
 from wattshed.sources.landing import land_pages, landed_children, read_landed
 from wattshed.sources.paging import Pager
+from wattshed.streaming.sessions import LIVE_SESSION_DAYS
 from wattshed.warehouse import tables
 from wattshed.warehouse.parquet import ParquetWarehouse
 
@@ -216,3 +217,23 @@ def test_an_audit_refuses_to_see_only_recent_lists(tmp_path, odd_folder, capsys)
     with pytest.raises(SystemExit):
         cli.main(["audit", *options(tmp_path, odd_folder), "--landed-since", "2024-03-01"])
     assert "unrecognized arguments: --landed-since" in capsys.readouterr().err
+
+
+def test_a_stream_finds_landed_readings_for_each_batch_and_commands_leave_no_scratch(
+    spark, tmp_path, odd_folder, pages
+):
+    def scratch():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*"))
+
+    landed = [page(1, "sessions", [overnight(1)]), child(2, "consumption", 1, readings(1))]
+    land_pages(pages(*landed, child(3, "consumption", 5000, readings(2))), str(tmp_path / "landing"))
+    before = scratch()
+    cli.main(["load", *options(tmp_path, odd_folder)])
+    for file in (tmp_path / "landing").glob("*/parent_range=0/*.json"):
+        file.write_text("fails its checksum if it is opened")
+    arrival = {**overnight(5000), "fetched_at": datetime(2024, 3, 11)}
+    write_table(tmp_path / "inbox" / catalog.SESSIONS.name / "first.parquet", catalog.SESSIONS.name, [arrival])
+    folders = ["--inbox", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "progress")]
+    cli.main(["stream", "session-days", *options(tmp_path, odd_folder), *folders])
+    assert stored(spark, tmp_path, LIVE_SESSION_DAYS, "session_id", "total_energy_kwh") == [(5000, 2.0), (5000, 8.0)]
+    assert scratch() == before

@@ -7,12 +7,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.compare import rows_of
+from tests.made_up import record, write_table
 from wattshed.cli import main
 from wattshed.operators import selection
 from wattshed.operators.selection import fetch, named_aggregates
 from wattshed.plans import jobs
 from wattshed.plans.run import Run
 from wattshed.plans.status import table_sizes
+from wattshed.sources.catalog import SESSIONS
+from wattshed.streaming.launch import start_stream
+from wattshed.streaming.runner import await_all
 from wattshed.warehouse import tables
 from wattshed.warehouse.base import TableSpec
 from wattshed.warehouse.jdbc import JdbcWarehouse, embedded_url
@@ -142,3 +146,12 @@ def test_fetch_command(spark, odd_folder, capsys):
     main([*shared, "--columns", "source_system_id", "--distinct"])
     shown = [line for line in capsys.readouterr().out.replace(" ", "").split() if line.startswith("|")]
     assert shown == ["|max_source_id|count_id|", "|3|2|", "|source_system_id|", "|3|"]
+
+
+def test_a_stream_resolves_keys_in_the_database_from_its_own_session(spark, odd_folder, tmp_path):
+    run = Run.from_folder(spark, odd_folder, embedded_url())
+    jobs.load_authorizations(run)
+    session = record(1, startedAt="2024-03-01T22:00:00Z", authorizationId=3)
+    write_table(tmp_path / "inbox" / SESSIONS.name / "first.parquet", SESSIONS.name, [session])
+    await_all(start_stream("sessions", str(tmp_path / "inbox"), run, str(tmp_path / "progress")))
+    assert rows_of(run.read_back(tables.SESSIONS, {"authorization_id": "asked"}), "source_id", "asked") == [(1, 3)]

@@ -30,7 +30,7 @@ from wattshed.plans.run import Run
 from wattshed.plans.status import dangling_keys, table_sizes
 from wattshed.plans.upkeep import audit, repair_links, surplus_days
 from wattshed.queries import all_queries
-from wattshed.session import build_session
+from wattshed.session import build_session, short_lived_scratch
 from wattshed.sources import catalog
 from wattshed.sources.api import DEFAULT_CONCURRENCY, Service, list_pulls
 from wattshed.sources.feeds import Feeds, read_status_codes
@@ -324,4 +324,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
-    arguments.command(arguments)
+    with short_lived_scratch():
+        arguments.command(arguments)

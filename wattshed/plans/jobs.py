@@ -8,13 +8,12 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from wattshed.operators.incremental import changed_since
 from wattshed.operators.versions import duplicate_keys
 from wattshed.plans.run import Run
-from wattshed.session import concurrently, materialize
+from wattshed.session import concurrently, for_thread, materialize
 from wattshed.sources import catalog
 from wattshed.sources.pages import bad_pages
 from wattshed.transforms import accounts, inventory
@@ -149,8 +148,8 @@ def run_jobs(run: Run, names: Collection[str] = JOB_NAMES, jobs: Mapping[str, Jo
     with ThreadPoolExecutor(2 * len(jobs)) as pool:
         for name, job in jobs.items():
             if name in names and job.read and any(needed in names for needed in job.needs):
-                inputs[job.read] = pool.submit(inheritable_thread_target(run.spark)(read_ahead), job)
-            outcomes[name] = pool.submit(inheritable_thread_target(run.spark)(run_in_turn), name)
+                inputs[job.read] = pool.submit(for_thread(run.spark, read_ahead), job)
+            outcomes[name] = pool.submit(for_thread(run.spark, run_in_turn), name)
     for outcome in outcomes.values():
         outcome.result()
 

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,7 +36,7 @@ MOST_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 64
 _ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
-_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_scratch")
+_SHORT_LIVED: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("short_lived_scratch")
 
 
 def build_session(
@@ -64,20 +64,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch().name
     folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    _SHORT_LIVED.get([]).append(folder)
+    _SHORT_LIVED.get([]).append((spark, folder))
     return folder
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Afterwards, remove the scratch folders that this thread made within the block, and nothing else."""
-    made: list[str] = []
-    outer = _SHORT_LIVED.set(made)
+def short_lived_scratch() -> Iterator[None]:
+    """Afterwards, remove the scratch folders that the block and its `for_thread` actions made, and nothing else."""
+    outer = _SHORT_LIVED.set(made := [])
     try:
         yield
     finally:
         _SHORT_LIVED.reset(outer)
-        for folder in made:
+        for spark, folder in made:
             Files(spark).remove(folder)
 
 
@@ -158,8 +157,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def for_thread(spark: SparkSession, action: Callable) -> Callable:
+    """The action for one call in another thread, where it keeps this thread's job group and scratch lifetime."""
+    return functools.partial(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, wait for all, and return their results or raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(for_thread(spark, action)) for action in actions]
     return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.operators.versions import latest_per_key
 from wattshed.plans.run import Run
-from wattshed.session import cached, materialize, scratch_folder
+from wattshed.session import cached, materialize, scratch_folder, short_lived_scratch
 from wattshed.sources import catalog
 from wattshed.sources.feeds import Source, current_versions, open_feeds
 from wattshed.streaming.runner import AVAILABLE_NOW, NEWEST_WINS, Trigger, replay, start_batches
@@ -90,7 +90,7 @@ def start_session_daily(
     def apply(batch: DataFrame, _: int) -> None:
         versions.upsert(clean_sessions(current_versions(batch)), NEWEST_WINS)
         arrived = batch.selectExpr("id AS session_id").distinct()
-        with cached(versions.owned_by(arrived)) as current:
+        with cached(versions.owned_by(arrived)) as current, short_lived_scratch():
             days.replace(current, session_daily(current, readings_of(current), align))
 
     return start_batches(sessions, apply, checkpoint, trigger)
