@@ -122,6 +122,17 @@ def test_a_stored_index_serves_new_rules_without_python(spark, monkeypatch, caps
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_a_kept_index_is_reused_until_a_text_changes(spark, tmp_path):
+    def scan(name, *texts):
+        documents(spark, enumerate(texts)).write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = queries.secret_findings(spark, str(tmp_path / name), str(tmp_path / "index"))
+        return rows_of(found, "doc_id", "n_assign"), len(list((tmp_path / "index").glob("postings-*")))
+
+    secret = "token = madeupmadeup"
+    assert scan("first", secret, "clean") == scan("same", secret, "clean") == ([(0, 1), (1, 0)], 1)
+    assert scan("changed", "clean", secret) == ([(0, 0), (1, 1)], 2)
+
+
 def test_sample_matches_brute_force(spark, sample_folder):
     expected = []
     for row in pq.read_table(f"{sample_folder}/documents.parquet").to_pylist():

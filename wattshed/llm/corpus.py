@@ -40,6 +40,11 @@ def text_hash(column: str = "text") -> Column:
     return F.xxhash64(whole_text(column)).alias("text_hash")
 
 
+def checksum(*columns: Column | str) -> Column:
+    """Aggregate: a name for the values of some columns in all rows, whatever the order of the rows."""
+    return F.concat_ws("_", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))
+
+
 def _own_spelling(names: list[str], name: str) -> str | None:
     """The column that Spark means by a name, since it ignores case."""
     return name if name in names else next((own for own in names if own.lower() == name), None)

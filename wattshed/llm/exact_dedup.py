@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.files import Files
-from wattshed.llm.corpus import ROW_KEY, doc_id, keep_only, text_hash, whole_text
+from wattshed.llm.corpus import ROW_KEY, checksum, doc_id, keep_only, text_hash, whole_text
 from wattshed.operators.lookups import lookup
 from wattshed.session import materialize, materialize_measuring, scratch_folder
 
@@ -98,8 +98,7 @@ class DigestIndex:
         """
         row = F.monotonically_increasing_id().alias("row")
         rows = docs.select(doc_id(), text_hash(), text_digest().alias("digest"), row)
-        content = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("doc_id", "digest").cast("decimal(38, 0)")))
-        rows, content = materialize_measuring(rows, "digests", content)
+        rows, content = materialize_measuring(rows, "digests", checksum("doc_id", "digest"))
         self._claim(batch := batch or content, content)
         groups = rows.groupBy("digest").agg(
             F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size")

@@ -16,6 +16,7 @@ from wattshed.llm.resampling import draw_by_weight, importance_weights
 from wattshed.llm.search import build_search_index, search
 from wattshed.llm.secrets import GENERIC_RULES, scan_secrets
 from wattshed.llm.sentence_pieces import encode_pieces
+from wattshed.llm.trigrams import stored_trigram_index
 from wattshed.llm.warc import read_pages, write_archives
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -75,8 +76,11 @@ def exact_duplicate_groups(spark: SparkSession, folder: str, index_folder: str |
     return added.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of findings by generic rule, a digest of those, and the spans of all rules."""
+def secret_findings(spark: SparkSession, folder: str, index_folder: str | None = None) -> DataFrame:
+    """Each document's number of findings by generic rule, a digest of those, and the spans of all rules.
+
+    With an `index_folder`, the trigram index is kept there for the next scan of the same documents.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -86,7 +90,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(written, ",")
 
     kinds = [rule.kind for rule in GENERIC_RULES]
-    return scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scan_secrets(docs, index=stored_trigram_index(docs, index_folder) if index_folder else None).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -7,6 +7,7 @@ index serves patterns of either case. Everything on the executors is a built-in
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from itertools import groupby
@@ -16,8 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.files import Files
 from wattshed.functions.values import let
-from wattshed.llm.corpus import doc_id, whole_text
+from wattshed.llm.corpus import checksum, doc_id, whole_text
 
 # A part of a pattern with more spellings than this is treated as matching anything.
 _MOST_SPELLINGS = 8
@@ -149,6 +151,20 @@ def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) ->
     )
 
 
+def stored_trigram_index(docs: DataFrame, folder: str) -> DataFrame:
+    """The whole index of exactly these ids and texts, built unless the folder holds it from an earlier scan.
+
+    An index is known by the checksum of its documents, since a stale one would hide secrets. It is sorted by
+    trigram, so that a query reads only its own postings.
+    """
+    files, record = Files(docs.sparkSession), f"{folder}/rows_{docs.agg(checksum(doc_id(), whole_text())).first()[0]}"
+    if not files.exists(record):
+        name = f"postings-{uuid.uuid4().hex}"
+        build_trigram_index(docs).sortWithinPartitions("trigram", "block").write.parquet(f"{folder}/{name}")
+        files.publish_text(record, name)
+    return docs.sparkSession.read.parquet(f"{folder}/{files.read_text(record)}")
+
+
 def _bits(term: str | Query) -> Column:
     if isinstance(term, str):
         return F.bit_or(F.when(F.col("trigram") == term, F.col("bits")).otherwise(0))
