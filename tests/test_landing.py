@@ -15,11 +15,12 @@ from pyspark.sql import DataFrameReader
 from tests.compare import rows_of
 from tests.made_up import as_sent, page, record, write_table
 from wattshed import cli
+from wattshed.plans.ingest import landed_backlog
 from wattshed.plans.landing import request_backlog
 from wattshed.sources import catalog
 from wattshed.sources.api import Service
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.landing import land_pages, landed_children, read_landed
+from wattshed.sources.landing import land_pages, landed_children, landed_stream, read_landed
 from wattshed.sources.paging import Pager
 from wattshed.streaming.sessions import LIVE_SESSION_DAYS
 from wattshed.warehouse import tables
@@ -188,6 +189,29 @@ def test_backlog_reasons(pages):
     ]
 
 
+def test_the_backlog_of_recent_parents_counts_their_old_pages(spark, tmp_path, pages):
+    older = [page(1, "charge_points", [{"id": 9}]), child(2, "evses", 1, []), child(3, "evses", 2, "<html>")]
+    land_pages(pages(*older), str(tmp_path))
+    for file in tmp_path.rglob("*.json"):
+        os.utime(file, (0, 0))
+    land_pages(pages(page(4, "charge_points", [{"id": 1}, {"id": 2}]), child(5, "evses", 2, "")), str(tmp_path))
+    backlog = landed_backlog(spark, str(tmp_path), since=datetime(2020, 1, 1))
+    assert rows_of(backlog, "parent_id", "reason", "attempt_count") == [(2, "failed", 2)]
+
+
+def test_a_stream_may_start_before_the_first_page_lands(spark, tmp_path, pages):
+    (tmp_path / "landing").mkdir()
+    landed = pages(page(1, "users", []), child(2, "evses", 7, []))
+    writer = landed_stream(spark, str(tmp_path / "landing")).writeStream.format("memory").queryName("early_stream")
+    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
+    try:
+        land_pages(landed, str(tmp_path / "landing"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(spark.table("early_stream"), *landed.columns) == rows_of(landed)
+
+
 def test_fetching_the_backlog_mends_an_ingest_whose_child_failed(spark, tmp_path, odd_folder, monkeypatch, capsys):
     def serve(answers):
         bodies = {url: json.dumps({"data": records}) for url, records in answers.items()}

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 from posixpath import dirname
 
@@ -23,9 +24,10 @@ from wattshed.plans.ingest import (
     ingest,
     ingest_backlog,
     ingest_summary,
+    landed_backlog,
     require_complete,
 )
-from wattshed.plans.landing import TRIAL_PAGES, request_backlog
+from wattshed.plans.landing import TRIAL_PAGES
 from wattshed.plans.run import Run
 from wattshed.plans.status import dangling_keys, table_sizes
 from wattshed.plans.upkeep import audit, repair_links, surplus_days
@@ -70,10 +72,6 @@ def _stored(arguments: argparse.Namespace) -> tuple[Warehouse, SourceSystem]:
     return warehouse, SourceSystem.named(_status_codes(warehouse, arguments), arguments.system)
 
 
-def _landed(arguments: argparse.Namespace) -> DataFrame:
-    return read_landed(_session(), arguments.landing, arguments.landed_since)
-
-
 def _run(arguments: argparse.Namespace) -> Run:
     if arguments.feeds:
         return Run(Feeds.from_folder(_session(), arguments.feeds), *_stored(arguments))
@@ -96,7 +94,7 @@ def _loading_run(arguments: argparse.Namespace) -> Run:
     run = _run(arguments)
     if not arguments.landing:
         return run
-    pages = parse_once(_landed(arguments))
+    pages = parse_once(read_landed(run.spark, arguments.landing, arguments.landed_since))
     if not arguments.allow_incomplete:
         try:
             require_complete(pages)
@@ -150,9 +148,10 @@ def ingest_command(arguments: argparse.Namespace) -> None:
 
 def backlog_command(arguments: argparse.Namespace) -> None:
     """List the chargers and sessions whose sockets or readings are missing or stale; with --urls, fetch those."""
+    backlog = partial(landed_backlog, _session(), arguments.landing, arguments.landed_since)
     if arguments.urls:
-        _report(ingest_summary(ingest_backlog(_landed(arguments), _service(arguments), arguments.landing)), None)
-    _report(request_backlog(_landed(arguments)), arguments.output)
+        ingest_summary(ingest_backlog(backlog(), _service(arguments), arguments.landing)).orderBy("endpoint").show()
+    _report(backlog(), arguments.output)
 
 
 def compact_landing_command(arguments: argparse.Namespace) -> None:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshed.operators.columns import union_batches
 from wattshed.plans.landing import check_pulls, needed_children, request_backlog
 from wattshed.plans.run import Run
 from wattshed.sources import catalog
 from wattshed.sources.api import Service, child_pulls, pull_pages
 from wattshed.sources.feeds import Feeds
-from wattshed.sources.landing import PARENTS_PER_RANGE, land_pages
-from wattshed.sources.pages import judge_pages
+from wattshed.sources.landing import PARENTS_PER_RANGE, land_pages, landed_children, read_landed
+from wattshed.sources.pages import judge_pages, page_chunks, parse_once
 from wattshed.warehouse import tables
 
 _INCREMENTAL_TABLES = {
@@ -43,9 +44,20 @@ def ingest(pulls: DataFrame, service: Service, landing: str, parents_per_range:
     return pages
 
 
-def ingest_backlog(landed: DataFrame, service: Service, landing: str) -> DataFrame:
-    """Make only the child requests of the `request_backlog` of some landed pages, and land the responses."""
-    return pull_pages(child_pulls(request_backlog(landed)), service, landing)
+def landed_backlog(spark: SparkSession, landing: str, since: date | None = None) -> DataFrame:
+    """The `request_backlog` of a landing folder. `since` limits the parents, but not where their pages are sought."""
+    pages = read_landed(spark, landing, since)
+    if since is None:
+        return request_backlog(pages)
+    lists = parse_once(pages.where(F.col("endpoint").isin([feed.endpoint for feed in catalog.PARENT_FEEDS.values()])))
+    listed = Feeds.from_pages(lists)
+    children = (landed_children(landing, feed, listed.ids(of, "parent")) for feed, of in catalog.PARENT_FEEDS.items())
+    return request_backlog(lists.unionByName(page_chunks(union_batches(children))))
+
+
+def ingest_backlog(backlog: DataFrame, service: Service, landing: str) -> DataFrame:
+    """Make only the child requests of a backlog, and land the responses."""
+    return pull_pages(child_pulls(backlog), service, landing)
 
 
 def ingest_summary(pages: DataFrame) -> DataFrame:

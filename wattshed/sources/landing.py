@@ -26,7 +26,8 @@ from wattshed.sources.pages import answered_parents, parent_id, parse_once
 # Best about as many ids as a day adds, or fewer if their pages take more than a few hundred MB.
 PARENTS_PER_RANGE = 1_000
 
-_LANDED_SCHEMA = f"{PAGE_SCHEMA}, parent_range BIGINT"
+# Spark puts partition columns last. A stream that starts on an empty folder must expect them there already.
+_LANDED_SCHEMA = f"{PAGE_SCHEMA.replace(' endpoint STRING,', '')}, endpoint STRING, parent_range BIGINT"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _LAYOUT_FILE = "_layout"
 # Up to this many ranges are opened by name. For more, the endpoint's folder is listed and filtered.
