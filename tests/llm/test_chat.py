@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.samples import in_order
+from tests.settings import temporary_settings
 from wattshed.llm.chat import INSTRUCT_CONTROL_STRINGS, format_chats, instruct_template, read_back_digests, read_turns
 from wattshed.llm.corpus import read_table
 from wattshed.llm.template_syntax import Block, Constant, Name, Output, TemplateError, parse_template
@@ -104,6 +105,17 @@ def test_odd_rows_and_a_conversation_in_many_parts(spark, either_join):
     assert read_back_digests(format_chats(turns.limit(0))).collect() == []
 
 
+def test_a_crowd_of_turns_without_numbers_is_rendered_by_several_tasks(spark, monkeypatch, either_join):
+    monkeypatch.setattr("wattshed.llm.chat.CROWDED_PART", 500)
+    rows = [(None, None, "user", f"said {n % 7 * n}" if n % 2 else "again") for n in range(3000)]
+    rows += [(None, turn, "assistant", "numbered") for turn in range(300)] + [(1, None, "user", "alone")]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_chats(spark.createDataFrame(rows, TURNS))
+        by_task = formatted.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_turns")
+        assert max(turns for _, turns in by_task.collect()) < 3000
+        assert rows_of(read_back_digests(formatted), *DIGESTS) == in_order(expected_digests(rows))
+
+
 def test_reading_back_renders_each_turn_once(spark):
     rendered, built_in = spark.sparkContext.accumulator(0), instruct_template()
     counting = SimpleNamespace(render=lambda turns, *place: rendered.add(len(turns)) or built_in.render(turns, *place))

@@ -22,6 +22,9 @@ from wattshed.session import materialize, materialize_for_join
 TURNS_PER_PART = 256
 CHARS_PER_PART = 1 << 20
 
+# Turn numbers that are missing or repeated can put any number of rows in one part. From this size it is divided.
+CROWDED_PART = 10_000
+
 INSTRUCT_CONTROL_STRINGS = ("<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]")
 INSTRUCT_TEMPLATE = """
 {{- bos_token -}}
@@ -80,6 +83,27 @@ def _stretches(turns: Iterable[tuple[str, str]]) -> Iterator[list[tuple[str, str
         yield stretch
 
 
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Add ``part`` and ``piece``, which rise with the order of a conversation's turns and bound their groups."""
+    long = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > TURNS_PER_PART)
+    long = materialize_for_join(long, "long-conversations")
+    part = F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / TURNS_PER_PART)).alias("part")
+    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(*rows.columns, part)
+    rows = rows.withColumn("piece", F.lit(0))
+    if long.where(F.col("count") >= CROWDED_PART).isEmpty():
+        return rows
+    place = F.struct("conv_id", "part")
+    crowded = rows.groupBy(place.alias("place")).count().where(F.col("count") >= CROWDED_PART)
+    crowded = materialize_for_join(crowded, "crowded-parts")
+    if crowded.isEmpty():
+        return rows
+    # Spark draws the ranges from a sample, so they are stored before anything relies on them.
+    tied = rows.join(crowded, place == F.col("place"), "left_semi").withColumn("lot", F.rand())
+    tied = tied.repartitionByRange("conv_id", F.asc_nulls_last("turn"), "role", "text", "lot").drop("lot")
+    tied = materialize(tied.withColumn("piece", F.spark_partition_id()), "tied-turns")
+    return rows.join(crowded, place == F.col("place"), "left_anti").union(tied)
+
+
 def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, by default with `instruct_template`.
 
@@ -93,29 +117,23 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None) -> Data
     """
     template = template or instruct_template()
     rows = turns.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", whole_text("role"), whole_text())
-    long = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > TURNS_PER_PART)
-    long = materialize_for_join(long, "long-conversations")
-    part = F.when(F.col("count").isNotNull(), F.floor(F.col("turn") / TURNS_PER_PART)).alias("part")
-    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").select(*rows.columns, part)
+    rows, group = _in_parts(rows), ("conv_id", "part", "piece")
     conversation = Window.partitionBy("conv_id")
-    so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("part")))
-    headers = (
-        rows.groupBy("conv_id", "part")
-        .count()
-        .withColumns({"first": so_far - F.col("count"), "total": F.sum("count").over(conversation)})
-    )
-    # Each part's header is sorted in front of its turns, which spares the texts a join.
+    so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("part"), "piece"))
+    headers = rows.groupBy(*group).count()
+    headers = headers.withColumns({"first": so_far - F.col("count"), "total": F.sum("count").over(conversation)})
+    # Each group's header is sorted in front of its turns, which spares the texts a join.
     ordered = (
         rows.unionByName(headers.drop("count"), allowMissingColumns=True)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("total"), F.asc_nulls_last("turn"), "role", "text")
-        .select("conv_id", "part", "first", "total", "role", "text")
+        .repartition(*group)
+        .sortWithinPartitions(*group, F.asc_nulls_last("total"), F.asc_nulls_last("turn"), "role", "text")
+        .select(*group, "first", "total", "role", "text")
     )
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, _), part in groupby(rows, itemgetter(0, 1)):
-            first, total = next(part)[2:4]
-            for stretch in _stretches(row[4:] for row in part):
+        for (conv_id, *_), own in groupby(rows, itemgetter(0, 1, 2)):
+            first, total = next(own)[3:5]
+            for stretch in _stretches(row[5:] for row in own):
                 yield conv_id, first, len(stretch), total, *template.render(stretch, first, total)
                 first += len(stretch)
 
