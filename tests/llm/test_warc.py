@@ -140,6 +140,8 @@ def test_archives_of_other_programs_are_indexed_and_read(spark, tmp_path, name,
         foreign_record("response", b"HTTP/1.0 200 OK\n\n" + body, "WARC-Target-URI: <http://a.example/>", http, stated),
         foreign_record("revisit", b"", "WARC-Target-URI: http://b.example/", in_hex),
         foreign_record("revisit", b"", "WARC-Target-URI: http://c.example/", f"WARC-Payload-Digest: sha1:{'A' * 32}"),
+        foreign_record("response", b"", "WARC-Target-URI: http://d.example/"),
+        foreign_record("revisit", b"", "WARC-Target-URI: http://e.example/"),
         foreign_record("conversion", b"plain\r\n\r\ntext", "Content-Type: text/plain"),
     ]
     (tmp_path / name).write_bytes(b"".join(map(store, records)))
@@ -149,6 +151,8 @@ def test_archives_of_other_programs_are_indexed_and_read(spark, tmp_path, name,
         ("http://a.example/", body),
         ("http://b.example/", body),
         ("http://c.example/", None),
+        ("http://d.example/", b""),
+        ("http://e.example/", None),
     ]
     converted = read_records(index.where("record_type = 'conversion'")).first()
     assert (converted.fields["content-type"], converted.payload) == ("text/plain", b"plain\r\n\r\ntext")

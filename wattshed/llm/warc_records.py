@@ -35,11 +35,12 @@ class Record(NamedTuple):
         return self.block[_HTTP_HEAD_END.search(self.block).end() :] if is_http else self.block
 
     @property
-    def digest(self) -> str:
-        """The payload's digest as ``algorithm:hex``: the one that the record states, or else its SHA-256."""
+    def digest(self) -> str | None:
+        """The payload's digest as ``algorithm:hex``: the stated one, or else its SHA-256 if the record holds it."""
         algorithm, _, value = self.fields.get("warc-payload-digest", "").partition(":")
         if not value:
-            return f"sha256:{hashlib.sha256(self.payload).hexdigest()}"
+            is_elsewhere = self.fields.get("warc-type") == "revisit"
+            return None if is_elsewhere else f"sha256:{hashlib.sha256(self.payload).hexdigest()}"
         algorithm = algorithm.lower().replace("-", "")
         bits = 8 * hashlib.new(algorithm).digest_size if algorithm in hashlib.algorithms_guaranteed else 0
         if in_base32 := re.fullmatch(rf"([A-Za-z2-7]{{{math.ceil(bits / 5)}}})=*", value):
