@@ -94,16 +94,21 @@ def test_readings_are_parsed_once_on_their_way_to_their_sessions(spark, odd_fold
     assert plan_of(REPORTS["session_idle_time"](spark, odd_folder)).count("RLIKE(timestamp") == 1
 
 
+def body_parsers(plan: str) -> float:
+    """Reading a body takes one call of the parser, and two more stand by for bodies that fail it."""
+    return plan.count("from_json(") / 3
+
+
 def test_list_pages_are_parsed_once(spark, odd_folder):
     plan = plan_of(scan_pages(read_pages(spark, odd_folder), catalog.SESSIONS))
-    assert plan.count("parseJson") == 1
+    assert body_parsers(plan) == 1
     assert "EqualTo(endpoint,sessions)" in plan
 
 
 def test_child_pages_are_parsed_once_and_chosen_without_their_entries(spark, odd_folder):
     pages = read_pages(spark, odd_folder)
     plan = plan_of(scan_pages(parse_once(pages), catalog.READINGS))
-    assert plan_of(page_chunks(pages)).count("parseJson") == 1 and "parseJson" not in plan
+    assert body_parsers(plan_of(page_chunks(pages))) == 1 and body_parsers(plan) == 0
     assert "EqualTo(endpoint,consumption)" in plan
     assert sorted("entries" in columns for columns in re.findall("ReadSchema: .*", plan)) == [False, True]
 
@@ -111,7 +116,7 @@ def test_child_pages_are_parsed_once_and_chosen_without_their_entries(spark, odd
 def test_only_the_child_pages_of_wanted_parents_are_parsed(spark, odd_folder):
     readings = scan_pages(read_pages(spark, odd_folder), catalog.READINGS, follow_cursors=True)
     plan = plan_of(readings.where("id >= 777 AND id <= 888 OR id = 999"))
-    assert len(re.findall(r"parseJson.*\n.*Filter .*>= 777", plan)) == plan.count("parseJson") == 2
+    assert len(re.findall(r"from_json.*\n.*Filter .*>= 777", plan)) == body_parsers(plan) == 2
 
 
 def test_one_old_id_opens_only_its_own_range(spark, odd_folder):
