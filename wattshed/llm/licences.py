@@ -88,7 +88,9 @@ _COPYRIGHT_MARK = r"(?:©|\(c\) *\d{4}|\bcopyright:? *(?:©|\(c\)|\d{4}|[<\[{]))
 _TERM = rf"[ \t(](?:{TERMS_OF_USE})\b"
 _SENTENCE_END = rf"(?<!\d|\b(?:\p{{L}}|{NAME_ABBREVIATIONS}))[.;!?](?=\s)|[.;!?](?=\s)(?=[^.;!?\n]*{_TERM})"
 _COPYRIGHT_STATEMENT = rf"{_COPYRIGHT_MARK}[^\n]*?(?:{_SENTENCE_END}|(?={_TERM}|\n|\z))( +all rights reserved)?"
-_LIST_MARK = r"(?md)(?:^[^\p{L}\p{N}\n]*+|[.:;] +\(?)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
+
+# A list mark starts a line or follows a clause. Opening with one class of characters keeps the search fast.
+_LIST_MARK = r"[\n.:;](?:(?<=(\n))[^\p{L}\p{N}\n]*+| +\(?)(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= )"
 
 # Openings go to the executors. Where there are too many, they are shortened until enough coincide, which only
 # makes more runs worth looking up.
@@ -103,7 +105,7 @@ def _canonical_lines(text: Column) -> Column:
         has_mark = text.contains("copyright") | text.contains("(c)") | text.contains("©")
         return F.when(has_mark, F.regexp_replace(text, _COPYRIGHT_STATEMENT, "\n$1\n")).otherwise(text)
 
-    bare = F.regexp_replace(let(F.lower(text), without_statements), _LIST_MARK, "")
+    bare = F.regexp_replace(F.concat(F.lit("\n"), let(F.lower(text), without_statements)), _LIST_MARK, "$1")
     words = F.regexp_replace(F.replace(bare, F.lit("&"), F.lit(" and ")), r"[^a-z \n\p{L}\p{N}]+", " ")
 
     def respell(text: Column) -> Column:
