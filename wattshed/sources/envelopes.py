@@ -1,7 +1,7 @@
 """The grammar of a response body, which is the same for bodies of every size.
 
-A body is *well-formed* if it is exactly one object in strict JSON, within the parser's guards of 998 levels of
-nesting and 50,000 characters in a key. Of a key that an object repeats, the last value counts. Its entries are
+A body is *well-formed* if it is exactly one object in strict JSON, within the parser's guards of about 1,000 levels
+of nesting and 50,000 characters in a key. Of a key that an object repeats, the last value counts. Its entries are
 those of ``data`` if that is a list, and its cursor is ``meta.next_cursor``.
 
 The parser streams through a body and makes a variant of each entry, never of the whole, so Spark's limit of
@@ -11,6 +11,7 @@ The parser streams through a body and makes a variant of each entry, never of th
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -70,15 +71,19 @@ def _with_other_data(body: Column) -> Column:
     return let(as_text, read)
 
 
-def read_envelope(spark: SparkSession, body: Column) -> Column:
+@cache
+def _envelope_of(column: str) -> Column:
+    def read(members: Column) -> Column:
+        return F.when(members.isNotNull(), _envelope(members, members["data"].isNotNull()))
+
+    return F.coalesce(let(_one_object(F.col(column), _MEMBERS), read), _with_other_data(F.col(column)))
+
+
+def read_envelope(spark: SparkSession, column: str = "body") -> Column:
     """A struct of a body's ``entries`` and ``next_cursor``, each null if there is none; null if it is malformed.
 
     ``is_oversized`` is true if the entries can't be given because one is too large for a variant. Spark accepts a
     repeated key within an entry only by a session setting, which is turned on here.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def read(members: Column) -> Column:
-        return F.when(members.isNotNull(), _envelope(members, members["data"].isNotNull()))
-
-    return F.coalesce(let(_one_object(body, _MEMBERS), read), _with_other_data(body))
+    return _envelope_of(column)

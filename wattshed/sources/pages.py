@@ -40,7 +40,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     a single entry exceeds 128 MB. ``entries`` is the ``data`` list, ``record_count`` its number of objects and
     ``next_cursor`` the cursor of the following page, null if there is none.
     """
-    envelope = F.when(F.col("http_status") == 200, read_envelope(pages.sparkSession, F.col("body")))
+    envelope = F.when(F.col("http_status") == 200, read_envelope(pages.sparkSession))
     reason = (
         F.when(F.col("_envelope").isNotNull(), F.when(F.col("_envelope.is_oversized"), "oversized"))
         .when(F.col("http_status") != 200, "http_error")
