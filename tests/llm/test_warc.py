@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches, rows_of
 from tests.llm.samples import CLASHING, in_order, odd_rows, prose
+from wattshed.llm import warc
 from wattshed.llm.queries import archived_pages
 from wattshed.llm.sql import ARCHIVED_PAGES
 from wattshed.llm.warc import coalesce_ranges, index_archives, read_pages, read_records, write_archives
@@ -175,6 +176,50 @@ def test_a_damaged_archive_is_named_and_never_passed_over(spark, tmp_path, damag
         index_archives(spark, str(tmp_path))
 
 
+def test_files_are_indexed_in_parts_and_scanned_again_only_where_a_guess_was_wrong(spark, tmp_path, monkeypatch):
+    def resources(*blocks):
+        return [foreign_record("resource", block, f"X-Page-ID: {n}") for n, block in enumerate(blocks)]
+
+    def noting(*arguments):
+        files = unproven(*arguments)
+        rescanned.update(Path(row.file).name for row in files.collect())
+        return files
+
+    texts = [prose(n, 3 + 37 * n % 200).encode() for n in range(12)]
+    decoys = [gzip.compress(texts[5]), b"x" * 300 + b"\r\n\r\nWARC/1.1\r\nContent-Length: 999999999999999\r\n\r\n"]
+    stored = {
+        "plain.warc": resources(*texts, *decoys),
+        "packed.warc.gz": list(map(gzip.compress, resources(*texts, *decoys))),
+        "nested.warc": resources(texts[0], b"".join(resources(*texts)), texts[1]),
+        "empty.warc": [],
+    }
+    expected = []
+    for name, records in stored.items():
+        (tmp_path / name).write_bytes(b"".join(records))
+        expected += [(name, sum(map(len, records[:n])), len(each), n) for n, each in enumerate(records)]
+    rescanned, unproven = set(), warc._unproven
+    monkeypatch.setattr(warc, "_unproven", noting)
+    for part_bytes in (97, len(stored["plain.warc"][0]), 3000):
+        index = index_archives(spark, str(tmp_path), part_bytes=part_bytes)
+        named = index.withColumn("file", F.substring_index("file", "/", -1))
+        assert rows_of(named, "file", "offset", "length", "page_id") == in_order(expected)
+    assert rescanned == {"nested.warc"}
+
+
+def test_damage_between_whole_records_is_not_skipped_by_a_later_part(spark, tmp_path):
+    whole = gzip.compress(foreign_record("resource", b"text"))
+    (tmp_path / "bad.warc.gz").write_bytes(whole * 5 + bytes(300) + whole * 5)
+    with pytest.raises(Exception, match=f"bad.warc.gz at byte {5 * len(whole)}: no WARC header"):
+        index_archives(spark, str(tmp_path), part_bytes=len(whole))
+
+
+def test_a_page_id_beyond_64_bits_counts_as_none(spark, tmp_path):
+    ids = [-(2**63), 2**63 - 1, 2**63]
+    (tmp_path / "a.warc").write_bytes(b"".join(foreign_record("response", b"", f"X-Page-ID: {n}") for n in ids))
+    index = index_archives(spark, str(tmp_path))
+    assert [row.page_id for row in index.orderBy("offset").collect()] == [*ids[:2], None]
+
+
 def test_what_a_failed_attempt_wrote_is_not_read(spark, tmp_path):
     def fail_first_attempt(rows):
         yield from rows

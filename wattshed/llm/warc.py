@@ -13,7 +13,7 @@ import io
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain, groupby
@@ -21,17 +21,17 @@ from operator import itemgetter
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattshed.files import Files
 from wattshed.functions.times import as_utc
 from wattshed.llm.corpus import whole_text
-from wattshed.llm.warc_records import Record, WarcError, decode_record, encode_record, scan_records
+from wattshed.llm.warc_records import Record, WarcError, decode_record, encode_record, guess_records, scan_records
 from wattshed.llm.workers import SLICE_BYTES, map_rows
 from wattshed.operators.lookups import lookup
 from wattshed.operators.versions import first_per_key
-from wattshed.session import materialize_for_join, scratch_folder, write_and_read
+from wattshed.session import materialize, materialize_for_join, scratch_folder, write_and_read
 
 # An archive is closed at about this size, as the standard suggests.
 FILE_BYTES = 1 << 30
@@ -67,7 +67,7 @@ def _target(url: str) -> str:
 def _describe(record: Record) -> tuple:
     """A record's values for `_DESCRIPTION`."""
     page_id, url = record.fields.get("x-page-id", ""), record.fields.get("warc-target-uri")
-    page_id = int(page_id) if re.fullmatch(r"-?\d{1,19}", page_id) else None
+    page_id = int(page_id) if re.fullmatch(r"-?\d{1,19}", page_id) and -(2**63) <= int(page_id) < 2**63 else None
     return record.fields.get("warc-type"), page_id, url and url.strip("<>"), record.digest
 
 
@@ -175,26 +175,58 @@ def write_archives(
     return write_and_read(map_rows(planned, writer, INDEX_SCHEMA), f"{folder}/index")
 
 
-def index_archives(spark: SparkSession, archives: str, index_folder: str | None = None) -> DataFrame:
-    """Index every record of the ``.warc`` and ``.warc.gz`` files below a folder, whichever program wrote them.
-
-    Each file streams through one task, since a record's start is only known from the one before. A damaged file
-    fails the job with its name and the offset. The index is stored in a new `index_folder`, or in scratch space.
-    """
+def _index_parts(parts: DataFrame, scan: Callable[[io.BufferedReader, int, int], Iterator[tuple]]) -> DataFrame:
+    """The index entries that `scan` finds in each ``file`` from ``start`` for ``length`` bytes, beside that start."""
 
-    def scan(paths: Iterator[tuple]) -> Iterator[tuple]:
-        for (file,) in paths:
+    def entries(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for file, start, length in rows:
             system, path = _locate(file)
             with system.open_input_file(path) as source:
                 # Few large requests to the store, but small copies for each record.
                 stream = io.BufferedReader(io.BufferedReader(source, LONGEST_READ))
                 try:
-                    yield from ((file, *span, *_describe(record)) for *span, record in scan_records(stream))
+                    for *span, record in scan(stream, start, start + length):
+                        yield file, *span, *_describe(record), start
                 except WarcError as error:
                     raise WarcError(f"{file} {error}") from error
 
+    dealt = parts.select("file", "start", "length").repartition(_reading_tasks(parts))
+    return map_rows(dealt, entries, f"{INDEX_SCHEMA}, start BIGINT")
+
+
+def _unproven(files: DataFrame, guessed: DataFrame) -> DataFrame:
+    """The files whose guessed records don't follow one another from the first byte to the last."""
+    runs = guessed.groupBy("file", "start").agg(
+        F.min("offset").alias("low"), F.max(F.col("offset") + F.col("length")).alias("high")
+    )
+    reached = F.lag("high", 1, 0).over(Window.partitionBy("file").orderBy("start"))
+    chains = runs.withColumn("follows", F.col("low") == reached).groupBy("file")
+    filled = chains.agg(F.bool_and("follows").alias("is_whole"), F.max("high").alias("length")).where("is_whole")
+    return files.join(filled, ["file", "length"], "left_anti")
+
+
+def index_archives(
+    spark: SparkSession, archives: str, index_folder: str | None = None, part_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Index every record of the ``.warc`` and ``.warc.gz`` files below a folder, whichever program wrote them.
+
+    Files are cut into parts of `part_bytes`, and each part is scanned from what looks like its first record. Where
+    the records of all parts fill a file exactly, those guesses are proven. Any other file, such as one with an
+    archive in a payload, streams through one task from its start, so the index doesn't depend on the parts.
+
+    A damaged file fails the job with its name and the offset, and an empty one has no entries. The index is stored
+    in a new `index_folder`, or in scratch space.
+    """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    index = map_rows(listing.load(archives).select("path"), scan, INDEX_SCHEMA)
+    files = listing.load(archives).where("length > 0").selectExpr("path AS file", "0L AS start", "length")
+    parts = files.withColumn("start", F.explode(F.sequence("start", F.col("length") - 1, F.lit(part_bytes))))
+    parts = parts.withColumn("length", F.least(F.col("length") - F.col("start"), F.lit(part_bytes)))
+    guessed = materialize(_index_parts(parts, guess_records), "warc-parts")
+    unproven = materialize_for_join(_unproven(files, guessed), "warc-files", F.octet_length("file"))
+    rescanned = _index_parts(unproven, lambda stream, start, end: scan_records(stream, end))
+    index = lookup(guessed, unproven.select("file"), "file", "left_anti").unionByName(rescanned).drop("start")
     return write_and_read(index, index_folder or scratch_folder(spark, "warc-index"))
 
 

@@ -8,7 +8,8 @@ import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from io import BufferedReader
+from contextlib import suppress
+from io import SEEK_END, BufferedReader
 from typing import NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -16,6 +17,10 @@ _GZIP_MAGIC = b"\x1f"
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"^([^\s:]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
+_OPENING = re.compile(rb"\x1f\x8b\x08|(?<=\r\n\r\n)WARC/")
+_SEARCH_BYTES = 64 << 10
+# A longer Content-Length is tested against the file before that many bytes are read.
+_TRUSTED_LENGTH = 8 << 20
 
 
 class WarcError(ValueError):
@@ -59,7 +64,7 @@ def _parse_head(head: bytes) -> tuple[dict[str, str], int]:
     """The fields of a header, and the length of the block after it."""
     found = _FIELD.findall(head.decode(errors="replace"))
     fields = {name.lower(): re.sub(r"\r\n[ \t]+", " ", value).strip(" \t\r") for name, value in found}
-    if not head.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
+    if not head.startswith(b"WARC/") or not re.fullmatch(r"[0-9]{1,30}", fields.get("content-length", "")):
         raise WarcError("no WARC header with a Content-Length")
     return fields, int(fields["content-length"])
 
@@ -88,6 +93,8 @@ def _next_member(stream: BufferedReader) -> bytes:
         except zlib.error as error:
             raise WarcError(f"damaged gzip member ({error})") from error
         stream.read(len(chunk) - len(inflater.unused_data))
+        if not b"WARC/".startswith(plain[: len(b"WARC/")]):
+            raise WarcError("no WARC header in a gzip member")
         if end is None and (head := plain.find(_BLANK_LINE)) >= 0:
             end = head + _parse_head(plain[:head])[1] + 2 * len(_BLANK_LINE)
         if end is not None and len(plain) > end:
@@ -99,15 +106,44 @@ def _next_plain(stream: BufferedReader) -> bytes:
     head = stream.read(len(b"WARC/"))
     while head.startswith(b"WARC/") and not head.endswith(_BLANK_LINE) and (line := stream.readline()):
         head += line
-    return head + stream.read(_parse_head(head)[1] + len(_BLANK_LINE))
-
-
-def scan_records(stream: BufferedReader) -> Iterator[tuple[int, int, Record]]:
-    """The offset, stored length and content of each record of a file, holding one at a time."""
-    while ahead := stream.peek():
-        offset = stream.tell()
+    if (length := _parse_head(head)[1]) > _TRUSTED_LENGTH:
+        block = stream.tell()
+        stream.seek(min(block + length, stream.seek(0, SEEK_END)))
+        if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+            raise WarcError("the record doesn't end where its Content-Length says")
+        stream.seek(block)
+    return head + stream.read(length + len(_BLANK_LINE))
+
+
+def scan_records(stream: BufferedReader, end: float = math.inf) -> Iterator[tuple[int, int, Record]]:
+    """The offset, stored length and content of each record that starts from here to before `end`, one at a time."""
+    while (offset := stream.tell()) < end and (ahead := stream.peek()):
         try:
             record = decode_record(_next_member(stream) if ahead.startswith(_GZIP_MAGIC) else _next_plain(stream))
         except WarcError as error:
             raise WarcError(f"at byte {offset}: {error}") from error
         yield offset, stream.tell() - offset, record
+
+
+def _openings(stream: BufferedReader, start: int, end: int) -> Iterator[int]:
+    """The offsets in a part of a file at which the bytes look like the start of a record."""
+    for low in range(start, end, _SEARCH_BYTES):
+        origin, high = stream.seek(max(0, low - len(_BLANK_LINE))), min(low + _SEARCH_BYTES, end)
+        places = (origin + found.start() for found in _OPENING.finditer(stream.read(high - origin + len(b"WARC/"))))
+        yield from (place for place in places if low <= place < high)
+
+
+def guess_records(stream: BufferedReader, start: int, end: int) -> Iterator[tuple[int, int, Record]]:
+    """`scan_records` from the first place in a part of a file that reads as a whole record, up to any fault.
+
+    A record within another's payload can't be told from a true one, so the caller must check that the records
+    of all parts fill the file without a gap or an overlap.
+    """
+    for place in _openings(stream, start, end) if start else [0]:
+        stream.seek(place)
+        entry = None
+        with suppress(WarcError):
+            for entry in scan_records(stream, end):
+                yield entry
+        if entry:
+            return
