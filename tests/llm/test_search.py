@@ -59,6 +59,16 @@ def test_pruning_changes_no_ranking(spark, corpus, k, k1, b):
     assert rows_of(found) == in_order(score_everything(corpus, queries, k, k1, b))
 
 
+def test_indexes_of_several_deliveries_are_searched_as_one(spark, corpus, tmp_path):
+    queries = [(n, prose(n, 1 + n, 2000)) for n in range(10)]
+    for day, delivery in enumerate([corpus[:600], [], corpus[600:1000]]):
+        index = build_search_index(documents(spark, delivery), str(tmp_path / f"day={day}"))
+    found = search(spark.read.parquet(str(tmp_path)), items(spark, queries))
+    assert rows_of(found) == in_order(score_everything(corpus[:1000], queries))
+    with pytest.raises(ValueError, match="holds a shard twice"):
+        search(index.union(index), items(spark, queries))
+
+
 def test_shards_and_batches_of_any_size_give_the_same_ranking(spark, corpus, tmp_path, monkeypatch, either_join):
     monkeypatch.setattr("wattshed.llm.search.TERMS_PER_BATCH", 20)
     rows, queries = corpus[:600] + [(n, prose(n, 90_000)) for n in range(3)], [(n, prose(n, 8)) for n in range(12)]

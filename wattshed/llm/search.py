@@ -3,11 +3,15 @@
 The index is written in one pass without a shuffle, and serves any number of searches. A search takes the blocks
 of its own terms from it and brings them together by shard, so a term that every document holds is spread like
 any other. Each shard answers with a heap per query, and the heaps are merged. Nothing is approximated.
+
+No block depends on the statistics of the corpus, so the union of several indexes is the index of all their
+documents. A corpus that grows only needs its new documents indexed.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,9 +57,11 @@ def build_search_index(docs: DataFrame, folder: str | None = None, shard_bytes:
     if shard_bytes < 1:
         raise ValueError("shard_bytes must be positive")
     names = StructType.fromDDL(_INDEX_SCHEMA).names
+    # Each index numbers its shards from a random origin, so that they stay apart in a union.
+    origin = -(uuid.uuid4().int % 2**62)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        first_shard = TaskContext.get().partitionId() << 32
+        first_shard = origin + (TaskContext.get().partitionId() << 32)
         for shard, (roster, blocks) in enumerate(shards_of(batches, shard_bytes), first_shard):
             for columns, size in ((roster, 1), (blocks, len(blocks["term"]))):
                 yield [np.full(size, shard), *(columns.get(name, pa.nulls(size)) for name in names[1:])]
@@ -66,6 +72,16 @@ def build_search_index(docs: DataFrame, folder: str | None = None, shard_bytes:
     return docs.sparkSession.read.schema(_INDEX_SCHEMA).parquet(folder)
 
 
+def _corpus_size(rosters: DataFrame) -> tuple[int, int]:
+    """The number of indexed documents, and of their terms with repeats."""
+    own_terms = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)
+    repeats = F.count("*") - F.count_distinct("roster")
+    n_docs, n_terms, repeated = rosters.agg(F.sum(F.size("lengths")), F.sum(own_terms), repeats).first()
+    if repeated:
+        raise ValueError("the index holds a shard twice; unite each index only once")
+    return n_docs or 0, n_terms or 0
+
+
 def _query_terms(queries: DataFrame) -> tuple[DataFrame, int]:
     """Each ``query``'s distinct terms with their ``repeats`` and its ``batch``; and the number of batches."""
 
@@ -113,11 +129,13 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm
     repeats it. Returns ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``. Equal scores go by ascending id,
     and documents without one come last. Each row is a query, even with a null or repeated id, and however long.
     A query without a known term has no rows, nor has any on an empty index. Other columns are ignored.
+    `index` may be a union of indexes; one that holds the same index twice is refused.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    index = index.select(*StructType.fromDDL(_INDEX_SCHEMA).names)
     rosters = index.where(F.col("term").isNull()).selectExpr("shard AS roster", "doc_ids", "lengths")
-    n_docs, n_terms = rosters.select(F.explode("lengths").alias("length")).agg(F.count("*"), F.sum("length")).first()
+    n_docs, n_terms = _corpus_size(rosters)
 
     terms, batches = _query_terms(queries)
     blocks = _blocks_of(index, terms)
