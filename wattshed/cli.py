@@ -156,7 +156,8 @@ def backlog_command(arguments: argparse.Namespace) -> None:
 
 def compact_landing_command(arguments: argparse.Namespace) -> None:
     """Copy a landing folder to a new one with few files, in which child pages lie in ranges of parent ids."""
-    compact_landing(_session(), arguments.landing, arguments.copy, arguments.parents_per_range)
+    folders = arguments.landing, arguments.copy
+    compact_landing(_session(), *folders, arguments.parents_per_range, arguments.drop_superseded)
 
 
 def load_command(arguments: argparse.Namespace) -> None:
@@ -283,6 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     copy = add("compact-landing", compact_landing_command, ranged)
     copy.add_argument("landing", help="folder of landed API pages")
     copy.add_argument("copy", help="new folder")
+    copy.add_argument("--drop-superseded", action="store_true", help="leave out child pages that later pulls replace")
     add("load", load_command, loading, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
     add("backfill", backfill_command, loading, split).add_argument("--started-after", required=True, **utc_time)
     add("repair", repair_command, loading, report)

@@ -27,6 +27,7 @@ from wattshed.sources.pages import (
     parse_once,
     parse_pages,
     scan_pages,
+    superseded_pulls,
     typed,
 )
 from wattshed.transforms.authorizations import clean_authorizations
@@ -196,6 +197,11 @@ def child_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return request_backlog(read_pages(spark, folder))
 
 
+def page_superseded_pulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests for sockets or readings that a later answer replaces, with the bytes that dropping them frees."""
+    return superseded_pulls(read_pages(spark, folder))
+
+
 def page_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which fields each endpoint sends, with which JSON types and from when to when."""
     records = page_records(parse_pages(read_pages(spark, folder)))

@@ -419,6 +419,22 @@ CHILD_REQUEST_BACKLOG = _load(
         WHERE start_clock::DATE <> stop_clock::DATE""",
 )
 
+PAGE_SUPERSEDED_PULLS = statement(
+    """
+    SELECT endpoint, parent_ref, pull_id, page_count, body_bytes FROM child_pulls p
+    WHERE EXISTS (
+        SELECT 1 FROM child_pulls later JOIN final_answers USING (endpoint, parent_ref, pull_id)
+        WHERE later.endpoint = p.endpoint AND later.parent_ref = p.parent_ref AND later.first_page > p.last_page)""",
+    child_pulls="""
+        SELECT endpoint, parent_ref, pull_id, count(*) AS page_count, min(page_id) AS first_page,
+            max(page_id) AS last_page, coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes
+        FROM api_pages WHERE endpoint IN ('evses', 'consumption') GROUP BY ALL""",
+    final_answers=f"""
+        SELECT endpoint, parent_ref, pull_id FROM judged_pages WHERE good
+        QUALIFY page_id = max(page_id) OVER (PARTITION BY endpoint, parent_ref, pull_id, request_cursor)
+            AND CASE WHEN good THEN {_CURSOR} END IS NULL""",
+)
+
 PAGE_QUARANTINE = statement(f"""
     SELECT page_id, pull_id, endpoint, http_status, {_REASON} AS reason,
         bool_or(good) OVER (PARTITION BY pull_id, endpoint, parent_ref, request_cursor) AS recovered

@@ -3,40 +3,59 @@
 Pages lie in ``endpoint=<name>/parent_range=<number>``. A child page's range is its parent's id divided by the
 folder's `parents_per_range`, and a list page has none. Ids rise with time, so a growing folder gains ranges
 while the old ones keep their size, and finding a parent's pages costs the same however long the history is.
+Only parents that are asked again and again, as chargers are, make a range grow; `compact_landing` can leave their
+superseded answers out. A `Journal` tells which ranges recent writes touched, so the others aren't even listed.
 
-A folder that was filled without ranges keeps working, unpruned, until `compact_landing` copies it.
+A folder that was filled without ranges or a journal keeps working, unpruned, until `compact_landing` copies it.
 """
 
 from __future__ import annotations
 
 import json
-from datetime import date
+import re
+from collections.abc import Iterable
+from contextlib import nullcontext
+from datetime import date, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattshed.files import Files
-from wattshed.functions.times import as_utc
+from wattshed.functions.times import SECOND, as_utc
 from wattshed.operators.incremental import near_ids
 from wattshed.session import empty_frame, materialize_for_join
 from wattshed.sources.catalog import PAGE_SCHEMA, Feed
-from wattshed.sources.pages import answered_parents, parent_id, parse_once
+from wattshed.sources.journal import Journal
+from wattshed.sources.pages import answered_parents, parent_id, parse_once, superseded_pulls
 
 # Best about as many ids as a day adds, or fewer if their pages take more than a few hundred MB.
 PARENTS_PER_RANGE = 1_000
 
 # Spark puts partition columns last. A stream that starts on an empty folder must expect them there already.
-_LANDED_SCHEMA = f"{PAGE_SCHEMA.replace(' endpoint STRING,', '')}, endpoint STRING, parent_range BIGINT"
+_PAGE_COLUMNS = PAGE_SCHEMA.replace(" endpoint STRING,", "")
+# Only copied pages have a ``landed_micros``. The others landed when their file was written.
+_LANDED_SCHEMA = f"{_PAGE_COLUMNS}, landed_micros BIGINT, endpoint STRING, parent_range BIGINT"
+_LAYOUT_COLUMNS = ("landed_micros", "parent_range")
+# How Spark spells null in the name of a partition's folder.
+_NO_RANGE = "__HIVE_DEFAULT_PARTITION__"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _LAYOUT_FILE = "_layout"
 # Up to this many ranges are opened by name. For more, the endpoint's folder is listed and filtered.
 _MOST_NAMED_RANGES = 10_000
 
 
-def _range_width(files: Files, folder: str) -> int | None:
-    layout = f"{folder}/{_LAYOUT_FILE}"
-    return json.loads(files.read_text(layout))["parents_per_range"] if files.exists(layout) else None
+class _Layout(NamedTuple):
+    """What a folder has had from its first write on."""
+
+    parents_per_range: int | None = None
+    has_journal: bool = False
+
+
+def _layout(files: Files, folder: str) -> _Layout:
+    path = f"{folder}/{_LAYOUT_FILE}"
+    return _Layout(**json.loads(files.read_text(path))) if files.exists(path) else _Layout()
 
 
 def _range_of(parent: Column, width: int) -> Column:
@@ -47,46 +66,75 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.schema(_LANDED_SCHEMA).options(**_JSON_OPTIONS)
 
 
+def _read_paths(spark: SparkSession, folder: str, paths: Iterable[str], **options: str) -> DataFrame:
+    """The stored rows in those of some subfolders that exist."""
+    if present := list(filter(Files(spark).exists, paths)):
+        return _reader(spark).options(basePath=folder, **options).json(present)
+    return empty_frame(spark, StructType.fromDDL(_LANDED_SCHEMA))
+
+
+def _subfolders(ranged: DataFrame) -> list[str] | None:
+    """Where pages will land; None if that is too many places, or one whose name Spark would escape."""
+    places = ranged.select("endpoint", "parent_range").distinct().take(_MOST_NAMED_RANGES + 1)
+    if len(places) > _MOST_NAMED_RANGES or not all(re.fullmatch(r"[a-z_]+", name or "") for name, _ in places):
+        return None
+    return [f"endpoint={name}/parent_range={_NO_RANGE if number is None else number}" for name, number in places]
+
+
 def land_pages(pages: DataFrame, folder: str, parents_per_range: int = PARENTS_PER_RANGE) -> None:
     """Add pages to a landing folder in one write. `parents_per_range` only matters for a new folder."""
     if parents_per_range < 1:
         raise ValueError("parents_per_range must be positive")
     files = Files(pages.sparkSession)
-    if not files.names(folder) and not _range_width(files, folder):
-        files.publish_text(f"{folder}/{_LAYOUT_FILE}", json.dumps({"parents_per_range": parents_per_range}))
-    levels = ["endpoint"]
-    if width := _range_width(files, folder):
+    if is_first := not files.names(folder) and not files.exists(f"{folder}/{_LAYOUT_FILE}"):
+        files.publish_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(_Layout(parents_per_range, True)._asdict()))
+    layout, levels, subfolders = _layout(files, folder), ["endpoint"], None
+    if layout.parents_per_range:
         levels.append("parent_range")
+        pages = pages.select("*", _range_of(parent_id(), layout.parents_per_range))
+        subfolders = _subfolders(pages) if layout.has_journal and not is_first else None
         # Otherwise every task would write a file to every range. A range with many pages is split again.
-        pages = pages.select("*", _range_of(parent_id(), width)).hint("rebalance", *levels)
-    pages.write.mode("append").options(**_JSON_OPTIONS).partitionBy(*levels).json(folder)
+        pages = pages.hint("rebalance", *levels)
+    with Journal(files, folder).noting(subfolders) if layout.has_journal else nullcontext():
+        pages.write.mode("append").options(**_JSON_OPTIONS).partitionBy(*levels).json(folder)
 
 
 def read_landed(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
-    """The pages in a landing folder. Files written before the UTC time `since` aren't opened."""
-    recent = {"modifiedAfter": as_utc(since).isoformat(timespec="seconds"), "timeZone": "UTC"} if since else {}
-    return _reader(spark).options(**recent).json(folder).drop("parent_range")
+    """The pages in a landing folder, or those that landed after the UTC time `since`.
+
+    Older files aren't opened then, and ranges that no write has touched since aren't listed. Files that another
+    program adds are in no note of the journal, so only a read without `since` is sure to find them.
+    """
+    if since is None:
+        return _reader(spark).json(folder).drop(*_LAYOUT_COLUMNS)
+    files, moment = Files(spark), as_utc(since).replace(microsecond=0)
+    recent = {"modifiedAfter": moment.isoformat(), "timeZone": "UTC"}
+    touched = Journal(files, folder).touched_since(moment) if _layout(files, folder).has_journal else None
+    if touched is None or len(touched) > _MOST_NAMED_RANGES:
+        pages = _reader(spark).options(**recent).json(folder)
+    else:
+        pages = _read_paths(spark, folder, (f"{folder}/{name}" for name in touched), **recent)
+    is_later = F.col("landed_micros") > int(moment.replace(tzinfo=timezone.utc).timestamp()) * SECOND
+    return pages.where(F.isnull("landed_micros") | is_later).drop(*_LAYOUT_COLUMNS)
 
 
 def landed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of a landing folder as they appear."""
-    return spark.readStream.schema(_LANDED_SCHEMA).options(**_JSON_OPTIONS).json(folder).drop("parent_range")
+    return spark.readStream.schema(_LANDED_SCHEMA).options(**_JSON_OPTIONS).json(folder).drop(*_LAYOUT_COLUMNS)
 
 
 def landed_children(folder: str, feed: Feed, parents: DataFrame) -> DataFrame:
     """Every landed page of a child endpoint for the ids in the column ``parent``. Other ranges aren't opened."""
-    spark, files = parents.sparkSession, Files(parents.sparkSession)
+    spark = parents.sparkSession
     paths, is_near = [f"{folder}/endpoint={feed.endpoint}"], F.lit(True)
-    if width := _range_width(files, folder):
+    if width := _layout(Files(spark), folder).parents_per_range:
         ranges = parents.select(_range_of(F.col("parent"), width)).dropna().distinct()
         named = ranges.take(_MOST_NAMED_RANGES + 1)
         if len(named) <= _MOST_NAMED_RANGES:
             paths = [f"{paths[0]}/parent_range={number}" for (number,) in named]
         else:
             is_near = near_ids(ranges, "parent_range")
-    if not (paths := list(filter(files.exists, paths))):
-        return empty_frame(spark, StructType.fromDDL(PAGE_SCHEMA))
-    pages = _reader(spark).option("basePath", folder).json(paths).where(is_near).drop("parent_range")
+    pages = _read_paths(spark, folder, paths).where(is_near).drop(*_LAYOUT_COLUMNS)
     return pages.join(parents.select("parent"), parent_id() == F.col("parent"), "left_semi")
 
 
@@ -106,11 +154,24 @@ def child_pages(folder: str, feed: Feed, parents: DataFrame, newest: DataFrame |
     return newest.join(wanted.where("is_answered"), parent_id() == F.col("parent"), "left_semi").unionByName(older)
 
 
-def compact_landing(spark: SparkSession, folder: str, copy: str, parents_per_range: int = PARENTS_PER_RANGE) -> None:
+def compact_landing(
+    spark: SparkSession,
+    folder: str,
+    copy: str,
+    parents_per_range: int = PARENTS_PER_RANGE,
+    drop_superseded: bool = False,
+) -> None:
     """Copy all pages to a new landing folder, merging the small files that each ingest adds to a range.
 
-    That also gives ranges to a folder without them, or another width. The old folder stays as it is.
+    That also gives ranges to a folder without them, or another width. Pages keep the time at which they first
+    landed. `drop_superseded` leaves out the pages of `superseded_pulls`, from which no load takes a record.
+    The old folder stays as it is.
     """
     if Files(spark).names(copy):
         raise FileExistsError(f"{copy} is not empty")
-    land_pages(read_landed(spark, folder), copy, parents_per_range)
+    landed = F.coalesce("landed_micros", F.unix_micros("_metadata.file_modification_time"))
+    pages = _reader(spark).json(folder).withColumn("landed_micros", landed).drop("parent_range")
+    if drop_superseded:
+        superseded = materialize_for_join(superseded_pulls(pages), "superseded", F.octet_length("parent_ref"))
+        pages = pages.join(superseded, ["endpoint", "parent_ref", "pull_id"], "left_anti")
+    land_pages(pages, copy, parents_per_range)

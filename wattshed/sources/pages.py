@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from wattshed.functions.values import ColumnOrName, as_column, loose_id
 from wattshed.session import materialize
-from wattshed.sources.catalog import AUTHORIZATIONS, Feed
+from wattshed.sources.catalog import AUTHORIZATIONS, PARENT_FEEDS, Feed
 from wattshed.sources.envelopes import read_envelope
 
 # Fields that the API sends as a number or as numeric text, and ids that may also come as a list.
@@ -167,6 +167,34 @@ def answered_parents(pages: DataFrame) -> DataFrame:
     return pulls.where("ends").groupBy("parent").agg(F.bool_and("starts").alias("whole")).where("whole").drop("whole")
 
 
+def superseded_pulls(pages: DataFrame) -> DataFrame:
+    """The child pulls that were over before a later pull of the same parent began and reached an end.
+
+    Gives ``endpoint``, ``parent_ref``, ``pull_id``, ``page_count`` and the ``body_bytes`` of those pages. A
+    parent's latest finished pull is never among them, nor is one that overlaps with it or fails after it.
+    """
+    parent = ["endpoint", "parent_ref"]
+    children = pages.where(F.col("endpoint").isin([feed.endpoint for feed in PARENT_FEEDS]))
+    judged = judge_pages(children.withColumn("body_bytes", F.coalesce(F.octet_length("body"), F.lit(0))))
+    requests = judged.groupBy(*parent, "pull_id", "request_cursor").agg(
+        F.count("*").alias("page_count"),
+        F.sum("body_bytes").alias("body_bytes"),
+        F.min("page_id").alias("first_page"),
+        F.max("page_id").alias("last_page"),
+        F.max_by(F.isnull("next_cursor"), F.when(F.isnull("reason"), F.col("page_id"))).alias("is_last"),
+    )
+    pulls = requests.groupBy(*parent, "pull_id").agg(
+        *(F.sum(name).alias(name) for name in ("page_count", "body_bytes")),
+        F.min("first_page").alias("first_page"),
+        F.max("last_page").alias("last_page"),
+        F.bool_or("is_last").alias("ends"),
+    )
+    pulls = materialize(pulls, "child-pulls")
+    latest = pulls.where("ends").groupBy(*parent).agg(F.max("first_page").alias("answered_from"))
+    older = pulls.join(latest, parent).where("last_page < answered_from")
+    return older.select(*parent, "pull_id", "page_count", "body_bytes")
+
+
 def scan_pages(pages: DataFrame, feed: Feed, follow_cursors: bool = False) -> DataFrame:
     """A feed's records from pages or their chunks, with ``page_id``, ``record_no`` and ``fetched_at``.
 
