@@ -52,11 +52,11 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wattshed-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """A path for a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder that lasts as
-    long as the process.
+    long as the process. A `lasting` folder isn't removed by `short_lived_scratch`.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
@@ -64,7 +64,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_scratch().name
     folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    _SHORT_LIVED.get([]).append((spark, folder))
+    if not lasting:
+        _SHORT_LIVED.get([]).append((spark, folder))
     return folder
 
 
