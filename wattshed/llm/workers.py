@@ -37,11 +37,12 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def _zipped_library(spark: SparkSession) -> str:
+    """The file must last as long as the session, since every executor that joins later fetches it."""
     package, content = Path(wattshed.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
+    path = f"{scratch_folder(spark, 'library', lasting=True)}.zip"
     Files(spark).publish_bytes(path, content.getvalue())
     return path
 
