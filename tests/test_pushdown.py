@@ -67,6 +67,17 @@ def requests_of(result):
     return scans
 
 
+def test_a_new_table_has_an_index_for_its_cutoff(spark):
+    database = JdbcWarehouse(spark, embedded_url())
+    for _ in range(2):
+        database.table(tables.DOWNTIME)
+    with database.connection() as connection:
+        found, indexed = connection.getMetaData().getIndexInfo(None, None, tables.DOWNTIME.name, False, True), {}
+        while found.next():
+            indexed.setdefault(found.getString("INDEX_NAME"), []).append(found.getString("COLUMN_NAME"))
+    assert indexed["socket_downtime_cutoff"] == ["source_system_id", "start_date"]
+
+
 def test_a_cutoff_is_one_filtered_maximum_and_one_row(spark, odd_folder, monkeypatch):
     in_database, in_files = (Run.from_folder(spark, odd_folder, place) for place in (embedded_url(), None))
     for run in (in_database, in_files):

@@ -134,11 +134,16 @@ class JdbcTable:
         self._name = _quoted(spec.name)
 
     def create_if_missing(self) -> None:
+        """A new table that is loaded incrementally also gets the index that answers its cutoffs."""
         with self.database.connection() as connection:
             if connection.getMetaData().getTables(None, connection.getSchema(), self.spec.name, None).next():
                 return
         columns = ", ".join(f"{_quoted(field.name)} {self._column_type(field)}" for field in self.spec.schema)
-        self.database.execute(f"CREATE TABLE {self._name} ({columns}, UNIQUE ({_listed(self.spec.keys)}))")
+        statements = [f"CREATE TABLE {self._name} ({columns}, UNIQUE ({_listed(self.spec.keys)}))"]
+        if self.spec.cutoff_column:
+            indexed = _listed(["source_system_id", self.spec.cutoff_column])
+            statements.append(f"CREATE INDEX {_quoted(f'{self.spec.name}_cutoff')} ON {self._name} ({indexed})")
+        self.database.execute(*statements)
 
     def columns(self) -> StructType:
         return self.database.read(self.spec.name).schema
