@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wattshed.operators.selection import fetch, named_aggregates
 from wattshed.plans import jobs
+from wattshed.plans.bookmarks import unloaded_pages
 from wattshed.plans.exports import export_session_days
 from wattshed.plans.ingest import (
     IncompleteIngestError,
@@ -90,11 +91,16 @@ def _taking_pages(run: Run, landing: str, pages: DataFrame) -> Run:
 
 
 def _loading_run(arguments: argparse.Namespace) -> Run:
-    """A run that may write. Landed pages are parsed once, and checked for unfinished pulls."""
+    """A run that may write."""
     run = _run(arguments)
     if not arguments.landing:
         return run
-    pages = parse_once(read_landed(run.spark, arguments.landing, arguments.landed_since))
+    return _checking_pages(run, arguments, read_landed(run.spark, arguments.landing, arguments.landed_since))
+
+
+def _checking_pages(run: Run, arguments: argparse.Namespace, pages: DataFrame) -> Run:
+    """The run that loads some landed pages, which are parsed once and checked for unfinished pulls."""
+    pages = parse_once(pages)
     if not arguments.allow_incomplete:
         try:
             require_complete(pages)
@@ -162,7 +168,15 @@ def compact_landing_command(arguments: argparse.Namespace) -> None:
 
 def load_command(arguments: argparse.Namespace) -> None:
     """Run all warehouse jobs, or the chosen ones."""
-    jobs.run_jobs(_splitting_run(_loading_run(arguments), arguments), arguments.job or jobs.JOB_NAMES)
+    names = arguments.job or jobs.JOB_NAMES
+    if not arguments.new:
+        jobs.run_jobs(_splitting_run(_loading_run(arguments), arguments), names)
+        return
+    if not arguments.landing:
+        raise SystemExit("--new needs --landing")
+    run = _splitting_run(_run(arguments), arguments)
+    with unloaded_pages(run, arguments.landing, names, arguments.landed_since) as pages:
+        jobs.run_jobs(_checking_pages(run, arguments, pages), names)
 
 
 def backfill_command(arguments: argparse.Namespace) -> None:
@@ -285,7 +299,9 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("landing", help="folder of landed API pages")
     copy.add_argument("copy", help="new folder")
     copy.add_argument("--drop-superseded", action="store_true", help="leave out child pages that later pulls replace")
-    add("load", load_command, loading, split).add_argument("--job", action="append", choices=jobs.JOB_NAMES)
+    load = add("load", load_command, loading, split)
+    load.add_argument("--job", action="append", choices=jobs.JOB_NAMES)
+    load.add_argument("--new", action="store_true", help="read only the lists landed since the last load with --new")
     add("backfill", backfill_command, loading, split).add_argument("--started-after", required=True, **utc_time)
     add("repair", repair_command, loading, report)
     add("audit", audit_command, shared, report).add_argument("--surplus-days", action="store_true")

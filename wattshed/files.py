@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def modified_at(self, path: str) -> datetime:
+        """When a file was written, by the file system's own clock."""
+        system, located = self._locate(path)
+        return datetime.fromtimestamp(system.getFileStatus(located).getModificationTime() / 1000, timezone.utc)
+
     def qualified(self, path: str) -> str:
         """The path with its file system and from the root, so that it means the same everywhere."""
         system, located = self._locate(path)
@@ -62,9 +68,9 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def remove(self, folder: str) -> None:
-        """Delete a folder with its contents. Only for folders that this process wrote itself."""
-        system, located = self._locate(folder)
+    def remove(self, path: str) -> None:
+        """Delete a file, or a folder with its contents. Only for what this process wrote itself."""
+        system, located = self._locate(path)
         system.delete(located, True)
 
     def move(self, source: str, destination: str) -> None:

@@ -40,12 +40,21 @@ class Journal:
     @contextmanager
     def noting(self, subfolders: Sequence[str] | None) -> Iterator[None]:
         """Note the write that the block makes. A failed one is noted too, since some of its files may have stayed."""
-        name = uuid.uuid4().hex
-        self._files.publish_text(f"{self._root}/open/{name}", json.dumps(subfolders))
+        name, note = uuid.uuid4().hex, json.dumps(subfolders)
+        self._files.publish_text(f"{self._root}/open/{name}", note)
         try:
             yield
         finally:
-            self._files.move(f"{self._root}/open/{name}", f"{self._root}/ended/{_place(_now())}-{name}")
+            # Written anew, so that the note is younger than every file of the write.
+            self._files.publish_text(f"{self._root}/ended/{_place(_now())}-{name}", note)
+            self._files.remove(f"{self._root}/open/{name}")
+
+    def latest_ends(self) -> list[datetime]:
+        """When the latest writes ended, by the file system's clock; none while a write is open."""
+        if self._files.names(f"{self._root}/open"):
+            return []
+        days = [f"{self._root}/ended/{day}" for day in self._files.names(f"{self._root}/ended")[-2:]]
+        return [self._files.modified_at(f"{day}/{name}") for day in days for name in self._files.names(day)]
 
     def touched_since(self, since: date) -> list[str] | None:
         """At least the subfolders that gained files after a UTC time, or None if any may have."""

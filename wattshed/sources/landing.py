@@ -15,7 +15,8 @@ import json
 import re
 from collections.abc import Iterable
 from contextlib import nullcontext
-from datetime import date, timezone
+from datetime import date, datetime, timedelta, timezone
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -118,6 +119,22 @@ def read_landed(spark: SparkSession, folder: str, since: date | None = None) ->
     return pages.where(F.isnull("landed_micros") | is_later).drop(*_LAYOUT_COLUMNS)
 
 
+def landed_snapshot(spark: SparkSession, folder: str, since: date | None = None) -> tuple[DataFrame, datetime | None]:
+    """`read_landed`, and the `since` with which a later read gets exactly the pages that this one doesn't.
+
+    That time lies between two writes, never within one. It is None if a write was under way or there is no journal.
+    """
+    journal = Journal(Files(spark), folder)
+    ends = journal.latest_ends()
+    pages = read_landed(spark, folder, since)
+    if not ends:
+        return pages, None
+    # Spark's filter and some file systems know only whole seconds, so the next write must not begin sooner.
+    sleep(2)
+    until = as_utc(max(ends)).replace(microsecond=0) + timedelta(seconds=1)
+    return pages, until if journal.latest_ends() == ends else None
+
+
 def landed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of a landing folder as they appear."""
     return spark.readStream.schema(_LANDED_SCHEMA).options(**_JSON_OPTIONS).json(folder).drop(*_LAYOUT_COLUMNS)

@@ -117,3 +117,11 @@ QUARANTINED_PAGES = _table(
     id_order=("page_id",),
     bucket_by="page_id",
 )
+
+# How far each job has loaded each landing folder.
+LANDING_BOOKMARKS = _table(
+    "landing_bookmark",
+    "landing STRING, job STRING, loaded_until TIMESTAMP_NTZ",
+    keys=("source_system_id", "landing", "job"),
+    id_order=("source_system_id", "landing", "job"),
+)
