@@ -1,7 +1,8 @@
 """Keyed upsert as a pure function of two DataFrames.
 
 Updates and inserts are separate joins, because a full outer join can never broadcast. With a small
-batch the stored rows thus stream from scan to write, and only their keys are shuffled.
+batch the stored rows thus stream from scan to write, and only their keys are shuffled. A large one is merged
+range by range, so that one shuffle serves the joins, the numbering and a write by ranges.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.values import quoted
 from wattshed.operators.columns import check_columns
-from wattshed.operators.numbering import number_rows
+from wattshed.operators.numbering import find_cut_points, number_rows, running_number, spread_by_range
 
 
 class DuplicateKeyError(ValueError):
@@ -95,16 +96,33 @@ def upsert(
     id_order: Sequence[str] = ("source_id",),
     last_id: int | None = None,
     cuts: Sequence[int] | None = None,
+    by_range: bool = False,
 ) -> DataFrame:
     """The target with known keys updated and new keys added. Nothing is deleted.
 
     The batch must hold each key once, and no column that the target lacks. If the target has a
     surrogate ``id``, new rows continue after the greatest one (`last_id`, if it is known) without
     gaps, in `id_order`; see `number_rows`.
+
+    With `by_range`, each partition of the result lies between two `cuts` of the first column of
+    `id_order`, which must be a key.
     """
-    added = batch.join(target, list(keys), "left_anti")
-    if "id" in target.columns:
-        if last_id is None:
-            last_id = target.agg(F.max("id")).first()[0] or 0
-        added = number_rows(added, id_order, "id", after=last_id, cuts=cuts)
-    return apply_updates(target, batch, keys, rule).unionByName(added, allowMissingColumns=True)
+    has_ids = "id" in target.columns
+    if has_ids and last_id is None:
+        last_id = target.agg(F.max("id")).first()[0] or 0
+    unknown = batch.join(target, list(keys), "left_anti")
+    if not by_range:
+        added = number_rows(unknown, id_order, "id", after=last_id, cuts=cuts) if has_ids else unknown
+        return apply_updates(target, batch, keys, rule).unionByName(added, allowMissingColumns=True)
+
+    if id_order[0] not in keys:
+        raise ValueError(f"{id_order[0]} is no key column, so its ranges could part rows with the same key")
+    cuts = find_cut_points(batch, id_order[0]) if cuts is None else cuts
+    stored, offered = (spread_by_range(rows, id_order[0], cuts) for rows in (target, batch))
+    ranged_keys = ["_range", *keys]
+    # Spark would move an anti join ahead of the shuffle, where it needs another.
+    known = stored.select(*ranged_keys, F.lit(True).alias("_known"))
+    added = offered.join(known, ranged_keys, "left").where("_known IS NULL").drop("_known")
+    if has_ids:
+        added = added.withColumn("id", running_number(unknown, id_order, cuts, last_id))
+    return apply_updates(stored, offered, ranged_keys, rule).unionByName(added, allowMissingColumns=True).drop("_range")

@@ -58,6 +58,19 @@ def range_index(column: ColumnOrName, cuts: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def spread_by_range(rows: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
+    """One partition per range, named in ``_range``. Joins and windows on that column then need no shuffle."""
+    index = F.coalesce(range_index(column, cuts), F.lit(0))
+    return rows.withColumn("_range", index).repartitionById(len(cuts) + 1, "_range")
+
+
+def running_number(rows: DataFrame, order: Sequence[str], cuts: Sequence[int], after: int = 0) -> Column:
+    """The numbers that `number_rows` gives, as a column for the same rows after `spread_by_range`."""
+    sizes = dict(rows.groupBy(range_index(order[0], cuts).alias("_range")).count().collect()) if cuts else {}
+    offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after)
+    return F.get(_array(list(offsets)), "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, *, after: int = 0, cuts: Sequence[int] | None = None
 ) -> DataFrame:
@@ -66,12 +79,8 @@ def number_rows(
     `order` must tell any two rows apart. Pass `cuts` to save the pass that finds them.
     """
     cuts = find_cut_points(rows, order[0]) if cuts is None else cuts
-    ranged = rows.withColumn("_range", range_index(order[0], cuts))
-    sizes = dict(ranged.groupBy("_range").count().collect()) if cuts else {}
-    offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after)
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    spread = ranged.repartitionById(len(cuts) + 1, "_range")
-    return spread.withColumn(name, F.get(_array(list(offsets)), "_range") + position).drop("_range")
+    number = running_number(rows, order, cuts, after)
+    return spread_by_range(rows, order[0], cuts).withColumn(name, number).drop("_range")
 
 
 def group_ordinal(rows: DataFrame, key: str, order: str, name: str, cuts: Sequence[int] | None = None) -> DataFrame:

@@ -137,9 +137,9 @@ class Run:
             .alias("outcome")
         )
 
-    def read_back(self, table: TableSpec, source_ids: Mapping[str, str]) -> DataFrame:
-        """The stored rows, with the source ids behind chosen foreign keys in new columns."""
-        rows = self.stored(table)
+    def read_back(self, table: TableSpec, source_ids: Mapping[str, str], rows: DataFrame | None = None) -> DataFrame:
+        """All stored rows or the given ones, with the source ids behind chosen foreign keys in new columns."""
+        rows = self.stored(table) if rows is None else rows
         for column, name in source_ids.items():
             parents = self.stored(table.foreign_keys[column])
             rows = lookup(rows, parents.select(F.col("id").alias(column), F.col("source_id").alias(name)), column)

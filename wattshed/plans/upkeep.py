@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.times import instant, time_literal
+from wattshed.functions.values import present_id
 from wattshed.operators.columns import union_batches
 from wattshed.operators.incremental import FIRST_CUTOFF
 from wattshed.operators.lookups import lookup
@@ -22,7 +23,7 @@ from wattshed.plans import jobs
 from wattshed.plans.loads import FIRST_RUN_AT, load_inventory, two_runs
 from wattshed.plans.run import Run
 from wattshed.plans.status import stored_authorizations, stored_outages, stored_sessions
-from wattshed.session import materialize
+from wattshed.session import materialize, materialize_for_join
 from wattshed.sources import catalog
 from wattshed.sources.feeds import current_versions
 from wattshed.transforms.authorizations import clean_authorizations
@@ -51,7 +52,11 @@ def _fill_links(run: Run, table: TableSpec, feed: catalog.Feed, clean: Callable[
         instant("lastUpdatedAt").eqNullSafe(F.col("stored.last_update_date"))
         & (F.col("fetched_at") == F.coalesce("stored.arrival", "fetched_at"))
     )
-    resolved = run.resolve(replace(table, statuses={}), clean(current_versions(versions)))
+    unresolved = (F.when(F.col(f"stored.{link}").isNull(), present_id(link)).alias(link) for link in links)
+    references = clean(current_versions(versions)).select("source_id", "stored", *unresolved)
+    # Most keys are null because their record names nothing, and those need no lookup.
+    references = materialize(references.dropna(how="all", subset=links), "references")
+    resolved = run.resolve(replace(table, statuses={}), references)
     gained = (F.when(F.col(f"stored.{link}").isNull() & F.col(link).isNotNull(), link) for link in links)
     changes = resolved.select(
         "source_id",
@@ -62,9 +67,9 @@ def _fill_links(run: Run, table: TableSpec, feed: catalog.Feed, clean: Callable[
     changes = materialize(changes.where(F.size("filled") > 0), "links")
     run.warehouse.table(table).upsert(changes, MergeRule(keep_missing=True, check_keys=False))
 
-    repaired = run.read_back(table, {link: f"behind_{link}" for link in links})
+    filled = run.stored(table).join(changes.select("source_id", F.explode("filled").alias("link")), "source_id")
     target = F.coalesce(*(F.when(F.col("link") == link, F.col(f"behind_{link}")) for link in links))
-    return repaired.join(changes.select("source_id", F.explode("filled").alias("link")), "source_id").select(
+    return run.read_back(table, {link: f"behind_{link}" for link in links}, filled).select(
         F.lit(table.name).alias("table_name"),
         "source_id",
         F.substring_index("link", "_id", 1).alias("link"),
@@ -80,9 +85,11 @@ def repair_links(run: Run) -> DataFrame:
     """
     take_over(run.warehouse)
     history = tables.AUTHORIZATIONS
-    current = clean_authorizations(run.batch(catalog.AUTHORIZATIONS, history, FIRST_CUTOFF))
-    passed = current.where(F.col("last_update_date") <= time_literal(run.cutoff(history)))
-    run.load(history, passed.join(run.stored(history), "source_id", "left_anti"))
+    present = run.stored(history).select(F.col("source_id").alias("wanted"))
+    absent = run.feeds.ids(catalog.AUTHORIZATIONS, "wanted").join(present, "wanted", "left_anti")
+    missed = replace(run, feeds=run.feeds.among(materialize_for_join(absent, "absent-ids")))
+    current = clean_authorizations(missed.batch(catalog.AUTHORIZATIONS, history, FIRST_CUTOFF))
+    run.load(history, current.where(F.col("last_update_date") <= time_literal(run.cutoff(history))))
     return _fill_links(run, history, catalog.AUTHORIZATIONS, clean_authorizations).union(
         _fill_links(run, tables.SESSIONS, catalog.SESSIONS, clean_sessions)
     )

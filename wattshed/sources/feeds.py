@@ -124,6 +124,11 @@ class Feeds:
 
         return Feeds(partial(in_period, self.records), self.find_children and partial(in_period, self.find_children))
 
+    def among(self, ids: DataFrame) -> Feeds:
+        """Only the records whose id occurs in the column ``wanted``, with all their versions."""
+        is_wanted = F.col("id").eqNullSafe(ids["wanted"])
+        return Feeds(lambda feed: self.records(feed).join(ids, is_wanted, "left_semi"))
+
     def children(self, feed: Feed, parents: DataFrame) -> DataFrame:
         """At least the rows of a child feed that belong to the ids in the column ``parent``, and few others."""
         if self.find_children:

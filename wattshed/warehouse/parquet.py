@@ -147,8 +147,14 @@ class ParquetTable:
             _log.info("merging %d rows into %d ranges of %s", size, len(touched), spec.name)
             cuts = find_cut_points(rows, spec.id_order[0], size) if has_ids else None
             stored = self._read(version, touched)
-            merged = upsert(stored, rows, spec.keys, rule, id_order=spec.id_order, last_id=version.last_id, cuts=cuts)
-            self._write(version, merged, touched, new_cuts)
+            is_large = bool(cuts) or len(touched) > _FEW_RANGES
+            by_range = has_ids and is_large and spec.bucket_by == spec.id_order[0]
+            if by_range:
+                cuts = sorted({*cuts, *find_cut_points(stored, spec.bucket_by)})
+                by_range = bool(cuts)
+            numbering = {"id_order": spec.id_order, "last_id": version.last_id, "cuts": cuts}
+            merged = upsert(stored, rows, spec.keys, rule, by_range=by_range, **numbering)
+            self._write(version, merged, touched, new_cuts, grouped=by_range)
 
     def replace(self, owners: DataFrame, rows: DataFrame) -> None:
         """Replace all rows of the `owners` by `rows`, which may be fewer or more. No ids are given."""
@@ -229,15 +235,20 @@ class ParquetTable:
             return empty_frame(self.spark, version.columns)
         return self.spark.read.schema(version.columns).parquet(*folders)
 
-    def _write(self, base: _Version, rows: DataFrame, touched: Collection[int], new_cuts: Iterable[int]) -> None:
-        """Make `rows` the new contents of the touched ranges, and cut those at `new_cuts`."""
+    def _write(
+        self, base: _Version, rows: DataFrame, touched: Collection[int], new_cuts: Iterable[int], grouped: bool = False
+    ) -> None:
+        """Make `rows` the new contents of the touched ranges, and cut those at `new_cuts`.
+
+        Rows that are `grouped` by neighbouring ids already make few files without another shuffle.
+        """
         if base.number and not touched:
             return
         touched = set(touched)
         cuts = sorted({*base.cuts, *(cut for cut in new_cuts if bisect_left(base.cuts, cut) in touched)})
         origins = [bisect_left(base.cuts, cut) for cut in (*cuts, math.inf)]
         rows = rows.withColumn("id_range", range_index(self._id(), cuts))
-        if sum(origin in touched for origin in origins) > _FEW_RANGES:
+        if not grouped and sum(origin in touched for origin in origins) > _FEW_RANGES:
             rows = rows.hint("rebalance", "id_range")
         write, observed = f"data/{uuid.uuid4().hex}", Observation()
         rising = [name for name in ("id", "written_by_run", self.spec.cutoff_column) if name in rows.columns]
