@@ -18,7 +18,7 @@ from wattshed.operators.incremental import FIRST_CUTOFF, LOOKBACK
 from wattshed.operators.lookups import lookup, resolve_key, resolve_status
 from wattshed.operators.merge import MergeRule
 from wattshed.operators.versions import latest_per_key
-from wattshed.session import concurrently
+from wattshed.session import broadcast_if_few, concurrently
 from wattshed.sources.catalog import READINGS, Feed
 from wattshed.sources.feeds import Feeds, read_status_codes
 from wattshed.sources.systems import FEED_SYSTEM, SourceSystem
@@ -111,7 +111,11 @@ class Run:
         rows = batch
         for column, parent in table.foreign_keys.items():
             wanted = batch.select(present_id(column).alias("source_id"))
-            rows = resolve_key(rows, column, self._keys(parent, wanted))
+            keys = self._keys(parent, wanted)
+            if table.bucket_by and not parent.bucket_by:
+                # Spark would shuffle the whole batch before it learns how few keys the master data has.
+                keys = broadcast_if_few(keys, self.stored(parent).count())
+            rows = resolve_key(rows, column, keys)
         for column, dictionary in table.statuses.items():
             rows = resolve_status(rows, column, self.system.dictionary(dictionary))
         return rows.dropna(subset=list(table.required)) if table.required else rows

@@ -22,6 +22,12 @@ _PARENT_LINKS = {
     **dict.fromkeys((tables.AUTHORIZATIONS, tables.SESSIONS, tables.DOWNTIME), "socket_id"),
 }
 
+# The foreign keys of the incremental tables, and the columns that show the source ids behind them.
+SOURCE_ID_COLUMNS = {
+    table: {link: f"{link.removesuffix('_id')}_source_id" for link in table.foreign_keys}
+    for table in (tables.AUTHORIZATIONS, tables.SESSIONS, tables.DOWNTIME)
+}
+
 
 def table_sizes(run: Run) -> DataFrame:
     """Each table's ``row_count``, and for an incremental one the ``next_cutoff`` in UTC. A database counts itself."""
@@ -80,7 +86,7 @@ def stored_keys(run: Run) -> DataFrame:
 
 def stored_authorizations(run: Run) -> DataFrame:
     """The authorizations, with their foreign keys as the source ids that they lead to."""
-    links = {"charger_id": "charger_source_id", "socket_id": "socket_source_id", "user_id": "user_source_id"}
+    links = SOURCE_ID_COLUMNS[tables.AUTHORIZATIONS]
     return run.read_back(tables.AUTHORIZATIONS, links).select(
         "id",
         "source_id",
@@ -95,7 +101,7 @@ def stored_authorizations(run: Run) -> DataFrame:
 
 def stored_sessions(run: Run) -> DataFrame:
     """The sessions, with their foreign keys as the source ids that they lead to."""
-    links = {"socket_id": "socket_source_id", "authorization_id": "authorization_source_id"}
+    links = SOURCE_ID_COLUMNS[tables.SESSIONS]
     return run.read_back(tables.SESSIONS, links).select(
         "id",
         "source_id",
@@ -115,7 +121,7 @@ def stored_sessions(run: Run) -> DataFrame:
 
 def stored_outages(run: Run) -> DataFrame:
     """The outages, with the source id of their socket."""
-    return run.read_back(tables.DOWNTIME, {"socket_id": "socket_source_id"}).select(
+    return run.read_back(tables.DOWNTIME, SOURCE_ID_COLUMNS[tables.DOWNTIME]).select(
         "id",
         "source_id",
         "socket_source_id",

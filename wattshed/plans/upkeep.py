@@ -6,9 +6,10 @@ on two nights, as those of `wattshed.plans.loads` do.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from wattshed.operators.merge import MergeRule
 from wattshed.plans import jobs
 from wattshed.plans.loads import FIRST_RUN_AT, load_inventory, two_runs
 from wattshed.plans.run import Run
-from wattshed.plans.status import stored_authorizations, stored_outages, stored_sessions
+from wattshed.plans.status import SOURCE_ID_COLUMNS, stored_authorizations, stored_outages, stored_sessions
 from wattshed.session import materialize, materialize_for_join
 from wattshed.sources import catalog
 from wattshed.sources.feeds import current_versions
@@ -112,6 +113,43 @@ def _load_incrementally(run: Run, nights: Sequence[Run]) -> None:
     run.side_by_side(requests_and_sessions, outages)
 
 
+def _parting_keys(sides: Mapping[str, Run], parent: TableSpec, rows: DataFrame, link: str) -> DataFrame:
+    """The distinct values of `link`, which holds one foreign key per side, that lead to different source ids."""
+    pairs = rows.select(f"{link}.*").distinct()
+    for name, side in sides.items():
+        pairs = lookup(pairs, side.stored(parent).selectExpr(f"id AS {name}", f"source_id AS behind_{name}"), name)
+    parting = pairs.where("NOT behind_stored <=> behind_fresh").select(F.struct(*sides).alias(link))
+    return materialize_for_join(parting, "parting-keys")
+
+
+def _differences(run: Run, fresh: Run, table: TableSpec) -> DataFrame:
+    """One table's part of the `audit`. Its rows meet once, and only distinct pairs of keys are looked up."""
+    sides, links = {"stored": run, "fresh": fresh}, SOURCE_ID_COLUMNS[table]
+    names = sorted(_AUDITED[table](run).drop("id", "source_id").columns)
+    values = [name for name in names if name not in links.values()]
+    stored, rebuilt = (
+        side.stored(table).select("source_id", F.struct(*values, *links).alias(name)) for name, side in sides.items()
+    )
+    finding = F.when(F.isnull("stored"), "missing").when(F.isnull("fresh"), "obsolete").otherwise("changed")
+    compared = stored.join(rebuilt, "source_id", "full").select(
+        "source_id",
+        finding.alias("finding"),
+        *(F.expr(f"NOT stored.{name} <=> fresh.{name}").alias(name) for name in values),
+        *(F.struct(*(F.col(side)[link].alias(side) for side in sides)).alias(link) for link in links),
+    )
+    rows = compared = materialize(compared, "compared")
+    for link, name in links.items():
+        parting = _parting_keys(sides, table.foreign_keys[link], compared, link)
+        rows = lookup(rows, parting.withColumn(name, F.lit(True)), link)
+    differing = F.concat_ws(",", *(F.when(F.col(name), name) for name in names))
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        "source_id",
+        "finding",
+        F.when(F.col("finding") == "changed", differing).alias("changed_columns"),
+    ).where("finding != 'changed' OR changed_columns != ''")
+
+
 def audit(run: Run) -> DataFrame:
     """Compare the incremental tables with a fresh build from the feeds in scratch space. Changes nothing.
 
@@ -120,23 +158,7 @@ def audit(run: Run) -> DataFrame:
     """
     fresh = replace(run, warehouse=ParquetWarehouse(run.spark))
     _load_incrementally(fresh, [fresh])
-    findings = []
-    for table, read in _AUDITED.items():
-        stored, rebuilt = read(run).drop("id"), read(fresh).drop("id")
-        sides = stored.select("source_id", F.struct("*").alias("stored")).join(
-            rebuilt.select("source_id", F.struct("*").alias("fresh")), "source_id", "full"
-        )
-        differing = (F.when(F.expr(f"NOT stored.{name} <=> fresh.{name}"), name) for name in sorted(stored.columns))
-        finding = F.when(F.isnull("stored"), "missing").when(F.isnull("fresh"), "obsolete").otherwise("changed")
-        findings.append(
-            sides.where("NOT stored <=> fresh").select(
-                F.lit(table.name).alias("table_name"),
-                "source_id",
-                finding.alias("finding"),
-                F.when(finding == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
-            )
-        )
-    return union_batches(findings)
+    return union_batches(run.side_by_side(*(partial(_differences, fresh=fresh, table=table) for table in _AUDITED)))
 
 
 def surplus_days(run: Run) -> DataFrame:

@@ -131,6 +131,11 @@ def materialize_for_join(rows: DataFrame, purpose: str, extra_bytes: Column | in
     return F.broadcast(stored) if (measured or 0) <= MOST_BROADCAST_BYTES else stored
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark rows of a few numbers each for broadcast, if `at_most` that many of them are small enough."""
+    return F.broadcast(rows) if at_most * _BYTES_PER_ROW <= MOST_BROADCAST_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lost blocks are recomputed from their lineage.
