@@ -12,32 +12,45 @@ from pyspark.sql import functions as F
 from wattshed import views
 from wattshed.functions.times import HOUR
 from wattshed.operators.lookups import lookup
-from wattshed.session import materialize
+from wattshed.session import materialize, materialize_for_join
 from wattshed.sources.feeds import Feeds, Source, open_feeds
 
 STAGES = 12
+# About how many readings one task sorts, and the most that a single session may add to them.
+READINGS_PER_TASK = 250_000
+CROWDED_SESSION = 25_000
 # Each symptom with the least spread that it is allowed, so that noise in a uniform group isn't flagged.
 _SYMPTOMS = {"counter_fell": 0.02, "too_fast": 0.3, "power_mismatch": 0.08, "odd_shape": 0.05}
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
 
+def _readings(feeds: Feeds) -> DataFrame:
+    """All readings. Only the usable ones, which have an energy too, keep their time ``at``."""
+    return views.readings(feeds).withColumn("at", F.when(F.col("kwh").isNotNull(), F.col("at")))
+
+
 def metered_sessions(feeds: Feeds) -> DataFrame:
     """Every session with readings, known or not: its ``socket_kind``, such as ``DC 50 kW``, and its span.
 
     The span from ``start`` to ``end`` is stretched to hold all usable readings, which also ends an open
     session. ``from_zero`` tells that it begins with the session, when the counter stood at zero.
+    ``reading_count`` includes the unusable readings.
     """
     rating = F.concat(F.round(F.col("max_power_w") / 1000).try_cast("bigint").cast("string"), F.lit(" kW"))
     kind = F.concat_ws(" ", F.coalesce("current_type", F.lit("unknown")), F.when(F.col("max_power_w") > 0, rating))
-    usable = F.when(F.col("kwh").isNotNull(), F.col("at"))
-    metered = views.readings(feeds).groupBy("session_id").agg(F.min(usable).alias("first"), F.max(usable).alias("last"))
+    metered = (
+        _readings(feeds)
+        .groupBy("session_id")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("reading_count"))
+    )
     return lookup(metered.join(views.sessions(feeds), "session_id", "left"), views.sockets(feeds), "evse_id").select(
         "session_id",
         kind.alias("socket_kind"),
         F.least("start", "first").alias("start"),
         F.greatest("end", "last").alias("end"),
         (F.col("start") <= F.col("first")).alias("from_zero"),
+        "reading_count",
     )
 
 
@@ -46,18 +59,32 @@ def charging_curves(feeds: Feeds, sessions: DataFrame) -> DataFrame:
 
     ``rate_kw`` is what the energy counter gained since the stage before, and ``power_kw`` what the meter
     reported. ``share_lost`` is what the counter fell by, since that stage or within this one.
+
+    A stuck session can hold a good part of all readings, so those of a crowded one are averaged where they
+    are read. The others meet by session, in as many tasks as their number calls for.
     """
+    readings, is_crowded = _readings(feeds), F.col("reading_count") > CROWDED_SESSION
+    crowded, others = materialize_for_join(sessions.where(is_crowded), "crowded-sessions"), sessions.where(~is_crowded)
+    tasks = 1 + (others.agg(F.sum("reading_count")).first()[0] or 0) // READINGS_PER_TASK
+    gathered = readings.join(crowded, "session_id", "left_anti").repartition(tasks, "session_id")
+    ordinary = _curves(gathered.join(others.repartition(tasks, "session_id"), "session_id"))
+    return ordinary.unionByName(_curves(lookup(readings, crowded, "session_id", "inner")))
+
+
+def _curves(readings: DataFrame) -> DataFrame:
+    """The `charging_curves` of readings that carry the columns of their session."""
     elapsed = F.col("at") - F.col("start")
     stage = F.greatest(F.ceil(F.try_divide(elapsed, F.col("end") - F.col("start")) * STAGES), F.lit(1))
     stages = (
-        lookup(views.readings(feeds).dropna(subset=["at", "kwh"]), sessions, "session_id", "inner")
-        .groupBy("session_id", "socket_kind", "from_zero", stage.alias("stage"))
+        readings.groupBy("session_id", F.when(elapsed.isNotNull(), stage).alias("stage"), "socket_kind", "from_zero")
         .agg(
             F.avg(elapsed / HOUR).alias("hours"),
             F.avg("kwh").alias("kwh"),
             F.avg("power_kw").alias("power_kw"),
             (F.max("kwh") - F.max(F.struct("at", "kwh"))["kwh"]).alias("fall"),
         )
+        # Filtering the aggregate rather than its input saves parsing every time twice.
+        .where(F.col("hours").isNotNull())
     )
     session = Window.partitionBy("session_id")
 
@@ -85,7 +112,7 @@ def _symptoms(curves: DataFrame) -> DataFrame:
     top_rate = F.when(F.count("rate_kw") > 0, F.log1p(F.greatest(F.max("rate_kw"), F.lit(0.0))))
     top_power = F.when(F.max("power_kw") > 0, F.log1p(F.max("power_kw")))
     return (
-        lookup(curves, usual_curves(curves), ["socket_kind", "stage"], "inner")
+        lookup(curves, materialize_for_join(usual_curves(curves), "usual-curves"), ["socket_kind", "stage"], "inner")
         .groupBy("session_id")
         .agg(
             F.count("*").alias("stage_count"),
@@ -121,7 +148,7 @@ def charging_curve_anomalies(spark: SparkSession, source: Source, threshold: flo
     score = F.coalesce("worst.score", F.lit(0.0))
     is_anomaly = score > threshold
     return (
-        lookup(sessions, norms, "socket_kind", "inner")
+        lookup(sessions, materialize_for_join(norms, "norms"), "socket_kind", "inner")
         .withColumn("worst", worst)
         .select(
             "session_id",
