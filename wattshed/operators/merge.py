@@ -119,7 +119,8 @@ def upsert(
         raise ValueError(f"{id_order[0]} is no key column, so its ranges could part rows with the same key")
     cuts = find_cut_points(batch, id_order[0]) if cuts is None else cuts
     stored, offered = (spread_by_range(rows, id_order[0], cuts) for rows in (target, batch))
-    ranged_keys = ["_range", *keys]
+    # A sort is fastest if its first column is a number that tells most rows apart.
+    ranged_keys = [*dict.fromkeys([id_order[0], *keys]), "_range"]
     # Spark would move an anti join ahead of the shuffle, where it needs another.
     known = stored.select(*ranged_keys, F.lit(True).alias("_known"))
     added = offered.join(known, ranged_keys, "left").where("_known IS NULL").drop("_known")

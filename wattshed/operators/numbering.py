@@ -58,15 +58,25 @@ def range_index(column: ColumnOrName, cuts: Sequence[int]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
+def with_range_index(rows: DataFrame, name: str, column: ColumnOrName, cuts: Sequence[int]) -> DataFrame:
+    """Add the `range_index` as a column. Each step of the search is a projection, which Spark can compile."""
+    if len(cuts) <= _FEW_CUTS:
+        return rows.withColumn(name, range_index(column, cuts))
+    points, below, searched = _array(cuts), F.col(name), rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        step = F.when(F.get(points, below + (stride - 1)) < as_column(column), stride).otherwise(0)
+        searched = searched.withColumn(name, below + step)
+    return searched
+
+
 def spread_by_range(rows: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
     """One partition per range, named in ``_range``. Joins and windows on that column then need no shuffle."""
-    index = F.coalesce(range_index(column, cuts), F.lit(0))
-    return rows.withColumn("_range", index).repartitionById(len(cuts) + 1, "_range")
+    return with_range_index(rows, "_range", column, cuts).repartitionById(len(cuts) + 1, "_range")
 
 
 def running_number(rows: DataFrame, order: Sequence[str], cuts: Sequence[int], after: int = 0) -> Column:
     """The numbers that `number_rows` gives, as a column for the same rows after `spread_by_range`."""
-    sizes = dict(rows.groupBy(range_index(order[0], cuts).alias("_range")).count().collect()) if cuts else {}
+    sizes = dict(with_range_index(rows, "_range", order[0], cuts).groupBy("_range").count().collect()) if cuts else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=after)
     return F.get(_array(list(offsets)), "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
 

@@ -210,7 +210,8 @@ def load_with_days(run: Run, sessions: DataFrame) -> None:
         return run.written_since(tables.SESSIONS, min(last_split + 1, run.number))
 
     last_split = run.greatest(tables.SESSION_DAYS, "written_by_run") or 0
-    if last_split or run.feeds.find_children:
+    # Daily rows that another program stored have no run number, and yet this is no first load.
+    if last_split or run.feeds.find_children or not run.stored(tables.SESSION_DAYS).isEmpty():
         unsplit = load()
         needed = run.readings_for(unsplit)
     else:

@@ -28,7 +28,7 @@ from wattshed.files import Files
 from wattshed.functions.times import epoch_micros
 from wattshed.operators.columns import conform_schema
 from wattshed.operators.merge import MergeRule, check_batch, effective_rows, upsert
-from wattshed.operators.numbering import find_cut_points, range_index
+from wattshed.operators.numbering import find_cut_points, range_index, with_range_index
 from wattshed.operators.selection import Conditions, max_value
 from wattshed.session import cached, empty_frame, scratch_folder
 from wattshed.warehouse.base import TableSpec
@@ -198,8 +198,8 @@ class ParquetTable:
         if not self.spec.bucket_by:
             size = rows.count()
             return list(range(len(version.paths))) if size else [], [], size
-        touched, size, cuts, latest, quantiles = rows.agg(
-            F.collect_set(range_index(self._id(), version.cuts)),
+        touched, size, cuts, latest, quantiles = with_range_index(rows, "id_range", self._id(), version.cuts).agg(
+            F.collect_set("id_range"),
             F.count("*"),
             F.collect_set(one_in(WIDEST_RANGE)),
             F.max(one_in(narrowest)),
@@ -247,7 +247,7 @@ class ParquetTable:
         touched = set(touched)
         cuts = sorted({*base.cuts, *(cut for cut in new_cuts if bisect_left(base.cuts, cut) in touched)})
         origins = [bisect_left(base.cuts, cut) for cut in (*cuts, math.inf)]
-        rows = rows.withColumn("id_range", range_index(self._id(), cuts))
+        rows = with_range_index(rows, "id_range", self._id(), cuts)
         if not grouped and sum(origin in touched for origin in origins) > _FEW_RANGES:
             rows = rows.hint("rebalance", "id_range")
         write, observed = f"data/{uuid.uuid4().hex}", Observation()
